@@ -19,14 +19,19 @@ def texts(values: Sequence[str]) -> str:
     return ", ".join(f"'{value}'" for value in values)
 
 
+def not_nan(name: str) -> str:
+    """A NaN test on the text: DuckDB drops numeric ones when Parquet statistics omit NaN."""
+    return f""""{name}"::VARCHAR NOT LIKE '%nan'"""
+
+
 def finite(name: str) -> str:
     """A number, null unless it is finite."""
-    return f'CASE WHEN isfinite("{name}") THEN "{name}" END'
+    return f'CASE WHEN isfinite("{name}") AND {not_nan(name)} THEN "{name}" END'
 
 
 FINITE_NUMERICS = ", ".join(f'{finite(name)} AS "{name}"' for name in NUMERICS)
 FEATURE_NAMES = names(FEATURES)
-RANKABLE = "claim_status IN (0, 1) AND score BETWEEN 0 AND 1"
+RANKABLE = f"claim_status IN (0, 1) AND score BETWEEN 0 AND 1 AND {not_nan('score')}"
 
 
 def typed(table: str, yes: str = "'Yes'", no: str = "'No'") -> str:

@@ -1,12 +1,12 @@
 """DuckDB SQL for the results of ``registry``."""
 
-from claimlens.plans.common_sql import LABELLED_REFERENCE, metrics, scored, version
+from claimlens.plans.common_sql import LABELLED_REFERENCE, metrics, not_nan, scored, version
 
-MODEL_PROMOTION_JOB = """
+MODEL_PROMOTION_JOB = f"""
     WITH versions AS (
         SELECT * FROM model_versions LEFT JOIN (
             SELECT model_run_id, true AS has_logged,
-                CASE WHEN NOT isnan(metric_value) THEN metric_value END AS test_aucpr
+                CASE WHEN {not_nan("metric_value")} THEN metric_value END AS test_aucpr
             FROM run_metrics WHERE metric_name = 'test_aucpr'
             QUALIFY row_number() OVER (
                 PARTITION BY model_run_id ORDER BY logged_at DESC, test_aucpr DESC NULLS LAST) = 1
