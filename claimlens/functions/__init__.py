@@ -1 +1 @@
-"""Column expressions: everything here runs inside the JVM, one row at a time."""
+"""Expressions, as columns or as SQL text. Everything here runs inside the JVM."""

@@ -1,118 +1,100 @@
-"""Distances, test statistics and the distribution tails that turn them into p-values.
+"""Distances, test statistics and the distribution tails that turn them into p-values, as SQL.
 
-Spark has no error or gamma function, so the tails are summed from their textbook series
-(Abramowitz and Stegun, chapters 7 and 26) with ``aggregate``.
+Every function takes SQL expressions and returns one. Spark has no error or gamma function, so the
+tails are summed from their textbook series (Abramowitz and Stegun, chapters 7 and 26).
 """
 
-import math
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SMALLEST_P_VALUE = 1e-9
 
 _ERFC_TERMS = 60
 _KOLMOGOROV_TERMS = 40
-_FIXED_POINT = float(2**62)
+_FIXED_POINT = "pow(2, 62)"
 
 
-def sum_of_shares(share: Column) -> Column:
+def sum_of_shares(share: str) -> str:
     """Aggregate non-negative terms that add up to at most 1, to the same bits in any order.
 
     A floating-point sum varies with partitioning, which would let a model beat its own copy.
     The terms are added as 62-bit fixed-point integers instead.
     """
-    total = F.sum(F.rint(share * _FIXED_POINT).cast("bigint")) / _FIXED_POINT
-    return F.when(total > 1.0, 1.0).otherwise(total)
+    total = f"sum(bigint(rint(({share}) * {_FIXED_POINT}))) / {_FIXED_POINT}"
+    return f"IF({total} > 1, 1D, {total})"
 
 
-def jensen_shannon_term(p: Column, q: Column) -> Column:
+def jensen_shannon_term(p: str, q: str) -> str:
     """What one value with shares ``p`` and ``q`` adds to the Jensen-Shannon divergence."""
-    mean = (p + q) / 2
 
-    def side(share: Column) -> Column:
-        return F.when(share == 0, 0.0).otherwise(share * F.log(F.try_divide(share, mean)))
+    def side(share: str) -> str:
+        return f"IF({share} = 0, 0D, ({share}) * ln(try_divide({share}, (({p}) + ({q})) / 2)))"
 
-    return (side(p) + side(q)) / 2
+    return f"({side(p)} + {side(q)}) / 2"
 
 
-def not_below_zero(value: Column) -> Column:
+def not_below_zero(value: str) -> str:
     """Lift a sum that rounding left just below zero; null stays null."""
-    return F.when(value < 0, 0.0).otherwise(value)
+    return f"IF({value} < 0, 0D, {value})"
 
 
-def two_class_distance(p: Column, q: Column) -> Column:
+def two_class_distance(p: str, q: str) -> str:
     """The Jensen-Shannon distance between two 0/1 distributions with shares of 1 ``p``, ``q``."""
-    return F.sqrt(not_below_zero(jensen_shannon_term(p, q) + jensen_shannon_term(1 - p, 1 - q)))
+    ones, zeros = jensen_shannon_term(p, q), jensen_shannon_term(f"1 - ({p})", f"1 - ({q})")
+    return f"sqrt({not_below_zero(f'{ones} + {zeros}')})"
 
 
-def two_proportion_z(hits_a: Column, n_a: Column, hits_b: Column, n_b: Column) -> Column:
-    """The pooled z statistic of two shares: 0 if neither varies, null if a side is empty."""
-    pooled = (hits_a + hits_b) / (n_a + n_b)
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / n_a + 1 / n_b))
-    statistic = F.coalesce(F.try_divide(hits_a / n_a - hits_b / n_b, spread), F.lit(0.0))
-    return F.when((n_a > 0) & (n_b > 0), statistic)
+def two_proportion_z(hits_a: str, n_a: str, hits_b: str, n_b: str) -> str:
+    """The pooled z statistic from four columns: 0 if nothing varies, null if a side is empty."""
+    pooled = f"({hits_a} + {hits_b}) / ({n_a} + {n_b})"
+    spread = f"sqrt({pooled} * (1 - {pooled}) * (1 / {n_a} + 1 / {n_b}))"
+    statistic = f"coalesce(try_divide({hits_a} / {n_a} - {hits_b} / {n_b}, {spread}), 0D)"
+    return f"IF({n_a} > 0 AND {n_b} > 0, {statistic}, NULL)"
 
 
-def normal_p_value(z: Column) -> Column:
+def normal_p_value(z: str) -> str:
     """The two-sided tail of the standard normal distribution."""
-    return _as_p_value(_erfc(F.abs(z) / math.sqrt(2)))
+    return _as_p_value(_erfc(f"abs({z}) / sqrt(2)"))
 
 
-def kolmogorov_p_value(x: Column) -> Column:
+def kolmogorov_p_value(x: str) -> str:
     """The upper tail of the limiting Kolmogorov distribution; within 1e-12 of 1 below 0.2."""
-
-    def add_term(total: Column, k: Column) -> Column:
-        return total - 2 * F.pow(-1.0, k) * F.exp(-2 * F.pow(k * x, 2))
-
-    series = _fold(F.lit(1), F.lit(_KOLMOGOROV_TERMS), F.lit(0.0), add_term)
-    return _as_p_value(F.when(x < 0.2, 1.0).otherwise(series))
+    add_term = "(_sum, _k) -> _sum - 2 * pow(-1, _k) * exp(-2 * pow(_k * _x, 2))"
+    series = f"aggregate(sequence(1, {_KOLMOGOROV_TERMS}), 0D, {add_term})"
+    return _as_p_value(_let("_x", x, f"IF(_x < 0.2D, 1D, {series})"))
 
 
-def chi_square_p_value(statistic: Column, degrees: Column) -> Column:
+def chi_square_p_value(statistic: str, degrees: str) -> str:
     """The upper tail of the chi-square distribution; 1 without any degree of freedom.
 
     The tail for one or two degrees has a closed form, and every two further degrees add one
     term. Terms are carried as logarithms so that many degrees do not underflow.
     """
-    x = statistic / 2
-    odd = degrees % 2 == 1
-    shape = F.when(odd, 0.5).otherwise(1.0)
-    start = F.struct(
-        F.when(odd, _erfc(F.sqrt(x))).otherwise(F.exp(-x)).alias("tail"),
-        F.when(odd, -x - F.log(math.pi * x) / 2).otherwise(-x).alias("log_term"),
-    )
-
-    def add_two_degrees(state: Column, k: Column) -> Column:
-        log_term = state["log_term"] + F.log(x / (shape + k - 1))
-        return F.struct((state["tail"] + F.exp(log_term)).alias("tail"), log_term.alias("log_term"))
-
-    tail = (
-        F.when((statistic == 0) | (statistic.isNotNull() & (degrees < 1)), 1.0)
-        .when(degrees <= 2, start["tail"])
-        .otherwise(_fold(F.lit(1), F.floor((degrees - 1) / 2), start, add_two_degrees)["tail"])
-    )
-    return _as_p_value(tail)
-
-
-def _erfc(z: Column) -> Column:
+    is_odd = f"({degrees}) % 2 = 1"
+    closed_form = f"IF({is_odd}, {_erfc('sqrt(_x)')}, exp(-_x))"
+    log_term = f"_so_far.log_term + ln(_x / (_k - IF({is_odd}, 0.5D, 0D)))"
+    tail = f"""CASE
+        WHEN _x IS NULL THEN NULL
+        WHEN _x = 0 OR {degrees} < 1 THEN 1D
+        WHEN {degrees} <= 2 THEN {closed_form}
+        ELSE aggregate(
+            sequence(1L, ({degrees} - 1) DIV 2),
+            struct({closed_form} AS tail, -_x - IF({is_odd}, ln(pi() * _x) / 2, 0D) AS log_term),
+            (_so_far, _k) -> struct(_so_far.tail + exp({log_term}) AS tail, {log_term} AS log_term)
+        ).tail END"""
+    return _as_p_value(_let("_x", f"({statistic}) / 2", tail))
+
+
+def _erfc(z: str) -> str:
     """The complementary error function of z >= 0: a series near 0, a continued fraction beyond."""
-    last, first = F.lit(_ERFC_TERMS), F.lit(1)
-    scale = F.exp(-z * z) / math.sqrt(math.pi)
-    series = _fold(last, first, F.lit(1.0), lambda rest, k: 1 + rest * 2 * z * z / (2 * k + 1))
-    fraction = _fold(last, first, z, lambda rest, k: z + k / 2 / rest)
-    return F.when(z < 2, 1 - 2 * z * scale * series).otherwise(scale / fraction)
+    inside_out, scale = f"sequence({_ERFC_TERMS}, 1)", "exp(-_z * _z) / sqrt(pi())"
+    series = f"aggregate({inside_out}, 1D, (_rest, _i) -> 1 + _rest * 2 * _z * _z / (2 * _i + 1))"
+    fraction = f"aggregate({inside_out}, _z, (_rest, _i) -> _z + _i / 2 / _rest)"
+    return _let("_z", z, f"IF(_z < 2, 1 - 2 * _z * {scale} * {series}, {scale} / {fraction})")
 
 
-def _fold(
-    first: Column, last: Column, start: Column, step: Callable[[Column, Column], Column]
-) -> Column:
-    return F.aggregate(F.sequence(first, last), start, step)
+def _as_p_value(tail: str) -> str:
+    floor = SMALLEST_P_VALUE
+    return _let("_p", tail, f"CASE WHEN _p < {floor} THEN {floor} WHEN _p > 1 THEN 1D ELSE _p END")
 
 
-def _as_p_value(tail: Column) -> Column:
-    return F.transform(
-        F.array(tail),
-        lambda p: F.when(p < SMALLEST_P_VALUE, SMALLEST_P_VALUE).when(p > 1, 1.0).otherwise(p),
-    )[0]
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and use it in ``body`` under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,4 +1,7 @@
-"""What counts as a missing value, a valid row and a usable label or score."""
+"""What counts as a missing value, a valid row and a usable label or score.
+
+Rules that apply to dozens of columns at once are SQL text, which reaches the JVM in one call.
+"""
 
 import re
 from collections.abc import Iterable
@@ -11,31 +14,43 @@ from claimlens.schema import FLAGS, LABEL
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 .@_-]*")
 
 
-def finite(name: str) -> Column:
+def finite_sql(name: str) -> str:
     """The numeric column ``name``, with NaN and infinities as null."""
-    return F.expr(f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL)")
+    return f"IF(abs({name}) < double('inf'), {name}, NULL)"
+
+
+def finite(name: str) -> Column:
+    """``finite_sql`` as a column."""
+    return F.expr(finite_sql(name))
 
 
-def flag_value(name: str, data_type: str) -> Column:
-    """The flag ``name`` as a smallint 1 or 0, and null if it means neither."""
+def flag_sql(name: str, data_type: str, is_checked: bool = False) -> str:
+    """The flag ``name`` as a smallint 1 or 0, and null if it means neither.
+
+    A flag that ``is_checked`` already needs only one comparison.
+    """
     yes, no = _flag_spellings(data_type)
-    return F.expr(f"CASE `{name}` WHEN {yes} THEN 1S WHEN {no} THEN 0S END")
+    if is_checked:
+        return f"smallint({name} = {yes})"
+    return f"CASE {name} WHEN {yes} THEN 1S WHEN {no} THEN 0S END"
 
 
 def is_valid(rows: DataFrame) -> Column:
     """True where none of the flags that ``rows`` carries is missing; never null."""
-    return F.expr(" AND ".join(_flag_checks(rows).values()) or "true")
+    # The flags are tested together. One by one they would be pushed into the scan, where they
+    # rule out no row group and only cost time.
+    return F.expr(f"coalesce({' AND '.join(['true', *_flag_checks(rows).values()])}, false)")
 
 
 def first_bad_flag(rows: DataFrame) -> Column:
     """The name of a row's first missing flag, and null for a valid row."""
-    cases = " ".join(f"WHEN NOT {ok} THEN '{name}'" for name, ok in _flag_checks(rows).items())
-    return F.expr(f"CASE {cases} END")
+    cases = (f"WHEN ({ok}) IS NOT TRUE THEN '{name}'" for name, ok in _flag_checks(rows).items())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def is_binary(name: str) -> Column:
     """True where a label or prediction is 0 or 1; never null."""
-    return F.col(name).isNotNull() & F.col(name).isin(0, 1)
+    return F.expr(f"{name} IS NOT NULL AND {name} IN (0, 1)")
 
 
 def is_labelled() -> Column:
@@ -59,21 +74,17 @@ def logit(probability: Column, clip: float) -> Column:
     return F.log(clipped / (1.0 - clipped))
 
 
-def text_literals(texts: Iterable[str]) -> str:
-    """Write texts from the data as a comma-separated list of SQL literals.
+def text_array_sql(texts: Iterable[str]) -> str:
+    """Write texts, which may come from the data, as an SQL array.
 
     Anything beyond plain characters is given as bytes, since escapes and ``${...}`` inside a
     quoted literal mean different things under different session settings.
     """
-    return ", ".join(
+    literals = (
         f"'{text}'" if _PLAIN_TEXT.fullmatch(text) else f"string(X'{text.encode().hex()}')"
         for text in texts
     )
-
-
-def position_in(name: str, texts: Iterable[str]) -> Column:
-    """The place of column ``name``'s value in ``texts``, from 1; 0 if absent, null if null."""
-    return F.expr(f"array_position(CAST(array({text_literals(texts)}) AS array<string>), `{name}`)")
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"
 
 
 def _flag_spellings(data_type: str) -> tuple[str, str]:
@@ -83,7 +94,7 @@ def _flag_spellings(data_type: str) -> tuple[str, str]:
 def _flag_checks(rows: DataFrame) -> dict[str, str]:
     types = dict(rows.dtypes)
     return {
-        name: f"(`{name}` IS NOT NULL AND `{name}` IN ({', '.join(_flag_spellings(types[name]))}))"
+        name: f"{name} IN ({', '.join(_flag_spellings(types[name]))})"
         for name in FLAGS
         if name in types
     }

@@ -39,7 +39,7 @@ def backtest(
         earlier = dated.where(F.col("policy_date") < month["month_start"])
         return fit_trees(earlier, settings.features, trees, settings.seed)
 
-    models = dict(enumerate(in_parallel(spark, fit, tested, settings.parallel_fits)))
+    models = in_parallel(spark, fit, tested, settings.parallel_fits)
     scored = dated.join(F.broadcast(records_frame(spark, tested, _TESTED_MONTH)), "month_start")
     scored = scored.withColumn("margin", margin_by_key(F.col("fit"), models))
     return margin_metrics(scored, ["month_start", "n_train"])

@@ -53,12 +53,12 @@ def baseline_probability(train: DataFrame, features: Sequence[str]) -> Column:
 
     Missing values count as the mean, and a feature without spread as 0.
     """
-    measures = {"mean": F.avg, "spread": F.stddev_pop, "low": F.min, "high": F.max}
+    measures = {"mean": "avg({0})", "spread": "stddev_pop({0})", "varies": "min({0}) < max({0})"}
     doubles = train.selectExpr(*(f"double({name}) AS {name}" for name in features))
     inputs = [
         F.zeroifnull((F.col(row.feature) - row.mean) / row.spread)
         for row in per_column(doubles, [], features, measures).collect()
-        if row.low != row.high
+        if row.varies
     ]
     intercept, *weights = fit_logistic(train, inputs, F.lit(0)).get(0, [0.0])
     return sigmoid(sum((x * weight for x, weight in zip(inputs, weights)), F.lit(intercept)))

@@ -1,25 +1,25 @@
 """Applying a tree model to typed rows, without a shuffle.
 
-A model is normally written out as one SQL expression and runs as generated code in the JVM.
-Planning that expression takes time in proportion to the model's size, so very large models, and
-the many short-lived models of a search, are evaluated with NumPy on Arrow batches instead.
+Trees are evaluated with NumPy on Arrow batches of the features that they use. Written out as SQL,
+a model of a few hundred splits took over twice as long to run and seconds to plan.
+
+The functions sent to the tasks close over plain data only, so Python workers can run them without
+having this package installed.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.values import position_in, sigmoid, text_literals
+from claimlens.functions.values import sigmoid
 from claimlens.models.trees import Node, Split, TreeModel
 from claimlens.schema import FLAGS, PREDICTION
 
-MOST_SPLITS_IN_SQL = 3_000
-
-# Trees are added up in brackets of this many, which keeps the expression shallow.
-_TREES_PER_BRACKET = 25
+Values = Sequence[np.ndarray]
 
 
 def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
@@ -32,128 +32,97 @@ def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
 
 def margin_of(rows: DataFrame, model: TreeModel) -> Column:
     """The model's margin for each of the typed ``rows``; null where a flag is missing."""
-    flags = ", ".join(name for name in FLAGS if name in rows.columns)
-    # The lambda also keeps this projection out of whole-stage code generation, which would put
-    # all trees into one method too large for the JIT compiler and run several times slower.
-    valid = F.expr(f"forall(array({flags}), flag -> flag IS NOT NULL)")
-    if sum(1 for _ in model.splits()) > MOST_SPLITS_IN_SQL:
-        return F.when(valid, margin_by_key(F.lit(0), {0: model}))
-    trees = [_tree_sql(root) for root in model.trees.values()]
-    brackets = (
-        " + ".join(trees[start : start + _TREES_PER_BRACKET])
-        for start in range(0, len(trees), _TREES_PER_BRACKET)
-    )
-    return F.when(valid, F.expr(" + ".join(f"({bracket})" for bracket in brackets)))
+    has_flags = (f"{name} IS NOT NULL" for name in FLAGS if name in rows.columns)
+    return F.when(F.expr(" AND ".join(["true", *has_flags])), margin_by_key(F.lit(0), [model]))
 
 
-def margin_by_key(key: Column, models: Mapping[int, TreeModel]) -> Column:
-    """The margin of each typed row under the model that its integer ``key`` selects."""
-    batch = _BatchLayout(models.values())
-    forests = {number: batch.compile(model) for number, model in models.items()}
-    unpack = batch.unpacker()
+def margin_by_key(key: Column, models: Sequence[TreeModel]) -> Column:
+    """The margin of each typed row under the model at position ``key``."""
+    layout = _BatchLayout(models)
+    read, forests = layout.reader(), [layout.forest(model) for model in models]
 
-    def margins(keys: pa.Array, packed: pa.Array) -> pa.Array:
-        values, chosen = unpack(packed), keys.to_numpy()
+    def margins(keys: pa.Array, *columns: pa.Array) -> pa.Array:
+        values, chosen = read(columns), keys.to_numpy()
         result = np.empty(len(chosen))
-        for number in np.unique(chosen):
-            rows = np.flatnonzero(chosen == number)
-            result[rows] = sum(forests[number](values[:, rows]))
+        for position in np.unique(chosen):
+            rows = np.flatnonzero(chosen == position)
+            result[rows] = sum(forests[position]([value[rows] for value in values]))
         return pa.array(result)
 
-    return F.arrow_udf(margins, "double")(key, batch.packed())
+    return F.arrow_udf(margins, "double")(key, *layout.features)
 
 
 def margins_by_tree(model: TreeModel) -> Column:
     """An array with each typed row's margin after every tree, in the model's tree order."""
-    batch = _BatchLayout([model])
-    forest, unpack = batch.compile(model), batch.unpacker()
-
-    def margins(packed: pa.Array) -> pa.Array:
-        staged = np.cumsum(list(forest(unpack(packed))), axis=0).T
-        offsets = np.arange(0, staged.size + 1, staged.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, staged.ravel())
+    layout = _BatchLayout([model])
+    read, forest, n_trees = layout.reader(), layout.forest(model), len(model.trees)
 
-    return F.arrow_udf(margins, "array<double>")(batch.packed())
+    def margins(rows: pa.Array, *columns: pa.Array) -> pa.Array:
+        leaves = [np.broadcast_to(leaf, len(rows)) for leaf in forest(read(columns))]
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * n_trees
+        return pa.ListArray.from_arrays(offsets, np.cumsum(leaves, axis=0).T.ravel())
 
-
-def _tree_sql(node: Node) -> str:
-    if not isinstance(node, Split):
-        return _double_sql(node)
-    if isinstance(node.rule, tuple):
-        test = f"`{node.feature}` IN ({text_literals(node.rule)})" if node.rule else None
-    else:
-        test = f"`{node.feature}` < {_double_sql(node.rule)}"
-    yes, no = _tree_sql(node.yes), _tree_sql(node.no)
-    if test is None:
-        return f"IF(`{node.feature}` IS NULL, {yes}, {no})" if node.missing_is_yes else no
-    # A test of a missing value is null, and IF then takes its last argument.
-    return f"IF(NOT {test}, {no}, {yes})" if node.missing_is_yes else f"IF({test}, {yes}, {no})"
-
-
-def _double_sql(value: float) -> str:
-    return f"{value!r}D" if np.isfinite(value) else f"double('{value}')"
+    return F.arrow_udf(margins, "array<double>")(F.lit(0), *layout.features)
 
 
 class _BatchLayout:
-    """The numeric matrix that some models need from each row, with categories as codes.
-
-    The functions it returns close over plain data only, so Python workers can run them without
-    having this package installed.
-    """
+    """The features that some models split on, and a code for each category that they name."""
 
     def __init__(self, models: Iterable[TreeModel]):
-        seen: dict[str, set[str] | None] = {}
-        for split in (split for model in models for split in model.splits()):
+        splits = [split for model in models for split in model.splits()]
+        named: dict[str, set[str]] = {}
+        for split in splits:
             if isinstance(split.rule, tuple):
-                seen.setdefault(split.feature, set()).update(split.rule)
+                named.setdefault(split.feature, set()).update(split.rule)
+        self.features = sorted({split.feature for split in splits})
+        self._categories = {name: [None, *sorted(texts)] for name, texts in named.items()}
+
+    def reader(self) -> Callable[[Sequence[pa.Array]], Values]:
+        """Return a function from a batch's columns to numbers (NaN if missing) and codes."""
+        known = [self._categories.get(name) for name in self.features]
+
+        def read(column: pa.Array, categories: list[str | None] | None) -> np.ndarray:
+            if categories is None:
+                return column.to_numpy(zero_copy_only=False).astype(float)
+            codes = pc.index_in(column, pa.array(categories, column.type))
+            return codes.fill_null(len(categories)).to_numpy().astype(np.intp)
+
+        return lambda columns: list(map(read, columns, known))
+
+    def forest(self, model: TreeModel) -> Callable[[Values], Iterator[np.ndarray]]:
+        """Return a function from what ``reader`` gives to the rows' leaves, tree by tree.
+
+        Every split is tested on the whole batch, and the outcomes choose between leaf numbers by
+        arithmetic. On one-byte numbers that is faster than sending subsets of rows down a tree.
+        """
+        trees = [self._number_leaves(root) for root in model.trees.values()]
+
+        def leaf_numbers(node: tuple | np.integer, values: Values) -> np.ndarray:
+            if not isinstance(node, tuple):
+                return node
+            column, rule, missing_is_yes, no, yes = node
+            if isinstance(rule, np.ndarray):
+                passes = rule.take(values[column])
             else:
-                seen[split.feature] = None
-        self._features = sorted(seen)
-        self._categories = {name: sorted(used) for name, used in seen.items() if used is not None}
-
-    def packed(self) -> Column:
-        values = (
-            position_in(name, self._categories[name]) if name in self._categories else F.col(name)
-            for name in self._features
-        )
-        return F.array(*values).cast("array<double>")
-
-    def unpacker(self) -> Callable[[pa.Array], np.ndarray]:
-        width = len(self._features)
-
-        def unpack(packed: pa.Array) -> np.ndarray:
-            flat = packed.flatten().to_numpy(zero_copy_only=False)
-            return np.ascontiguousarray(flat.reshape(len(packed), width).T)
-
-        return unpack
-
-    def compile(self, model: TreeModel) -> Callable[[np.ndarray], Iterable[np.ndarray]]:
-        roots = [self._encode(root) for root in model.trees.values()]
-
-        def leaves_by_tree(values: np.ndarray) -> Iterable[np.ndarray]:
-            missing, everyone = np.isnan(values), np.arange(values.shape[1])
-            for root in roots:
-                leaves, pending = np.empty(len(everyone)), [(root, everyone)]
-                while pending:
-                    node, rows = pending.pop()
-                    if not isinstance(node, tuple):
-                        leaves[rows] = node
-                    elif len(rows):
-                        column, rule, missing_is_yes, yes, no = node
-                        known, unknown = values[column][rows], missing[column][rows]
-                        known[unknown] = 0
-                        passes = rule[known.astype(int)] if np.ndim(rule) else known < rule
-                        passes[unknown] = missing_is_yes
-                        pending += [(yes, rows[passes]), (no, rows[~passes])]
-                yield leaves
-
-        return leaves_by_tree
-
-    def _encode(self, node: Node) -> Sequence | float:
-        if not isinstance(node, Split):
-            return node
-        rule = node.rule
-        if isinstance(rule, tuple):
-            rule = np.array([False, *(text in rule for text in self._categories[node.feature])])
-        column = self._features.index(node.feature)
-        return column, rule, node.missing_is_yes, self._encode(node.yes), self._encode(node.no)
+                passes = ~(values[column] >= rule) if missing_is_yes else values[column] < rule
+            lower = leaf_numbers(no, values)
+            return lower + passes.view(np.uint8) * (leaf_numbers(yes, values) - lower)
+
+        return lambda values: (leaves.take(leaf_numbers(root, values)) for root, leaves in trees)
+
+    def _number_leaves(self, root: Node) -> tuple[tuple | np.integer, np.ndarray]:
+        """Split a tree into its shape, with the ``no`` sides numbered first, and leaf values."""
+        leaves: list[float] = []
+
+        def shape(node: Node) -> tuple | np.integer:
+            if not isinstance(node, Split):
+                leaves.append(node)
+                return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
+            rule = node.rule
+            if isinstance(rule, tuple):
+                listed = (text in rule for text in self._categories[node.feature][1:])
+                rule = np.array([node.missing_is_yes, *listed, False])
+            column = self.features.index(node.feature)
+            return column, rule, node.missing_is_yes, shape(node.no), shape(node.yes)
+
+        return shape(root), np.array(leaves)

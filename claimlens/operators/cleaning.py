@@ -1,29 +1,31 @@
 """From raw policies or applications to the typed rows that every flow works on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.errors import RejectedInputError
-from claimlens.functions.values import finite, first_bad_flag, flag_value, is_labelled, is_valid
+from claimlens.functions.values import finite_sql, first_bad_flag, flag_sql, is_labelled, is_valid
 from claimlens.schema import FLAGS, LABEL, NUMERICS
 
 _EXAMPLES_IN_MESSAGE = 20
+_FINITE_NUMERICS = {name: finite_sql(name) for name in NUMERICS}
 
 
 def with_finite_numerics(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite numerics into null."""
-    return rows.withColumns({name: finite(name) for name in NUMERICS})
+    return _replace(rows, _FINITE_NUMERICS)
 
 
 def typed(rows: DataFrame) -> DataFrame:
     """Make every missing feature null and every flag a smallint; no row is dropped."""
-    flags = {name: flag_value(name, kind) for name, kind in rows.dtypes if name in FLAGS}
-    return rows.withColumns({name: finite(name) for name in NUMERICS} | flags)
+    return _replace(rows, _FINITE_NUMERICS | _flags(rows, are_checked=False))
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
     """Return, typed, the rows that a model can score: those without a bad flag."""
-    return typed(rows.where(is_valid(rows)))
+    return _replace(rows.where(is_valid(rows)), _FINITE_NUMERICS | _flags(rows, are_checked=True))
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:
@@ -44,3 +46,12 @@ def fail_on_any(offenders: DataFrame, what: str) -> None:
     if examples:
         shown = "; ".join(" ".join(map(str, row)) for row in examples)
         raise RejectedInputError(f"{offenders.count()} {what}, among them: {shown}")
+
+
+def _flags(rows: DataFrame, are_checked: bool) -> dict[str, str]:
+    return {name: flag_sql(name, kind, are_checked) for name, kind in rows.dtypes if name in FLAGS}
+
+
+def _replace(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    columns = (f"{values.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns)
+    return rows.selectExpr(*columns)

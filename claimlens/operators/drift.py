@@ -1,20 +1,11 @@
-"""Two-sample drift statistics for many features and groups in one plan.
-
-Everything works on count tables (see ``value_counts``), so the cost after the first scan follows
-the number of distinct values, not the number of rows.
-"""
-
-from collections.abc import Callable, Sequence
-from datetime import date
+"""From two-sample statistics to verdicts: method choice, daily metrics and the retraining gate."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import statistics as stats
-from claimlens.operators.running import running_totals
-from claimlens.operators.value_counts import CELL, days_in, is_present, value_counts
+from claimlens.functions.values import text_array_sql
 from claimlens.schema import NUMERICS, PREDICTION
-from claimlens.sources.scratch import checkpointed
 
 # A numeric with no more distinct values than this is compared like a categorical.
 FEW_VALUES = 5
@@ -22,65 +13,22 @@ FEW_VALUES = 5
 SMALL_REFERENCE = 1_000
 # A test finds drift below this p-value.
 SIGNIFICANCE = 0.05
-# The least standard deviation that a Wasserstein distance is divided by.
-LEAST_SPREAD = 0.001
-
-
-def compare(
-    reference: DataFrame,
-    current: DataFrame,
-    keys: Sequence[str],
-    totals: Callable[..., DataFrame] = running_totals,
-) -> DataFrame:
-    """Compare two count tables: one row of counts and statistics per key and feature.
-
-    Missing values are only counted (``reference_missing``, ``current_missing``). A statistic is
-    null where a side is empty. Spark drops the statistics that the caller does not select.
-    """
-    groups = [*keys, "feature"]
-    sides = _as_side(reference, keys, "ref").unionByName(_as_side(current, keys, "cur"))
-    amounts = ("ref", "cur", "ref_missing", "cur_missing")
-    cells = sides.groupBy(*keys, *CELL).agg(*(F.sum(name).alias(name) for name in amounts))
-    cells = cells.withColumn("mass", F.col("ref") * F.col("number"))
-    cells = totals(cells, groups, ["number", "category"], ["ref", "cur", "mass"])
-
-    ref, cur = F.col("ref"), F.col("cur")
-    both_sides = (F.sum(ref) > 0) & (F.sum(cur) > 0)
-    return cells.groupBy(*groups).agg(
-        F.sum(ref).alias("n_reference"),
-        F.sum(cur).alias("n_current"),
-        F.sum("ref_missing").alias("reference_missing"),
-        F.sum("cur_missing").alias("current_missing"),
-        F.sum(cur * F.col("number")).alias("current_sum"),
-        F.count_if(ref + cur > 0).alias("n_distinct"),
-        F.count_if((ref == 0) & (cur > 0)).alias("n_unseen"),
-        *(F.when(both_sides, value).alias(name) for name, value in _statistics().items()),
-    )
-
 
-def for_each_day(counts: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Repeat the reference's counts for each monitored ``batch_day``."""
-    return counts.withColumn("batch_day", F.explode(_dates(days)))
+# The p-values of a comparison's statistics. A value that the reference lacks is certain drift.
+KS_P_VALUE = stats.kolmogorov_p_value(
+    "ks * sqrt(try_divide(double(n_reference) * n_current, n_reference + n_current))"
+)
+CHI_SQUARE_P_VALUE = f"""IF(n_unseen > 0 AND n_reference > 0, {stats.SMALLEST_P_VALUE},
+    {stats.chi_square_p_value("chi_square", "n_distinct - 1")})"""
 
+_IS_CONTINUOUS = (
+    f"(array_contains({text_array_sql(NUMERICS)}, feature) AND n_distinct > {FEW_VALUES})"
+)
 
-def compare_days(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compare each ``batch_day`` of the typed ``current`` rows with all ``reference`` rows."""
-    reference_counts = for_each_day(value_counts(reference, [], columns), days_in(current))
-    return compare(reference_counts, value_counts(current, ["batch_day"], columns), ["batch_day"])
 
-
-def compare_with_days_before(rows: DataFrame, columns: Sequence[str], n_days: int) -> DataFrame:
-    """Compare each ``batch_day`` of the typed ``rows`` with the ``n_days`` days before it."""
-    counts = checkpointed(value_counts(rows, ["batch_day"], columns))
-    following = F.sequence(F.date_add("batch_day", 1), F.date_add("batch_day", n_days))
-    served = counts.withColumn("batch_day", F.explode(following))
-    return compare(served.where(F.col("batch_day").isin(days_in(counts))), counts, ["batch_day"])
-
-
-def reaches(distance: Column | str, threshold: float) -> Column:
+def reaches(distance: str, threshold: float) -> Column:
     """True where a distance is at least ``threshold``; false where there is none."""
-    distance = F.col(distance) if isinstance(distance, str) else distance
-    return F.coalesce(distance >= threshold, F.lit(False))
+    return F.coalesce(F.col(distance) >= threshold, F.lit(False))
 
 
 def is_significant(p_value: str) -> Column:
@@ -90,14 +38,12 @@ def is_significant(p_value: str) -> Column:
 
 def with_distance(comparison: DataFrame, threshold: float) -> DataFrame:
     """Add the ``method`` that suits each feature, its ``distance`` and ``drifted``."""
-    distance = F.when(_is_continuous(), F.col("wasserstein")).otherwise(F.col("jensen_shannon"))
-    return comparison.withColumns(
-        {
-            "method": F.when(_is_continuous(), "wasserstein").otherwise("jensen_shannon"),
-            "distance": distance,
-            "drifted": reaches(distance, threshold),
-        }
+    measured = comparison.selectExpr(
+        "*",
+        f"IF({_IS_CONTINUOUS}, 'wasserstein', 'jensen_shannon') AS method",
+        f"IF({_IS_CONTINUOUS}, wasserstein, jensen_shannon) AS distance",
     )
+    return measured.withColumn("drifted", reaches("distance", threshold))
 
 
 def with_distance_or_test(comparison: DataFrame, threshold: float) -> DataFrame:
@@ -106,50 +52,38 @@ def with_distance_or_test(comparison: DataFrame, threshold: float) -> DataFrame:
     Sampling noise alone pushes a distance over the threshold when the reference is small. A test
     allows for that, and its p-value is then the score.
     """
-    small, two_valued = F.col("n_reference") <= SMALL_REFERENCE, F.col("n_distinct") <= 2
-    test = F.when(two_valued, "z").when(_is_continuous(), "ks").otherwise("chi_square")
-    p_value = (
-        F.when(two_valued, stats.normal_p_value(F.col("z")))
-        .when(_is_continuous(), ks_p_value())
-        .otherwise(chi_square_p_value())
-    )
+    is_large = f"n_reference > {SMALL_REFERENCE}"
+
+    def choose(measured: str, z: str, ks: str, chi_square: str) -> Column:
+        return F.expr(
+            f"CASE WHEN {is_large} THEN {measured} WHEN n_distinct <= 2 THEN {z}"
+            f" WHEN {_IS_CONTINUOUS} THEN {ks} ELSE {chi_square} END"
+        )
+
     scored = with_distance(comparison, threshold).withColumns(
         {
-            "method": F.when(small, test).otherwise(F.col("method")),
-            "score": F.when(small, p_value).otherwise(F.col("distance")),
+            "method": choose("method", "'z'", "'ks'", "'chi_square'"),
+            "score": choose("distance", stats.normal_p_value("z"), KS_P_VALUE, CHI_SQUARE_P_VALUE),
         }
     )
-    drifted = F.when(small, is_significant("score")).otherwise(F.col("drifted"))
+    drifted = F.when(F.expr(is_large), F.col("drifted")).otherwise(is_significant("score"))
     return scored.withColumn("drifted", drifted)
 
 
-def ks_p_value() -> Column:
-    """The asymptotic p-value of a comparison's Kolmogorov-Smirnov statistic."""
-    n, m = F.col("n_reference").cast("double"), F.col("n_current")
-    return stats.kolmogorov_p_value(F.col("ks") * F.sqrt(F.try_divide(n * m, n + m)))
-
-
-def chi_square_p_value() -> Column:
-    """The p-value of a comparison's chi-square statistic; an unseen value is certain drift."""
-    impossible = (F.col("n_unseen") > 0) & (F.col("n_reference") > 0)
-    tail = stats.chi_square_p_value(F.col("chi_square"), F.col("n_distinct") - 1)
-    return F.when(impossible, stats.SMALLEST_P_VALUE).otherwise(tail)
-
-
 def daily_metrics(report: DataFrame) -> DataFrame:
     """Roll a per-column report that includes the prediction up to one row per day."""
 
-    def of_prediction(value: Column) -> Column:
-        return F.max(F.when(F.col("feature") == PREDICTION, value))
+    def of_prediction(value: str, name: str) -> Column:
+        return F.expr(f"max({value}) FILTER (WHERE feature = '{PREDICTION}') AS {name}")
 
-    missing, scored = F.col("current_missing"), F.col("n_current")
+    n_rows = "current_missing + n_current"
     return report.groupBy(F.col("batch_day").cast("timestamp_ntz").alias("metric_ts")).agg(
-        of_prediction(F.col("distance")).alias("prediction_drift"),
-        F.count_if("drifted").cast("int").alias("num_drifted_columns"),
-        of_prediction(F.try_divide(missing, missing + scored)).alias("share_missing_values"),
-        of_prediction(missing + scored).alias("n_rows"),
-        of_prediction(scored).alias("n_scored"),
-        of_prediction(F.zeroifnull("current_sum")).cast("bigint").alias("n_predicted_claims"),
+        of_prediction("distance", "prediction_drift"),
+        F.expr("int(count_if(drifted)) AS num_drifted_columns"),
+        of_prediction(f"try_divide(current_missing, {n_rows})", "share_missing_values"),
+        of_prediction(n_rows, "n_rows"),
+        of_prediction("n_current", "n_scored"),
+        of_prediction("bigint(zeroifnull(current_sum))", "n_predicted_claims"),
     )
 
 
@@ -161,9 +95,12 @@ def prediction_drift(scored: DataFrame, reference_rate: float | None) -> DataFra
     days = scored.groupBy("batch_day").agg(
         F.count(PREDICTION).alias("n_scored"), F.sum(PREDICTION).alias("n_predicted_claims")
     )
-    rate = F.try_divide("n_predicted_claims", "n_scored")
-    distance = stats.two_class_distance(F.lit(reference_rate).cast("double"), rate)
-    return days.withColumn("prediction_drift", distance)
+    rates = {
+        "p": F.lit(reference_rate).cast("double"),
+        "q": F.try_divide("n_predicted_claims", "n_scored"),
+    }
+    distance = F.expr(stats.two_class_distance("p", "q"))
+    return days.withColumns(rates).withColumn("prediction_drift", distance).drop(*rates)
 
 
 def with_gate(days: DataFrame, day: str, threshold: float) -> DataFrame:
@@ -171,60 +108,3 @@ def with_gate(days: DataFrame, day: str, threshold: float) -> DataFrame:
     gated = days.withColumn("gated", reaches("prediction_drift", threshold))
     first_gated = gated.where("gated").select(F.min(day)).scalar()
     return gated.withColumn("kept", F.coalesce(F.col(day) <= first_gated, F.lit(True)))
-
-
-def _is_continuous() -> Column:
-    return F.col("feature").isin(*NUMERICS) & (F.col("n_distinct") > FEW_VALUES)
-
-
-def _dates(days: Sequence[date]) -> Column:
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"array({literals})").cast("array<date>")
-
-
-def _as_side(counts: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    other = "cur" if side == "ref" else "ref"
-    return counts.select(
-        *keys,
-        *CELL,
-        F.when(is_present(), F.col("n")).otherwise(0).alias(side),
-        F.when(is_present(), 0).otherwise(F.col("n")).alias(f"{side}_missing"),
-        F.lit(0).alias(other),
-        F.lit(0).alias(f"{other}_missing"),
-    )
-
-
-def _statistics() -> dict[str, Column]:
-    """Aggregates over a feature's cells, which carry their running totals in value order."""
-    ref, cur, n, m = (F.col(name) for name in ("ref", "cur", "all_ref", "all_cur"))
-    value, p, q = F.col("number"), F.try_divide(ref, n), F.try_divide(cur, m)
-
-    def gap(ref_so_far: Column, cur_so_far: Column) -> Column:
-        return F.abs(F.try_divide(ref_so_far, n) - F.try_divide(cur_so_far, m))
-
-    # The area between the distribution functions is the sum of gap * (next value - value).
-    # Summed by parts, no cell needs its neighbour's value.
-    gap_after = gap(F.col("cum_ref"), F.col("cum_cur"))
-    gap_before = gap(F.col("cum_ref") - ref, F.col("cum_cur") - cur)
-    area = stats.not_below_zero(F.sum(value * (gap_before - gap_after)))
-    deviation = value - F.try_divide("all_mass", n)
-    spread = F.greatest(F.sqrt(F.sum(p * deviation * deviation)), F.lit(LEAST_SPREAD))
-
-    expected = p * m
-    chi_square = F.sum(F.try_divide((cur - expected) * (cur - expected), expected))
-
-    # Shifts are ranked as whole numbers, so that equal shifts tie exactly.
-    shift = F.abs(cur.cast("decimal(18,0)") * n - ref.cast("decimal(18,0)") * m)
-    mover = F.struct((-shift).alias("rank"), "category", (q - p).alias("shift"))
-    top_mover = F.min(F.when(ref + cur > 0, mover))
-
-    return {
-        "raw_wasserstein": area,
-        "wasserstein": area / spread,
-        "jensen_shannon": F.sqrt(stats.not_below_zero(F.sum(stats.jensen_shannon_term(p, q)))),
-        "ks": F.max(gap_after),
-        "chi_square": F.when(F.count_if((ref == 0) & (cur > 0)) == 0, chi_square),
-        "z": F.max(F.abs(stats.two_proportion_z(ref, n, cur, m))),
-        "top_category": top_mover["category"],
-        "top_shift": top_mover["shift"],
-    }

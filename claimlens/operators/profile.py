@@ -1,33 +1,40 @@
 """Data-quality summaries of the policy columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.values import finite, flag_value, is_labelled
-from claimlens.operators.value_counts import is_present, per_column, value_counts
+from claimlens.functions.values import finite_sql, flag_sql, text_array_sql
+from claimlens.operators.value_counts import IS_PRESENT, per_column, value_counts
 from claimlens.schema import FEATURES, FLAGS, LABEL, NUMERICS, POLICY_COLUMNS
 from claimlens.sources.scratch import checkpointed
 
+_ROLE = f"""CASE WHEN array_contains({text_array_sql(NUMERICS)}, feature) THEN 'numeric'
+    WHEN array_contains({text_array_sql(FLAGS)}, feature) THEN 'flag' ELSE 'categorical' END"""
+
 
 def illegal_values(rows: DataFrame) -> DataFrame:
     """Count, for each policy column that raw ``rows`` have, its nulls and its illegal values."""
 
-    def legal(name: str) -> Column:
+    def is_legal(name: str) -> str:
         if name in NUMERICS:
-            return F.count(finite(name))
+            return f"{finite_sql(name)} IS NOT NULL"
         if name in FLAGS:
-            return F.count(flag_value(name, "string"))
-        return F.count_if(is_labelled() if name == LABEL else F.col(name) != "")
+            return f"{flag_sql(name, 'string')} IS NOT NULL"
+        return f"{name} IN (0, 1)" if name == LABEL else f"{name} != ''"
 
     columns = [name for name in POLICY_COLUMNS if name in rows.columns]
-    return per_column(rows, [], columns, {"filled": F.count, "legal": legal}).selectExpr(
+    verdicts = rows.selectExpr(
+        *(f"IF({name} IS NULL, NULL, {is_legal(name)}) AS {name}" for name in columns)
+    )
+    counts = per_column(verdicts, [], columns, {"filled": "count({0})", "legal": "count_if({0})"})
+    return counts.selectExpr(
         "feature AS column_name", "n_rows", "n_rows - filled AS n_null", "filled - legal AS n_bad"
     )
 
 
 def missing_values(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Count the missing values of every feature in typed ``rows``, per value of ``keys``."""
-    counts = per_column(rows, keys, FEATURES, {"present": F.count})
+    counts = per_column(rows, keys, FEATURES, {"present": "count({0})"})
     n_missing = F.col("n_rows") - F.col("present")
     return counts.select(
         *keys,
@@ -41,25 +48,22 @@ def missing_values(rows: DataFrame, keys: list[str]) -> DataFrame:
 def profile(rows: DataFrame) -> DataFrame:
     """Return role, counts, range and spread of every feature of typed ``rows``, in one scan."""
     counts = checkpointed(value_counts(rows, [], FEATURES))
-    n, value = F.when(is_present(), F.col("n")), F.col("number")
-    means = counts.groupBy("feature").agg((F.sum(n * value) / F.sum(n)).alias("mean_value"))
-    features = rows.sparkSession.range(1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
-    role = (
-        F.when(F.col("feature").isin(*NUMERICS), "numeric")
-        .when(F.col("feature").isin(*FLAGS), "flag")
-        .otherwise("categorical")
+    counts = counts.withColumn("present", F.expr(f"IF({IS_PRESENT}, n, NULL)"))
+    # One row per feature, so the means are safe to broadcast.
+    means = counts.groupBy("feature").agg(F.expr("sum(present * number) / sum(present) AS mean"))
+    features = rows.sparkSession.sql(f"SELECT explode({text_array_sql(FEATURES)}) AS feature")
+    summaries = (
+        "zeroifnull(sum(present)) AS n_present",
+        "zeroifnull(sum(n)) - zeroifnull(sum(present)) AS n_missing",
+        "count(present) AS n_distinct",
+        "min(number) AS min_value",
+        "max(number) AS max_value",
+        "max(mean) AS mean_value",
+        "sqrt(sum(present * pow(number - mean, 2)) / sum(present)) AS std_value",
     )
     return (
         counts.join(F.broadcast(means), "feature")
         .unionByName(features, allowMissingColumns=True)
-        .groupBy("feature", role.alias("column_role"))
-        .agg(
-            F.zeroifnull(F.sum(n)).alias("n_present"),
-            F.zeroifnull(F.sum(F.when(~is_present(), F.col("n")))).alias("n_missing"),
-            F.count(n).alias("n_distinct"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.max("mean_value").alias("mean_value"),
-            F.sqrt(F.sum(n * F.pow(value - F.col("mean_value"), 2)) / F.sum(n)).alias("std_value"),
-        )
+        .groupBy("feature", F.expr(f"{_ROLE} AS column_role"))
+        .agg(*map(F.expr, summaries))
     )

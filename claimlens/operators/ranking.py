@@ -13,16 +13,16 @@ from claimlens.functions.statistics import sum_of_shares
 from claimlens.operators.running import running_totals
 from claimlens.schema import LABEL
 
+# The share of claims among the rows at or above a curve point.
+PRECISION = "try_divide(cum_claims, cum_claims + cum_others)"
+
 # Mean average precisions this close count as equal when a search picks its winner.
 _SAME_MEAN = 1e-9
 
 
 def class_counts() -> list[Column]:
     """Aggregates that count a group's ``claims`` and ``others``."""
-    return [
-        F.count_if(F.col(LABEL) == 1).alias("claims"),
-        F.count_if(F.col(LABEL) == 0).alias("others"),
-    ]
+    return [F.expr(f"count_if({LABEL} = 1) AS claims"), F.expr(f"count_if({LABEL} = 0) AS others")]
 
 
 def curve(
@@ -36,27 +36,22 @@ def curve(
     return totals(counts, groups, [F.desc("score")], ["claims", "others"])
 
 
-def precision() -> Column:
-    """The share of claims among the rows at or above a curve point."""
-    return F.try_divide("cum_claims", F.col("cum_claims") + F.col("cum_others"))
-
-
 def average_precision() -> Column:
     """Aggregate a curve to the sum of recall gained times precision; null without a claim."""
-    return sum_of_shares(F.try_divide("claims", "all_claims") * precision())
+    return F.expr(sum_of_shares(f"try_divide(claims, all_claims) * {PRECISION}"))
 
 
 def roc_auc() -> Column:
     """Aggregate a curve to the chance that a claim outranks a non-claim, ties counting half."""
-    claims_ahead = F.try_divide(F.col("cum_claims") - F.col("claims") / 2, "all_claims")
-    return sum_of_shares(F.try_divide("others", "all_others") * claims_ahead)
+    claims_ahead = "try_divide(cum_claims - claims / 2, all_claims)"
+    return F.expr(sum_of_shares(f"try_divide(others, all_others) * {claims_ahead}"))
 
 
 def metric_columns() -> list[Column]:
     """Aggregates of a curve: ``n_rows``, ``n_claims``, ``roc_auc`` and ``average_precision``."""
     return [
-        F.zeroifnull(F.sum(F.col("claims") + F.col("others"))).alias("n_rows"),
-        F.zeroifnull(F.sum("claims")).alias("n_claims"),
+        F.expr("zeroifnull(sum(claims + others)) AS n_rows"),
+        F.expr("zeroifnull(sum(claims)) AS n_claims"),
         roc_auc().alias("roc_auc"),
         average_precision().alias("average_precision"),
     ]
@@ -79,8 +74,9 @@ def margin_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def confusion_by_cut(scored: DataFrame, groups: Sequence[str], cuts: Sequence[int]) -> DataFrame:
     """Return the confusion counts of flagging scores above each of ``cuts`` per cent."""
-    passed = F.greatest(F.lit(-1), *(F.when(F.col("score") > cut / 100, cut) for cut in cuts))
-    bands = scored.groupBy(*groups, passed.alias("highest_cut")).agg(*class_counts())
+    passed = ", ".join(f"IF(score > {cut} / 100, {cut}, -1)" for cut in cuts)
+    highest_cut = F.expr(f"greatest(-1, {passed}) AS highest_cut")
+    bands = scored.groupBy(*groups, highest_cut).agg(*class_counts())
     flagged = F.col("highest_cut") >= F.col("cut_pct")
 
     def total(condition: Column, name: str) -> Column:

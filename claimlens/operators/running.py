@@ -1,8 +1,9 @@
-"""Running totals and ranks that never put a whole group into one task.
+"""Running totals and ranks that never put a large group into one task.
 
-A plain window sorts each group in a single task. Here the sort order is cut into consecutive
-slices. The slices' totals, a small table, give every slice one extra "carry" row that holds the
-sum of all slices before it; a window per slice that starts with that row is then exact.
+A plain window sorts each group in a single task, so it is used only where every group is known
+to be small. Otherwise the sort order is cut into consecutive slices. The slices' totals, a small
+table, give every slice one extra "carry" row that holds the sum of all slices before it; a window
+per slice that starts with that row is then exact.
 """
 
 from collections.abc import Sequence
@@ -14,27 +15,66 @@ from claimlens.sources.scratch import checkpointed
 
 Order = Sequence[Column | str]
 
+# The most rows that one group may bring to a plain window.
+WINDOW_ROWS_SETTING = "spark.claimlens.maxWindowRows"
+_DEFAULT_WINDOW_ROWS = 100_000
+
 _SLICE = "_slice"
 _IS_CARRY = "_is_carry"
 
 
 def running_totals(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Order,
-    amounts: Sequence[str],
-    slices: Column | None = None,
+    rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``cum_<amount>``, up to and including each row, and the group's ``all_<amount>``.
 
+    The rows are computed once and their largest group is measured to choose the method.
+
     Args:
         rows: The rows to total. ``order`` must tell the rows of a group apart.
         groups: Columns whose values start a new total; null is a value like any other.
         order: The sort order within a group.
         amounts: Columns to total.
-        slices: An evenly spread value that never falls along ``order``. Without one, slices
-            are balanced by range partitioning, which takes an eager checkpoint: the sampled
-            boundaries would differ if the partitioning were computed twice.
+    """
+    rows = checkpointed(rows)
+    totals = window_totals if fits_window(rows, largest_group(rows, groups)) else sliced_totals
+    return totals(rows, groups, order, amounts)
+
+
+def largest_group(rows: DataFrame, groups: Sequence[str]) -> int:
+    """Return the number of rows in the largest group."""
+    return rows.groupBy(*groups).count().selectExpr("zeroifnull(max(count))").first()[0]
+
+
+def fits_window(rows: DataFrame, group_size: int) -> bool:
+    """Tell whether the session of ``rows`` lets one task sort a group of ``group_size`` rows."""
+    limit = rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(_DEFAULT_WINDOW_ROWS))
+    return group_size <= int(limit)
+
+
+def window_totals(
+    rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` for groups of bounded size, such as the bins of a histogram."""
+    ordered = Window.partitionBy(*groups).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {f"cum_{name}": F.sum(name).over(so_far) for name in amounts}
+    return rows.withColumns(totals | {f"all_{name}": F.sum(name).over(whole) for name in amounts})
+
+
+def sliced_totals(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    amounts: Sequence[str],
+    slices: Column | None = None,
+) -> DataFrame:
+    """``running_totals`` for groups of any size.
+
+    ``slices`` is an evenly spread value that never falls along ``order``. Without one, slices are
+    balanced by range partitioning, which takes an eager checkpoint: the sampled boundaries would
+    differ if the partitioning were computed twice.
     """
     if slices is None:
         ranged = rows.repartitionByRange(*groups, *order)
@@ -72,20 +112,10 @@ def running_totals(
     )
 
 
-def histogram_totals(
-    bins: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]
-) -> DataFrame:
-    """``running_totals`` for histograms, whose bins per group do not grow with the data."""
-    ordered = Window.partitionBy(*groups).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {f"cum_{name}": F.sum(name).over(so_far) for name in amounts}
-    return bins.withColumns(totals | {f"all_{name}": F.sum(name).over(whole) for name in amounts})
-
-
 def numbered(
     rows: DataFrame, name: str, groups: Sequence[str], order: Order, slices: Column | None = None
 ) -> DataFrame:
-    """Add column ``name``: each row's place in its group, as a bigint from 1."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), groups, order, ["_one"], slices)
-    return counted.withColumnRenamed("cum__one", name).drop("_one", "all__one")
+    """Add ``name``, each row's place in its group as a bigint from 1, and ``group_size``."""
+    ones = (rows.withColumn("_one", F.lit(1)), groups, order, ["_one"])
+    counted = running_totals(*ones) if slices is None else sliced_totals(*ones, slices)
+    return counted.withColumnsRenamed({"cum__one": name, "all__one": "group_size"}).drop("_one")

@@ -64,7 +64,7 @@ def exact_sample(policies: DataFrame, size: int, seed: int, strict: bool = False
 
 
 def with_draw_no(policies: DataFrame, seed: int, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``draw_no``, a row's place in the shuffle from 1, counted ``within`` each group.
+    """Add ``draw_no``, a row's place in the shuffle from 1, and ``group_size``, per group.
 
     Hashes are uniform, so their leading digits make even slices without a look at the data.
     """
@@ -74,10 +74,19 @@ def with_draw_no(policies: DataFrame, seed: int, within: Sequence[str] = ()) ->
     return numbered(drawn, "draw_no", within, ["_draw"], F.floor(position * n_slices)).drop("_draw")
 
 
+def with_numbered_split(policies: DataFrame, test_share: float, seed: int) -> DataFrame:
+    """Add ``draw_no`` and the same ``split_name`` as ``with_split``, read off that number."""
+    share = Fraction(str(test_share))
+    held_out = f"(draw_no - 1) * {share.denominator}BD < group_size * {share.numerator}BD"
+    split_name = F.when(F.expr(held_out), TEST).otherwise(TRAIN)
+    return with_draw_no(policies, seed).withColumn("split_name", split_name).drop("group_size")
+
+
 def with_folds(policies: DataFrame, n_folds: int, seed: int) -> DataFrame:
     """Add ``fold`` by dealing each class out in draw order, which keeps the claim share."""
     dealt = with_draw_no(policies, seed, within=[LABEL])
-    return dealt.withColumn("fold", ((F.col("draw_no") - 1) % n_folds).cast("int")).drop("draw_no")
+    fold = ((F.col("draw_no") - 1) % n_folds).cast("int")
+    return dealt.withColumn("fold", fold).drop("draw_no", "group_size")
 
 
 def sample_per_group(rows: DataFrame, group: str, order: Column, size: int) -> DataFrame:
@@ -88,7 +97,7 @@ def sample_per_group(rows: DataFrame, group: str, order: Column, size: int) -> D
         place = F.row_number().over(Window.partitionBy(group).orderBy(order))
         ranked = rows.withColumn("draw_no", place)
     else:
-        ranked = numbered(rows, "draw_no", [group], [order])
+        ranked = numbered(rows, "draw_no", [group], [order]).drop("group_size")
     return ranked.where(F.col("draw_no") <= size)
 
 

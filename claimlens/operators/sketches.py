@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.values import logit
 from claimlens.operators import ranking
-from claimlens.operators.drift import LEAST_SPREAD, compare, for_each_day
-from claimlens.operators.running import histogram_totals
-from claimlens.operators.value_counts import days_in, per_column, value_counts
+from claimlens.operators.comparison import LEAST_SPREAD, compare_counted_days
+from claimlens.operators.running import window_totals
+from claimlens.operators.value_counts import per_column, value_counts
 from claimlens.schema import NUMERICS
 from claimlens.sources.scratch import checkpointed
 
@@ -27,12 +27,9 @@ PRECISION_TOLERANCE = 0.01
 
 def distinct_by_day(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate each column's distinct values per ``batch_day`` and over all days so far."""
-
-    def sketch(name: str) -> Column:
-        # Hashing first lets the sketch take doubles and the empty string.
-        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)
-
-    days = per_column(rows, ["batch_day"], columns, {"n_values": F.count, "sketch": sketch})
+    # Hashing first lets the sketch take doubles and the empty string.
+    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {_HLL_BITS})"
+    days = per_column(rows, ["batch_day"], columns, {"n_values": "count({0})", "sketch": sketch})
     so_far = Window.partitionBy("feature").orderBy("batch_day")
     return days.select(
         "batch_day",
@@ -45,10 +42,10 @@ def distinct_by_day(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def quantiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Estimate percentiles of every numeric of typed ``rows``, per value of ``keys``."""
-    shares = [percent / 100 for percent in percents]
+    shares = ", ".join(f"{percent} / 100" for percent in percents)
     measures = {
-        "n_values": F.count,
-        "found": lambda name: F.percentile_approx(name, shares, _QUANTILE_ACCURACY),
+        "n_values": "count({0})",
+        "found": f"percentile_approx({{0}}, array({shares}), {_QUANTILE_ACCURACY})",
     }
     return (
         per_column(rows, keys, NUMERICS, measures)
@@ -65,7 +62,8 @@ def summarize_reference(reference: DataFrame) -> DataFrame:
     under 8,000 bins. Binning moves a value by at most (1 + |z|) / 512, which changes a normed
     Wasserstein distance by at most 0.008 plus 0.2 per cent.
     """
-    measured = per_column(reference, [], NUMERICS, {"mean": F.avg, "deviation": F.stddev_pop})
+    measures = {"mean": "avg({0})", "deviation": "stddev_pop({0})"}
+    measured = per_column(reference, [], NUMERICS, measures)
     scales = checkpointed(
         measured.select(
             "feature",
@@ -85,9 +83,8 @@ def compare_with_summary(summary: DataFrame, current: DataFrame) -> DataFrame:
         centre = F.signum(bin_no) * F.expm1(F.abs(bin_no) / _DRIFT_BINS_PER_UNIT)
         return counts.withColumns({"number": centre, "category": F.lit(None).cast("string")})
 
-    reference = for_each_day(at_bin_centres(summary), days_in(current))
-    days = at_bin_centres(value_counts(_binned(current, summary), ["batch_day"], NUMERICS))
-    comparison = compare(reference, days, ["batch_day"], histogram_totals)
+    days = checkpointed(value_counts(_binned(current, summary), ["batch_day"], NUMERICS))
+    comparison = compare_counted_days(at_bin_centres(summary), at_bin_centres(days))
     return comparison.withColumn("distance", F.col("raw_wasserstein"))
 
 
@@ -101,7 +98,7 @@ def binned_ranking_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFram
     bins = scored.groupBy(*groups, bin_no.alias("bin_no")).agg(
         *ranking.class_counts(), (F.min("score") < F.max("score")).alias("mixed")
     )
-    points = histogram_totals(bins, groups, [F.desc("bin_no")], ["claims", "others"])
+    points = window_totals(bins, groups, [F.desc("bin_no")], ["claims", "others"])
     estimates = checkpointed(
         points.groupBy(*groups).agg(*ranking.metric_columns(), _is_precise().alias("precise"))
     )
@@ -119,8 +116,8 @@ def _binned(rows: DataFrame, scales: DataFrame) -> DataFrame:
     bins = {}
     for name in NUMERICS:
         _, centre, spread = known.get(name, (name, 0.0, 1.0))
-        z = (F.col(name) - centre) / spread
-        bins[name] = F.signum(z) * F.rint(F.log1p(F.abs(z)) * _DRIFT_BINS_PER_UNIT)
+        z = f"({name} - double('{centre}')) / double('{spread}')"
+        bins[name] = F.expr(f"signum({z}) * rint(log1p(abs({z})) * {_DRIFT_BINS_PER_UNIT})")
     return rows.withColumns(bins)
 
 

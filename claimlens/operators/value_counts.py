@@ -5,16 +5,19 @@ and the count ``n``. Missing values are counted too, in a cell with neither, so
 row for every feature. Count tables add up, which lets streams and trailing windows merge them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions.values import text_array_sql
 from claimlens.schema import CATEGORICALS, NUMERICS
 
 CELL = ("feature", "number", "category")
+# True for the cells that hold a value rather than the missing count.
+IS_PRESENT = "(number IS NOT NULL OR category IS NOT NULL)"
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -26,61 +29,47 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     numerics = [name for name in columns if name in NUMERICS]
     categoricals = [name for name in columns if name in CATEGORICALS]
     binaries = [name for name in columns if name not in NUMERICS + CATEGORICALS]
-    parts = []
-    if numerics:
-        parts.append(_count_distinct_values(rows, keys, numerics, "number"))
-    if categoricals:
-        parts.append(_count_distinct_values(rows, keys, categoricals, "category"))
-    if binaries:
-        parts.append(_count_binary_values(rows, keys, binaries))
-    return reduce(DataFrame.unionByName, (_as_count_table(part, keys) for part in parts))
-
-
-def is_present() -> Column:
-    """True for the cells of a count table that hold a value rather than the missing count."""
-    return F.col("number").isNotNull() | F.col("category").isNotNull()
+    as_number = ("value AS number", "string(NULL) AS category")
+    as_category = ("double(NULL) AS number", "value AS category")
+    kinds = (
+        (numerics, _count_distinct_values, as_number),
+        (categoricals, _count_distinct_values, as_category),
+        (binaries, _count_binary_values, as_number),
+    )
+    parts = (
+        count(rows, keys, names).selectExpr(*keys, "feature", *value, "n")
+        for names, count, value in kinds
+        if names
+    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def per_column(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    measures: Mapping[str, Callable[[str], Column]],
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:
     """Aggregate many columns in one pass: a row per key and ``feature``, with ``n_rows``.
 
-    Rows stay wide while they are aggregated; only the finished totals are unpivoted.
+    Each of ``measures`` is an SQL aggregate with ``{0}`` in place of the column. Rows stay wide
+    while they are aggregated; only the finished totals are unpivoted.
     """
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            *(measure(name).alias(label) for label, measure in measures.items()),
-        )
-        for name in columns
-    ]
-    wide = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.array(*summaries).alias("_all"))
-    return wide.select(*keys, "n_rows", F.inline("_all"))
-
+    fields = ", ".join(f"{measure} AS {label}" for label, measure in measures.items())
+    summaries = ", ".join(f"struct('{name}' AS feature, {fields.format(name)})" for name in columns)
+    wide = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), F.expr(f"array({summaries}) _all"))
+    return wide.selectExpr(*keys, "n_rows", "inline(_all)")
 
-def days_in(rows: DataFrame, column: str = "batch_day") -> list[date]:
-    """Return the distinct dates in a column; the calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
 
-
-def _count_distinct_values(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], value: str
-) -> DataFrame:
-    cells = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_position", value))
-    counts = cells.groupBy(*keys, "_position", value).agg(F.count("*").alias("n"))
-    return counts.withColumn("feature", F.lit(list(columns))[F.col("_position")])
+def rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """Return the row count of each ``batch_day``, in day order; the calendar bounds its size."""
+    return dict(sorted(rows.groupBy("batch_day").count().collect()))
 
 
-def _count_binary_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    totals = per_column(rows, keys, columns, {"known": F.count, "ones": F.sum})
-    cells = "stack(3, 1D, ones, 0D, known - ones, NULL, n_rows - known) AS (number, n)"
-    return totals.select(*keys, "feature", F.expr(cells)).where(F.col("n") > 0)
+def _count_distinct_values(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    cells = rows.selectExpr(*keys, f"posexplode(array({', '.join(names)})) AS (_position, value)")
+    counts = cells.groupBy(*keys, "_position", "value").agg(F.expr("count(*) AS n"))
+    return counts.selectExpr("*", f"{text_array_sql(names)}[_position] AS feature")
 
 
-def _as_count_table(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-    absent, kind = ("category", "string") if "number" in part.columns else ("number", "double")
-    return part.withColumn(absent, F.lit(None).cast(kind)).select(*keys, *CELL, "n")
+def _count_binary_values(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    totals = per_column(rows, keys, names, {"known": "count({0})", "ones": "sum({0})"})
+    cells = "stack(3, 1D, ones, 0D, known - ones, NULL, n_rows - known) AS (value, n)"
+    return totals.selectExpr(*keys, "feature", cells).where("n > 0")

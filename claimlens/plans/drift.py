@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.statistics import normal_p_value, two_proportion_z
-from claimlens.operators import drift
+from claimlens.operators import comparison, drift
 from claimlens.operators.cleaning import typed
 from claimlens.operators.profile import missing_values
-from claimlens.operators.value_counts import per_column, value_counts
+from claimlens.operators.value_counts import per_column
 from claimlens.schema import CATEGORICALS, FEATURES, FLAGS, NUMERICS
 from claimlens.settings import DEFAULTS
 from claimlens.sources.inputs import read_table
@@ -61,7 +61,7 @@ def ks_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_reference",
         "n_current",
         F.col("ks").alias("statistic"),
-        drift.ks_p_value().alias("p_value"),
+        F.expr(drift.KS_P_VALUE).alias("p_value"),
     )
     return _with_verdict(tested)
 
@@ -73,7 +73,7 @@ def chi_square_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_distinct",
         "n_unseen",
         F.col("chi_square").alias("statistic"),
-        drift.chi_square_p_value().alias("p_value"),
+        F.expr(drift.CHI_SQUARE_P_VALUE).alias("p_value"),
     )
     return _with_verdict(tested)
 
@@ -81,26 +81,24 @@ def chi_square_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_proportion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's two-proportion z test of every flag's share of Yes."""
     reference, current = reference_and_current(spark, data_dir)
-    known = per_column(reference, [], FLAGS, {"n": F.count, "reference_yes": F.sum})
-    days = per_column(current, ["batch_day"], FLAGS, {"m": F.count, "current_yes": F.sum})
-    z = two_proportion_z(*(F.col(name) for name in ("reference_yes", "n", "current_yes", "m")))
+    known = per_column(reference, [], FLAGS, {"n": "count({0})", "reference_yes": "sum({0})"})
+    days = per_column(current, ["batch_day"], FLAGS, {"m": "count({0})", "current_yes": "sum({0})"})
+    z = F.expr(two_proportion_z("reference_yes", "n", "current_yes", "m"))
     tested = days.join(F.broadcast(known), "feature").select(
         *_DAY_AND_FEATURE,
         F.try_divide("reference_yes", "n").alias("reference_share"),
         F.try_divide("current_yes", "m").alias("current_share"),
         z.alias("statistic"),
     )
-    return _with_verdict(tested.withColumn("p_value", normal_p_value(F.col("statistic"))))
+    return _with_verdict(tested.withColumn("p_value", F.expr(normal_p_value("statistic"))))
 
 
 def regional_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift within each region, by a distance or a test as the region's reference allows."""
     others = [name for name in FEATURES if name != "region_code"]
-    reference, current = (
-        value_counts(rows.where(F.col("region_code").isNotNull()), ["region_code"], others)
-        for rows in reference_and_current(spark, data_dir)
-    )
-    on_both_sides = drift.compare(reference, current, ["region_code"]).where(
+    located = (rows.dropna(subset="region_code") for rows in reference_and_current(spark, data_dir))
+    reference, current = comparison.count_sides(*located, "region_code", others)
+    on_both_sides = comparison.compare(reference, current, ["region_code"]).where(
         "n_reference + reference_missing > 0 AND n_current + current_missing > 0"
     )
     return drift.with_distance_or_test(on_both_sides, DEFAULTS.drift_threshold).select(
@@ -110,8 +108,8 @@ def regional_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_week_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day against the seven before it, which shows sudden changes but not slow drift."""
-    comparison = drift.compare_with_days_before(_current(spark, data_dir), FEATURES, n_days=7)
-    return drift.with_distance(comparison, DEFAULTS.drift_threshold).select(
+    compared = comparison.compare_with_days_before(_current(spark, data_dir), FEATURES, n_days=7)
+    return drift.with_distance(compared, DEFAULTS.drift_threshold).select(
         *_DAY_AND_FEATURE, "n_reference", "n_current", "distance", "drifted"
     )
 
@@ -121,7 +119,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return drift.compare_days(*reference_and_current(spark, data_dir), columns)
+    return comparison.compare_days(*reference_and_current(spark, data_dir), columns)
 
 
 def _with_verdict(tested: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def ranking_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("score").alias("threshold"),
         F.col("cum_claims").alias("true_positives"),
         F.col("cum_others").alias("false_positives"),
-        ranking.precision().alias("precision_value"),
+        F.expr(ranking.PRECISION).alias("precision_value"),
         F.try_divide("cum_claims", "all_claims").alias("recall_value"),
         F.try_divide("cum_others", "all_others").alias("false_positive_rate"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimlens.jobs.monitoring import daily_sample
 from claimlens.operators import drift, sampling
 from claimlens.operators.cleaning import labelled_rows
+from claimlens.operators.comparison import compare
 from claimlens.operators.running import numbered
 from claimlens.operators.sampling import TEST, TRAIN, side
 from claimlens.operators.value_counts import value_counts
@@ -16,15 +17,10 @@ from claimlens.sources.scratch import checkpointed
 from claimlens.workspace import Workspace
 
 
-def split_policies(
-    spark: SparkSession,
-    data_dir: str,
-    test_share: float = DEFAULTS.test_share,
-    seed: int = DEFAULTS.seed,
-) -> DataFrame:
+def split_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, labelled policies with their ``split_name``."""
     policies = labelled_rows(read_table(spark, data_dir, "policy_book"))
-    return sampling.with_split(policies, test_share, seed)
+    return sampling.with_split(policies, DEFAULTS.test_share, DEFAULTS.seed)
 
 
 def train_test_split(
@@ -34,9 +30,8 @@ def train_test_split(
     seed: int = DEFAULTS.seed,
 ) -> DataFrame:
     """Each usable policy's place in the shuffle and the side that this puts it on."""
-    split = split_policies(spark, data_dir, test_share, seed)
-    drawn = sampling.with_draw_no(split.select("policy_id", LABEL, "split_name"), seed)
-    return drawn.select("policy_id", LABEL, "draw_no", "split_name")
+    policies = labelled_rows(read_table(spark, data_dir, "policy_book")).select("policy_id", LABEL)
+    return sampling.with_numbered_split(policies, test_share, seed)
 
 
 def stratified_folds(
@@ -58,7 +53,7 @@ def quick_sample(
     policies = labelled_rows(read_table(spark, data_dir, "policy_book"))
     sample = sampling.exact_sample(policies, size, seed, strict)
     sample = sample.select("policy_id", sampling.draw(seed).alias("draw"), *QUICK_FEATURES, LABEL)
-    drawn = numbered(checkpointed(sample), "draw_no", [], ["draw"])
+    drawn = numbered(sample, "draw_no", [], ["draw"])
     return drawn.select("policy_id", "draw_no", *QUICK_FEATURES, LABEL)
 
 
@@ -76,7 +71,7 @@ def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test side lies from the train side in every feature and the label."""
     split = split_policies(spark, data_dir)
     counts = checkpointed(value_counts(split, ["split_name"], (*FEATURES, LABEL)))
-    comparison = drift.compare(side(counts, TRAIN), side(counts, TEST), [])
+    comparison = compare(side(counts, TRAIN), side(counts, TEST), [])
     return drift.with_distance(comparison, DEFAULTS.drift_threshold).selectExpr(
         "feature AS column_name",
         "n_reference AS n_train",

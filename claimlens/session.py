@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8_000
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """Return a builder with this library's defaults; master and sizing are the caller's."""
@@ -25,6 +28,16 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     )
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Cap Spark's generated methods at what the JVM compiles, unless the session sets a cap.
+
+    A stage over all 39 features can exceed that size. It would then be interpreted, at a third
+    of the speed of the smaller methods that Spark falls back to.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
@@ -41,6 +54,11 @@ def in_parallel(
         pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at once; return their results when all have finished."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return how many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
