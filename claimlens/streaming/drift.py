@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.jobs.retraining import gate_days, update_requests
 from claimlens.operators import drift
 from claimlens.operators.cleaning import typed
-from claimlens.operators.value_counts import days_in, value_counts
+from claimlens.operators.comparison import compare_counted_days
+from claimlens.operators.value_counts import rows_per_day, value_counts
 from claimlens.schema import FEATURES, PREDICTION
 from claimlens.sources.scratch import cached
 from claimlens.streaming.arrivals import in_batch, start_stream
@@ -29,13 +30,12 @@ def follow_feature_drift(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            touched = days_in(rows)
+            touched = list(rows_per_day(rows))
             counts = in_batch(value_counts(rows, ["batch_day"], FEATURES), batch_id)
             tables.value_counts.replace(counts.hint("rebalance", "batch_day"))
-        comparison = drift.compare(
-            drift.for_each_day(tables.reference_counts.read(), touched),
+        comparison = compare_counted_days(
+            tables.reference_counts.read(),
             tables.value_counts.read().where(F.col("batch_day").isin(touched)),
-            ["batch_day"],
         )
         report = drift.with_distance(comparison, workspace.settings.drift_threshold)
         tables.daily_drift.replace(report.hint("rebalance", "batch_day"))
