@@ -11,34 +11,36 @@ from pyspark.sql import functions as F
 # Field contents that stand for "no value".
 NO_VALUE = ("", "NA", "N/A", "NaN", "null")
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT_OF_FIELD = f'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(fields, _unquote)
-    )
+    """A line's fields without their outer quotes, or null if its quoting is broken.
 
+    Inner quotes stay doubled, which matters only to the fields that are kept as text.
+    """
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_OF_FIELD))
+    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
+    return without_quotes.when(line.rlike(_WELL_QUOTED_LINE), contents)
 
-def text_value(field: Column) -> Column:
-    """The field as it stands, or null if it means no value."""
-    return F.when(~field.isin(*NO_VALUE), field)
 
+def text_sql(field: str) -> str:
+    """The text that one of ``split_fields`` stands for."""
+    return f"""replace({field}, '""', '"')"""
 
-def number_value(field: Column) -> Column:
-    """The field as a double if it is written as a plain decimal number, else null."""
-    return F.when(field.rlike(_NUMBER), field.try_cast("double"))
 
+def has_value_sql(field: str) -> str:
+    """True unless the field means no value."""
+    return f"{field} NOT IN {NO_VALUE}"
 
-def is_finite(number: Column) -> Column:
-    """True for a number that is neither null nor beyond the range of a double; never null."""
-    return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
+def number_sql(field: str) -> str:
+    """The field as a double if it is written as a plain decimal number, else null.
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    A number beyond the range of a double comes out infinite.
+    """
+    return f"IF({field} RLIKE r'{_NUMBER}', double({field}), NULL)"

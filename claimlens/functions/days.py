@@ -16,6 +16,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def week_of(moment: Column | str) -> Column:
+    """The Monday of the week that ``moment`` lies in."""
+    return F.trunc(F.to_date(moment), "week")
+
+
 def output_name(score_date: Column) -> Column:
     """The name under which one day's scored rows are written."""
     return F.date_format(score_date, _OUTPUT_NAME)

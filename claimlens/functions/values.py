@@ -14,9 +14,14 @@ from claimlens.schema import FLAGS, LABEL
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 .@_-]*")
 
 
+def is_finite_sql(number: str) -> str:
+    """True for a number that is neither null, NaN nor infinite; never null."""
+    return f"((abs({number}) < double('inf')) IS TRUE)"
+
+
 def finite_sql(name: str) -> str:
     """The numeric column ``name``, with NaN and infinities as null."""
-    return f"IF(abs({name}) < double('inf'), {name}, NULL)"
+    return f"IF({is_finite_sql(name)}, {name}, NULL)"
 
 
 def finite(name: str) -> Column:

@@ -15,7 +15,7 @@ from claimlens.operators.cleaning import (
 )
 from claimlens.operators.newest import newest_per_key
 from claimlens.schema import POLICY_COLUMNS
-from claimlens.sources.scratch import staged
+from claimlens.sources.scratch import checkpointed, staged
 from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
@@ -51,7 +51,7 @@ def check_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
 def screen_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Parse delivered lines and quarantine the rejected ones; strict mode then fails."""
-    parsed = csv_lines.parse_lines(lines)
+    parsed = checkpointed(csv_lines.parse_lines(lines))
     rejected = csv_lines.rejected(parsed)
     _replace_files(workspace.policies.rejected_lines, rejected, lines)
     if workspace.settings.strict:
@@ -78,7 +78,7 @@ def merge_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     history = workspace.policies.history
     stored = history.read()
     if not history.exists():
-        book = with_finite_numerics(workspace.read("policy_book"))
+        book = with_finite_numerics(workspace.read_or_empty("policy_book"))
         stored = stored.unionByName(
             book.withColumn("change_kind", F.lit("kept")), allowMissingColumns=True
         )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from claimlens.errors import ClaimLensError
 from claimlens.functions.values import logit, sigmoid
-from claimlens.operators.value_counts import per_column
 from claimlens.schema import LABEL
 from claimlens.sources.inputs import records_frame
 from claimlens.sources.scratch import cached
@@ -53,12 +52,12 @@ def baseline_probability(train: DataFrame, features: Sequence[str]) -> Column:
 
     Missing values count as the mean, and a feature without spread as 0.
     """
-    measures = {"mean": "avg({0})", "spread": "stddev_pop({0})", "varies": "min({0}) < max({0})"}
-    doubles = train.selectExpr(*(f"double({name}) AS {name}" for name in features))
+    values = train.select(F.posexplode(F.array(*features)))
+    scales = values.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col"), F.min("col") < F.max("col"))
     inputs = [
-        F.zeroifnull((F.col(row.feature) - row.mean) / row.spread)
-        for row in per_column(doubles, [], features, measures).collect()
-        if row.varies
+        F.zeroifnull((F.col(features[position]) - mean) / spread)
+        for position, mean, spread, varies in sorted(scales.collect())
+        if varies
     ]
     intercept, *weights = fit_logistic(train, inputs, F.lit(0)).get(0, [0.0])
     return sigmoid(sum((x * weight for x, weight in zip(inputs, weights)), F.lit(intercept)))

@@ -4,13 +4,20 @@ All functions take a lines table: ``file_name``, ``line_no``, ``line_text``, ``d
 Headers reach their lines through an ordinary join, so a huge file is spread over many tasks.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.csv_text import is_finite, number_value, split_fields, text_value
+from claimlens.functions.csv_text import has_value_sql, number_sql, split_fields, text_sql
+from claimlens.functions.values import is_finite_sql, text_array_sql
 from claimlens.schema import CATEGORICALS, FLAGS, LABEL, NUMERICS, POLICY_COLUMNS
+from claimlens.session import spread
 from claimlens.sources.scratch import staged
 
+_EXPECTED_NAMES = text_array_sql(POLICY_COLUMNS)
+_LINES_PER_CHUNK = 5_000
+
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Return per file its line count and the header's absent, extra and doubled columns."""
@@ -20,7 +27,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         .join(_headers(lines), "file_name", "left")
         .withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
     )
-    names, expected = F.col("names"), F.lit(list(POLICY_COLUMNS))
+    names, expected = F.col("names"), F.expr(_EXPECTED_NAMES)
     repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
     faults = {
         "absent_columns": F.array_except(expected, names),
@@ -34,68 +41,84 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def infer_roles(lines: DataFrame) -> DataFrame:
-    """Return the role that each file's columns would get if roles were read off the values."""
-    cells = (
-        _records(lines, _headers(lines))
-        .where(F.size("fields") == F.size("names"))
-        .select("file_name", "names", F.posexplode("fields").alias("position", "field"))
-    )
-    name = F.col("column_name")
-    return (
-        cells.groupBy(
+    """Return the role that each file's columns would get if roles were read off the values.
+
+    Fields are counted per line width first, so only those counts are joined with the headers.
+    """
+
+    def by_position(rows: DataFrame, values: str) -> DataFrame:
+        # Nulls are let through: to filter them out early, Spark would split every line again.
+        return rows.selectExpr(
             "file_name",
-            (F.col("position") + 1).alias("column_no"),
-            F.get("names", "position").alias("column_name"),
+            f"zeroifnull(size({values})) AS width",
+            f"posexplode_outer({values}) AS (position, field)",
         )
+
+    place = ["file_name", "width", "position"]
+    counts = (
+        by_position(_records(lines), "fields")
+        .groupBy(*place)
         .agg(
-            F.count(text_value(F.col("field"))).alias("n_values"),
-            F.count_if(is_finite(number_value(F.col("field")))).alias("n_numbers"),
-        )
-        .withColumn(
-            "column_role",
-            F.when(name == "policy_id", "id")
-            .when(name == LABEL, "label")
-            .when(name.startswith("is_"), "flag")
-            .when(F.col("n_numbers") == F.col("n_values"), "numeric")
-            .otherwise("categorical"),
+            F.count_if(F.expr(has_value_sql("field"))).alias("n_values"),
+            F.count_if(F.expr(is_finite_sql(number_sql("field")))).alias("n_numbers"),
         )
     )
+    name = F.col("field")
+    role = (
+        F.when(name == "policy_id", "id")
+        .when(name == LABEL, "label")
+        .when(name.startswith("is_"), "flag")
+        .when(F.col("n_numbers") == F.col("n_values"), "numeric")
+        .otherwise("categorical")
+    )
+    return counts.join(by_position(_headers(lines), "names"), place).select(
+        "file_name",
+        (F.col("position") + 1).alias("column_no"),
+        name.alias("column_name"),
+        "n_values",
+        "n_numbers",
+        role.alias("column_role"),
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse every record line once into the policy columns, flags still as text.
+    """Parse every record line into the policy columns, flags still as text.
 
     A rejected line has a ``reason``, the ``column_name`` that gave it and its ``line_text``.
-    The result is staged, since accepted and rejected lines are read separately.
+    Store the result before filtering it: a filter pushed into the parsing would repeat it.
     """
-    names, expected = F.col("names"), F.lit(list(POLICY_COLUMNS))
-    is_complete = F.sort_array(names) == F.lit(sorted(POLICY_COLUMNS))
-    places = F.transform(expected, lambda name: F.array_position(names, name).cast("int") - 1)
-    layouts = _headers(lines).select("file_name", F.when(is_complete, places).alias("places"))
-
-    texts = _records(lines, layouts).selectExpr(
-        "file_name",
-        "line_no",
-        "line_text",
-        "delivered_at",
-        "places",
-        "size(fields) AS n_fields",
-        *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(POLICY_COLUMNS)),
+    is_complete = f"sort_array(names) = sort_array({_EXPECTED_NAMES})"
+    places = f"transform({_EXPECTED_NAMES}, name -> int(array_position(names, name)) - 1)"
+    # Staging gives the layouts their true size, so Spark broadcasts them while they are few and
+    # falls back to a skew-aware shuffle join when there are very many files.
+    layouts = staged(
+        _headers(lines).selectExpr("file_name", f"IF({is_complete}, {places}, NULL) AS places")
     )
-    read = texts.withColumns({_as_number(name): number_value(F.col(name)) for name in NUMERICS})
-    judged = read.withColumn("fault", _first_fault())
-    return staged(
-        judged.select(
-            "file_name",
-            "line_no",
-            "delivered_at",
+    line = ("file_name", "line_no", "delivered_at")
+    return (
+        _records(lines)
+        .join(layouts, "file_name", "left")
+        .selectExpr(
+            *line,
+            "line_text",
+            "places",
+            "size(fields) AS n_fields",
+            *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(POLICY_COLUMNS)),
+        )
+        .selectExpr("*", *(f"{number_sql(name)} AS {name}_number" for name in NUMERICS))
+        .selectExpr("*", f"{_first_fault()} AS fault")
+        .selectExpr(
+            *line,
             "fault.reason",
             "fault.column_name",
-            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
-            *(text_value(F.col(name)).alias(name) for name in ("policy_id", *CATEGORICALS)),
-            *(F.col(_as_number(name)).alias(name) for name in NUMERICS),
+            "IF(fault IS NULL, NULL, line_text) AS line_text",
+            *(
+                f"IF({has_value_sql(name)}, {text_sql(name)}, NULL) AS {name}"
+                for name in ("policy_id", *CATEGORICALS)
+            ),
+            *(f"{name}_number AS {name}" for name in NUMERICS),
             *FLAGS,
-            F.col(LABEL).try_cast("int"),
+            f"CASE {LABEL} WHEN '1' THEN 1 WHEN '0' THEN 0 END AS {LABEL}",
         )
     )
 
@@ -118,47 +141,38 @@ def _is_record() -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    return first_lines.select("file_name", split_fields(F.col("line_text")).alias("names"))
-
+    fields = first_lines.withColumn("fields", split_fields(F.col("line_text")))
+    return fields.selectExpr("file_name", f"transform(fields, name -> {text_sql('name')}) AS names")
 
-def _records(lines: DataFrame, per_file: DataFrame) -> DataFrame:
-    """Split the record lines and attach what is known about their file.
 
-    Staging gives ``per_file`` its true size, so Spark broadcasts it while it is small and falls
-    back to a skew-aware shuffle join when there are very many files.
-    """
-    records = lines.where(_is_record()).join(staged(per_file), "file_name", "left")
+def _records(lines: DataFrame) -> DataFrame:
+    chunk = F.floor(F.col("line_no") / _LINES_PER_CHUNK)
+    records = spread(lines, "file_name", chunk).where(_is_record())
     return records.withColumn("fields", split_fields(F.col("line_text")))
 
 
-def _as_number(name: str) -> str:
-    return f"_{name}_number"
-
-
-def _first_fault() -> Column:
+def _first_fault() -> str:
     """The first reason that applies to a line, with the file's leftmost column that gives it."""
 
-    def fault(reason: str, name: str | None = None) -> Column:
-        place = F.expr(f"places[{POLICY_COLUMNS.index(name)}]") if name else F.lit(0)
-        return F.struct(
-            place.alias("place"),
-            F.lit(reason).alias("reason"),
-            F.lit(name).cast("string").alias("column_name"),
-        )
-
-    def has_value(name: str) -> Column:
-        return text_value(F.col(name)).isNotNull()
+    def fault(reason: str, applies: str, name: str = "string(NULL)", place: str = "0") -> str:
+        found = f"struct({place} AS place, '{reason}' AS reason, {name} AS column_name)"
+        return f"IF({applies}, {found}, NULL)"
 
-    bad_numbers = (
-        F.when(has_value(name) & ~is_finite(F.col(_as_number(name))), fault("bad_number", name))
-        for name in NUMERICS
-    )
-    bad_flags = (F.when(~F.col(name).isin("Yes", "No"), fault("bad_flag", name)) for name in FLAGS)
-    return F.coalesce(
-        F.when(F.col("places").isNull(), fault("bad_header")),
-        F.when(~F.col("n_fields").eqNullSafe(len(POLICY_COLUMNS)), fault("malformed")),
-        F.when(~has_value("policy_id"), fault("no_policy_id", "policy_id")),
-        F.least(*bad_numbers),
-        F.least(*bad_flags),
-        F.when(has_value(LABEL) & ~F.col(LABEL).isin("0", "1"), fault("bad_label", LABEL)),
+    def leftmost(reason: str, names: Iterable[str], applies: str) -> str:
+        faults = (
+            fault(reason, applies.format(name), f"'{name}'", f"places[{at}]")
+            for at, name in enumerate(POLICY_COLUMNS)
+            if name in names
+        )
+        return f"least(NULL, {', '.join(faults)})"
+
+    has_value = has_value_sql("{0}")
+    in_order = (
+        fault("bad_header", "places IS NULL"),
+        fault("malformed", f"n_fields IS DISTINCT FROM {len(POLICY_COLUMNS)}"),
+        leftmost("no_policy_id", ["policy_id"], f"NOT {has_value}"),
+        leftmost("bad_number", NUMERICS, f"NOT {is_finite_sql('{0}_number')} AND {has_value}"),
+        leftmost("bad_flag", FLAGS, "{0} NOT IN ('Yes', 'No')"),
+        leftmost("bad_label", [LABEL], f"{{0}} NOT IN ('0', '1') AND {has_value}"),
     )
+    return f"coalesce({', '.join(in_order)})"

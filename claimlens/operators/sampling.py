@@ -2,26 +2,31 @@
 
 Rows are shuffled by their *draw*: the MD5 of a seed and their id. Unlike ``sample`` and
 ``randomSplit`` this gives exact sizes, and the same rows on any cluster and in any row order.
+
+Draws are spread evenly, so it is known in advance roughly where the n-th one lies. Only the rows
+around that spot are ranked. Every such guess is checked, and widened if it was wrong.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.errors import NotEnoughRowsError
-from claimlens.operators.running import numbered
+from claimlens.operators.newest import without_copies
+from claimlens.operators.running import numbered, running_totals
 from claimlens.schema import LABEL
 from claimlens.session import shuffle_partitions
-from claimlens.sources.scratch import checkpointed
 
-TRAIN, TEST = "train", "test"
+TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
-# Each pass of the search for a cut counts the draws by this many further hex digits.
-_DIGITS_PER_PASS = 3
+# The n-th draw strays about sqrt(n) places from its expected spot. A first guess allows for this
+# many times as much.
+_FIRST_LEEWAY = 8
 _SLICES_PER_PARTITION = 16
+_AFTER_EVERY_DRAW = "g"
 
 
 def draw(seed: Column | int, id_column: str = "policy_id") -> Column:
@@ -35,16 +40,20 @@ def held_out_count(n_rows: int, test_share: float) -> int:
     return math.ceil(n_rows * Fraction(str(test_share)))
 
 
-def with_split(policies: DataFrame, test_share: float, seed: int) -> DataFrame:
-    """Add ``split_name``: the first draws are the test side. The rows are not shuffled."""
-    held_out = _is_among_first(policies, seed, lambda n_rows: held_out_count(n_rows, test_share))
-    return policies.withColumn("split_name", F.when(held_out, TEST).otherwise(TRAIN))
-
+def with_split(
+    policies: DataFrame, test_share: float, seed: int, held_out: Sequence[str] = (TEST,)
+) -> DataFrame:
+    """Add ``split_name`` by comparing each draw with a cut, so the rows are not shuffled.
 
-def with_first_held_out(policies: DataFrame, size: int, seed: int) -> DataFrame:
-    """``with_split`` for a test side given as a number of rows."""
-    held_out = _is_among_first(policies, seed, lambda n_rows: min(size, n_rows))
-    return policies.withColumn("split_name", F.when(held_out, TEST).otherwise(TRAIN))
+    In draw order, each side in ``held_out`` takes ``test_share`` of the rows; the rest train.
+    """
+    n_rows = policies.count()
+    size = held_out_count(n_rows, test_share)
+    sides = (
+        F.when(draw(seed) <= _nth_draw(policies, min(number * size, n_rows), n_rows, seed), name)
+        for number, name in enumerate(held_out if n_rows else (), start=1)
+    )
+    return policies.withColumn("split_name", F.coalesce(*sides, F.lit(TRAIN)))
 
 
 def side(split: DataFrame, name: str) -> DataFrame:
@@ -52,26 +61,15 @@ def side(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("split_name") == name).drop("split_name")
 
 
-def exact_sample(policies: DataFrame, size: int, seed: int, strict: bool = False) -> DataFrame:
-    """Return the first ``size`` draws: all rows if there are fewer, or an error if ``strict``."""
-
-    def sample_size(n_rows: int) -> int:
-        if strict and n_rows < size:
-            raise NotEnoughRowsError(f"cannot draw {size} policies from {n_rows}")
-        return min(size, n_rows)
-
-    return policies.where(_is_among_first(policies, seed, sample_size))
-
-
 def with_draw_no(policies: DataFrame, seed: int, within: Sequence[str] = ()) -> DataFrame:
     """Add ``draw_no``, a row's place in the shuffle from 1, and ``group_size``, per group.
 
-    Hashes are uniform, so their leading digits make even slices without a look at the data.
+    The leading digits of the draws make even slices without a look at the data.
     """
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(policies.sparkSession)
-    position = F.conv(F.substring("_draw", 1, 8), 16, 10).cast("double") / 16**8
+    slices = F.substring("_draw", 1, math.ceil(math.log(n_slices, 16)))
     drawn = policies.withColumn("_draw", draw(seed))
-    return numbered(drawn, "draw_no", within, ["_draw"], F.floor(position * n_slices)).drop("_draw")
+    return numbered(drawn, "draw_no", within, ["_draw"], slices).drop("_draw")
 
 
 def with_numbered_split(policies: DataFrame, test_share: float, seed: int) -> DataFrame:
@@ -89,45 +87,49 @@ def with_folds(policies: DataFrame, n_folds: int, seed: int) -> DataFrame:
     return dealt.withColumn("fold", fold).drop("draw_no", "group_size")
 
 
-def sample_per_group(rows: DataFrame, group: str, order: Column, size: int) -> DataFrame:
-    """Keep each group's first ``size`` rows by ``order`` and number them in ``draw_no``."""
-    # Up to this size Spark cuts every task's rows down before the window's shuffle.
-    cut_early = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if size <= cut_early:
-        place = F.row_number().over(Window.partitionBy(group).orderBy(order))
-        ranked = rows.withColumn("draw_no", place)
-    else:
-        ranked = numbered(rows, "draw_no", [group], [order]).drop("group_size")
-    return ranked.where(F.col("draw_no") <= size)
+def exact_sample(policies: DataFrame, size: int, seed: int, strict: bool = False) -> DataFrame:
+    """Return the ``first_draws``: all rows if there are fewer, or an error if ``strict``."""
+    sample = first_draws(policies, size, seed, "policy_id")
+    if strict and (n_rows := sample.count()) < size:
+        raise NotEnoughRowsError(f"cannot draw {size} policies from {n_rows}")
+    return sample
 
 
-def _is_among_first(policies: DataFrame, seed: int, how_many: Callable[[int], int]) -> Column:
-    """True for the first ``how_many(row count)`` draws.
+def first_draws(rows: DataFrame, size: int, seed: Column | int, id_column: str) -> DataFrame:
+    """Keep the first ``size`` draws and number them in ``draw_no``; copies of an id count once.
 
-    The last of them is found without sorting: count the draws by their leading digits, step into
-    the bucket that holds the wanted place, and repeat. Each pass collects at most 4,096 counts,
-    and only the first two read the whole input.
+    ``seed`` may be a column with a few values, such as one per day. Each has its own sample.
     """
+    drawn = rows.withColumns({"_seed": F.lit(seed), "_draw": draw(seed, id_column)})
+    n_ids = dict(drawn.groupBy("_seed").agg(F.approx_count_distinct(id_column)).collect())
+    expected = 2 * size + _FIRST_LEEWAY * math.sqrt(size)
+    while True:
+        shares = {key: expected / n for key, n in n_ids.items() if n > expected}
+        bounds = ", ".join(f"{key}, '{_draw_at(share)}'" for key, share in shares.items())
+        is_early = f"(_draw < CAST(map({bounds}) AS map<bigint, string>)[_seed]) IS NOT FALSE"
+        early = without_copies(drawn.where(is_early), id_column)
+        ranked = numbered(early, "draw_no", ["_seed"], ["_draw"])
+        last_draws = ranked.where((F.col("draw_no") == size) & F.col("_seed").isin(*shares))
+        if not shares or last_draws.count() == len(shares):
+            return ranked.where(F.col("draw_no") <= size).drop("_seed", "_draw", "group_size")
+        expected *= 4
+
+
+def _nth_draw(policies: DataFrame, place: int, n_rows: int, seed: int) -> str:
+    """Find the draw at ``place``; those well before it are only counted, under an empty text."""
     draws = policies.select(draw(seed).alias("draw"))
-    digits = _DIGITS_PER_PASS
-    buckets = _count_by_prefix(draws, digits)
-    place = how_many(sum(bucket.n for bucket in buckets))
-    if place == 0:
-        return F.lit(False)
+    leeway = _FIRST_LEEWAY * math.sqrt(place)
     while True:
-        for bucket in buckets:
-            if place <= bucket.n:
-                break
-            place -= bucket.n
-        if place == bucket.n or len(bucket.prefix) < digits:
-            return F.substring(draw(seed), 1, digits) <= bucket.prefix
-        draws = draws.where(F.col("draw").startswith(bucket.prefix))
-        if bucket.n <= 16**_DIGITS_PER_PASS:
-            return draw(seed) <= draws.orderBy("draw").take(place)[-1].draw
-        draws, digits = checkpointed(draws), digits + _DIGITS_PER_PASS
-        buckets = _count_by_prefix(draws, digits)
-
-
-def _count_by_prefix(draws: DataFrame, digits: int) -> list[Row]:
-    prefix = F.substring("draw", 1, digits).alias("prefix")
-    return sorted(draws.groupBy(prefix).agg(F.count("*").alias("n")).collect())
+        low, high = _draw_at((place - leeway) / n_rows), _draw_at((place + leeway) / n_rows)
+        nearby = F.when(F.col("draw") >= low, F.col("draw")).otherwise("").alias("draw")
+        counts = draws.where(F.col("draw") < high).groupBy(nearby).agg(F.count("*").alias("n"))
+        totals = running_totals(counts, [], ["draw"], ["n"])
+        found = totals.where(f"draw != '' AND cum_n - n < {place} AND {place} <= cum_n").collect()
+        if found:
+            return found[0].draw
+        leeway *= 4
+
+
+def _draw_at(share: float) -> str:
+    """Return a text that about ``share`` of all draws sort before."""
+    return f"{int(max(share, 0) * 16**16):016x}" if share < 1 else _AFTER_EVERY_DRAW

@@ -7,13 +7,12 @@ from claimlens.jobs.monitoring import daily_sample
 from claimlens.operators import drift, sampling
 from claimlens.operators.cleaning import labelled_rows
 from claimlens.operators.comparison import compare
-from claimlens.operators.running import numbered
 from claimlens.operators.sampling import TEST, TRAIN, side
 from claimlens.operators.value_counts import value_counts
-from claimlens.schema import FEATURES, LABEL, QUICK_FEATURES
+from claimlens.schema import FEATURES, FLAGS, LABEL, QUICK_FEATURES
 from claimlens.settings import DEFAULTS
 from claimlens.sources.inputs import read_table
-from claimlens.sources.scratch import checkpointed
+from claimlens.sources.scratch import checkpointed, staged
 from claimlens.workspace import Workspace
 
 
@@ -38,7 +37,8 @@ def stratified_folds(
     spark: SparkSession, data_dir: str, n_folds: int = DEFAULTS.n_folds
 ) -> DataFrame:
     """Each train policy's fold; within a class, fold sizes differ by at most one."""
-    train = side(split_policies(spark, data_dir), TRAIN).select("policy_id", LABEL)
+    policies = labelled_rows(read_table(spark, data_dir, "policy_book")).select("policy_id", LABEL)
+    train = side(sampling.with_split(staged(policies), DEFAULTS.test_share, DEFAULTS.seed), TRAIN)
     return sampling.with_folds(train, n_folds, DEFAULTS.seed)
 
 
@@ -50,11 +50,9 @@ def quick_sample(
     strict: bool = False,
 ) -> DataFrame:
     """The policies that quick mode trains on, in draw order and without their flags."""
-    policies = labelled_rows(read_table(spark, data_dir, "policy_book"))
+    policies = labelled_rows(read_table(spark, data_dir, "policy_book")).drop(*FLAGS)
     sample = sampling.exact_sample(policies, size, seed, strict)
-    sample = sample.select("policy_id", sampling.draw(seed).alias("draw"), *QUICK_FEATURES, LABEL)
-    drawn = numbered(sample, "draw_no", [], ["draw"])
-    return drawn.select("policy_id", "draw_no", *QUICK_FEATURES, LABEL)
+    return sample.select("policy_id", "draw_no", *QUICK_FEATURES, LABEL)
 
 
 def daily_monitoring_sample(

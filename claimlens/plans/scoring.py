@@ -13,7 +13,6 @@ from claimlens.operators.newest import newest_per_key
 from claimlens.operators.running import numbered
 from claimlens.schema import PREDICTION
 from claimlens.sources.inputs import read_table
-from claimlens.sources.scratch import staged
 from claimlens.workspace import Workspace
 
 
@@ -137,12 +136,13 @@ def riskiest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's applications that are predicted to claim, ranked for review."""
     workspace = Workspace.scratch(spark, data_dir)
     columns = ["application_id", "batch_day", "policy_id", "probability"]
-    scored = workspace.production_model().score(valid_rows(workspace.applications()))
-    scored = staged(scored.select(*columns, "margin").distinct())
-    order = [F.desc("margin"), "application_id"]
-    risky = numbered(scored.where(F.col("margin") > 0), "risk_rank", ["batch_day"], order)
-    per_day = scored.groupBy("batch_day").agg(F.count("*").alias("n_scored"))
-    return risky.join(F.broadcast(per_day), "batch_day").select(*columns, "risk_rank", "n_scored")
+    applications = valid_rows(workspace.applications())
+    scored = workspace.production_model().score(applications).select(*columns, "margin")
+    risky = scored.where(F.col("margin") > 0).distinct()
+    ranked = numbered(risky, "risk_rank", ["batch_day"], [F.desc("margin"), "application_id"])
+    n_scored = F.count_distinct("application_id").alias("n_scored")
+    per_day = applications.groupBy("batch_day").agg(n_scored)
+    return ranked.join(F.broadcast(per_day), "batch_day").select(*columns, "risk_rank", "n_scored")
 
 
 def expected_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Spark session defaults and concurrent job submission."""
+"""Spark session defaults, and ways to keep all of its cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,6 +59,15 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return in_parallel(spark, lambda step: step(), steps, len(steps))
 
 
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Repartition scanned ``rows`` ahead of costly work, but only if most cores would lie idle.
+
+    That happens when the whole input is a few file splits. Anything larger is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if 2 * rows.select().rdd.getNumPartitions() < cores else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return how many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -206,13 +206,16 @@ class StreamTables(_Folder):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        day = {"batch_day": "date"}
+        day, week = {"batch_day": "date"}, {"week": "date"}
         counts = {"feature": "string", "number": "double", "category": "string", "n": "bigint"}
         prediction = {"policy_id": "string", "model_run_id": "string", PREDICTION: "int"}
+        delay = {"delay_seconds": "bigint", **week}
+
         self.scored = self._batched(
             "scored", {**_SCORED, "probability": "double", **_LINEAGE}, "score_date"
         )
-        self.quarantine = self._batched("quarantine", _BAD_APPLICATION)
+        self.quarantine = self._batched("quarantine", {**_BAD_APPLICATION, **week}, "week")
+
         self.reference_counts = self._versioned("reference_counts", counts)
         self.value_counts = self._batched("value_counts", {**day, **counts}, "batch_day")
         self.daily_drift = self._partitioned(
@@ -230,6 +233,10 @@ class StreamTables(_Folder):
                 "retrain": "boolean",
             },
         )
+
+        self.seen_log_entries = self._batched(
+            "seen_log_entries", {"log_id": "bigint", PREDICTION: "int", "day": "date"}, "day"
+        )
         self.prediction_rates = self._versioned(
             "prediction_rates",
             {
@@ -238,27 +245,36 @@ class StreamTables(_Folder):
                 **dict.fromkeys(("missing_share", "predicted_rate"), "double"),
             },
         )
+
+        self.seen_applications = self._batched(
+            "seen_applications",
+            {"application_id": "bigint", "submitted_day": "date", **delay},
+            "week",
+        )
         self.late_applications = self._batched(
-            "late_applications", {**_APPLICATION, "delay_seconds": "bigint"}
+            "late_applications", {**_APPLICATION, **delay}, "week"
         )
-        self.delays = self._batched(
+        self.delays = self._versioned(
             "delays",
             {
+                **week,
                 "submitted_day": "date",
                 **dict.fromkeys(("n_applications", "n_late", "n_early"), "bigint"),
                 "max_delay_seconds": "bigint",
             },
         )
+
         self.current_base = self._versioned("current/base", {**_APPLICATION, **_BATCH})
         self.current_changes = self._batched("current/changes", _APPLICATION)
         self.without_policy = self._batched("current/without_policy", _APPLICATION)
+
         self.seen_predictions = self._batched(
             "seen_predictions",
-            {"log_id": "bigint", **prediction, "scored_at": "timestamp_ntz", "week": "date"},
+            {"log_id": "bigint", **prediction, "scored_at": "timestamp_ntz", **week},
             "week",
         )
         self.seen_outcomes = self._batched(
-            "seen_outcomes", {**INPUT_TABLES["claim_outcomes"], "week": "date"}, "week"
+            "seen_outcomes", {**INPUT_TABLES["claim_outcomes"], **week}, "week"
         )
         self.labelled_predictions = self._batched(
             "labelled_predictions",
@@ -270,6 +286,7 @@ class StreamTables(_Folder):
                 "correct": "boolean",
             },
         )
+
         self.load_records = self._batched(
             "load_records",
             {

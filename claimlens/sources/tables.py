@@ -5,9 +5,10 @@ and expect one writer at a time.
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from claimlens.schema import Schema, ddl
 from claimlens.sources import folders
@@ -34,10 +35,11 @@ class _Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, paths: list[str], **options: str) -> DataFrame:
         if not paths:
             return self.frame()
-        return self._reader().schema(ddl(self.schema)).load(paths).selectExpr(*self.schema)
+        reader = self._reader().schema(ddl(self.schema)).options(**options)
+        return reader.load(paths).selectExpr(*self.schema)
 
 
 class _NumberedTable(_Table):
@@ -73,6 +75,10 @@ class VersionedTable(_NumberedTable):
         self._write_next(rows)
         return self.read()
 
+    def replace_where(self, is_replaced: Column, rows: DataFrame) -> DataFrame:
+        """Publish the table with ``rows`` in place of those that meet ``is_replaced``."""
+        return self.publish(self.read().where(~is_replaced).union(self._conform(rows)))
+
 
 class AppendTable(_NumberedTable):
     """A table that only grows: an append is seen either whole or not at all."""
@@ -93,36 +99,44 @@ class AppendTable(_NumberedTable):
 
 @dataclass(frozen=True)
 class PartitionedTable(_Table):
-    """A table whose partitions (a day, a run, a file) are replaced one by one."""
+    """A table whose partitions (a day, a run, a file) are replaced one by one.
 
-    by: tuple[str, ...]
+    Its first column is never null in a real row.
+    """
 
-    def read(self) -> DataFrame:
-        """Return all partitions; a filter on the partition columns prunes the others."""
-        return self._load([self.path] if folders.exists(self.spark, self.path) else [])
+    by: tuple[str, ...]
 
     def has(self, value: object) -> bool:
         """Tell whether the first partition column has a folder for ``value``."""
         return folders.exists(self.spark, self._folder_of(value))
 
+    def read(self, only: Iterable | None = None) -> DataFrame:
+        """Return all partitions, or ``only`` those values of the first partition column.
+
+        Unlike a filter, ``only`` also spares listing the files of the other partitions.
+        """
+        paths = [self.path] if only is None else map(self._folder_of, only)
+        stored = [path for path in paths if folders.exists(self.spark, path)]
+        first_column = next(iter(self.schema))
+        return self._load(stored, basePath=self.path).where(f"{first_column} IS NOT NULL")
+
     def replace(self, rows: DataFrame, redone: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall into and keep the others.
 
-        ``redone`` names, in the partition columns, all that the job has worked on again. Any
-        of these that had rows before and has none now is left empty rather than stale.
+        ``redone`` names, in the partition column, all that the job has worked on. Spark replaces
+        only partitions that it writes to, so one that had rows before and has none now is given
+        a single row of nulls, which ``read`` leaves out.
         """
         rows = self._conform(rows)
         if redone is not None and folders.exists(self.spark, self.path):
-            stored = self.read().select(*self.by)
-            stale = stored.intersect(redone.select(*self.by)).subtract(rows.select(*self.by))
-            for partition in stale.collect():
-                writer = self._writer(self.frame().drop(*self.by))
-                writer.mode("overwrite").save(self._folder_of(*partition))
+            without_rows = redone.select(*self.by).subtract(rows.select(*self.by)).collect()
+            emptied = (partition.asDict() for partition in without_rows if self.has(partition[0]))
+            rows = rows.union(self.frame(*emptied))
         writer = self._writer(rows).partitionBy(*self.by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def _folder_of(self, *values: object) -> str:
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.by, values))])
+    def _folder_of(self, value: object) -> str:
+        return f"{self.path}/{self.by[0]}={value}"
 
 
 class CsvTable(PartitionedTable):

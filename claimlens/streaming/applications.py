@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens.functions.days import week_of
 from claimlens.operators.cleaning import with_finite_numerics
 from claimlens.operators.newest import newest_per_key
-from claimlens.sources.scratch import cached
-from claimlens.streaming.arrivals import in_batch, start_stream
+from claimlens.session import side_by_side
+from claimlens.streaming.arrivals import add_first_arrivals, in_batch, start_stream
 from claimlens.workspace import Workspace
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -26,12 +27,16 @@ def keep_current_applications(
     Rows without a policy are quarantined.
     """
     tables = workspace.streams
+    has_policy = F.col("policy_id").isNotNull()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        has_policy = F.col("policy_id").isNotNull()
-        with cached(in_batch(batch, batch_id)) as rows:
-            tables.current_changes.replace(_newest(with_finite_numerics(rows.where(has_policy))))
-            tables.without_policy.replace(rows.where(~has_policy))
+        rows = in_batch(batch, batch_id)
+        changes = _newest(with_finite_numerics(rows.where(has_policy)))
+        side_by_side(
+            workspace.spark,
+            lambda: tables.current_changes.replace(changes),
+            lambda: tables.without_policy.replace(rows.where(~has_policy).hint("rebalance")),
+        )
         if (batch_id + 1) % batches_per_rewrite == 0:
             tables.current_base.publish(current_applications(workspace))
 
@@ -53,20 +58,35 @@ def separate_late_applications(
     tables, delay = workspace.streams, F.col("delay_seconds")
     is_late = delay > LATE_AFTER_SECONDS
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(in_batch(batch, batch_id)) as rows:
-            tables.late_applications.replace(rows.where(is_late))
-            days = rows.groupBy("batch_id", F.to_date("submitted_at").alias("submitted_day")).agg(
+    def count_delays(batch: DataFrame, batch_id: int) -> None:
+        weeks = add_first_arrivals(tables.seen_applications, batch, batch_id)
+        days = (
+            tables.seen_applications.read(weeks)
+            .groupBy("week", "submitted_day")
+            .agg(
                 F.count("*").alias("n_applications"),
                 F.count_if(is_late).alias("n_late"),
                 F.count_if(delay < 0).alias("n_early"),
                 F.max(delay).alias("max_delay_seconds"),
             )
-            tables.delays.replace(days)
+        )
+        tables.delays.replace_where(F.col("week").isin(weeks), days)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        side_by_side(
+            workspace.spark,
+            lambda: add_first_arrivals(tables.late_applications, batch.where(is_late), batch_id),
+            lambda: count_delays(batch, batch_id),
+        )
 
     waited = (F.col("received_at") - F.col("submitted_at")).cast("decimal(20,6)")
-    first_arrivals = applications.dropDuplicates(["application_id"])
-    timed = first_arrivals.withColumn("delay_seconds", F.floor(waited).cast("bigint"))
+    timed = applications.withColumns(
+        {
+            "delay_seconds": F.floor(waited).cast("bigint"),
+            "submitted_day": F.to_date("submitted_at"),
+            "week": week_of("received_at"),
+        }
+    )
     return start_stream(workspace, "late_applications", timed, write_batch, every)
 
 

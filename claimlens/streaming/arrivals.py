@@ -1,27 +1,18 @@
-"""Reading arriving files, starting a stream on them, and replaying a stored table as arrivals."""
+"""Reading arriving files, starting a stream on them, and telling first arrivals from copies."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens.operators.newest import without_copies
 from claimlens.schema import INPUT_TABLES, ddl
-from claimlens.sources import folders
-from claimlens.sources.scratch import new_folder
+from claimlens.sources.scratch import checkpointed
+from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
-REPLAY_WAVES = 3
-
-_ARRIVAL_TIME = {
-    "applications": "received_at",
-    "claim_outcomes": "reported_at",
-    "scoring_log": "scored_at",
-}
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
@@ -43,13 +34,12 @@ def start_stream(
 ) -> StreamingQuery:
     """Start ``stream`` from its checkpoint.
 
-    With ``every``, such as ``"1 minute"``, it keeps running; without, it stops once it has caught
+    With ``every``, such as ``"1 hour"``, it keeps running; without, it stops once it has caught
     up. After a failure Spark hands the same batch to ``write_batch`` again, under the same id.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(workspace.spark):
-        return writer.option("checkpointLocation", workspace.streams.checkpoint_path(name)).start()
+    return writer.option("checkpointLocation", workspace.streams.checkpoint_path(name)).start()
 
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -57,49 +47,19 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id))
 
 
-class Replay:
-    """A stored table, unchanged, arriving in an inbox in a few waves: how streams are backfilled.
-
-    Iterating delivers one wave per step; run the stream after each.
-    """
-
-    def __init__(self, workspace: Workspace, table: str):
-        self._spark = workspace.spark
-        self._folder = new_folder(self._spark, "replay")
-        rows = workspace.read(table)
-        rows.withColumn("wave", _wave(rows, table)).write.partitionBy("wave").parquet(self._folder)
-        folders.make_folder(self._spark, f"{self._folder}/inbox")
-        self.stream = read_arrivals(self._spark, f"{self._folder}/inbox", table)
-
-    def __iter__(self) -> Iterator[int]:
-        for wave in range(REPLAY_WAVES):
-            waiting = f"{self._folder}/wave={wave}"
-            if folders.exists(self._spark, waiting):
-                folders.move(self._spark, waiting, f"{self._folder}/inbox/{wave}")
-            yield wave
-
-
-def _wave(rows: DataFrame, table: str) -> Column:
-    """Waves are equal spans of arrival time, except that the lines of a file stay together."""
-    if table == "policy_csv_lines":
-        return F.pmod(F.xxhash64("file_name"), F.lit(REPLAY_WAVES))
-    moment = F.unix_seconds(F.col(_ARRIVAL_TIME[table]).cast("timestamp"))
-    first, last = rows.select(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
-    return F.floor((moment - first) * REPLAY_WAVES / (last - first + 1))
-
+def add_first_arrivals(table: PartitionedTable, batch: DataFrame, batch_id: int) -> list[date]:
+    """Store once each row of ``batch`` that no earlier batch brought; return its periods.
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state unless the session names a state store itself.
+    ``table`` has the id as its first column and is partitioned by a period (a day or a week)
+    and the batch. A copy falls into the same period as its original, so only the ids of the
+    batch's own periods are looked at, however late the copy comes.
 
-    A copy must be recognized however late it comes, so ids are remembered for good. A watermark
-    would bound that state but drop late rows; on disk it does not strain the executors' heap.
+    ``dropDuplicates`` on the stream would instead keep every id in its state for good, as a
+    watermark may drop no row here, and would send all copies of an id to one task.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    id_column, period = next(iter(table.schema)), table.by[0]
+    rows = checkpointed(without_copies(in_batch(batch, batch_id).select(*table.schema), id_column))
+    periods = sorted(row[period] for row in rows.select(period).distinct().collect())
+    earlier = table.read(periods).where(F.col("batch_id") < batch_id).select(id_column)
+    table.replace(rows.join(earlier, id_column, "left_anti").hint("rebalance", period))
+    return periods

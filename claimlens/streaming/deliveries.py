@@ -1,6 +1,7 @@
 """Loading policy CSV files as they are delivered."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.jobs.ingest import ingest_deliveries
 from claimlens.schema import LABEL
 from claimlens.sources.csv_files import CSV_FILES, read_csv_lines
-from claimlens.sources.scratch import cached
 from claimlens.streaming.arrivals import in_batch, start_stream
 from claimlens.workspace import Workspace
 
@@ -43,12 +43,7 @@ def load_delivered_lines(
     workspace: Workspace, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Load files that arrive as a lines table, all lines of a file in the same batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            _load(workspace, batch, batch_id)
-
-    return start_stream(workspace, "delivered_lines", lines, write_batch, every)
+    return start_stream(workspace, "delivered_lines", lines, partial(_load, workspace), every)
 
 
 def _load(workspace: Workspace, lines: DataFrame, batch_id: int) -> None:

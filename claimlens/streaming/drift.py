@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.jobs.retraining import gate_days, update_requests
-from claimlens.operators import drift
 from claimlens.operators.cleaning import typed
 from claimlens.operators.comparison import compare_counted_days
+from claimlens.operators.drift import with_distance
 from claimlens.operators.value_counts import rows_per_day, value_counts
 from claimlens.schema import FEATURES, PREDICTION
-from claimlens.sources.scratch import cached
-from claimlens.streaming.arrivals import in_batch, start_stream
+from claimlens.session import side_by_side
+from claimlens.sources.scratch import checkpointed
+from claimlens.streaming.arrivals import add_first_arrivals, in_batch, start_stream
 from claimlens.workspace import Workspace
 
 
@@ -28,17 +29,19 @@ def follow_feature_drift(
         reference = typed(workspace.read("reference_rows"))
         tables.reference_counts.publish(value_counts(reference, [], FEATURES))
 
+    def write_drift(counts: DataFrame, batch_id: int) -> None:
+        earlier = tables.value_counts.read(rows_per_day(counts)).where(F.col("batch_id") < batch_id)
+        compared = compare_counted_days(tables.reference_counts.read(), earlier.unionByName(counts))
+        report = with_distance(compared, workspace.settings.drift_threshold)
+        tables.daily_drift.replace(report.hint("rebalance", "batch_day"))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            touched = list(rows_per_day(rows))
-            counts = in_batch(value_counts(rows, ["batch_day"], FEATURES), batch_id)
-            tables.value_counts.replace(counts.hint("rebalance", "batch_day"))
-        comparison = compare_counted_days(
-            tables.reference_counts.read(),
-            tables.value_counts.read().where(F.col("batch_day").isin(touched)),
+        counts = in_batch(checkpointed(value_counts(batch, ["batch_day"], FEATURES)), batch_id)
+        side_by_side(
+            workspace.spark,
+            lambda: tables.value_counts.replace(counts.hint("rebalance", "batch_day")),
+            lambda: write_drift(counts, batch_id),
         )
-        report = drift.with_distance(comparison, workspace.settings.drift_threshold)
-        tables.daily_drift.replace(report.hint("rebalance", "batch_day"))
 
     submitted = typed(applications.where(F.col("submitted_at").isNotNull()))
     dated = submitted.select(F.to_date("submitted_at").alias("batch_day"), *FEATURES)
@@ -50,8 +53,9 @@ def raise_retraining_requests(
 ) -> StreamingQuery:
     """Watch each day's prediction drift and keep one retraining request per day at the gate.
 
-    Requests are keyed by day, so a restart repeats none. A day's first rows may reach the gate by
-    chance; its request is withdrawn if the rest of the day brings the drift down again.
+    The stream's state is two counts per day. Requests are keyed by day, so a restart repeats
+    none. A day's first rows may reach the gate by chance; its request is withdrawn if the rest
+    of the day brings the drift down again.
     """
 
     def write_days(days: DataFrame, _batch_id: int) -> None:
@@ -66,23 +70,24 @@ def follow_prediction_rate(
     workspace: Workspace, scoring_log: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of each day's share of predicted claims and of missing predictions."""
-    prediction = F.col(PREDICTION)
+    tables, prediction = workspace.streams, F.col(PREDICTION)
     n_rows, n_missing = F.count("*"), F.count_if(prediction.isNull())
     n_claims = F.count_if(prediction == 1)
-    days = (
-        scoring_log.select("log_id", "scored_at", PREDICTION)
-        .dropDuplicates(["log_id"])
-        .groupBy(F.to_date("scored_at").cast("timestamp_ntz").alias("window_start"))
-        .agg(
-            n_rows.alias("n_rows"),
-            n_missing.alias("n_missing"),
-            n_claims.alias("n_predicted_claims"),
-            (n_missing / n_rows).alias("missing_share"),
-            F.try_divide(n_claims, n_rows - n_missing).alias("predicted_rate"),
-        )
-    )
 
-    def write_days(all_days: DataFrame, _batch_id: int) -> None:
-        workspace.streams.prediction_rates.publish(all_days)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        days = add_first_arrivals(tables.seen_log_entries, batch, batch_id)
+        rates = (
+            tables.seen_log_entries.read(days)
+            .groupBy(F.col("day").alias("window_start"))
+            .agg(
+                n_rows.alias("n_rows"),
+                n_missing.alias("n_missing"),
+                n_claims.alias("n_predicted_claims"),
+                (n_missing / n_rows).alias("missing_share"),
+                F.try_divide(n_claims, n_rows - n_missing).alias("predicted_rate"),
+            )
+        )
+        tables.prediction_rates.replace_where(F.to_date("window_start").isin(days), rates)
 
-    return start_stream(workspace, "prediction_rate", days, write_days, every, "complete")
+    entries = scoring_log.select("log_id", PREDICTION, F.to_date("scored_at").alias("day"))
+    return start_stream(workspace, "prediction_rate", entries, write_batch, every)

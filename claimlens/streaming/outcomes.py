@@ -1,21 +1,23 @@
 """Pairing predictions with the claim outcomes that follow them."""
 
-from datetime import timedelta
+import math
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens.functions.days import week_of
 from claimlens.functions.values import is_binary
 from claimlens.schema import LABEL, PREDICTION
-from claimlens.sources.scratch import cached
-from claimlens.streaming.arrivals import in_batch, start_stream
+from claimlens.session import side_by_side
+from claimlens.streaming.arrivals import add_first_arrivals, in_batch, start_stream
 from claimlens.workspace import Workspace
 
 OUTCOME_WINDOW = timedelta(days=30)
 
-# How far apart the weeks of a prediction and of its outcome can begin.
-_REACH = OUTCOME_WINDOW + timedelta(days=7)
+_WEEK = timedelta(weeks=1)
 
 
 def label_predictions(
@@ -29,30 +31,22 @@ def label_predictions(
     skew-aware join, and a pair is written by the batch that brings its later half.
     """
     tables = workspace.streams
-    is_prediction = F.col("log_id").isNotNull()
+    predicted, reported = tables.seen_predictions, tables.seen_outcomes
+    is_prediction, batch_no = F.col("log_id").isNotNull(), F.col("batch_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(in_batch(batch, batch_id)) as rows:
-            weeks = rows.select(is_prediction, "week").distinct().collect()
-            tables.seen_predictions.replace(rows.where(is_prediction))
-            tables.seen_outcomes.replace(rows.where(~is_prediction))
-
-        def weeks_near(predictions: bool, before: timedelta, after: timedelta) -> Column:
-            near = F.lit(False)
-            for of_predictions, week in weeks:
-                if of_predictions == predictions:
-                    near |= F.col("week").between(week - before, week + after)
-            return near
-
-        batch_no, no_time = F.col("batch_id"), timedelta()
-        predicted, reported = tables.seen_predictions.read(), tables.seen_outcomes.read()
+        prediction_weeks, outcome_weeks = side_by_side(
+            workspace.spark,
+            lambda: add_first_arrivals(predicted, batch.where(is_prediction), batch_id),
+            lambda: add_first_arrivals(reported, batch.where(~is_prediction), batch_id),
+        )
         for_new_predictions = _pairs(
-            predicted.where(batch_no == batch_id),
-            reported.where((batch_no <= batch_id) & weeks_near(True, no_time, _REACH)),
+            predicted.read(prediction_weeks).where(batch_no == batch_id),
+            reported.read(_within_reach(prediction_weeks, _WEEK)).where(batch_no <= batch_id),
         )
         for_new_outcomes = _pairs(
-            predicted.where((batch_no < batch_id) & weeks_near(False, _REACH, no_time)),
-            reported.where(batch_no == batch_id),
+            predicted.read(_within_reach(outcome_weeks, -_WEEK)).where(batch_no < batch_id),
+            reported.read(outcome_weeks).where(batch_no == batch_id),
         )
         pairs = for_new_predictions.unionByName(for_new_outcomes)
         tables.labelled_predictions.replace(in_batch(pairs, batch_id))
@@ -61,17 +55,29 @@ def label_predictions(
     events = (
         predictions.unionByName(outcomes.where(is_binary(LABEL)), allowMissingColumns=True)
         .where(F.col("policy_id").isNotNull())
-        .dropDuplicates(["log_id", "outcome_id"])
-        .withColumn("week", F.trunc(F.to_date(F.coalesce("scored_at", "reported_at")), "week"))
+        .withColumn("week", week_of(F.coalesce("scored_at", "reported_at")))
     )
     return start_stream(workspace, "labelled_predictions", events, write_batch, every)
 
 
+def _within_reach(weeks: Iterable[date], step: timedelta) -> set[date]:
+    """Return the weeks that can hold partners, going from ``weeks`` by ``step``."""
+    steps = range(math.ceil(OUTCOME_WINDOW / _WEEK) + 1)
+    return {week + count * step for week in weeks for count in steps}
+
+
 def _pairs(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    in_time = (F.col("reported_at") - F.col("scored_at")).between(timedelta(), OUTCOME_WINDOW)
+    """Join on the policy and a span of time, so that a busy policy meets only nearby outcomes."""
+
+    def span_of(moment: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(moment)) / OUTCOME_WINDOW.days)
+
+    reached = F.array(span_of("reported_at") - 1, span_of("reported_at"))
+    reports = outcomes.drop("week", "batch_id").withColumn("span", F.explode(reached))
     return (
         predictions.drop("week", "batch_id")
-        .join(outcomes.drop("week", "batch_id"), "policy_id")
-        .where(in_time)
+        .withColumn("span", span_of("scored_at"))
+        .join(reports, ["policy_id", "span"])
+        .where((F.col("reported_at") - F.col("scored_at")).between(timedelta(), OUTCOME_WINDOW))
         .withColumn("correct", F.col(PREDICTION) == F.col(LABEL))
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens.functions.days import week_of
 from claimlens.operators.cleaning import rejected_rows, valid_rows
-from claimlens.sources.scratch import cached
-from claimlens.streaming.arrivals import in_batch, start_stream
+from claimlens.session import side_by_side
+from claimlens.streaming.arrivals import add_first_arrivals, start_stream
 from claimlens.workspace import Workspace
 
 
@@ -21,12 +22,13 @@ def score_arrivals(
     tables = workspace.streams
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        model = workspace.production_model()
-        with cached(in_batch(batch, batch_id)) as rows:
-            scored = model.score(valid_rows(rows)).select(*tables.scored.schema)
-            tables.scored.replace(scored)
-            tables.quarantine.replace(rejected_rows(rows))
+        scored = workspace.production_model().score(valid_rows(batch))
+        rejected = rejected_rows(batch).withColumn("week", week_of("received_at"))
+        side_by_side(
+            workspace.spark,
+            lambda: add_first_arrivals(tables.scored, scored, batch_id),
+            lambda: add_first_arrivals(tables.quarantine, rejected, batch_id),
+        )
 
-    first_arrivals = applications.dropDuplicates(["application_id"])
-    dated = first_arrivals.withColumn("score_date", F.to_date("received_at"))
+    dated = applications.withColumn("score_date", F.to_date("received_at"))
     return start_stream(workspace, "scoring", dated, write_batch, every)
