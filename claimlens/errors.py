@@ -10,7 +10,7 @@ class SettingsError(ClaimLensError):
 
 
 class SchemaError(ClaimLensError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input is absent, lacks a declared column or holds it with another type."""
 
 
 class RejectedInputError(ClaimLensError):

@@ -79,6 +79,11 @@ def logit(probability: Column, clip: float) -> Column:
     return F.log(clipped / (1.0 - clipped))
 
 
+def uniform(*keys: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but is the same whenever a task is run again."""
+    return F.xxhash64(*keys) / 2.0**64 + 0.5
+
+
 def text_array_sql(texts: Iterable[str]) -> str:
     """Write texts, which may come from the data, as an SQL array.
 

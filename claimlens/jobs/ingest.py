@@ -60,13 +60,13 @@ def screen_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
 
 def ingest_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Load delivered lines into the typed table and return them as parsed.
+    """Load delivered lines into the typed table and return each file's load record.
 
     A file's lines replace those of its earlier delivery, so a rerun adds nothing twice.
     """
     parsed = screen_deliveries(workspace, lines)
     _replace_files(workspace.policies.delivered, typed(csv_lines.accepted(parsed)), lines)
-    return parsed
+    return csv_lines.load_record(parsed, lines)
 
 
 def merge_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.models.boosting import TreeSettings, fit_trees
+from claimlens.models.boosting import fit_trees
 from claimlens.models.scoring import margin_by_key
+from claimlens.models.training_set import fits_at_once
 from claimlens.models.trees import TreeModel
 from claimlens.operators.ranking import margin_metrics
 from claimlens.session import in_parallel
@@ -16,9 +17,7 @@ from claimlens.sources.inputs import records_frame
 _TESTED_MONTH = {"month_start": "date", "n_train": "bigint", "fit": "int"}
 
 
-def backtest(
-    policies: DataFrame, trees: TreeSettings, settings: Settings, months_of_history: int = 12
-) -> DataFrame:
+def backtest(policies: DataFrame, settings: Settings, months_of_history: int = 12) -> DataFrame:
     """Test each month on a model fitted to all policies that started before it.
 
     ``policies`` are typed and labelled. A month is tested once ``months_of_history`` earlier
@@ -36,10 +35,9 @@ def backtest(
     ]
 
     def fit(month: dict) -> TreeModel:
-        earlier = dated.where(F.col("policy_date") < month["month_start"])
-        return fit_trees(earlier, settings.features, trees, settings.seed)
+        return fit_trees(dated.where(F.col("policy_date") < month["month_start"]), settings)
 
-    models = in_parallel(spark, fit, tested, settings.parallel_fits)
+    models = in_parallel(spark, fit, tested, fits_at_once(spark, sum(size for _, size in months)))
     scored = dated.join(F.broadcast(records_frame(spark, tested, _TESTED_MONTH)), "month_start")
     scored = scored.withColumn("margin", margin_by_key(F.col("fit"), models))
     return margin_metrics(scored, ["month_start", "n_train"])

@@ -52,8 +52,8 @@ def baseline_probability(train: DataFrame, features: Sequence[str]) -> Column:
 
     Missing values count as the mean, and a feature without spread as 0.
     """
-    values = train.select(F.posexplode(F.array(*features)))
-    scales = values.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col"), F.min("col") < F.max("col"))
+    values = train.select(F.posexplode(F.array(*features))).groupBy("pos")
+    scales = values.agg(F.avg("col"), F.stddev_pop("col"), F.min("col") < F.max("col"))
     inputs = [
         F.zeroifnull((F.col(features[position]) - mean) / spread)
         for position, mean, spread, varies in sorted(scales.collect())

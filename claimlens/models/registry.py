@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlens.errors import ModelNotFoundError
-from claimlens.models.boosting import TreeSettings
 from claimlens.models.scoring import with_predictions
 from claimlens.models.trees import TreeModel
 from claimlens.operators.newest import newest_per_key
 from claimlens.schema import FEATURES
+from claimlens.settings import TreeSettings
 from claimlens.sources.inputs import read_table_or_empty
 from claimlens.sources.outputs import RegistryTables
 
@@ -114,13 +114,13 @@ class Registry:
 
     def load_model(self, stored_id: str) -> TreeModel:
         """Load a model from storage alone."""
-        chosen = F.col("model_id") == stored_id
-        trees = self.trees().where(chosen).collect()
+        if self.tables.trees.has(stored_id):
+            own = (self.tables.trees, self.tables.inputs)
+            return TreeModel.from_rows(*(table.read([stored_id]).collect() for table in own))
+        trees = self._inherited("model_trees").where(F.col("model_id") == stored_id).collect()
         if not trees:
             raise ModelNotFoundError(f"model {stored_id} has no stored trees")
-        inputs = self.tables.inputs
-        described = inputs.read().where(chosen).collect() if inputs.has(stored_id) else ()
-        return TreeModel.from_rows(trees, described)
+        return TreeModel.from_rows(trees)
 
     def save_model(self, run_id: str, model: TreeModel) -> str:
         """Store a run's model with its features, codes and fill values; return its model id."""

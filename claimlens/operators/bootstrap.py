@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions.values import uniform
 from claimlens.operators.ranking import average_precision, curve
 from claimlens.operators.running import running_totals
 from claimlens.schema import LABEL
@@ -37,7 +38,7 @@ def gain_interval(scored: DataFrame, row_id: str, n_resamples: int, seed: int) -
     )
     drawn = stepped.withColumn(
         "resample", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(n_resamples)))
-    ).withColumn("chance", F.xxhash64(row_id, "resample", F.lit(seed)) / 2.0**64 + 0.5)
+    ).withColumn("chance", uniform(row_id, "resample", F.lit(seed)))
     counts = (
         drawn.withColumn("weight", _weight())
         .groupBy("role", "resample", "step")

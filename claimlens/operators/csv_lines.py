@@ -135,6 +135,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
     )
 
 
+def load_record(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Count what became of each file's lines; a file with a header alone has only zeros."""
+    is_accepted = F.col("line_no").isNotNull() & F.col("reason").isNull()
+    return (
+        parsed.unionByName(lines.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(is_accepted).alias("n_accepted"),
+            F.count("reason").alias("n_rejected"),
+            F.count_distinct(F.when(is_accepted, F.col("policy_id"))).alias("n_policies"),
+            F.count_if(is_accepted & (F.col(LABEL) == 1)).alias("n_claims"),
+        )
+    )
+
+
 def _is_record() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 

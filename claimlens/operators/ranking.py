@@ -4,7 +4,7 @@ Rows are first counted per distinct score, so ties enter together and a frequent
 row. Spark ML's ``areaUnderPR`` interpolates between points; average precision does not.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,15 +25,10 @@ def class_counts() -> list[Column]:
     return [F.expr(f"count_if({LABEL} = 1) AS claims"), F.expr(f"count_if({LABEL} = 0) AS others")]
 
 
-def curve(
-    scored: DataFrame,
-    groups: Sequence[str],
-    score: str = "score",
-    totals: Callable[..., DataFrame] = running_totals,
-) -> DataFrame:
+def curve(scored: DataFrame, groups: Sequence[str], score: str = "score") -> DataFrame:
     """Return a point per group and distinct ``score``, with class totals from the top down."""
     counts = scored.groupBy(*groups, F.col(score).alias("score")).agg(*class_counts())
-    return totals(counts, groups, [F.desc("score")], ["claims", "others"])
+    return running_totals(counts, groups, [F.desc("score")], ["claims", "others"])
 
 
 def average_precision() -> Column:

@@ -25,6 +25,8 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 # The n-th draw strays about sqrt(n) places from its expected spot. A first guess allows for this
 # many times as much.
 _FIRST_LEEWAY = 8
+# Ids are counted only roughly, so a sample first looks at this many times its size.
+_FIRST_SURPLUS = 1.5
 _SLICES_PER_PARTITION = 16
 _AFTER_EVERY_DRAW = "g"
 
@@ -102,7 +104,7 @@ def first_draws(rows: DataFrame, size: int, seed: Column | int, id_column: str)
     """
     drawn = rows.withColumns({"_seed": F.lit(seed), "_draw": draw(seed, id_column)})
     n_ids = dict(drawn.groupBy("_seed").agg(F.approx_count_distinct(id_column)).collect())
-    expected = 2 * size + _FIRST_LEEWAY * math.sqrt(size)
+    expected = _FIRST_SURPLUS * size + _FIRST_LEEWAY * math.sqrt(size)
     while True:
         shares = {key: expected / n for key, n in n_ids.items() if n > expected}
         bounds = ", ".join(f"{key}, '{_draw_at(share)}'" for key, share in shares.items())

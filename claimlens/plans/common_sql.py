@@ -77,7 +77,7 @@ def cells(rows: str, key: str, columns: Sequence[str]) -> str:
 
 
 def walk(rows: str, trees: str) -> str:
-    """Common table expressions ``numbered`` (the rows, by ``rid``) and ``leaves`` (their leaves)."""
+    """Common table expressions ``numbered`` (the rows, by ``rid``) and their ``leaves``."""
     return f"""
         WITH RECURSIVE
         numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS rid FROM {rows}),
@@ -146,7 +146,8 @@ def comparison(reference_cells: str, current_cells: str) -> str:
                 sum(a * num) OVER whole AS mass,
                 sum(a) OVER up AS a_up, sum(b) OVER up AS b_up, lead(num) OVER up - num AS stride
             FROM counted
-            WINDOW whole AS (PARTITION BY k, feature), up AS (PARTITION BY k, feature ORDER BY num)),
+            WINDOW whole AS (PARTITION BY k, feature),
+                up AS (PARTITION BY k, feature ORDER BY num)),
         shared AS (
             SELECT *, a / n AS p, b / m AS q, (a + b) / (n + m) AS pooled,
                 abs(a_up / n - b_up / m) AS gap

@@ -18,14 +18,9 @@ from claimlens.workspace import Workspace
 _DAY_AND_FEATURE = ("batch_day", "feature")
 
 
-def reference_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The typed reference rows, and the typed applications with their ``batch_day``."""
-    return typed(read_table(spark, data_dir, "reference_rows")), _current(spark, data_dir)
-
-
 def missing_values_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's missing values per feature, beside the reference's share."""
-    reference, current = reference_and_current(spark, data_dir)
+    reference, current = _both_sides(spark, data_dir)
     shares = missing_values(reference, []).selectExpr("feature", "missing_share AS reference_share")
     days = missing_values(current, ["batch_day"])
     return days.join(F.broadcast(shares), "feature").select(*days.columns, "reference_share")
@@ -80,7 +75,7 @@ def chi_square_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_proportion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's two-proportion z test of every flag's share of Yes."""
-    reference, current = reference_and_current(spark, data_dir)
+    reference, current = _both_sides(spark, data_dir)
     known = per_column(reference, [], FLAGS, {"n": "count({0})", "reference_yes": "sum({0})"})
     days = per_column(current, ["batch_day"], FLAGS, {"m": "count({0})", "current_yes": "sum({0})"})
     z = F.expr(two_proportion_z("reference_yes", "n", "current_yes", "m"))
@@ -96,7 +91,7 @@ def flag_proportion_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift within each region, by a distance or a test as the region's reference allows."""
     others = [name for name in FEATURES if name != "region_code"]
-    located = (rows.dropna(subset="region_code") for rows in reference_and_current(spark, data_dir))
+    located = (rows.dropna(subset="region_code") for rows in _both_sides(spark, data_dir))
     reference, current = comparison.count_sides(*located, "region_code", others)
     on_both_sides = comparison.compare(reference, current, ["region_code"]).where(
         "n_reference + reference_missing > 0 AND n_current + current_missing > 0"
@@ -114,12 +109,16 @@ def trailing_week_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return typed(read_table(spark, data_dir, "reference_rows")), _current(spark, data_dir)
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(Workspace.scratch(spark, data_dir).applications())
 
 
 def _compare_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return comparison.compare_days(*reference_and_current(spark, data_dir), columns)
+    return comparison.compare_days(*_both_sides(spark, data_dir), columns)
 
 
 def _with_verdict(tested: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ _KS_POINT = "(ks * sqrt(n_reference * n_current / (n_reference + n_current)))"
 _KS_P_VALUE = f"""
     CASE WHEN ks = 0 THEN 1 WHEN {_KS_POINT} > 5 THEN 1e-9
          WHEN ks > 0 THEN greatest(1e-9, 1 - sqrt(2 * pi()) / {_KS_POINT}
-             * list_sum([exp(-pow(i * pi() / {_KS_POINT}, 2) / 8) FOR i IN range(1, 200, 2)])) END"""
+             * list_sum([exp(-pow(i * pi() / {_KS_POINT}, 2) / 8) FOR i IN range(1, 200, 2)]))
+    END"""
 _CHI_SQUARE_P_VALUE = f"""
     CASE WHEN n_reference = 0 OR n_current = 0 THEN NULL WHEN n_unseen > 0 THEN 1e-9
          WHEN n_distinct = 1 THEN 1

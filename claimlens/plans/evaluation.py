@@ -21,6 +21,7 @@ from claimlens.workspace import Workspace
 
 # A stored model's round is its new best only if it gains more than this.
 _LEAST_GAIN = 1e-9
+_MODELS_AT_ONCE = 8
 
 _ROUND_SCORES = {
     "model_id": "string",
@@ -130,7 +131,7 @@ def best_boosting_round(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
 
     stored = [row.model_id for row in registry.trees().select("model_id").distinct().collect()]
-    followed = in_parallel(spark, follow, stored, DEFAULTS.parallel_fits)
+    followed = in_parallel(spark, follow, stored, _MODELS_AT_ONCE)
     return records_frame(spark, (row for model in followed for row in model), _ROUND_SCORES)
 
 

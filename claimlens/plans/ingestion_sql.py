@@ -89,7 +89,8 @@ COLUMN_PROFILE = f"""
 CSV_HEADER_CHECK = f"""
     {_SPLIT_LINES},
     files AS (
-        SELECT file_name, n_lines, coalesce(header, []) AS found, [{texts(POLICY_COLUMNS)}] AS wanted
+        SELECT file_name, n_lines, coalesce(header, []) AS found,
+            [{texts(POLICY_COLUMNS)}] AS wanted
         FROM (SELECT file_name, count(*) FILTER (line_no > 1 AND line_text <> '') AS n_lines
               FROM policy_csv_lines GROUP BY ALL)
         LEFT JOIN headers USING (file_name))
@@ -114,7 +115,8 @@ CSV_COLUMN_ROLES = f"""
 
 CSV_REJECTED_LINES = f"""
     {JUDGED_LINES}
-    SELECT file_name, line_no, reason, column_name, line_text FROM judged WHERE reason IS NOT NULL"""
+    SELECT file_name, line_no, reason, column_name, line_text
+    FROM judged WHERE reason IS NOT NULL"""
 
 POLICY_CSV_INGEST_JOB = f"""
     {JUDGED_LINES} SELECT file_name, line_no, {names(POLICY_COLUMNS)} FROM {typed("accepted")}"""

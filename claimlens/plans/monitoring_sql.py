@@ -44,7 +44,8 @@ DRIFT_TABLE_UPSERT = f"""
     {_measured(APPLICATIONS)}
     SELECT *, 'computed' AS origin FROM days
     UNION ALL
-    SELECT *, 'kept' FROM drift_log WHERE metric_ts::DATE NOT IN (SELECT metric_ts::DATE FROM days)"""
+    SELECT *, 'kept' FROM drift_log
+    WHERE metric_ts::DATE NOT IN (SELECT metric_ts::DATE FROM days)"""
 
 RETRAIN_GATE_DAYS = f"""
     SELECT *, NOT coalesce(bool_or(gated) OVER (

@@ -16,12 +16,6 @@ from claimlens.sources.scratch import checkpointed, staged
 from claimlens.workspace import Workspace
 
 
-def split_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, labelled policies with their ``split_name``."""
-    policies = labelled_rows(read_table(spark, data_dir, "policy_book"))
-    return sampling.with_split(policies, DEFAULTS.test_share, DEFAULTS.seed)
-
-
 def train_test_split(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +23,7 @@ def train_test_split(
     seed: int = DEFAULTS.seed,
 ) -> DataFrame:
     """Each usable policy's place in the shuffle and the side that this puts it on."""
-    policies = labelled_rows(read_table(spark, data_dir, "policy_book")).select("policy_id", LABEL)
+    policies = _policies(spark, data_dir).select("policy_id", LABEL)
     return sampling.with_numbered_split(policies, test_share, seed)
 
 
@@ -37,7 +31,7 @@ def stratified_folds(
     spark: SparkSession, data_dir: str, n_folds: int = DEFAULTS.n_folds
 ) -> DataFrame:
     """Each train policy's fold; within a class, fold sizes differ by at most one."""
-    policies = labelled_rows(read_table(spark, data_dir, "policy_book")).select("policy_id", LABEL)
+    policies = _policies(spark, data_dir).select("policy_id", LABEL)
     train = side(sampling.with_split(staged(policies), DEFAULTS.test_share, DEFAULTS.seed), TRAIN)
     return sampling.with_folds(train, n_folds, DEFAULTS.seed)
 
@@ -50,7 +44,7 @@ def quick_sample(
     strict: bool = False,
 ) -> DataFrame:
     """The policies that quick mode trains on, in draw order and without their flags."""
-    policies = labelled_rows(read_table(spark, data_dir, "policy_book")).drop(*FLAGS)
+    policies = _policies(spark, data_dir).drop(*FLAGS)
     sample = sampling.exact_sample(policies, size, seed, strict)
     return sample.select("policy_id", "draw_no", *QUICK_FEATURES, LABEL)
 
@@ -67,7 +61,7 @@ def daily_monitoring_sample(
 
 def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test side lies from the train side in every feature and the label."""
-    split = split_policies(spark, data_dir)
+    split = sampling.with_split(_policies(spark, data_dir), DEFAULTS.test_share, DEFAULTS.seed)
     counts = checkpointed(value_counts(split, ["split_name"], (*FEATURES, LABEL)))
     comparison = compare(side(counts, TRAIN), side(counts, TEST), [])
     return drift.with_distance(comparison, DEFAULTS.drift_threshold).selectExpr(
@@ -78,3 +72,7 @@ def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "distance",
         "drifted",
     )
+
+
+def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_rows(read_table(spark, data_dir, "policy_book"))

@@ -5,9 +5,11 @@ from claimlens.plans.common_sql import APPLICATIONS, FEATURE_NAMES, POLICIES, sc
 SCORED_ONCE = scored(f"(SELECT DISTINCT * FROM {APPLICATIONS})")
 
 _NEWEST_PER_APPLICATION = """
-    QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY scored_at DESC, log_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY application_id ORDER BY scored_at DESC, log_id DESC) = 1"""
 _SAMPLE = f"""(
-    SELECT * FROM {POLICIES} WHERE is_valid ORDER BY md5('42|' || policy_id), policy_id LIMIT 1000)"""
+    SELECT * FROM {POLICIES} WHERE is_valid
+    ORDER BY md5('42|' || policy_id), policy_id LIMIT 1000)"""
 
 NIGHTLY_SCORING_JOB = f"""
     SELECT application_id, policy_id, batch_day AS score_date,
@@ -78,7 +80,8 @@ SHADOW_SCORING = f"""
 
 RISKIEST_APPLICATIONS = f"""
     SELECT application_id, batch_day, policy_id, probability,
-        row_number() OVER (PARTITION BY batch_day ORDER BY margin DESC, application_id) AS risk_rank,
+        row_number() OVER (PARTITION BY batch_day ORDER BY margin DESC, application_id)
+            AS risk_rank,
         count(*) OVER (PARTITION BY batch_day) AS n_scored
     FROM {SCORED_ONCE} WHERE is_valid QUALIFY prediction = 1"""
 

@@ -65,7 +65,8 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     That happens when the whole input is a few file splits. Anything larger is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if 2 * rows.select().rdd.getNumPartitions() < cores else rows
+    n_splits = rows.select().rdd.getNumPartitions()
+    return rows.repartition(cores, *by) if 2 * n_splits < cores else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

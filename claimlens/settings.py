@@ -1,12 +1,33 @@
 """The one set of settings that training, scoring and monitoring share."""
 
 import tomllib
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from claimlens.errors import SettingsError
 from claimlens.schema import FEATURES, QUICK_FEATURES
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """The settings of one fit.
+
+    Attributes:
+        n_rounds: Trees to fit, at most.
+        learning_rate: Weight of each tree after the first, which Spark ML takes whole.
+        row_share: Share of the rows that each tree sees.
+        max_depth: Splits from the root to a leaf, at most.
+        feature_share: Share of the features tried at each split.
+        min_leaf_weight: Least sum of p * (1 - p) in a leaf, with p the overall claim share.
+    """
+
+    n_rounds: int = 25
+    learning_rate: float = 0.2
+    row_share: float = 1.0
+    max_depth: int = 3
+    feature_share: float = 0.5
+    min_leaf_weight: int = 5
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a team may want to change without touching the jobs.
@@ -20,14 +41,14 @@ class Settings:
         test_share: Share of the labelled policies that training holds out, rounded up.
         quick: Train a trial model on a sample, without the equipment flags.
         quick_sample_size: Policies in that sample.
-        tune: Search for tree settings instead of taking the defaults.
+        tune: Search for tree settings instead of taking ``trees``.
         n_candidates: Random settings that the search tries.
         n_folds: Stratified folds that each candidate is measured on.
         patience: Boosting stops after this many trees in a row without a gain.
-        parallel_fits: Models fitted at once. Each caches its own copy of its training rows.
         sample_size: Rows that sampled scoring takes, and sampled monitoring takes per day.
         drift_threshold: Distance from which a column counts as drifted.
         retrain_threshold: Prediction drift from which a day calls for retraining.
+        trees: The tree settings of every fit that is not tuned.
     """
 
     model_name: str = "claims_status_classifier"
@@ -42,18 +63,17 @@ class Settings:
     n_candidates: int = 5
     n_folds: int = 5
     patience: int = 15
-    parallel_fits: int = 8
     sample_size: int = 1_000
     drift_threshold: float = 0.1
     retrain_threshold: float = 0.5
+    trees: TreeSettings = TreeSettings()
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise SettingsError("test_share must lie between 0 and 1")
         if self.n_folds < 2:
             raise SettingsError("n_folds must be at least 2")
-        counts = ("quick_sample_size", "n_candidates", "patience", "parallel_fits", "sample_size")
-        for name in counts:
+        for name in ("quick_sample_size", "n_candidates", "patience", "sample_size"):
             if getattr(self, name) < 1:
                 raise SettingsError(f"{name} must be at least 1")
 
@@ -65,12 +85,12 @@ class Settings:
     @classmethod
     def from_file(cls, path: str) -> "Settings":
         """Read settings from a TOML file; what it leaves out keeps its default."""
-        with open(path, "rb") as file:
-            values = tomllib.load(file)
-        unknown = sorted(values.keys() - {field.name for field in fields(cls)})
-        if unknown:
-            raise SettingsError(f"{path} has unknown settings: {', '.join(unknown)}")
-        return cls(**values)
+        try:
+            with open(path, "rb") as file:
+                values = tomllib.load(file)
+            return cls(**values | {"trees": TreeSettings(**values.get("trees", {}))})
+        except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot use the settings in {path}: {error}") from error
 
 
 DEFAULTS = Settings()

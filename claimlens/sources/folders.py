@@ -1,5 +1,6 @@
 """Folder look-ups on whatever file system a path names (HDFS, an object store, a local disk)."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from claimlens.errors import OutputError
@@ -7,13 +8,13 @@ from claimlens.errors import OutputError
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """Return the sorted names inside a folder; none if the folder is absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -21,17 +22,18 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they are there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a name that is still free."""
-    file_system, location = _resolve(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+    file_system, location = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
         raise OutputError(f"could not move {source} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

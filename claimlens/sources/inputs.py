@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimlens.errors import SchemaError
 from claimlens.schema import INPUT_TABLES, Schema, check_columns, ddl
 from claimlens.session import keep_generated_code_compilable
 from claimlens.sources import folders
@@ -20,7 +21,10 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table's declared columns; fail if one is absent or has another type."""
     keep_generated_code_compilable(spark)
-    rows = spark.read.parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    if not folders.exists(spark, path):
+        raise SchemaError(f"the input table {path} does not exist")
+    rows = spark.read.parquet(path)
     check_columns(rows, INPUT_TABLES[table], table)
     return rows.selectExpr(*INPUT_TABLES[table])
 

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.errors import SettingsError
+from claimlens.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,9 +53,16 @@ def staged(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, later reads prune columns, and the planner sees the true size when it
     decides whether a join may broadcast.
     """
-    path = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_temporary(rows))
+
+
+def write_temporary(rows: DataFrame, *partition_by: str) -> str:
+    """Write ``rows`` to a new Parquet folder that lasts until the application ends."""
+    path = new_folder(rows.sparkSession, "temporary")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    file_system, location = folders.resolve(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return path
 
 
 @contextmanager

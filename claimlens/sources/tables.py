@@ -4,6 +4,7 @@ All of them are plain folders of Parquet or CSV files, read as empty before thei
 and expect one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -14,6 +15,9 @@ from claimlens.schema import Schema, ddl
 from claimlens.sources import folders
 from claimlens.sources.inputs import records_frame
 
+# The characters that Spark percent-encodes when it names a partition's folder.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -136,7 +140,8 @@ class PartitionedTable(_Table):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _folder_of(self, value: object) -> str:
-        return f"{self.path}/{self.by[0]}={value}"
+        name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda mark: f"%{ord(mark[0]):02X}", str(value))
+        return f"{self.path}/{self.by[0]}={name}"
 
 
 class CsvTable(PartitionedTable):

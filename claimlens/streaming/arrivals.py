@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.operators.newest import without_copies
 from claimlens.schema import INPUT_TABLES, ddl
-from claimlens.sources.scratch import checkpointed
+from claimlens.sources.scratch import cached
 from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
@@ -58,8 +58,8 @@ def add_first_arrivals(table: PartitionedTable, batch: DataFrame, batch_id: int)
     watermark may drop no row here, and would send all copies of an id to one task.
     """
     id_column, period = next(iter(table.schema)), table.by[0]
-    rows = checkpointed(without_copies(in_batch(batch, batch_id).select(*table.schema), id_column))
-    periods = sorted(row[period] for row in rows.select(period).distinct().collect())
-    earlier = table.read(periods).where(F.col("batch_id") < batch_id).select(id_column)
-    table.replace(rows.join(earlier, id_column, "left_anti").hint("rebalance", period))
+    with cached(without_copies(in_batch(batch, batch_id).select(*table.schema), id_column)) as rows:
+        periods = sorted(row[period] for row in rows.select(period).distinct().collect())
+        earlier = table.read(periods).where(F.col("batch_id") < batch_id).select(id_column)
+        table.replace(rows.join(earlier, id_column, "left_anti").hint("rebalance", period))
     return periods

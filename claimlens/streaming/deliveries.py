@@ -4,11 +4,9 @@ import re
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.jobs.ingest import ingest_deliveries
-from claimlens.schema import LABEL
 from claimlens.sources.csv_files import CSV_FILES, read_csv_lines
 from claimlens.streaming.arrivals import in_batch, start_stream
 from claimlens.workspace import Workspace
@@ -47,19 +45,7 @@ def load_delivered_lines(
 
 
 def _load(workspace: Workspace, lines: DataFrame, batch_id: int) -> None:
-    parsed = ingest_deliveries(workspace, lines)
-    is_accepted = F.col("line_no").isNotNull() & F.col("reason").isNull()
-    records = (
-        parsed.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count_if(is_accepted).alias("n_accepted"),
-            F.count("reason").alias("n_rejected"),
-            F.count_distinct(F.when(is_accepted, F.col("policy_id"))).alias("n_policies"),
-            F.count_if(is_accepted & (F.col(LABEL) == 1)).alias("n_claims"),
-        )
-    )
-    workspace.streams.load_records.replace(in_batch(records, batch_id))
+    workspace.streams.load_records.replace(in_batch(ingest_deliveries(workspace, lines), batch_id))
 
 
 def _without_wildcards(path: str) -> str:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.days import ALL_DAYS, DayRange
 from claimlens.models.registry import RegisteredModel, Registry
-from claimlens.schema import INPUT_TABLES
+from claimlens.schema import INPUT_TABLES, Schema
 from claimlens.settings import DEFAULTS, Settings
 from claimlens.sources import outputs
 from claimlens.sources.inputs import read_table, read_table_or_empty
 from claimlens.sources.scratch import new_folder
+from claimlens.sources.tables import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,11 @@ class Workspace:
     settings: Settings = DEFAULTS
 
     @classmethod
-    def scratch(cls, spark: SparkSession, input_dir: str, **settings: object) -> "Workspace":
+    def scratch(
+        cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, **changes: object
+    ) -> "Workspace":
         """Return a workspace whose output folder is new, inside the shared folder."""
-        return cls(spark, input_dir, new_folder(spark, "run"), replace(DEFAULTS, **settings))
+        return cls(spark, input_dir, new_folder(spark, "run"), replace(settings, **changes))
 
     @cached_property
     def policies(self) -> outputs.PolicyTables:
@@ -53,6 +56,10 @@ class Workspace:
         tables = outputs.RegistryTables(self.spark, f"{self.output_dir}/registry")
         return Registry(tables, self.input_dir if self.settings.inherit_registry else None)
 
+    def query_result(self, name: str, schema: Schema) -> VersionedTable:
+        """Return the table that keeps the results of a named query."""
+        return VersionedTable(self.spark, f"{self.output_dir}/queries/{name}", schema)
+
     def read(self, table: str) -> DataFrame:
         """Read an input table."""
         return read_table(self.spark, self.input_dir, table)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from claimlens.schema import CATEGORICALS, FLAGS, INPUT_TABLES, NUMERICS, POLICY_COLUMNS
-from claimlens.settings import DEFAULTS
+from claimlens.settings import DEFAULTS, Settings, TreeSettings
 
 _NODE = pa.struct(
     {
@@ -34,6 +34,15 @@ _ARROW_TYPES = {
 
 HEADER = ",".join(POLICY_COLUMNS)
 
+# Settings for tests that follow a job's steps and do not judge the quality of its model.
+BRIEF = Settings(
+    tune=False,
+    n_candidates=2,
+    n_folds=2,
+    patience=2,
+    trees=TreeSettings(n_rounds=2, max_depth=2, feature_share=1.0, min_leaf_weight=1),
+)
+
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
@@ -61,6 +70,21 @@ def policy(policy_id: str, **values) -> dict:
     return {"policy_id": policy_id, "claim_status": 0, "policy_date": start, **features(**values)}
 
 
+def learnable_policies(count: int = 200) -> list[dict]:
+    """Policies in which the old vehicles, a quarter of all, make nearly all the claims."""
+    return [
+        policy(
+            f"B{number}",
+            vehicle_age=float(number % 13),
+            customer_age=None if number % 7 == 0 else 20.0 + number % 50,
+            segment=(None, "", "a", "b")[number % 4],
+            claim_status=int((number % 13 >= 10) != (number % 29 == 0)),
+            policy_date=date(2024 + number % 14 // 12, 1 + number % 14 % 12, 15),
+        )
+        for number in range(count)
+    ]
+
+
 def application(application_id: int, day: int = 1, **values) -> dict:
     moment = datetime(2025, 7, day, 12)
     times = {"submitted_at": moment, "received_at": moment}
@@ -73,6 +97,17 @@ def reference_row(row_index: int, **values) -> dict:
     return {**labels, **features(**{**dict.fromkeys(FLAGS, 1), **values})}
 
 
+def log_entry(log_id: int, day: int = 1, **values) -> dict:
+    ids = {"log_id": log_id, "application_id": log_id, "policy_id": f"P{log_id}"}
+    times = {"score_date": date(2025, 7, day), "scored_at": datetime(2025, 7, day, 23)}
+    return {**ids, **times, "model_run_id": "old", "predicted_claim_status": 0, **values}
+
+
+def outcome(outcome_id: int, policy_id: str, reported_at: datetime, claim_status: int = 1) -> dict:
+    ids = {"outcome_id": outcome_id, "policy_id": policy_id}
+    return {**ids, "reported_at": reported_at, "claim_status": claim_status}
+
+
 def version(number: int, stage: str, name: str = DEFAULTS.model_name) -> dict:
     run_id = f"run{number}" if name == DEFAULTS.model_name else f"{name}{number}"
     return {
@@ -106,6 +141,24 @@ def serving_stump() -> dict[str, list[dict]]:
     return {"model_versions": [version(1, "Production")], "model_trees": stump(1)}
 
 
+def two_stumps() -> dict[str, list[dict]]:
+    """The ``serving_stump`` and a challenger that predicts a claim for every vehicle."""
+    versions = [version(1, "Production"), version(2, "None")]
+    return {"model_versions": versions, "model_trees": stump(1) + stump(2, below=2.0)}
+
+
+def drifting_week(*drifting_days: int) -> dict[str, list[dict]]:
+    """Four days of applications that match the reference, but are all old vehicles on some."""
+    ages = [float(age) for age in range(12)]
+    applications = [
+        application(100 * day + number, day, vehicle_age=12.0 if day in drifting_days else age)
+        for day in range(1, 5)
+        for number, age in enumerate(ages)
+    ]
+    reference = [reference_row(number, vehicle_age=age) for number, age in enumerate(ages)]
+    return {"applications": applications, "reference_rows": reference, **serving_stump()}
+
+
 def csv_line(policy_id: str, columns=POLICY_COLUMNS, **fields: str) -> str:
     values = {**policy(policy_id), **fields}
     return ",".join(str(values[name]) for name in columns)

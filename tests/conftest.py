@@ -2,16 +2,17 @@
 
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from claimlens.operators.running import WINDOW_ROWS_SETTING
 from claimlens.session import session_builder
-from claimlens.settings import Settings
 from claimlens.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import BRIEF, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,17 +54,19 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def make_workspace(spark: SparkSession, tmp_path: Path) -> Callable[..., Workspace]:
     """Build workspaces that share one output folder, as successive runs of a job would."""
 
-    def make(input_dir: str | None = None, tables: dict | None = None, **settings) -> Workspace:
-        input_dir = input_dir or write_tables(tmp_path / "input", **(tables or {}))
-        return Workspace(spark, input_dir, str(tmp_path / "output"), Settings(**settings))
+    def make(tables: dict | None = None, **settings) -> Workspace:
+        input_dir = write_tables(tmp_path / "input", **(tables or {}))
+        return Workspace(spark, input_dir, str(tmp_path / "output"), replace(BRIEF, **settings))
 
     return make
 
 
-@pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles spread over all their partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+@pytest.fixture(scope="session")
+def large_scale_spark(spark: SparkSession) -> SparkSession:
+    """A session that takes, on small tables, the routes meant for large ones."""
+    session = spark.newSession()
+    session.conf.set(WINDOW_ROWS_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    return session

@@ -1,29 +1,23 @@
 """Comparing a query's result with its DuckDB SQL."""
 
-import importlib
+import importlib.util
 import math
-import pkgutil
-from collections.abc import Callable
 
 import duckdb
 import pyarrow as pa
 
-from claimlens import plans
-from claimlens.plans import common_sql
+from claimlens.plans.catalogue import Query, all_queries
 from claimlens.schema import INPUT_TABLES
 
 
-def queries_with_sql() -> dict[str, tuple[Callable, str]]:
+def queries_with_sql() -> dict[str, tuple[Query, str]]:
     """Pair each query with the constant of the same name in the module beside it."""
     pairs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and module.name != common_sql.__name__:
-            statements = vars(importlib.import_module(module.name))
-            queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, query in queries.items():
-                is_helper = name.startswith("_") or hasattr(common_sql, name.upper())
-                if name.upper() in statements and callable(query) and not is_helper:
-                    pairs[name] = query, statements[name.upper()]
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        statements = importlib.util.find_spec(beside) and importlib.import_module(beside)
+        if hasattr(statements, name.upper()):
+            pairs[name] = query, getattr(statements, name.upper())
     return pairs
 
 

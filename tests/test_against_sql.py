@@ -1,4 +1,7 @@
-"""Every query whose result SQL can state gives that result, on ordinary and on awkward tables."""
+"""Every query whose result SQL can state gives that result.
+
+Each runs on ordinary tables, and on awkward ones by the routes meant for large tables.
+"""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,26 +13,26 @@ QUERIES = queries_with_sql()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_dir, awkward_dir):
+def results(request, spark, large_scale_spark, small_dir, awkward_dir):
     """Run the selected queries a few at a time, since each leaves most cores idle."""
-    folders = {"small": small_dir, "awkward": awkward_dir}
+    setups = {"ordinary": (spark, small_dir), "awkward": (large_scale_spark, awkward_dir)}
 
-    def run(name: str, data_dir: str):
-        query, sql = QUERIES[name]
-        return query(spark, data_dir).toArrow(), run_sql(data_dir, sql)
+    def run(name: str, tables: str):
+        (query, sql), (session, data_dir) = QUERIES[name], setups[tables]
+        return query(session, data_dir).toArrow(), run_sql(data_dir, sql)
 
     pool = ThreadPoolExecutor(4)
     pending: dict[tuple[str, str], Future] = {}
     for item in request.session.items:
         if item.module is request.module:
-            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-            pending[name, tables] = pool.submit(run, name, folders[tables])
+            case = item.callspec.params["name"], item.callspec.params["tables"]
+            pending[case] = pool.submit(run, *case)
     yield pending
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["small", "awkward"])
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
 def test_query_equals_its_sql(results, name, tables):
     actual, expected = results[name, tables].result()
     assert expected.num_rows > 0
