@@ -51,6 +51,11 @@ def merge(workspace: Workspace, folder: str) -> DataFrame:
     return merged.groupBy("change_kind").count()
 
 
+def freeze_codes(workspace: Workspace) -> DataFrame:
+    """Store the dictionary of category codes for the whole policy history."""
+    return ingestion.store_category_codes(workspace).groupBy("feature").count()
+
+
 def train(workspace: Workspace, as_of: date | None) -> DataFrame:
     """Tune, fit, evaluate and register a model, and promote it if it is the best so far."""
     run = training.train(workspace, as_of and monthly_training_set(workspace, as_of))
@@ -110,6 +115,11 @@ def report(workspace: Workspace, first: date | None, last: date | None) -> DataF
     return monitoring.write_report(workspace, DayRange(first, last)).where("drifted")
 
 
+def estimate_drift(workspace: Workspace, first: date | None, last: date | None) -> DataFrame:
+    """Show the numerics that drifted, judged from a small stored summary of the reference."""
+    return monitoring.estimate_numeric_drift(workspace, DayRange(first, last)).where("drifted")
+
+
 def update_history(workspace: Workspace, first: date | None, last: date | None) -> DataFrame:
     """Merge the days not yet measured into the long-term drift metrics."""
     return monitoring.update_history(workspace, DayRange(first, last)).orderBy(F.desc("metric_ts"))
@@ -158,9 +168,28 @@ def query(workspace: Workspace, query_name: str) -> DataFrame:
 
 
 COMMANDS = (
-    *(check_headers, ingest, merge),
-    *(train, stage, contest, promote, snapshot),
-    *(score, score_sample, catch_up, rescore),
-    *(monitor, report, update_history, export_history, retrain),
-    *(cycle, backfill, stream, stream_deliveries, query),
+    check_headers,
+    ingest,
+    merge,
+    freeze_codes,
+    train,
+    stage,
+    contest,
+    promote,
+    snapshot,
+    score,
+    score_sample,
+    catch_up,
+    rescore,
+    monitor,
+    report,
+    estimate_drift,
+    update_history,
+    export_history,
+    retrain,
+    cycle,
+    backfill,
+    stream,
+    stream_deliveries,
+    query,
 )

@@ -36,7 +36,7 @@ def flag_sql(name: str, data_type: str, is_checked: bool = False) -> str:
     """
     yes, no = _flag_spellings(data_type)
     if is_checked:
-        return f"smallint({name} = {yes})"
+        return f"smallint({name} <=> {yes})"
     return f"CASE {name} WHEN {yes} THEN 1S WHEN {no} THEN 0S END"
 
 

@@ -37,7 +37,7 @@ def store_category_codes(workspace: Workspace) -> DataFrame:
 def frozen_category_codes(workspace: Workspace) -> DataFrame:
     """Return the stored dictionary, building it only if there is none yet."""
     table = workspace.policies.category_codes
-    return table.read() if table.exists() else store_category_codes(workspace)
+    return table.read_or_publish(lambda: build_dictionary(workspace.policy_book()))
 
 
 def check_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
@@ -76,12 +76,11 @@ def merge_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     or twice. Only ids and dates take part in joins; the untouched rows are copied as they are.
     """
     history = workspace.policies.history
-    stored = history.read()
-    if not history.exists():
+    if history.exists():
+        stored = history.read()
+    else:
         book = with_finite_numerics(workspace.read_or_empty("policy_book"))
-        stored = stored.unionByName(
-            book.withColumn("change_kind", F.lit("kept")), allowMissingColumns=True
-        )
+        stored = history.padded(book.withColumn("change_kind", F.lit("kept")))
 
     delivered = csv_lines.accepted(screen_deliveries(workspace, lines)).select(
         *POLICY_COLUMNS, F.struct("delivered_at", "file_name", "line_no").alias("source_line")

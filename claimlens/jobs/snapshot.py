@@ -1,5 +1,7 @@
 """The reference snapshot: the held-out policies that monitoring compares new rows with."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from claimlens.models.registry import RegisteredModel
@@ -8,6 +10,13 @@ from claimlens.operators.sampling import TEST, side, with_split
 from claimlens.workspace import Workspace
 
 
+class Reference(NamedTuple):
+    """Typed rows to compare with, and a name to keep their summaries under."""
+
+    name: str
+    rows: DataFrame
+
+
 def write_snapshot(workspace: Workspace, model: RegisteredModel, held_out: DataFrame) -> DataFrame:
     """Store typed ``held_out`` rows with the model's prediction, under the model's run."""
     table = workspace.monitoring.snapshot(model.run_id, model.features)
@@ -22,9 +31,19 @@ def snapshot_production(workspace: Workspace) -> DataFrame:
 
 
 def scored_reference(workspace: Workspace, model: RegisteredModel) -> DataFrame:
-    """Return the reference for ``model``, scored anew so that like is compared with like.
+    """Return the reference for ``model``, scored anew so that like is compared with like."""
+    return model.score(_reference_for(workspace, model).rows)
+
+
+def serving_reference(workspace: Workspace) -> Reference:
+    """Return the production model's reference, for jobs that compare features alone."""
+    model = workspace.production_model() if workspace.monitoring.has_snapshots() else None
+    return _reference_for(workspace, model)
+
 
-    That is the run's own snapshot or, for a model trained elsewhere, the input's reference rows.
-    """
-    own = workspace.monitoring.snapshot(model.run_id, model.features)
-    return model.score(own.read() if own.exists() else typed(workspace.read("reference_rows")))
+def _reference_for(workspace: Workspace, model: RegisteredModel | None) -> Reference:
+    """Return the run's own snapshot or, for a model trained elsewhere, the input's rows."""
+    own = model and workspace.monitoring.snapshot(model.run_id, model.features)
+    if own and own.exists():
+        return Reference(f"{model.run_id}-{own.last_write()}", own.read())
+    return Reference("input", typed(workspace.read("reference_rows")))

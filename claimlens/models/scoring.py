@@ -1,7 +1,7 @@
 """Applying a tree model to typed rows, without a shuffle.
 
 Trees are evaluated with NumPy on Arrow batches of the features that they use. Written out as SQL,
-a model of a few hundred splits took over twice as long to run and seconds to plan.
+a model of a few hundred splits runs no faster and takes seconds to plan and compile.
 
 The functions sent to the tasks close over plain data only, so Python workers can run them without
 having this package installed.
@@ -19,6 +19,7 @@ from claimlens.functions.values import sigmoid
 from claimlens.models.trees import Node, Split, TreeModel
 from claimlens.schema import FLAGS, PREDICTION
 
+# A batch inside a task: one array per feature, of numbers (NaN if missing) or of category codes.
 Values = Sequence[np.ndarray]
 
 
@@ -42,14 +43,14 @@ def margin_by_key(key: Column, models: Sequence[TreeModel]) -> Column:
     read, forests = layout.reader(), [layout.forest(model) for model in models]
 
     def margins(keys: pa.Array, *columns: pa.Array) -> pa.Array:
-        values, chosen = read(columns), keys.to_numpy()
+        values, chosen = read(*columns), keys.to_numpy()
         result = np.empty(len(chosen))
         for position in np.unique(chosen):
             rows = np.flatnonzero(chosen == position)
             result[rows] = sum(forests[position]([value[rows] for value in values]))
         return pa.array(result)
 
-    return F.arrow_udf(margins, "double")(key, *layout.features)
+    return F.arrow_udf(margins, "double")(key, *layout.columns())
 
 
 def margins_by_tree(model: TreeModel) -> Column:
@@ -57,40 +58,53 @@ def margins_by_tree(model: TreeModel) -> Column:
     layout = _BatchLayout([model])
     read, forest, n_trees = layout.reader(), layout.forest(model), len(model.trees)
 
-    def margins(rows: pa.Array, *columns: pa.Array) -> pa.Array:
-        leaves = [np.broadcast_to(leaf, len(rows)) for leaf in forest(read(columns))]
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * n_trees
+    def margins(*columns: pa.Array) -> pa.Array:
+        n_rows = len(columns[0])
+        leaves = [np.broadcast_to(leaf, n_rows) for leaf in forest(read(*columns))]
+        offsets = np.arange(n_rows + 1, dtype=np.int32) * n_trees
         return pa.ListArray.from_arrays(offsets, np.cumsum(leaves, axis=0).T.ravel())
 
-    return F.arrow_udf(margins, "array<double>")(F.lit(0), *layout.features)
+    return F.arrow_udf(margins, "array<double>")(*layout.columns())
 
 
 class _BatchLayout:
-    """The features that some models split on, and a code for each category that they name."""
+    """The features that some models split on, and a code for each category that they name.
+
+    Code 0 is a missing category, and the code after the last named one is any other.
+    """
 
     def __init__(self, models: Iterable[TreeModel]):
-        splits = [split for model in models for split in model.splits()]
+        numbers: set[str] = set()
         named: dict[str, set[str]] = {}
-        for split in splits:
+        for split in (split for model in models for split in model.splits()):
             if isinstance(split.rule, tuple):
                 named.setdefault(split.feature, set()).update(split.rule)
-        self.features = sorted({split.feature for split in splits})
-        self._categories = {name: [None, *sorted(texts)] for name, texts in named.items()}
+            else:
+                numbers.add(split.feature)
+        self._numbers = sorted(numbers)
+        self._categories = {name: sorted(named[name]) for name in sorted(named)}
+
+    def columns(self) -> list[Column | str]:
+        """The columns to send. The numbers go as one array, which Spark converts faster."""
+        numbers = ", ".join(f"coalesce({name}, double('nan'))" for name in self._numbers)
+        return [F.expr(f"CAST(array({numbers}) AS array<double>)"), *self._categories]
+
+    def reader(self) -> Callable[..., Values]:
+        """Return a function from a batch of the ``columns`` to its values."""
+        n_numbers, categories = len(self._numbers), list(self._categories.values())
 
-    def reader(self) -> Callable[[Sequence[pa.Array]], Values]:
-        """Return a function from a batch's columns to numbers (NaN if missing) and codes."""
-        known = [self._categories.get(name) for name in self.features]
+        def codes(texts: pa.Array, named: list[str]) -> np.ndarray:
+            found = pc.index_in(texts, pa.array([None, *named], texts.type))
+            return found.fill_null(len(named) + 1).to_numpy().astype(np.intp)
 
-        def read(column: pa.Array, categories: list[str | None] | None) -> np.ndarray:
-            if categories is None:
-                return column.to_numpy(zero_copy_only=False).astype(float)
-            codes = pc.index_in(column, pa.array(categories, column.type))
-            return codes.fill_null(len(categories)).to_numpy().astype(np.intp)
+        def read(numbers: pa.Array, *texts: pa.Array) -> Values:
+            matrix = numbers.flatten().to_numpy().reshape(len(numbers), n_numbers)
+            return [*np.ascontiguousarray(matrix.T), *map(codes, texts, categories)]
 
-        return lambda columns: list(map(read, columns, known))
+        return read
 
     def forest(self, model: TreeModel) -> Callable[[Values], Iterator[np.ndarray]]:
-        """Return a function from what ``reader`` gives to the rows' leaves, tree by tree.
+        """Return a function from a batch's values to its rows' leaves, tree by tree.
 
         Every split is tested on the whole batch, and the outcomes choose between leaf numbers by
         arithmetic. On one-byte numbers that is faster than sending subsets of rows down a tree.
@@ -112,6 +126,7 @@ class _BatchLayout:
 
     def _number_leaves(self, root: Node) -> tuple[tuple | np.integer, np.ndarray]:
         """Split a tree into its shape, with the ``no`` sides numbered first, and leaf values."""
+        features = [*self._numbers, *self._categories]
         leaves: list[float] = []
 
         def shape(node: Node) -> tuple | np.integer:
@@ -120,9 +135,9 @@ class _BatchLayout:
                 return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
             rule = node.rule
             if isinstance(rule, tuple):
-                listed = (text in rule for text in self._categories[node.feature][1:])
+                listed = (text in rule for text in self._categories[node.feature])
                 rule = np.array([node.missing_is_yes, *listed, False])
-            column = self.features.index(node.feature)
+            column = features.index(node.feature)
             return column, rule, node.missing_is_yes, shape(node.no), shape(node.yes)
 
         return shape(root), np.array(leaves)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.functions.values import is_rankable
+from claimlens.jobs.monitoring import estimate_numeric_drift
 from claimlens.operators import sketches
 from claimlens.operators.cleaning import typed
-from claimlens.operators.drift import reaches
 from claimlens.schema import CATEGORICALS, NUMERICS
 from claimlens.sources.inputs import read_table
 from claimlens.workspace import Workspace
@@ -26,18 +26,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's normed Wasserstein distance per numeric, from a stored reference summary."""
-    workspace = Workspace.scratch(spark, data_dir)
-    summary = workspace.monitoring.reference_summary.publish(
-        sketches.summarize_reference(typed(workspace.read("reference_rows")))
-    )
-    return sketches.compare_with_summary(summary, typed(workspace.applications())).select(
-        "batch_day",
-        "feature",
-        "n_reference",
-        "n_current",
-        "distance",
-        reaches("distance", workspace.settings.drift_threshold).alias("drifted"),
-    )
+    return estimate_numeric_drift(Workspace.scratch(spark, data_dir))
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

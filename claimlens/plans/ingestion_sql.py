@@ -81,10 +81,11 @@ COLUMN_PROFILE = f"""
     SELECT feature,
         CASE WHEN feature IN ({texts(NUMERICS)}) THEN 'numeric'
              WHEN feature IN ({texts(FLAGS)}) THEN 'flag' ELSE 'categorical' END AS column_role,
-        count(num) + count(cat) AS n_present, count(*) - n_present AS n_missing,
+        count(num) + count(cat) AS n_present, count(k) - n_present AS n_missing,
         count(DISTINCT num) + count(DISTINCT cat) AS n_distinct, min(num) AS min_value,
         max(num) AS max_value, avg(num) AS mean_value, stddev_pop(num) AS std_value
-    FROM {cells(POLICIES, "1", FEATURES)} GROUP BY feature"""
+    FROM (SELECT unnest([{texts(FEATURES)}]) AS feature)
+    LEFT JOIN {cells(POLICIES, "1", FEATURES)} USING (feature) GROUP BY feature"""
 
 CSV_HEADER_CHECK = f"""
     {_SPLIT_LINES},

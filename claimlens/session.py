@@ -6,12 +6,19 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LONGEST_COMPILED_METHOD = 8_000
+_TABLE_DEFAULTS = {
+    # The JVM does not compile longer methods. A stage over all 39 features can exceed this and
+    # would then run at a third of the speed of the smaller methods that Spark falls back to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # This is also the smallest file split. Rows compress to a few bytes each, so Spark's usual
+    # 4 MB would hand one task a million rows while other cores wait.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
@@ -28,14 +35,11 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     )
 
 
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Cap Spark's generated methods at what the JVM compiles, unless the session sets a cap.
-
-    A stage over all 39 features can exceed that size. It would then be interpreted, at a third
-    of the speed of the smaller methods that Spark falls back to.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+def use_table_defaults(spark: SparkSession) -> None:
+    """Adapt a session to wide, highly compressed tables, except where it has its own settings."""
+    for name, value in _TABLE_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def in_parallel(
@@ -62,11 +66,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Repartition scanned ``rows`` ahead of costly work, but only if most cores would lie idle.
 
-    That happens when the whole input is a few file splits. Anything larger is left as it is.
+    That happens when the whole input is a few Parquet row groups. Anything larger is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_splits = rows.select().rdd.getNumPartitions()
-    return rows.repartition(cores, *by) if 2 * n_splits < cores else rows
+    tasks = rows.select(F.spark_partition_id())
+    is_small = tasks.rdd.getNumPartitions() <= cores and 2 * tasks.distinct().count() < cores
+    return rows.repartition(cores, *by) if is_small else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

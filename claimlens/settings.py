@@ -20,11 +20,11 @@ class TreeSettings:
         min_leaf_weight: Least sum of p * (1 - p) in a leaf, with p the overall claim share.
     """
 
-    n_rounds: int = 25
-    learning_rate: float = 0.2
+    n_rounds: int = 20
+    learning_rate: float = 0.4
     row_share: float = 1.0
-    max_depth: int = 3
-    feature_share: float = 0.5
+    max_depth: int = 2
+    feature_share: float = 1.0
     min_leaf_weight: int = 5
 
 

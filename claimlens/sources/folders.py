@@ -20,12 +20,6 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they are there."""
-    file_system, location = resolve(spark, path)
-    file_system.mkdirs(location)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a name that is still free."""
     file_system, location = resolve(spark, source)

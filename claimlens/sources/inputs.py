@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimlens.errors import SchemaError
 from claimlens.schema import INPUT_TABLES, Schema, check_columns, ddl
-from claimlens.session import keep_generated_code_compilable
+from claimlens.session import use_table_defaults
 from claimlens.sources import folders
 
 
@@ -20,7 +20,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table's declared columns; fail if one is absent or has another type."""
-    keep_generated_code_compilable(spark)
+    use_table_defaults(spark)
     path = table_path(data_dir, table)
     if not folders.exists(spark, path):
         raise SchemaError(f"the input table {path} does not exist")

@@ -13,6 +13,7 @@ from claimlens.schema import (
     TYPED_POLICY,
     Schema,
 )
+from claimlens.sources import folders
 from claimlens.sources.tables import AppendTable, CsvTable, PartitionedTable, VersionedTable
 
 _APPLICATION = INPUT_TABLES["applications"]
@@ -21,6 +22,7 @@ _BATCH = {"batch_id": "bigint"}
 _LINE = {"file_name": "string", "line_no": "bigint"}
 _LINEAGE = {PREDICTION: "int", "model_run_id": "string"}
 _SCORED = {"application_id": "bigint", "policy_id": "string", "score_date": "date"}
+_VALUE_COUNTS = {"feature": "string", "number": "double", "category": "string", "n": "bigint"}
 _VERDICT = {"distance": "double", "drifted": "boolean"}
 
 TREE_SETTINGS: Schema = {
@@ -174,16 +176,6 @@ class MonitoringTables(_Folder):
             {**column, "n_distinct": "bigint", "method": "string", **_VERDICT},
             "batch_day",
         )
-        self.reference_summary = self._versioned(
-            "reference_summary",
-            {
-                "feature": "string",
-                "centre": "double",
-                "spread": "double",
-                "number": "double",
-                "n": "bigint",
-            },
-        )
         self.retraining_requests = self._versioned(
             "retraining_requests", {"drift_day": "date", "prediction_drift": "double"}
         )
@@ -198,7 +190,23 @@ class MonitoringTables(_Folder):
         """Return the table of a run's held-out rows, with the ``features`` of that run."""
         columns = {"policy_id": "string", **{name: TYPED_FEATURES[name] for name in features}}
         schema = {**columns, LABEL: "int", **_LINEAGE}
-        return self._versioned(f"snapshots/{quote(run_id, safe='')}", schema)
+        return self._of_run("snapshots", run_id, schema)
+
+    def has_snapshots(self) -> bool:
+        """Tell whether any run has written a snapshot here."""
+        return folders.exists(self.spark, f"{self.root}/snapshots")
+
+    def reference_counts(self, reference: str) -> VersionedTable:
+        """Return the table of a reference's exact value counts."""
+        return self._of_run("reference_counts", reference, _VALUE_COUNTS)
+
+    def reference_summary(self, reference: str) -> VersionedTable:
+        """Return the table of a reference's histograms."""
+        scale = {"feature": "string", "centre": "double", "spread": "double"}
+        return self._of_run("summaries", reference, {**scale, "number": "double", "n": "bigint"})
+
+    def _of_run(self, name: str, run_id: str, schema: Schema) -> VersionedTable:
+        return self._versioned(f"{name}/{quote(run_id, safe='')}", schema)
 
 
 class StreamTables(_Folder):
@@ -207,7 +215,6 @@ class StreamTables(_Folder):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         day, week = {"batch_day": "date"}, {"week": "date"}
-        counts = {"feature": "string", "number": "double", "category": "string", "n": "bigint"}
         prediction = {"policy_id": "string", "model_run_id": "string", PREDICTION: "int"}
         delay = {"delay_seconds": "bigint", **week}
 
@@ -216,8 +223,7 @@ class StreamTables(_Folder):
         )
         self.quarantine = self._batched("quarantine", {**_BAD_APPLICATION, **week}, "week")
 
-        self.reference_counts = self._versioned("reference_counts", counts)
-        self.value_counts = self._batched("value_counts", {**day, **counts}, "batch_day")
+        self.value_counts = self._batched("value_counts", {**day, **_VALUE_COUNTS}, "batch_day")
         self.daily_drift = self._partitioned(
             "daily_drift",
             {**day, "feature": "string", "n_current": "bigint", **_VERDICT},

@@ -42,7 +42,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Suits narrow rows that are read whole."""
+    """Compute ``rows`` once and cut their lineage. Suits rows that are always read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

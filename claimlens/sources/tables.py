@@ -6,7 +6,7 @@ and expect one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -15,6 +15,14 @@ from claimlens.schema import Schema, ddl
 from claimlens.sources import folders
 from claimlens.sources.inputs import records_frame
 
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # The characters that Spark percent-encodes when it names a partition's folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -29,6 +37,10 @@ class _Table:
         """Return ``records`` as rows of this table's schema."""
         return records_frame(self.spark, records, self.schema)
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """Return ``rows`` with nulls in those of this table's columns that they lack."""
+        return self.frame().unionByName(rows, allowMissingColumns=True)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
         return rows.selectExpr(*casts)
@@ -51,7 +63,11 @@ class _NumberedTable(_Table):
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
-        return any(map(self._is_finished, reversed(self._writes())))
+        return self.last_write() is not None
+
+    def last_write(self) -> str | None:
+        """Return the folder name of the newest finished write."""
+        return next(filter(self._is_finished, reversed(self._writes())), None)
 
     def _writes(self) -> list[str]:
         return [name for name in folders.children(self.spark, self.path) if name.isdigit()]
@@ -71,7 +87,7 @@ class VersionedTable(_NumberedTable):
 
     def read(self) -> DataFrame:
         """Return the newest finished version."""
-        newest = next(filter(self._is_finished, reversed(self._writes())), None)
+        newest = self.last_write()
         return self._load([f"{self.path}/{newest}"] if newest else [])
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -79,6 +95,10 @@ class VersionedTable(_NumberedTable):
         self._write_next(rows)
         return self.read()
 
+    def read_or_publish(self, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Return the table, first filling it from ``compute`` if it has never been written."""
+        return self.read() if self.exists() else self.publish(compute())
+
     def replace_where(self, is_replaced: Column, rows: DataFrame) -> DataFrame:
         """Publish the table with ``rows`` in place of those that meet ``is_replaced``."""
         return self.publish(self.read().where(~is_replaced).union(self._conform(rows)))
@@ -150,20 +170,12 @@ class CsvTable(PartitionedTable):
     A null is written as nothing and the empty string as ``""``.
     """
 
-    _DIALECT = {
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**self._DIALECT)
+        return rows.write.format("csv").options(**CSV_DIALECT)
 
     def _reader(self) -> DataFrameReader:
         # Spark reads both an absent field and any text equal to nullValue as null. A nullValue
         # that no field can hold keeps the quoted empty string apart from null.
         return self.spark.read.format("csv").options(
-            **self._DIALECT, multiLine="true", nullValue=uuid.uuid4().hex
+            **CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex
         )

@@ -17,8 +17,8 @@ from claimlens.workspace import Workspace
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear under ``inbox`` with an input table's schema."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("recursiveFileLookup", True)
+    """Stream the Parquet files that appear in ``inbox`` with an input table's schema."""
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

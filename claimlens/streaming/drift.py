@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.jobs.retraining import gate_days, update_requests
+from claimlens.jobs.snapshot import serving_reference
 from claimlens.operators.cleaning import typed
 from claimlens.operators.comparison import compare_counted_days
 from claimlens.operators.drift import with_distance
 from claimlens.operators.value_counts import rows_per_day, value_counts
-from claimlens.schema import FEATURES, PREDICTION
+from claimlens.schema import FEATURES, PREDICTION, features_in
 from claimlens.session import side_by_side
 from claimlens.sources.scratch import checkpointed
 from claimlens.streaming.arrivals import add_first_arrivals, in_batch, start_stream
@@ -24,14 +25,14 @@ def follow_feature_drift(
     The stream keeps value counts, not rows: a batch stores its own counts by day, and only the
     days that it touches are summed and compared again. The reference is counted once.
     """
-    tables = workspace.streams
-    if not tables.reference_counts.exists():
-        reference = typed(workspace.read("reference_rows"))
-        tables.reference_counts.publish(value_counts(reference, [], FEATURES))
+    tables, reference = workspace.streams, serving_reference(workspace)
+    reference_counts = workspace.monitoring.reference_counts(reference.name).read_or_publish(
+        lambda: value_counts(reference.rows, [], features_in(reference.rows))
+    )
 
     def write_drift(counts: DataFrame, batch_id: int) -> None:
         earlier = tables.value_counts.read(rows_per_day(counts)).where(F.col("batch_id") < batch_id)
-        compared = compare_counted_days(tables.reference_counts.read(), earlier.unionByName(counts))
+        compared = compare_counted_days(reference_counts, earlier.unionByName(counts))
         report = with_distance(compared, workspace.settings.drift_threshold)
         tables.daily_drift.replace(report.hint("rebalance", "batch_day"))
 

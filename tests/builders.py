@@ -40,7 +40,7 @@ BRIEF = Settings(
     n_candidates=2,
     n_folds=2,
     patience=2,
-    trees=TreeSettings(n_rounds=2, max_depth=2, feature_share=1.0, min_leaf_weight=1),
+    trees=TreeSettings(n_rounds=2, min_leaf_weight=1),
 )
 
 

@@ -20,7 +20,7 @@ def run(spark, tmp_path):
 @pytest.fixture
 def settings_file(tmp_path):
     path = tmp_path / "settings.toml"
-    path.write_text("tune = false\nsample_size = 7\n[trees]\nn_rounds = 2\nfeature_share = 1.0\n")
+    path.write_text("tune = false\nsample_size = 7\n[trees]\nn_rounds = 2\n")
     return path
 
 
@@ -74,7 +74,7 @@ def test_every_command_explains_itself(capsys):
 
 
 def test_a_settings_file_changes_only_what_it_names(settings_file):
-    trees = TreeSettings(n_rounds=2, feature_share=1.0)
+    trees = TreeSettings(n_rounds=2)
     assert Settings.from_file(settings_file) == Settings(tune=False, sample_size=7, trees=trees)
     settings_file.write_text("sed = 1")
     with pytest.raises(SettingsError, match="'sed'"):
