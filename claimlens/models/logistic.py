@@ -6,6 +6,7 @@ method is run here: each pass sums a gradient and a Hessian per group, and under
 reach the minimum.
 """
 
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from claimlens.schema import LABEL
 from claimlens.sources.inputs import records_frame
 from claimlens.sources.scratch import cached
 
+ByGroup = dict[Hashable, np.ndarray]
+
 _MOST_PASSES = 100
 # Convergence is quadratic, so the error left after a step this small is far smaller still.
 _LAST_STEP = 1e-6
@@ -39,9 +42,9 @@ def fit_logistic(
     with cached(design):
         for _ in range(_MOST_PASSES):
             trials = {key: search.trial for key, search in searches.items()}
-            for key, sums in _sum_derivatives(design, trials, width):
+            for key, sums in _sum_derivatives(design, trials, width).items():
                 search = searches.setdefault(key, _NewtonSearch(np.zeros(width), np.zeros(width)))
-                search.advance(np.array(sums))
+                search.advance(sums)
             if all(search.has_converged for search in searches.values()):
                 return {key: search.trial.tolist() for key, search in searches.items()}
     raise ClaimLensError(f"logistic regression did not converge in {_MOST_PASSES} passes")
@@ -111,8 +114,8 @@ class _NewtonSearch:
         self.trial = self.accepted - np.linalg.solve(hessian, gradient)
 
 
-def _sum_derivatives(design: DataFrame, trials: dict[Hashable, np.ndarray], width: int) -> list:
-    """Return per group its log loss, gradient and flattened Hessian, as one list of sums."""
+def _sum_derivatives(design: DataFrame, trials: ByGroup, width: int) -> ByGroup:
+    """Return per group its log loss, gradient and flattened Hessian, as one array of sums."""
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -132,12 +135,9 @@ def _sum_derivatives(design: DataFrame, trials: dict[Hashable, np.ndarray], widt
             yield pa.record_batch([keys, pa.array(list(totals.values()))], ["group", "sums"])
 
     group_type = design.schema["group"].dataType.simpleString()
-    return (
-        design.mapInArrow(task_sums, f"group {group_type}, sums array<double>")
-        .select("group", F.posexplode("sums"))
-        .groupBy("group", "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
-        .collect()
-    )
+    by_task = design.mapInArrow(task_sums, f"group {group_type}, sums array<double>")
+    cells = by_task.select("group", F.posexplode("sums")).groupBy("group", "pos").sum("col")
+    sums = defaultdict(lambda: np.zeros(1 + width + width * width))
+    for key, position, total in cells.collect():
+        sums[key][position] = total
+    return sums

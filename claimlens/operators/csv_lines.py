@@ -71,7 +71,9 @@ def infer_roles(lines: DataFrame) -> DataFrame:
         .when(F.col("n_numbers") == F.col("n_values"), "numeric")
         .otherwise("categorical")
     )
-    return counts.join(by_position(_headers(lines), "names"), place).select(
+    columns = by_position(_headers(lines), "names").where(name.isNotNull())
+    counted = columns.join(counts, place, "left").fillna(0)
+    return counted.select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         name.alias("column_name"),

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.values import finite_sql, flag_sql, text_array_sql
-from claimlens.operators.value_counts import IS_PRESENT, per_column, value_counts
+from claimlens.operators.value_counts import (
+    IS_PRESENT,
+    per_column,
+    value_counts,
+    with_every_feature,
+)
 from claimlens.schema import FEATURES, FLAGS, LABEL, NUMERICS, POLICY_COLUMNS
 from claimlens.sources.scratch import checkpointed
 
@@ -47,14 +52,13 @@ def missing_values(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def profile(rows: DataFrame) -> DataFrame:
     """Return role, counts, range and spread of every feature of typed ``rows``, in one scan."""
-    counts = checkpointed(value_counts(rows, [], FEATURES))
+    counts = with_every_feature(checkpointed(value_counts(rows, [], FEATURES)), FEATURES)
     counts = counts.withColumn("present", F.expr(f"IF({IS_PRESENT}, n, NULL)"))
     # One row per feature, so the means are safe to broadcast.
     means = counts.groupBy("feature").agg(F.expr("sum(present * number) / sum(present) AS mean"))
-    features = rows.sparkSession.sql(f"SELECT explode({text_array_sql(FEATURES)}) AS feature")
     summaries = (
         "zeroifnull(sum(present)) AS n_present",
-        "zeroifnull(sum(n)) - zeroifnull(sum(present)) AS n_missing",
+        "sum(n) - zeroifnull(sum(present)) AS n_missing",
         "count(present) AS n_distinct",
         "min(number) AS min_value",
         "max(number) AS max_value",
@@ -63,7 +67,6 @@ def profile(rows: DataFrame) -> DataFrame:
     )
     return (
         counts.join(F.broadcast(means), "feature")
-        .unionByName(features, allowMissingColumns=True)
         .groupBy("feature", F.expr(f"{_ROLE} AS column_role"))
         .agg(*map(F.expr, summaries))
     )

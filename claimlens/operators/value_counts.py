@@ -44,6 +44,12 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return reduce(DataFrame.unionByName, parts)
 
 
+def with_every_feature(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a count of 0 for each of ``columns``, so that they are reported even without rows."""
+    zeros = counts.sparkSession.sql(f"SELECT explode({text_array_sql(columns)}) AS feature, 0 AS n")
+    return counts.unionByName(zeros, allowMissingColumns=True)
+
+
 def per_column(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:

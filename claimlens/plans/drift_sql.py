@@ -23,6 +23,20 @@ _CHI_SQUARE_P_VALUE = f"""
          WHEN n_distinct = 1 THEN 1
          ELSE {gamma_tail("((n_distinct - 1) / 2)", "(chi_square / 2)")} END"""
 
+
+def distance_or_test(keys: str, compared: str) -> str:
+    """The method, score and verdict that suit the size of each comparison's reference."""
+    return f"""
+        SELECT {keys}, n_reference, n_distinct, chosen AS method, score,
+            coalesce(IF(n_reference > 1000, score >= 0.1, score < 0.05), false) AS drifted
+        FROM (SELECT *,
+                  CASE WHEN n_reference > 1000 THEN method WHEN n_distinct <= 2 THEN 'z'
+                       WHEN continuous THEN 'ks' ELSE 'chi_square' END AS chosen,
+                  CASE chosen WHEN 'z' THEN {normal_tail("z")} WHEN 'ks' THEN {_KS_P_VALUE}
+                       WHEN 'chi_square' THEN {_CHI_SQUARE_P_VALUE} ELSE distance END AS score
+              FROM {compared})"""
+
+
 MISSING_VALUES_BY_DAY = f"""
     SELECT k AS batch_day, feature, count(*) AS n_rows,
         count(*) - count(num) - count(cat) AS n_missing, n_missing / n_rows AS missing_share,
@@ -79,16 +93,7 @@ _REGIONAL_SIDES = [
     )
     for rows in (REFERENCE, APPLICATIONS)
 ]
-REGIONAL_DRIFT_REPORT = f"""
-    SELECT region_code, feature, n_reference, n_distinct, chosen AS method, score,
-        coalesce(CASE WHEN n_reference > 1000 THEN score >= 0.1 ELSE score < 0.05 END, false)
-            AS drifted
-    FROM (SELECT k AS region_code, *,
-              CASE WHEN n_reference > 1000 THEN method WHEN n_distinct <= 2 THEN 'z'
-                   WHEN continuous THEN 'ks' ELSE 'chi_square' END AS chosen,
-              CASE chosen WHEN 'z' THEN {normal_tail("z")} WHEN 'ks' THEN {_KS_P_VALUE}
-                   WHEN 'chi_square' THEN {_CHI_SQUARE_P_VALUE} ELSE distance END AS score
-          FROM {comparison(*_REGIONAL_SIDES)})"""
+REGIONAL_DRIFT_REPORT = distance_or_test("k AS region_code, feature", comparison(*_REGIONAL_SIDES))
 
 _WEEK_BEFORE = f"""(
     SELECT * FROM {APPLICATIONS}

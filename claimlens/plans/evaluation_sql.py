@@ -14,14 +14,14 @@ _SCORES = f"(SELECT * FROM run_scores WHERE {RANKABLE})"
 _TEST_SCORES = f"(SELECT * FROM {_SCORES} WHERE split_name = 'test')"
 _FOLD_SCORES = f"(SELECT * FROM cv_scores WHERE {RANKABLE} AND fold BETWEEN 0 AND 4)"
 
-METRICS_BY_RUN_AND_SPLIT = f"SELECT * FROM {metrics(_SCORES, 'model_run_id, split_name')}"
+_METRICS_BY_RUN_AND_SPLIT = f"SELECT * FROM {metrics(_SCORES, 'model_run_id, split_name')}"
 
 MODEL_EVALUATION_JOB = f"""
     SELECT model_run_id, split_name || '_' || unnest(['roc', 'aucpr', 'accuracy']) AS metric_name,
         unnest([roc_auc, average_precision, accuracy]) AS metric_value,
         coalesce(n_rows, 0) AS n_rows
     FROM (SELECT DISTINCT model_run_id, unnest(['train', 'test']) AS split_name FROM run_scores)
-    LEFT JOIN ({METRICS_BY_RUN_AND_SPLIT}) USING (model_run_id, split_name)"""
+    LEFT JOIN ({_METRICS_BY_RUN_AND_SPLIT}) USING (model_run_id, split_name)"""
 
 RANKING_CURVES = f"""
     SELECT model_run_id, split_name, s AS threshold, tp AS true_positives, fp AS false_positives,

@@ -112,7 +112,10 @@ CSV_COLUMN_ROLES = f"""
         CASE WHEN column_name = 'policy_id' THEN 'id' WHEN column_name = 'claim_status' THEN 'label'
              WHEN starts_with(column_name, 'is_') THEN 'flag'
              WHEN n_values = n_numbers THEN 'numeric' ELSE 'categorical' END AS column_role
-    FROM fields GROUP BY file_name, column_no, column_name"""
+    FROM (SELECT file_name, generate_subscripts(header, 1)::INT AS column_no,
+              unnest(header) AS column_name FROM headers)
+    LEFT JOIN fields USING (file_name, column_no, column_name)
+    GROUP BY file_name, column_no, column_name"""
 
 CSV_REJECTED_LINES = f"""
     {JUDGED_LINES}

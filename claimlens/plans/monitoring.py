@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.values import finite
 from claimlens.jobs import monitoring
-from claimlens.operators.drift import with_gate
+from claimlens.operators.cleaning import typed
+from claimlens.operators.drift import with_distance_or_test, with_gate
 from claimlens.schema import INPUT_TABLES
 from claimlens.settings import DEFAULTS
 from claimlens.sources.inputs import read_table
@@ -22,6 +23,23 @@ def drift_report_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.write_report(Workspace.scratch(spark, data_dir))
 
 
+def adaptive_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report with a test in place of the distance wherever the reference is small."""
+    workspace = Workspace.scratch(spark, data_dir)
+    model = workspace.production_model()
+    scored = model.score(typed(workspace.applications()))
+    comparison = monitoring.compare_columns(workspace, model, scored)
+    return with_distance_or_test(comparison, workspace.settings.drift_threshold).selectExpr(
+        "batch_day",
+        "feature AS column_name",
+        "n_reference",
+        "n_distinct",
+        "method",
+        "score",
+        "drifted",
+    )
+
+
 def monitoring_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily drift metrics up to and including the first day that calls for retraining."""
     return monitoring.backfill(Workspace.scratch(spark, data_dir)).select(*_METRICS, "retrain")

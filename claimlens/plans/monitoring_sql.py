@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``monitoring``."""
 
 from claimlens.plans.common_sql import APPLICATIONS, REFERENCE, daily_comparison, finite, scored
+from claimlens.plans.drift_sql import distance_or_test
 from claimlens.plans.sampling_sql import DAILY_MONITORING_SAMPLE
 from claimlens.schema import FEATURES, PREDICTION
 
@@ -36,6 +37,10 @@ DRIFT_REPORT_BY_COLUMN = f"""
     SELECT k AS batch_day, feature AS column_name, n_distinct, method, distance, drifted
     FROM report"""
 
+ADAPTIVE_DRIFT_REPORT = _measured(APPLICATIONS) + distance_or_test(
+    "k AS batch_day, feature AS column_name", "report"
+)
+
 MONITORING_BACKFILL_JOB = _measured(APPLICATIONS) + _UNTIL_FIRST_GATE
 
 SAMPLED_MONITORING_JOB = _measured(_SAMPLED) + _UNTIL_FIRST_GATE

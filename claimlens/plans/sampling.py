@@ -8,7 +8,7 @@ from claimlens.operators import drift, sampling
 from claimlens.operators.cleaning import labelled_rows
 from claimlens.operators.comparison import compare
 from claimlens.operators.sampling import TEST, TRAIN, side
-from claimlens.operators.value_counts import value_counts
+from claimlens.operators.value_counts import value_counts, with_every_feature
 from claimlens.schema import FEATURES, FLAGS, LABEL, QUICK_FEATURES
 from claimlens.settings import DEFAULTS
 from claimlens.sources.inputs import read_table
@@ -62,8 +62,9 @@ def daily_monitoring_sample(
 def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test side lies from the train side in every feature and the label."""
     split = sampling.with_split(_policies(spark, data_dir), DEFAULTS.test_share, DEFAULTS.seed)
-    counts = checkpointed(value_counts(split, ["split_name"], (*FEATURES, LABEL)))
-    comparison = compare(side(counts, TRAIN), side(counts, TEST), [])
+    columns = (*FEATURES, LABEL)
+    counts = checkpointed(value_counts(split, ["split_name"], columns))
+    comparison = compare(with_every_feature(side(counts, TRAIN), columns), side(counts, TEST), [])
     return drift.with_distance(comparison, DEFAULTS.drift_threshold).selectExpr(
         "feature AS column_name",
         "n_reference AS n_train",

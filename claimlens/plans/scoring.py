@@ -141,6 +141,7 @@ def riskiest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     risky = scored.where(F.col("margin") > 0).distinct()
     ranked = numbered(risky, "risk_rank", ["batch_day"], [F.desc("margin"), "application_id"])
     n_scored = F.count_distinct("application_id").alias("n_scored")
+    # One row per calendar day, so it is safe to broadcast.
     per_day = applications.groupBy("batch_day").agg(n_scored)
     return ranked.join(F.broadcast(per_day), "batch_day").select(*columns, "risk_rank", "n_scored")
 

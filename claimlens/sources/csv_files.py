@@ -5,32 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators.running import numbered
+from claimlens.operators.running import window_totals
 from claimlens.schema import INPUT_TABLES
 from claimlens.sources.scratch import staged
 
 CSV_FILES = "*.csv"
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read a folder of CSV files, or the listed files, as numbered lines.
 
     A file counts as delivered when it was last modified. Large files are read in splits, and a
-    line's number is its place in its split plus the lengths of the splits before it.
+    line's number is its place in its split plus the lengths of the splits before it, so
+    numbering needs no sort.
     """
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     text = spark.read.option("pathGlobFilter", CSV_FILES).text(paths)
-    unnumbered = text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
+    unnumbered = staged(
+        text.select(
+            file_name.alias("file_name"),
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+        )
     )
-    lines = numbered(unnumbered, "line_no", ["file_name"], ["read_order"], F.col("split_start"))
-    header = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
-    lines = lines.withColumn(
-        "line_text", F.when(F.col("line_no") == 1, header).otherwise(F.col("line_text"))
+    split = ["file_name", "split_start"]
+    sizes = unnumbered.groupBy(*split).agg(
+        F.count("*").alias("n"), F.max("read_order").alias("last_read")
     )
-    return staged(lines.select(*INPUT_TABLES["policy_csv_lines"]))
+    offsets = window_totals(sizes, ["file_name"], ["split_start"], ["n"])
+    lines = unnumbered.join(staged(offsets), split)
+    line_no = F.col("cum_n") - (F.col("last_read") - F.col("read_order"))
+    return lines.withColumn("line_no", line_no).select(*INPUT_TABLES["policy_csv_lines"])

@@ -30,18 +30,15 @@ def follow_feature_drift(
         lambda: value_counts(reference.rows, [], features_in(reference.rows))
     )
 
-    def write_drift(counts: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = in_batch(checkpointed(value_counts(batch, ["batch_day"], FEATURES)), batch_id)
         earlier = tables.value_counts.read(rows_per_day(counts)).where(F.col("batch_id") < batch_id)
         compared = compare_counted_days(reference_counts, earlier.unionByName(counts))
         report = with_distance(compared, workspace.settings.drift_threshold)
-        tables.daily_drift.replace(report.hint("rebalance", "batch_day"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = in_batch(checkpointed(value_counts(batch, ["batch_day"], FEATURES)), batch_id)
         side_by_side(
             workspace.spark,
             lambda: tables.value_counts.replace(counts.hint("rebalance", "batch_day")),
-            lambda: write_drift(counts, batch_id),
+            lambda: tables.daily_drift.replace(report.hint("rebalance", "batch_day")),
         )
 
     submitted = typed(applications.where(F.col("submitted_at").isNotNull()))

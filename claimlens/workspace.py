@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.days import ALL_DAYS, DayRange
 from claimlens.models.registry import RegisteredModel, Registry
 from claimlens.schema import INPUT_TABLES, Schema
+from claimlens.session import use_table_defaults
 from claimlens.settings import DEFAULTS, Settings
 from claimlens.sources import outputs
 from claimlens.sources.inputs import read_table, read_table_or_empty
@@ -28,6 +29,9 @@ class Workspace:
     output_dir: str
     settings: Settings = DEFAULTS
 
+    def __post_init__(self) -> None:
+        use_table_defaults(self.spark)
+
     @classmethod
     def scratch(
         cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, **changes: object

@@ -11,6 +11,7 @@ from claimlens.errors import RejectedInputError
 from claimlens.functions.csv_text import split_fields, text_sql
 from claimlens.jobs import ingest
 from claimlens.operators.categories import encode
+from claimlens.operators.csv_lines import infer_roles
 from claimlens.schema import INPUT_TABLES
 from claimlens.sources.csv_files import read_csv_lines
 from claimlens.sources.inputs import records_frame
@@ -45,6 +46,24 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     assert found == [("a+b c.csv", number, text) for number, text in enumerate(texts, start=1)]
 
 
+def test_every_header_field_has_a_role_even_without_a_usable_line(spark):
+    lines = lines_of(
+        spark,
+        csv_file("alone", ["policy_id,width"]),
+        csv_file("cut", ["a,b", "1"]),
+        csv_file("mixed", ["a,b", "1,NA", "2e3,wide"]),
+        csv_file("unreadable", ['a"', "1"]),
+    )
+    assert values(infer_roles(lines), "file_name", "column_name", "n_values", "column_role") == [
+        ("alone", "policy_id", 0, "id"),
+        ("alone", "width", 0, "numeric"),
+        ("cut", "a", 0, "numeric"),
+        ("cut", "b", 0, "numeric"),
+        ("mixed", "a", 2, "numeric"),
+        ("mixed", "b", 1, "categorical"),
+    ]
+
+
 def test_bad_flags_are_quarantined_or_fail_strict_mode(make_workspace):
     book = [policy("good"), policy("padded", is_tpms=" Yes"), policy("blank", is_ecw=None)]
     workspace = make_workspace({"policy_book": book})

@@ -9,6 +9,9 @@ from claimlens.errors import NotEnoughRowsError
 from claimlens.operators import sampling
 from claimlens.operators.running import running_totals
 from claimlens.operators.sampling import TEST, VALIDATION, side
+from claimlens.plans.ingestion import column_profile
+from claimlens.plans.sampling import split_balance_check
+from tests.builders import write_tables
 from tests.by_hand import grouped, shuffled, values
 
 
@@ -52,6 +55,12 @@ def test_tiny_splits_round_up(spark, count, share, n_test):
         assert side(method(policies(spark, count), share, 42), TEST).count() == n_test
 
 
+def test_an_empty_history_still_reports_every_column(spark, tmp_path):
+    data_dir = write_tables(tmp_path, policy_book=[])
+    assert values(split_balance_check(spark, data_dir), "n_test", "distance") == [(0, None)] * 40
+    assert values(column_profile(spark, data_dir), "n_missing", "mean_value") == [(0, None)] * 39
+
+
 def test_test_size_is_free_of_rounding_error():
     assert 100 * 0.07 > 7
     assert sampling.held_out_count(100, 0.07) == 7
