@@ -38,8 +38,8 @@ _COUNTS = {
     "n_unseen": "count_if(ref = 0 AND cur > 0)",
 }
 # The area between the distribution functions is the sum of gap * (next value - value). Summed by
-# parts, no cell needs its neighbour's value.
-_AREA = not_below_zero("sum(number * (gap_before - gap_after))")
+# parts, no cell needs its neighbour's value; taken from the mean, a large offset costs no digits.
+_AREA = not_below_zero("sum(deviation * (gap_before - gap_after))")
 # Shifts are ranked as whole numbers, so that equal shifts tie exactly.
 _SHIFT = "abs(CAST(cur AS decimal(18)) * all_ref - CAST(ref AS decimal(18)) * all_cur)"
 _TOP_MOVER = f"min(IF(ref + cur > 0, struct(-{_SHIFT} AS rank, category, q - p AS shift), NULL))"

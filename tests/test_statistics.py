@@ -12,7 +12,7 @@ from claimlens.operators.ranking import ranking_metrics
 from claimlens.operators.value_counts import value_counts
 from claimlens.schema import TYPED_FEATURES
 from claimlens.sources.inputs import records_frame
-from tests.by_hand import values
+from tests.by_hand import values, wasserstein
 
 
 def evaluate(spark, expression, arguments):
@@ -73,6 +73,12 @@ def test_a_shift_is_its_own_wasserstein_distance(spark):
     assert (found.method, found.ks, found.current_missing) == ("ks", 3 / 8, 1)
 
 
+def test_a_large_offset_costs_no_precision(spark):
+    reference, current = ([1e12 + math.sin(n) for n in range(size)] for size in (97, 13))
+    found = compared(spark, "length", reference, current).raw_wasserstein
+    assert found == approx(wasserstein(reference, current), rel=1e-12)
+
+
 def test_jensen_shannon_distance_spans_from_equal_to_disjoint(spark):
     assert compared(spark, "segment", ["a", ""], ["a", "a", "", ""]).jensen_shannon == 0
     disjoint = compared(spark, "segment", ["a", "b"], ["A", " b"])

@@ -157,3 +157,9 @@ def test_a_backfill_serves_a_retrained_model_from_the_next_day_even_after_a_stop
     ]
     served = workspace.scoring.nightly.read().select("score_date", "model_run_id").distinct()
     assert values(served, *served.columns) == values(days, *served.columns)
+
+
+def test_a_backfill_from_before_the_history_keeps_the_model_in_place(make_workspace, caplog):
+    days = lifecycle.backfill_lifecycle(make_workspace({**drifting_week(), "policy_book": []}))
+    assert values(days, "model_version", "monthly_stage") == [(1, None)] * 4
+    assert "no training for 2025-07-02" in caplog.text
