@@ -93,9 +93,9 @@ def score_sample(workspace: Workspace, run_date: date) -> DataFrame:
     return scoring.score_sample(workspace, run_date)
 
 
-def catch_up(workspace: Workspace) -> DataFrame:
+def catch_up(workspace: Workspace, first: date | None, last: date | None) -> DataFrame:
     """Score the applications that earlier nights left out."""
-    return scoring.catch_up(workspace).groupBy("origin").count()
+    return scoring.catch_up(workspace, DayRange(first, last)).groupBy("origin").count()
 
 
 def rescore(workspace: Workspace) -> DataFrame:

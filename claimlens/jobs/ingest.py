@@ -73,7 +73,8 @@ def merge_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Merge each policy's newest accepted line into the history and return the new version.
 
     The history remembers the line that each row came from, so files may be merged in any order
-    or twice. Only ids and dates take part in joins; the untouched rows are copied as they are.
+    or twice. The changes are worked out against ids and dates alone; while they are few enough to
+    broadcast, the other rows are copied to the new version without a shuffle.
     """
     history = workspace.policies.history
     if history.exists():

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.session import shuffle_partitions
 from claimlens.sources.scratch import checkpointed
 
 Order = Sequence[Column | str]
@@ -19,6 +20,8 @@ Order = Sequence[Column | str]
 WINDOW_ROWS_SETTING = "spark.claimlens.maxWindowRows"
 _DEFAULT_WINDOW_ROWS = 100_000
 
+# Slices reach the window's tasks by hash; several per task even out the collisions.
+_SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 _IS_CARRY = "_is_carry"
 
@@ -77,7 +80,8 @@ def sliced_totals(
     differ if the partitioning were computed twice.
     """
     if slices is None:
-        ranged = rows.repartitionByRange(*groups, *order)
+        n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(n_slices, *groups, *order)
         sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
     else:
         sliced = rows.withColumn(_SLICE, slices)

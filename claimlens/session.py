@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_ROWS_TO_SPREAD = 400_000
 _TABLE_DEFAULTS = {
     # The JVM does not compile longer methods. A stage over all 39 features can exceed this and
     # would then run at a third of the speed of the smaller methods that Spark falls back to.
@@ -64,14 +65,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Repartition scanned ``rows`` ahead of costly work, but only if most cores would lie idle.
+    """Repartition a small scan ahead of costly work if it would leave most cores idle.
 
     That happens when the whole input is a few Parquet row groups. Anything larger is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = rows.select(F.spark_partition_id())
-    is_small = tasks.rdd.getNumPartitions() <= cores and 2 * tasks.distinct().count() < cores
-    return rows.repartition(cores, *by) if is_small else rows
+    if rows.select().rdd.getNumPartitions() > cores:
+        return rows
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    is_worthwhile = 2 * len(sizes) < cores and sum(sizes) <= _MOST_ROWS_TO_SPREAD
+    return rows.repartition(cores, *by) if is_worthwhile else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -147,7 +147,7 @@ class PartitionedTable(_Table):
     def replace(self, rows: DataFrame, redone: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall into and keep the others.
 
-        ``redone`` names, in the partition column, all that the job has worked on. Spark replaces
+        ``redone`` names, in the partition columns, all that the job has worked on. Spark replaces
         only partitions that it writes to, so one that had rows before and has none now is given
         a single row of nulls, which ``read`` leaves out.
         """

@@ -61,6 +61,7 @@ def test_counting_values_reads_each_feature_once(workspace, plan_of):
     assert sorted(read) == sorted(FEATURES)
 
 
-def test_an_input_of_many_splits_is_not_repartitioned(spark):
-    rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(rows) is rows
+@pytest.mark.parametrize(("n_rows", "n_splits"), [(10_000, 1_000), (1_000_000, 2)])
+def test_only_a_small_input_of_few_splits_is_spread(spark, n_rows, n_splits):
+    rows = spark.range(n_rows, numPartitions=n_splits)
+    assert spread(rows, "id") is rows

@@ -95,6 +95,13 @@ def test_catching_up_survives_a_stop_and_never_scores_twice(make_workspace):
     assert values(workspace.scoring.catch_up_quarantine.read(), "application_id") == [4]
 
 
+def test_rescoring_forgets_a_date_that_an_application_has_left(make_workspace):
+    tables = {"applications": [application(1)], "scoring_log": [log_entry(1)]}
+    scoring.rescore(make_workspace(tables | serving_stump()))
+    log = [log_entry(1), log_entry(2, day=2, application_id=1)]
+    assert values(scoring.rescore(make_workspace({"scoring_log": log})), "score_date") == [JULY_2]
+
+
 @pytest.mark.parametrize("job", [scoring.rescore, snapshot_production])
 def test_a_rerun_replaces_its_own_run_and_keeps_the_others(make_workspace, job):
     tables = {"applications": [application(1)], "scoring_log": [log_entry(1)]}
