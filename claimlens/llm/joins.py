@@ -1,0 +1,58 @@
+"""Joins with computed side tables that stay safe at any size and under any skew."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimlens.llm.columns import document_key, free_name
+from claimlens.sources.scratch import staged
+
+BROADCAST_SETTING = "spark.claimlens.maxBroadcastBytes"
+
+_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ENTRY = 32
+_BUSY_KEYS = 1000
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a staged table and tell whether it is small enough to send to every executor."""
+    room = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    room -= _BYTES_PER_ENTRY * table.count()
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return room > 0 and (table.agg(size).first()[0] or 0) < room
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast if it fits; otherwise its joins shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with a ``table`` that has at most one row per ``key``.
+
+    The table is computed once and broadcast if it fits. If not, only its rows for the thousand
+    most frequent keys are, so no key that is shuffled holds over a thousandth of ``rows``.
+    """
+    table = staged(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    name = free_name(rows, f"busy_{key}")
+    counts = rows.groupBy(F.col(key).alias(name)).count()
+    busy = F.broadcast(staged(counts.orderBy(F.desc("count")).limit(_BUSY_KEYS).select(name)))
+    is_busy = F.col(key).eqNullSafe(F.col(name))
+    busy_table = F.broadcast(table.join(busy, is_busy, "left_semi"))
+    frequent = rows.join(busy, is_busy, "left_semi").join(busy_table, key, how)
+    return frequent.union(rows.join(busy, is_busy, "left_anti").join(table, key, how))
+
+
+def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the documents whose ``key`` is in ``keys``."""
+    name = free_name(docs, "key")
+    keyed = docs.withColumn(name, document_key())
+    return lookup(keyed, keys.select(F.col("key").alias(name)), name, how).drop(name)
+
+
+def bounded_sample(rows: DataFrame, size: int, *identity: Column | str) -> DataFrame:
+    """Draw at most ``size`` rows to fit a model on, the same ones on any cluster."""
+    draw = F.xxhash64(*identity)
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
+    return thinned.orderBy(draw).limit(size)
