@@ -17,9 +17,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from claimlens.llm.joins import lookup
 from claimlens.llm.loser_tree import merge_runs
-from claimlens.llm.workers import ship_library, value_offsets
+from claimlens.llm.workers import value_offsets
 from claimlens.sources.inputs import records_frame
 from claimlens.sources.scratch import staged
+from claimlens.sources.shipping import ship_library
 
 SHARD_ROWS = 200_000
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.columns import bit_masks
 from claimlens.llm.joins import lookup
-from claimlens.llm.workers import ship_library
 from claimlens.sources.scratch import staged
+from claimlens.sources.shipping import ship_library
 
 N_BITS = 64
 

@@ -5,6 +5,7 @@ spreads from its group's median. Unlike cutting at a percentile, that rejects no
 source, and it still finds the junk in a source that is nearly half junk.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import quantile_sketch
 from claimlens.llm.columns import free_name, whole_text
-from claimlens.llm.joins import broadcast_if_small, lookup
+from claimlens.llm.joins import lookup
 from claimlens.llm.text_statistics import COUNTS, text_statistics
 from claimlens.llm.workers import sliced_udf
 from claimlens.sources.scratch import staged
@@ -100,54 +101,50 @@ def _fails_base(counts: Column, rules: QualityRules) -> Column:
     return (counts["n_words"] < rules.least_words) | repeats
 
 
-def _signal_values(counts: Column) -> dict[str, Column]:
-    return {
-        name: counts[signal.numerator] / F.greatest(counts[signal.denominator], F.lit(1))
-        for name, signal in SIGNALS.items()
-    }
+def _by_signal(value_of: Callable[[Signal], object]) -> Column:
+    values = (F.lit(value_of(signal)) for signal in SIGNALS.values())
+    return F.map_from_arrays(F.lit(list(SIGNALS)), F.array(*values))
+
+
+def _signal_values(counts: Column) -> Column:
+    return _by_signal(lambda ratio: F.try_divide(counts[ratio.numerator], counts[ratio.denominator]))
 
 
 def _broken_rules(counts: Column, limits: Column) -> Column:
-    broken = (
-        F.when(~value.between(limits[name]["low"], limits[name]["high"]), name)
-        for name, value in _signal_values(counts).items()
-    )
-    return F.array_compact(F.array(*broken))
+    def is_broken(name: Column, value: Column) -> Column:
+        return ~value.between(limits[name]["low"], limits[name]["high"])
+
+    return F.map_keys(F.map_filter(_signal_values(counts), is_broken))
 
 
 def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Return each ``group`` with its ``limits``: the range that each signal may take."""
-    values = _signal_values(F.col("counts"))
-    by_name = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-    signals = measured.where(~_fails_base(F.col("counts"), rules)).select(
-        "group", F.struct("group.lang").alias("language"), F.explode(by_name).alias("signal", "x")
-    )
-    sketches = staged(quantile_sketch.sketch(signals, ["group", "language", "signal"], "x"))
-
-    def limits_by(name: str, least_documents: int, *keys: str) -> DataFrame:
-        merged = quantile_sketch.merge(sketches, [*keys, "signal"])
-        shares = {"lower": 0.25, "median": 0.5, "upper": 0.75}
-        quartiles = quantile_sketch.quantiles(merged, [*keys, "signal"], shares)
-        ranges = F.struct(*(_range(signal, rules).alias(signal) for signal in SIGNALS))
-        is_enough = F.min("n") >= least_documents
-        return quartiles.groupBy(*keys).agg(F.when(is_enough, ranges).alias(name))
-
-    sources = limits_by("of_source", rules.least_documents, "group", "language")
-    languages = staged(limits_by("of_language", rules.least_documents, "language"))
-    of_corpus = staged(limits_by("of_corpus", 0)).scalar()
-    return sources.join(broadcast_if_small(languages), "language").select(
-        "group", F.coalesce("of_source", "of_language", of_corpus).alias("limits")
-    )
+    values = F.explode(_signal_values(F.col("counts"))).alias("signal", "value")
+    signals = measured.where(~_fails_base(F.col("counts"), rules)).select("group", values)
+    sketches = staged(quantile_sketch.sketch(signals, ["group", "signal"], "value"))
+
+    # Each group's sketch also counts towards its language and the corpus: its scopes 1 and 2.
+    scopes = F.expr("""explode(transform(sequence(0, 2), width -> struct(
+        width, IF(width < 2, group.lang, NULL) AS lang, IF(width < 1, group.source, NULL) AS source
+    )))""").alias("scope")
+    merged = quantile_sketch.merge(sketches.select("*", scopes), ["scope", "signal"])
+    shares = {"lower": 0.25, "median": 0.5, "upper": 0.75}
+    quartiles = quantile_sketch.quantiles(merged, ["scope", "signal"], shares)
+    ranges = F.map_from_entries(F.collect_list(F.struct("signal", _range(rules))))
+    is_usable = (F.col("n") >= rules.least_documents) | (F.col("scope.width") == 2)
+    usable = quartiles.where(is_usable).groupBy("scope").agg(ranges.alias("limits"))
+
+    choices = lookup(sketches.select("group").distinct().select("*", scopes), usable, "scope", "inner")
+    return choices.groupBy("group").agg(F.min_by("limits", "scope.width").alias("limits"))
 
 
-def _range(name: str, rules: QualityRules) -> Column:
-    """Aggregate a group's quartiles into one signal's range.
+def _range(rules: QualityRules) -> Column:
+    """Turn a signal's quartiles into its range.
 
     Junk stretches one side of a distribution, so the spread is taken from the shorter side.
     """
-    signal, median = SIGNALS[name], F.col("median")
+    median, name = F.col("median"), F.col("signal")
     spread = F.least(F.col("upper") - median, median - F.col("lower"))
-    reach = rules.spreads * F.greatest(spread, F.lit(signal.least_spread))
-    low = median - reach if signal.has_lower_limit else F.lit(0.0)
-    limits = F.struct(low.alias("low"), (median + reach).alias("high"))
-    return F.max(F.when(F.col("signal") == name, limits))
+    reach = rules.spreads * F.greatest(spread, _by_signal(lambda signal: signal.least_spread)[name])
+    low = F.when(_by_signal(lambda signal: signal.has_lower_limit)[name], median - reach)
+    return F.struct(F.coalesce(low, F.lit(0.0)).alias("low"), (median + reach).alias("high"))

@@ -25,7 +25,8 @@ from claimlens.errors import SettingsError
 from claimlens.llm.columns import whole_text
 from claimlens.llm.length_table import LONGEST_KEY, LengthTable, key_hashes, packed_keys
 from claimlens.llm.pre_tokens import PreTokenizer
-from claimlens.llm.workers import ship_library, sliced_udf, slices, sums_between, value_offsets
+from claimlens.llm.workers import sliced_udf, slices, sums_between, value_offsets
+from claimlens.sources.shipping import ship_library
 
 TABLE_ENTRIES = 1 << 17
 CACHE_ENTRIES = 1 << 19

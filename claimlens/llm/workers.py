@@ -1,49 +1,20 @@
 """Running vectorised Python over columns, a bounded slice at a time."""
 
-import io
 import sys
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimlens.sources import folders
-from claimlens.sources.scratch import new_folder
+from claimlens.sources.shipping import ship_library
 
 SLICE_SIZE = 2 << 20
 
 _RECORDS_AT_ONCE = 256
-_SHIPPING_LOCK = threading.Lock()
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, present and future."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _SHIPPING_LOCK:
-        # A package that was imported from a zip file came with --py-files and is there already.
-        if context in _SUPPLIED or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        file_system, location = folders.resolve(spark, f"{new_folder(spark, package.name)}.zip")
-        stream = file_system.create(location)
-        stream.write(content.getvalue())
-        stream.close()
-        file_system.deleteOnExit(location)
-        context.addPyFile(file_system.makeQualified(location).toString())
-        _SUPPLIED.add(context)
 
 
 def sliced_udf(
