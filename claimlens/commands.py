@@ -4,6 +4,7 @@ Each function is a command: its docstring is the help text, and its parameters a
 workspace are the arguments of the same name in ``cli``. A returned DataFrame is previewed.
 """
 
+import inspect
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from claimlens.errors import OutputError, SettingsError
 from claimlens.functions.days import DayRange
 from claimlens.jobs import ingest as ingestion
 from claimlens.jobs import lifecycle, monitoring, promotion, retraining, scoring, training
+from claimlens.jobs.audit import audit_serving
+from claimlens.jobs.reserving import unreported_claims
 from claimlens.jobs.snapshot import snapshot_production
 from claimlens.jobs.training_data import monthly_training_set
 from claimlens.plans.catalogue import all_queries
@@ -93,6 +96,21 @@ def score_sample(workspace: Workspace, run_date: date) -> DataFrame:
     return scoring.score_sample(workspace, run_date)
 
 
+def explain(workspace: Workspace, first: date | None, last: date | None) -> DataFrame:
+    """Store how much each feature adds to each application's risk."""
+    return scoring.explain_predictions(workspace, DayRange(first, last))
+
+
+def audit(workspace: Workspace) -> DataFrame:
+    """Find the predictions that another model than the one due has made."""
+    return audit_serving(workspace).where("verdict != 'due'").orderBy("score_date")
+
+
+def reserve(workspace: Workspace, run_date: date) -> DataFrame:
+    """Project the claims still to be reported, from what was known before the run date."""
+    return unreported_claims(workspace, run_date).orderBy("cohort_week")
+
+
 def catch_up(workspace: Workspace, first: date | None, last: date | None) -> DataFrame:
     """Score the applications that earlier nights left out."""
     return scoring.catch_up(workspace, DayRange(first, last)).groupBy("origin").count()
@@ -121,7 +139,7 @@ def estimate_drift(workspace: Workspace, first: date | None, last: date | None)
 
 
 def update_history(workspace: Workspace, first: date | None, last: date | None) -> DataFrame:
-    """Merge the days not yet measured into the long-term drift metrics."""
+    """Measure the days and merge them into the long-term drift metrics."""
     return monitoring.update_history(workspace, DayRange(first, last)).orderBy(F.desc("metric_ts"))
 
 
@@ -163,7 +181,10 @@ def stream_deliveries(workspace: Workspace, folder: str, every: str | None) -> N
 
 def query(workspace: Workspace, query_name: str) -> DataFrame:
     """Run a named query, with its own defaults, and store its result in the output folder."""
-    result = all_queries()[query_name](workspace.spark, workspace.input_dir)
+    function = all_queries()[query_name]
+    reads_outputs = "output_dir" in inspect.signature(function).parameters
+    outputs = {"output_dir": workspace.output_dir} if reads_outputs else {}
+    result = function(workspace.spark, workspace.input_dir, **outputs)
     return workspace.query_result(query_name, dict(result.dtypes)).publish(result)
 
 
@@ -179,6 +200,9 @@ COMMANDS = (
     snapshot,
     score,
     score_sample,
+    explain,
+    audit,
+    reserve,
     catch_up,
     rescore,
     monitor,

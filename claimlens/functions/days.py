@@ -1,7 +1,7 @@
 """Calendar days and the filters that select them."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def now() -> Column:
+    """The moment of this call in UTC, as a timestamp without a zone."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def week_of(moment: Column | str) -> Column:
     """The Monday of the week that ``moment`` lies in."""
     return F.trunc(F.to_date(moment), "week")
@@ -26,11 +31,6 @@ def output_name(score_date: Column) -> Column:
     return F.date_format(score_date, _OUTPUT_NAME)
 
 
-def day_of_output() -> Column:
-    """The day that an ``output_name`` stands for."""
-    return F.to_date("output_name", _OUTPUT_NAME)
-
-
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` to ``last``, both included; an absent end is open."""
@@ -42,6 +42,12 @@ class DayRange:
         """The range one day earlier: the days that nightly runs on these dates look back on."""
         return DayRange(self.first and self.first - ONE_DAY, self.last and self.last - ONE_DAY)
 
+    def listed(self) -> list[date] | None:
+        """Return every day of a range with both ends, and None for an open one."""
+        if not (self.first and self.last):
+            return None
+        return [self.first + n * ONE_DAY for n in range((self.last - self.first).days + 1)]
+
     def covers(self, moment: Column | str) -> Column:
         """True where ``moment`` lies in the range; plain bounds, so they reach the scan."""
         moment = F.col(moment) if isinstance(moment, str) else moment

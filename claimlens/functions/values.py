@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.schema import FLAGS, LABEL
+from claimlens.schema import FLAG, LABEL, with_role
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 .@_-]*")
 
@@ -50,7 +50,7 @@ def is_valid(rows: DataFrame) -> Column:
 def first_bad_flag(rows: DataFrame) -> Column:
     """The name of a row's first missing flag, and null for a valid row."""
     cases = (f"WHEN ({ok}) IS NOT TRUE THEN '{name}'" for name, ok in _flag_checks(rows).items())
-    return F.expr(f"CASE {' '.join(cases)} END")
+    return F.expr(f"CASE {' '.join(cases)} WHEN true THEN string(NULL) END")
 
 
 def is_binary(name: str) -> Column:
@@ -102,9 +102,5 @@ def _flag_spellings(data_type: str) -> tuple[str, str]:
 
 
 def _flag_checks(rows: DataFrame) -> dict[str, str]:
-    types = dict(rows.dtypes)
-    return {
-        name: f"{name} IN ({', '.join(_flag_spellings(types[name]))})"
-        for name in FLAGS
-        if name in types
-    }
+    flags = with_role(rows, FLAG).items()
+    return {name: f"{name} IN ({', '.join(_flag_spellings(kind))})" for name, kind in flags}

@@ -14,8 +14,8 @@ from claimlens.operators.cleaning import (
     with_finite_numerics,
 )
 from claimlens.operators.newest import newest_per_key
-from claimlens.schema import POLICY_COLUMNS
-from claimlens.sources.scratch import checkpointed, staged
+from claimlens.schema import POLICY_COLUMNS, policy_columns
+from claimlens.sources.scratch import staged
 from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
@@ -26,7 +26,7 @@ def load_policies(workspace: Workspace, need_label: bool = False) -> DataFrame:
     quarantined = workspace.policies.quarantine.publish(rejected_rows(book, need_label))
     if workspace.settings.strict:
         fail_on_any(quarantined.select("policy_id", "bad_column"), "policies have a bad value")
-    return (labelled_rows if need_label else valid_rows)(book).selectExpr(*POLICY_COLUMNS)
+    return (labelled_rows if need_label else valid_rows)(book).selectExpr(*policy_columns(book))
 
 
 def store_category_codes(workspace: Workspace) -> DataFrame:
@@ -50,12 +50,16 @@ def check_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
 
 def screen_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Parse delivered lines and quarantine the rejected ones; strict mode then fails."""
-    parsed = checkpointed(csv_lines.parse_lines(lines))
+    """Parse delivered lines and quarantine the rejected ones; strict mode then fails.
+
+    It also fails on a file that has a wrong header and no other line.
+    """
+    parsed = staged(csv_lines.parse_lines(lines))
     rejected = csv_lines.rejected(parsed)
     _replace_files(workspace.policies.rejected_lines, rejected, lines)
     if workspace.settings.strict:
         fail_on_any(rejected.select("file_name", "line_no", "reason"), "lines were rejected")
+        check_deliveries(workspace, lines)
     return parsed
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from claimlens.models.registry import RegisteredModel
 from claimlens.operators.cleaning import labelled_rows, typed
 from claimlens.operators.sampling import TEST, side, with_split
+from claimlens.sources.inputs import table_signature
 from claimlens.workspace import Workspace
 
 
 class Reference(NamedTuple):
-    """Typed rows to compare with, and a name to keep their summaries under."""
+    """Typed rows to compare with, and a name for their summaries that changes when they do."""
 
     name: str
     rows: DataFrame
@@ -30,20 +31,24 @@ def snapshot_production(workspace: Workspace) -> DataFrame:
     return write_snapshot(workspace, model, side(split, TEST))
 
 
+def reference_of(workspace: Workspace, model: RegisteredModel) -> DataFrame:
+    """Return the run's own snapshot or, for a model trained elsewhere, the input's rows."""
+    own = workspace.monitoring.snapshot(model.run_id, model.features)
+    return own.read() if own.exists() else typed(workspace.read("reference_rows"))
+
+
 def scored_reference(workspace: Workspace, model: RegisteredModel) -> DataFrame:
     """Return the reference for ``model``, scored anew so that like is compared with like."""
-    return model.score(_reference_for(workspace, model).rows)
+    return model.score(reference_of(workspace, model))
 
 
 def serving_reference(workspace: Workspace) -> Reference:
     """Return the production model's reference, for jobs that compare features alone."""
-    model = workspace.production_model() if workspace.monitoring.has_snapshots() else None
-    return _reference_for(workspace, model)
-
-
-def _reference_for(workspace: Workspace, model: RegisteredModel | None) -> Reference:
-    """Return the run's own snapshot or, for a model trained elsewhere, the input's rows."""
-    own = model and workspace.monitoring.snapshot(model.run_id, model.features)
-    if own and own.exists():
-        return Reference(f"{model.run_id}-{own.last_write()}", own.read())
-    return Reference("input", typed(workspace.read("reference_rows")))
+    if workspace.monitoring.has_snapshots():
+        model = workspace.production_model()
+        own = workspace.monitoring.snapshot(model.run_id, model.features)
+        if own.exists():
+            return Reference(f"{model.run_id}-{own.last_write()}", own.read())
+    rows = typed(workspace.read("reference_rows"))
+    files = table_signature(workspace.spark, workspace.input_dir, "reference_rows")
+    return Reference(f"input-{files}", rows)

@@ -3,17 +3,17 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 from functools import cache, lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimlens.errors import ModelNotFoundError
+from claimlens.errors import ModelNotFoundError, SchemaError
+from claimlens.functions.days import now
 from claimlens.models.scoring import with_predictions
 from claimlens.models.trees import TreeModel
 from claimlens.operators.newest import newest_per_key
-from claimlens.schema import FEATURES
+from claimlens.schema import TYPE_BY_ROLE, TYPED_FEATURES, Schema, typed_features
 from claimlens.settings import TreeSettings
 from claimlens.sources.inputs import read_table_or_empty
 from claimlens.sources.outputs import RegistryTables
@@ -46,12 +46,15 @@ class RegisteredModel:
     trees: TreeModel
 
     @property
-    def features(self) -> tuple[str, ...]:
-        """The features that the model was trained on; all of them unless it says otherwise."""
-        return tuple(model_input.feature for model_input in self.trees.inputs) or FEATURES
+    def features(self) -> Schema:
+        """The typed features that the model was trained on; the built-in ones unless it says."""
+        return {one.feature: TYPE_BY_ROLE[one.role] for one in self.trees.inputs} or TYPED_FEATURES
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add margin, probability, prediction and the ``model_run_id`` behind them."""
+        if lacking := dict(self.features.items() - typed_features(dict(rows.dtypes)).items()):
+            names = ", ".join(sorted(lacking))
+            raise SchemaError(f"features of run {self.run_id} are absent or changed role: {names}")
         return with_predictions(rows, self.trees).withColumn("model_run_id", F.lit(self.run_id))
 
 
@@ -123,7 +126,7 @@ class Registry:
         return TreeModel.from_rows(trees)
 
     def save_model(self, run_id: str, model: TreeModel) -> str:
-        """Store a run's model with its features, codes and fill values; return its model id."""
+        """Store a run's model with its features, roles and categories; return its model id."""
         stored_id = f"m-{run_id}"
         inputs, trees = self.tables.inputs, self.tables.trees
         inputs.replace(inputs.frame(*model.input_records(stored_id)).coalesce(1))
@@ -135,14 +138,17 @@ class Registry:
         table = self.tables.settings
         table.replace(table.frame({"model_run_id": run_id, **asdict(trees), "mean_ap": mean_ap}))
 
-    def log_metrics(self, metrics: DataFrame) -> None:
-        """Append metric rows, except those that their run has logged already."""
-        stamped = metrics.withColumn("logged_at", _now())
-        self.tables.metrics.append_new(stamped, "model_run_id", "metric_name")
+    def log_metrics(self, metrics: DataFrame) -> DataFrame:
+        """Log metric rows in place of any that their runs logged before; return them as stored."""
+        table, moment = self.tables.metrics, now()
+        entries = table.read().union(metrics.withColumn("logged_at", moment).select(*table.schema))
+        is_new = F.col("logged_at") == moment
+        stored = table.publish(newest_per_key(entries, ["model_run_id", "metric_name"], [is_new]))
+        return stored.where(is_new)
 
     def log_decisions(self, decisions: DataFrame, basis: str) -> None:
         """Append stage decisions and what they rest on, except those on record already."""
-        stamped = decisions.withColumns({"basis": F.lit(basis), "decided_at": _now()})
+        stamped = decisions.withColumns({"basis": F.lit(basis), "decided_at": now()})
         decision_id = F.md5(F.concat_ws("|", "model_run_id", "basis", "new_stage"))
         self.tables.decisions.append_new(
             stamped.withColumn("decision_id", decision_id), "decision_id"
@@ -165,7 +171,7 @@ class Registry:
             "current_stage": stage,
             "source_uri": _URI_PREFIX + stored_id,
         }
-        added = self.tables.versions.frame(record).withColumn("created_at", _now())
+        added = self.tables.versions.frame(record).withColumn("created_at", now())
         versions = self.versions().drop("model_id").unionByName(added)
         if stage == PRODUCTION:
             versions = _with_sole_production(versions, version["model_name"], run_id)
@@ -195,7 +201,3 @@ def _with_sole_production(versions: DataFrame, name: str, run_id: str) -> DataFr
         .when((F.col("model_name") == name) & (stage == PRODUCTION), ARCHIVED)
         .otherwise(stage),
     )
-
-
-def _now() -> Column:
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

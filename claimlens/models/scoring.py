@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.values import sigmoid
 from claimlens.models.trees import Node, Split, TreeModel
-from claimlens.schema import FLAGS, PREDICTION
+from claimlens.schema import FLAG, PREDICTION, with_role
 
 # A batch inside a task: one array per feature, of numbers (NaN if missing) or of category codes.
 Values = Sequence[np.ndarray]
@@ -33,13 +33,13 @@ def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
 
 def margin_of(rows: DataFrame, model: TreeModel) -> Column:
     """The model's margin for each of the typed ``rows``; null where a flag is missing."""
-    has_flags = (f"{name} IS NOT NULL" for name in FLAGS if name in rows.columns)
+    has_flags = (f"{name} IS NOT NULL" for name in with_role(rows, FLAG))
     return F.when(F.expr(" AND ".join(["true", *has_flags])), margin_by_key(F.lit(0), [model]))
 
 
 def margin_by_key(key: Column, models: Sequence[TreeModel]) -> Column:
     """The margin of each typed row under the model at position ``key``."""
-    layout = _BatchLayout(models)
+    layout = BatchLayout(models)
     read, forests = layout.reader(), [layout.forest(model) for model in models]
 
     def margins(keys: pa.Array, *columns: pa.Array) -> pa.Array:
@@ -53,21 +53,26 @@ def margin_by_key(key: Column, models: Sequence[TreeModel]) -> Column:
     return F.arrow_udf(margins, "double")(key, *layout.columns())
 
 
-def margins_by_tree(model: TreeModel) -> Column:
-    """An array with each typed row's margin after every tree, in the model's tree order."""
-    layout = _BatchLayout([model])
-    read, forest, n_trees = layout.reader(), layout.forest(model), len(model.trees)
+def margins_by_tree(model: TreeModel, n_last: int) -> Column:
+    """An array with each typed row's margin after each of the model's last ``n_last`` trees."""
+    return from_leaves(model, lambda leaves: np.cumsum(leaves, axis=0)[-n_last:])
 
-    def margins(*columns: pa.Array) -> pa.Array:
+
+def from_leaves(model: TreeModel, summary: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array per typed row: its column of the ``summary`` of all leaves, by tree and row."""
+    layout = BatchLayout([model])
+    read, forest = layout.reader(), layout.forest(model)
+
+    def summaries(*columns: pa.Array) -> pa.Array:
         n_rows = len(columns[0])
-        leaves = [np.broadcast_to(leaf, n_rows) for leaf in forest(read(*columns))]
-        offsets = np.arange(n_rows + 1, dtype=np.int32) * n_trees
-        return pa.ListArray.from_arrays(offsets, np.cumsum(leaves, axis=0).T.ravel())
+        found = summary(np.array([np.broadcast_to(leaf, n_rows) for leaf in forest(read(*columns))]))
+        offsets = np.arange(n_rows + 1, dtype=np.int32) * len(found)
+        return pa.ListArray.from_arrays(offsets, found.T.ravel())
 
-    return F.arrow_udf(margins, "array<double>")(*layout.columns())
+    return F.arrow_udf(summaries, "array<double>")(*layout.columns())
 
 
-class _BatchLayout:
+class BatchLayout:
     """The features that some models split on, and a code for each category that they name.
 
     Code 0 is a missing category, and the code after the last named one is any other.
@@ -83,11 +88,24 @@ class _BatchLayout:
                 numbers.add(split.feature)
         self._numbers = sorted(numbers)
         self._categories = {name: sorted(named[name]) for name in sorted(named)}
+        self.features = [*self._numbers, *self._categories]
 
-    def columns(self) -> list[Column | str]:
+    def columns(self, prefix: str = "") -> list[Column | str]:
         """The columns to send. The numbers go as one array, which Spark converts faster."""
-        numbers = ", ".join(f"coalesce({name}, double('nan'))" for name in self._numbers)
-        return [F.expr(f"CAST(array({numbers}) AS array<double>)"), *self._categories]
+        numbers = ", ".join(f"coalesce({prefix}{name}, double('nan'))" for name in self._numbers)
+        texts = (prefix + name for name in self._categories)
+        return [F.expr(f"CAST(array({numbers}) AS array<double>)"), *texts]
+
+    def test(self, split: Split) -> Callable[[Values], np.ndarray]:
+        """Return a function that tells which rows of a batch go to the ``yes`` side."""
+        column, rule = self.features.index(split.feature), split.rule
+        if isinstance(rule, tuple):
+            listed = map(set(rule).__contains__, self._categories[split.feature])
+            by_code = np.array([split.missing_is_yes, *listed, False])
+            return lambda values: by_code.take(values[column])
+        if split.missing_is_yes:
+            return lambda values: ~(values[column] >= rule)
+        return lambda values: values[column] < rule
 
     def reader(self) -> Callable[..., Values]:
         """Return a function from a batch of the ``columns`` to its values."""
@@ -114,30 +132,20 @@ class _BatchLayout:
         def leaf_numbers(node: tuple | np.integer, values: Values) -> np.ndarray:
             if not isinstance(node, tuple):
                 return node
-            column, rule, missing_is_yes, no, yes = node
-            if isinstance(rule, np.ndarray):
-                passes = rule.take(values[column])
-            else:
-                passes = ~(values[column] >= rule) if missing_is_yes else values[column] < rule
+            passes, no, yes = node
             lower = leaf_numbers(no, values)
-            return lower + passes.view(np.uint8) * (leaf_numbers(yes, values) - lower)
+            return lower + passes(values).view(np.uint8) * (leaf_numbers(yes, values) - lower)
 
         return lambda values: (leaves.take(leaf_numbers(root, values)) for root, leaves in trees)
 
     def _number_leaves(self, root: Node) -> tuple[tuple | np.integer, np.ndarray]:
         """Split a tree into its shape, with the ``no`` sides numbered first, and leaf values."""
-        features = [*self._numbers, *self._categories]
         leaves: list[float] = []
 
         def shape(node: Node) -> tuple | np.integer:
             if not isinstance(node, Split):
                 leaves.append(node)
                 return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
-            rule = node.rule
-            if isinstance(rule, tuple):
-                listed = (text in rule for text in self._categories[node.feature])
-                rule = np.array([node.missing_is_yes, *listed, False])
-            column = features.index(node.feature)
-            return column, rule, node.missing_is_yes, shape(node.no), shape(node.yes)
+            return self.test(node), shape(node.no), shape(node.yes)
 
         return shape(root), np.array(leaves)

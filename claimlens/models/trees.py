@@ -7,14 +7,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Row
 
-from claimlens.schema import CATEGORICALS
-
 
 class Split(NamedTuple):
     """An inner node. A leaf is just its value.
 
     A row goes to ``yes`` if its value is below ``rule`` (a threshold) or among ``rule``
     (categories), and to ``no`` otherwise. ``missing_is_yes`` decides for a missing value.
+
+    A stored node with a third branch for missing values becomes two splits, the first of which
+    ``sets_missing_apart``.
     """
 
     feature: str
@@ -22,6 +23,7 @@ class Split(NamedTuple):
     missing_is_yes: bool
     yes: "Split | float"
     no: "Split | float"
+    sets_missing_apart: bool = False
 
 
 Node = Split | float
@@ -29,14 +31,10 @@ Node = Split | float
 
 @dataclass(frozen=True)
 class ModelInput:
-    """How training turned one feature into a number.
-
-    A missing numeric or flag became ``fill_value``. A category became its place in
-    ``categories``, from 1; a missing or any other category became 0.
-    """
+    """A feature that a model was trained on, its role and, if it has any, its categories."""
 
     feature: str
-    fill_value: float | None = None
+    role: str
     categories: tuple[str, ...] | None = None
 
 
@@ -59,7 +57,7 @@ class TreeModel:
             for tree in sorted(trees, key=lambda tree: tree.tree_no)
         }
         described = tuple(
-            ModelInput(row.feature, row.fill_value, _texts(row.categories))
+            ModelInput(row.feature, row.role, _texts(row.categories))
             for row in sorted(inputs, key=lambda row: row.position)
         )
         return cls(roots, described)
@@ -100,7 +98,7 @@ def _link(nodes: Mapping[int, Row], number: int) -> Node:
     node = nodes[number]
     if node.leaf is not None:
         return node.leaf
-    if node.feature in CATEGORICALS:
+    if node.threshold is None:
         rule, never = _texts(node.categories) or (), ()
     else:
         rule, never = node.threshold, -sys.float_info.max
@@ -109,7 +107,7 @@ def _link(nodes: Mapping[int, Row], number: int) -> Node:
     if node.missing_node in (node.yes_node, node.no_node):
         return split
     # Missing values have a branch of their own: a split that no present value passes.
-    return Split(node.feature, never, True, _link(nodes, node.missing_node), split)
+    return Split(node.feature, never, True, _link(nodes, node.missing_node), split, True)
 
 
 def _unlink(root: Node) -> list[dict]:

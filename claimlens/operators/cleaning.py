@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from claimlens.errors import RejectedInputError
 from claimlens.functions.values import finite_sql, first_bad_flag, flag_sql, is_labelled, is_valid
-from claimlens.schema import FLAGS, LABEL, NUMERICS
+from claimlens.schema import FLAG, LABEL, with_role
 
 _EXAMPLES_IN_MESSAGE = 20
-_FINITE_NUMERICS = {name: finite_sql(name) for name in NUMERICS}
 
 
 def with_finite_numerics(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite numerics into null."""
-    return _replace(rows, _FINITE_NUMERICS)
+    return _replace(rows, _finite(rows))
 
 
 def typed(rows: DataFrame) -> DataFrame:
     """Make every missing feature null and every flag a smallint; no row is dropped."""
-    return _replace(rows, _FINITE_NUMERICS | _flags(rows, are_checked=False))
+    return _replace(rows, _finite(rows) | _flags(rows, are_checked=False))
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
     """Return, typed, the rows that a model can score: those without a bad flag."""
-    return _replace(rows.where(is_valid(rows)), _FINITE_NUMERICS | _flags(rows, are_checked=True))
+    return _replace(rows.where(is_valid(rows)), _finite(rows) | _flags(rows, are_checked=True))
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:
@@ -48,8 +47,12 @@ def fail_on_any(offenders: DataFrame, what: str) -> None:
         raise RejectedInputError(f"{offenders.count()} {what}, among them: {shown}")
 
 
+def _finite(rows: DataFrame) -> dict[str, str]:
+    return {name: finite_sql(name) for name, kind in rows.dtypes if kind == "double"}
+
+
 def _flags(rows: DataFrame, are_checked: bool) -> dict[str, str]:
-    return {name: flag_sql(name, kind, are_checked) for name, kind in rows.dtypes if name in FLAGS}
+    return {name: flag_sql(name, kind, are_checked) for name, kind in with_role(rows, FLAG).items()}
 
 
 def _replace(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:

@@ -10,13 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.statistics import jensen_shannon_term, not_below_zero, two_proportion_z
+from claimlens.functions.statistics import (
+    LEAST_SPREAD,
+    jensen_shannon_term,
+    not_below_zero,
+    two_proportion_z,
+)
+from claimlens.operators.reference_lookup import compare_by_lookup
 from claimlens.operators.running import fits_window, largest_group, sliced_totals, window_totals
 from claimlens.operators.value_counts import CELL, IS_PRESENT, rows_per_day, value_counts
 from claimlens.sources.scratch import checkpointed
 
-# The least standard deviation that a Wasserstein distance is divided by.
-LEAST_SPREAD = 0.001
+# Up to this many reference values, laying them beside each day's is cheaper than looking them up.
+MOST_VALUES_REPEATED = 1_000
 
 _AMOUNTS = ("ref", "ref_missing", "cur", "cur_missing")
 
@@ -33,8 +39,9 @@ _COUNTS = {
     "n_current": "sum(cur)",
     "reference_missing": "sum(ref_missing)",
     "current_missing": "sum(cur_missing)",
-    "current_sum": "sum(cur * number)",
+    "current_sum": "zeroifnull(sum(cur * number))",
     "n_distinct": "count_if(ref + cur > 0)",
+    "n_numbers": "count(number)",
     "n_unseen": "count_if(ref = 0 AND cur > 0)",
 }
 # The area between the distribution functions is the sum of gap * (next value - value). Summed by
@@ -106,12 +113,25 @@ def compare_days(reference: DataFrame, current: DataFrame, columns: Sequence[str
 
 
 def compare_counted_days(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """``compare_days`` for two stored or checkpointed count tables."""
-    every_cell = current.select("batch_day").union(reference.selectExpr("date(NULL)"))
-    sizes = dict(every_cell.groupBy("batch_day").count().collect())
-    most_cells = sizes.pop(None, 0) + max(sizes.values(), default=0)
-    repeated = reference.withColumn("batch_day", F.expr(f"explode({_date_array(sizes)})"))
-    return compare(repeated, current, ["batch_day"], most_cells)
+    """``compare_days`` for two stored or checkpointed count tables.
+
+    A numeric with many values goes through ``compare_by_lookup``; both routes are exact.
+    """
+    every_cell = current.select("batch_day", "feature", "number").union(
+        reference.selectExpr("date(NULL)", "feature", "number")
+    )
+    sizes = every_cell.groupBy("batch_day", "feature").agg(F.count("*"), F.count("number")).collect()
+    many_valued = [name for day, name, _, n in sizes if day is None and n > MOST_VALUES_REPEATED]
+    is_looked_up = F.col("feature").isin(many_valued)
+
+    days = _date_array({day for day, *_ in sizes} - {None})
+    repeated = reference.where(~is_looked_up).withColumn("batch_day", F.expr(f"explode({days})"))
+    most_cells = 2 * max((n for _, name, n, _ in sizes if name not in many_valued), default=0)
+    compared = compare(repeated, current.where(~is_looked_up), ["batch_day"], most_cells)
+    if not many_valued:
+        return compared
+    looked_up = compare_by_lookup(reference.where(is_looked_up), current.where(is_looked_up))
+    return compared.unionByName(looked_up, allowMissingColumns=True)
 
 
 def compare_with_days_before(rows: DataFrame, columns: Sequence[str], n_days: int) -> DataFrame:

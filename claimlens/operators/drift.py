@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import statistics as stats
-from claimlens.functions.values import text_array_sql
-from claimlens.schema import NUMERICS, PREDICTION
+from claimlens.schema import PREDICTION
 
 # A numeric with no more distinct values than this is compared like a categorical.
 FEW_VALUES = 5
@@ -21,9 +20,7 @@ KS_P_VALUE = stats.kolmogorov_p_value(
 CHI_SQUARE_P_VALUE = f"""IF(n_unseen > 0 AND n_reference > 0, {stats.SMALLEST_P_VALUE},
     {stats.chi_square_p_value("chi_square", "n_distinct - 1")})"""
 
-_IS_CONTINUOUS = (
-    f"(array_contains({text_array_sql(NUMERICS)}, feature) AND n_distinct > {FEW_VALUES})"
-)
+_IS_CONTINUOUS = f"(n_numbers > {FEW_VALUES})"
 
 
 def reaches(distance: str, threshold: float) -> Column:
@@ -83,7 +80,7 @@ def daily_metrics(report: DataFrame) -> DataFrame:
         of_prediction(f"try_divide(current_missing, {n_rows})", "share_missing_values"),
         of_prediction(n_rows, "n_rows"),
         of_prediction("n_current", "n_scored"),
-        of_prediction("bigint(zeroifnull(current_sum))", "n_predicted_claims"),
+        of_prediction("bigint(current_sum)", "n_predicted_claims"),
     )
 
 

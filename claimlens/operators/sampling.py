@@ -63,14 +63,16 @@ def side(split: DataFrame, name: str) -> DataFrame:
     return split.where(F.col("split_name") == name).drop("split_name")
 
 
-def with_draw_no(policies: DataFrame, seed: int, within: Sequence[str] = ()) -> DataFrame:
+def with_draw_no(
+    rows: DataFrame, seed: Column | int, within: Sequence[str] = (), id_column: str = "policy_id"
+) -> DataFrame:
     """Add ``draw_no``, a row's place in the shuffle from 1, and ``group_size``, per group.
 
     The leading digits of the draws make even slices without a look at the data.
     """
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(policies.sparkSession)
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     slices = F.substring("_draw", 1, math.ceil(math.log(n_slices, 16)))
-    drawn = policies.withColumn("_draw", draw(seed))
+    drawn = rows.withColumn("_draw", draw(seed, id_column))
     return numbered(drawn, "draw_no", within, ["_draw"], slices).drop("_draw")
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.functions.statistics import LEAST_SPREAD
 from claimlens.functions.values import logit
 from claimlens.operators import ranking
-from claimlens.operators.comparison import LEAST_SPREAD, compare_counted_days
+from claimlens.operators.comparison import compare_counted_days
 from claimlens.operators.running import window_totals
 from claimlens.operators.value_counts import per_column, value_counts
 from claimlens.schema import NUMERICS

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.values import text_array_sql
-from claimlens.schema import CATEGORICALS, NUMERICS
 
 CELL = ("feature", "number", "category")
 # True for the cells that hold a value rather than the missing count.
@@ -26,9 +25,10 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     Any column that is neither a numeric nor a categorical must hold only 1, 0 or null. The three
     kinds are counted by separate scans of disjoint columns, each combined before its shuffle.
     """
-    numerics = [name for name in columns if name in NUMERICS]
-    categoricals = [name for name in columns if name in CATEGORICALS]
-    binaries = [name for name in columns if name not in NUMERICS + CATEGORICALS]
+    types = dict(rows.dtypes)
+    numerics = [name for name in columns if types[name] == "double"]
+    categoricals = [name for name in columns if types[name] == "string"]
+    binaries = [name for name in columns if name not in numerics + categoricals]
     as_number = ("value AS number", "string(NULL) AS category")
     as_category = ("double(NULL) AS number", "value AS category")
     kinds = (

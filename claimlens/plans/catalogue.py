@@ -17,7 +17,6 @@ from claimlens.plans import (
     sampling,
     scoring,
     snapshots,
-    streams,
     training,
 )
 
@@ -36,7 +35,6 @@ _GROUPS = (
     approximations,
     monitoring,
     lifecycle,
-    streams,
 )
 
 

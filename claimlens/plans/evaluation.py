@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from claimlens.functions.values import is_binary, is_rankable
 from claimlens.jobs.evaluation import evaluate_runs
 from claimlens.jobs.training_data import newest_labels
+from claimlens.models.importance import permutation_scores
 from claimlens.models.logistic import recalibrate
 from claimlens.models.scoring import margin_of
-from claimlens.models.stopping import precision_by_round, watch
+from claimlens.models.stopping import precision_on, watch
 from claimlens.operators import ranking
 from claimlens.operators.bootstrap import gain_interval
 from claimlens.operators.cleaning import labelled_rows
@@ -82,12 +83,15 @@ def metrics_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.margin_metrics(scored, ["region_code"])
 
 
-def live_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_accuracy_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How right each night's predictions were, as far as outcomes have been reported."""
     night = ["score_date", "model_run_id"]
     # Counting per policy first leaves even the busiest policy a few rows per night to join.
     predictions = (
-        read_table(spark, data_dir, "scoring_log")
+        Workspace.for_query(spark, data_dir, output_dir)
+        .scoring_log()
         .where(is_binary(PREDICTION))
         .groupBy(*night, "policy_id", PREDICTION)
         .agg(F.count_distinct("log_id").alias("n"))
@@ -122,12 +126,12 @@ def best_boosting_round(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, rows = workspace.registry, labelled_rows(workspace.read("reference_rows"))
 
     def follow(model_id: str) -> list[dict]:
-        measured = precision_by_round(rows, registry.load_model(model_id))
-        known = {no: score for no, score in measured.items() if score is not None}
-        progress = watch(known, DEFAULTS.patience, _LEAST_GAIN)
+        trees = registry.load_model(model_id).trees.items()
+        progress = watch(trees, precision_on(rows), DEFAULTS.patience, _LEAST_GAIN)
         return [
             dict(zip(_ROUND_SCORES, (model_id, no, score, no == progress.best_round)))
             for no, score in progress.scores.items()
+            if score is not None
         ]
 
     stored = [row.model_id for row in registry.trees().select("model_id").distinct().collect()]
@@ -152,5 +156,12 @@ def bootstrap_promotion_interval(
     return gain_interval(scored, "row_index", n_resamples, DEFAULTS.seed)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the production model's average precision that survives shuffling a feature."""
+    workspace = Workspace.scratch(spark, data_dir)
+    model, rows = workspace.production_model(), labelled_rows(workspace.read("reference_rows"))
+    return permutation_scores(rows, model.trees, list(model.features))
+
+
 def _usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_scores").where(is_rankable())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.jobs.audit import audit_serving
 from claimlens.jobs.promotion import hold_contest, stage_new_versions
 from claimlens.workspace import Workspace
 
@@ -40,11 +41,13 @@ def latest_version_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each night's predictions traced to the version and the stored model that made them."""
-    workspace = Workspace.scratch(spark, data_dir)
+    workspace = Workspace.for_query(spark, data_dir, output_dir)
     nights = (
-        workspace.read("scoring_log")
+        workspace.scoring_log()
         .groupBy("score_date", "model_run_id")
         .agg(
             F.count_distinct("log_id").alias("n_predictions"),
@@ -60,3 +63,10 @@ def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id",
         artifacts.alias("artifact_path"),
     )
+
+
+def serving_model_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether each night's predictions came from the version that should have been serving."""
+    return audit_serving(Workspace.for_query(spark, data_dir, output_dir))

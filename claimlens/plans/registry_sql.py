@@ -58,3 +58,29 @@ PREDICTION_LINEAGE = f"""
         count(DISTINCT policy_id) AS n_policies, model_name, model_version, current_stage, model_id,
         experiment_id || '/models/' || model_id || '/artifacts/' AS artifact_path
     FROM scoring_log LEFT JOIN {_VERSIONS} USING (model_run_id) GROUP BY ALL"""
+
+SERVING_MODEL_AUDIT = f"""
+    WITH versions AS (
+        SELECT *, row_number() OVER (ORDER BY created_at, model_version, model_run_id) AS turn
+        FROM model_versions LEFT JOIN (
+            SELECT model_run_id, CASE WHEN {not_nan("metric_value")} THEN metric_value END AS ap
+            FROM run_metrics WHERE metric_name = 'test_aucpr'
+            QUALIFY row_number() OVER (
+                PARTITION BY model_run_id ORDER BY logged_at DESC, ap DESC NULLS LAST) = 1
+        ) USING (model_run_id) WHERE model_name = 'claims_status_classifier'),
+    promoted AS (
+        SELECT * FROM versions
+        WINDOW earlier AS (ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        QUALIFY turn = 1 OR (ap > max(ap) OVER earlier AND first(ap) OVER earlier IS NOT NULL)),
+    entries AS (
+        SELECT *, (SELECT max(turn) FROM promoted WHERE created_at <= scored_at) AS due_turn
+        FROM (SELECT DISTINCT * FROM scoring_log))
+    SELECT score_date, entries.model_run_id, due.model_run_id AS due_run_id,
+        due.model_version AS due_version, count(*) AS n_predictions,
+        max(CASE
+            WHEN entries.model_run_id NOT IN (SELECT model_run_id FROM model_versions)
+                THEN 'unregistered'
+            WHEN own.turn = due.turn THEN 'due'
+            WHEN own.turn < due.turn THEN 'superseded' ELSE 'not_promoted' END) AS verdict
+    FROM entries LEFT JOIN promoted due ON due.turn = due_turn
+    LEFT JOIN promoted own ON own.model_run_id = entries.model_run_id GROUP BY ALL"""

@@ -2,19 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.values import is_binary, sigmoid
 from claimlens.jobs import scoring
+from claimlens.jobs.reserving import unreported_claims
 from claimlens.models.scoring import margin_of
 from claimlens.operators.cleaning import valid_rows
 from claimlens.operators.newest import newest_per_key
 from claimlens.operators.running import numbered
 from claimlens.schema import PREDICTION
-from claimlens.sources.inputs import read_table
 from claimlens.workspace import Workspace
 
+# A reason must raise the margin by more than this. Reasons equal to nine decimals go by name.
+_LEAST_REASON = 1e-6
+_REASON_DECIMALS = 9
+
 
 def nightly_scoring_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every valid application's prediction, read back from the dated CSV output."""
@@ -55,12 +59,15 @@ def rescore_after_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_prediction_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_prediction_per_policy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each policy's newest real prediction, and whether its predictions ever disagreed."""
     details = ["application_id", "scored_at", "model_run_id", PREDICTION]
     entry = F.struct("scored_at", "log_id", "application_id", "model_run_id", PREDICTION)
     return (
-        read_table(spark, data_dir, "scoring_log")
+        Workspace.for_query(spark, data_dir, output_dir)
+        .scoring_log()
         .where(F.col("policy_id").isNotNull() & is_binary(PREDICTION))
         .drop("score_date")
         .distinct()
@@ -74,12 +81,14 @@ def latest_prediction_per_policy(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def scoring_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_completeness_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For every calendar day, whether its applications were scored: not, in part or twice."""
-    workspace = Workspace.scratch(spark, data_dir)
+    workspace = Workspace.for_query(spark, data_dir, output_dir)
     received = workspace.applications(day_column="score_date")
     logged = (
-        workspace.read("scoring_log")
+        workspace.scoring_log()
         .groupBy("application_id")
         .agg(
             (F.min("log_id") < F.max("log_id")).alias("again"),
@@ -165,3 +174,30 @@ def expected_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(accepted).alias("n_accepted"),
         F.sum(F.when(accepted, p).otherwise(0.0)).alias("accepted_claims"),
     )
+
+
+def unreported_claims_reserve(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 8, 18)
+) -> DataFrame:
+    """The claims still to be reported for each week's new business, as known before ``cutoff``."""
+    return unreported_claims(Workspace.scratch(spark, data_dir), cutoff)
+
+
+def prediction_reasons_job(spark: SparkSession, data_dir: str, n_reasons: int = 3) -> DataFrame:
+    """The features that raise each valid application's risk most; all contributions are stored."""
+
+    def in_order(entry: Column) -> Column:
+        size = -F.round(entry["value"], _REASON_DECIMALS)
+        return F.struct(size, entry["key"].alias("feature"), entry["value"].alias("contribution"))
+
+    raising = F.map_entries(F.map_filter("contributions", lambda _, value: value > _LEAST_REASON))
+    reasons = F.slice(F.sort_array(F.transform(raising, in_order)), 1, n_reasons)
+    explained = scoring.explain_predictions(Workspace.scratch(spark, data_dir))
+    return explained.select("*", F.posexplode(reasons).alias("place", "reason")).selectExpr(
+        "application_id",
+        "place + 1 AS reason_rank",
+        "reason.feature",
+        "reason.contribution",
+        "margin",
+        "base_margin",
+    )

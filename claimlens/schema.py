@@ -1,7 +1,7 @@
 """The policy features and the declared schemas of the input tables.
 
-Types are declared rather than inferred: one stray word in a numeric column would otherwise turn
-it into a categorical feature without anyone noticing.
+By default features are declared rather than inferred: one stray word in a numeric column would
+otherwise turn it into a categorical feature without anyone noticing.
 """
 
 from collections.abc import Mapping
@@ -62,6 +62,16 @@ FLAGS = (
 LABEL = "claim_status"
 PREDICTION = "predicted_claim_status"
 
+NUMERIC, FLAG, CATEGORICAL = "numeric", "flag", "categorical"
+TYPE_BY_ROLE = {NUMERIC: "double", FLAG: "smallint", CATEGORICAL: "string"}
+
+# The columns that travel with features without being any: ids, dates and what the jobs add.
+RESERVED_NAMES = frozenset(
+    f"""application_id bad_column batch_day batch_id draw_no fold group_size is_reference margin
+    model_run_id month_start origin output_name policy_date policy_id probability received_at
+    row_index score_date scored_at split_name submitted_at {LABEL} {PREDICTION}""".split()
+)
+
 FEATURES = NUMERICS + FLAGS + CATEGORICALS
 QUICK_FEATURES = NUMERICS + CATEGORICALS
 POLICY_COLUMNS = ("policy_id", *FEATURES, LABEL)
@@ -173,7 +183,34 @@ def check_columns(rows: DataFrame, schema: Schema, source: str) -> None:
         raise SchemaError(f"{source} does not match its schema: {'; '.join(problems)}")
 
 
+def role_of(name: str, data_type: str) -> str:
+    """Return a feature's role: a flag by its name, else categorical if text, else numeric."""
+    if name.startswith("is_"):
+        return FLAG
+    return CATEGORICAL if data_type == "string" else NUMERIC
+
+
+def typed_features(columns: Schema) -> Schema:
+    """Return the features among ``columns`` as they are typed: numerics, flags, categoricals."""
+    return {
+        name: typed
+        for role, typed in TYPE_BY_ROLE.items()
+        for name, data_type in columns.items()
+        if name not in RESERVED_NAMES and role_of(name, data_type) == role
+    }
+
+
 def features_in(rows: DataFrame) -> tuple[str, ...]:
     """Return the features that ``rows`` carries; quick-mode tables have no flags."""
-    present = set(rows.columns)
-    return tuple(name for name in FEATURES if name in present)
+    return tuple(typed_features(dict(rows.dtypes)))
+
+
+def with_role(rows: DataFrame, role: str) -> Schema:
+    """Return the features of one role that ``rows`` carries, with their present types."""
+    types = dict(rows.dtypes)
+    return {name: types[name] for name in features_in(rows) if role_of(name, types[name]) == role}
+
+
+def policy_columns(rows: DataFrame) -> tuple[str, ...]:
+    """Return what training takes from policies with the features of ``rows``."""
+    return ("policy_id", *features_in(rows), LABEL)

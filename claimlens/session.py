@@ -33,16 +33,10 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_TABLE_DEFAULTS)
     )
 
 
-def use_table_defaults(spark: SparkSession) -> None:
-    """Adapt a session to wide, highly compressed tables, except where it has its own settings."""
-    for name, value in _TABLE_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:

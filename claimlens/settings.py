@@ -3,8 +3,10 @@
 import tomllib
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from claimlens.errors import SettingsError
-from claimlens.schema import FEATURES, QUICK_FEATURES
+from claimlens.schema import FLAG, LABEL, PREDICTION, features_in, with_role
 
 
 @dataclass(frozen=True)
@@ -20,11 +22,11 @@ class TreeSettings:
         min_leaf_weight: Least sum of p * (1 - p) in a leaf, with p the overall claim share.
     """
 
-    n_rounds: int = 20
-    learning_rate: float = 0.4
+    n_rounds: int = 25
+    learning_rate: float = 0.2
     row_share: float = 1.0
-    max_depth: int = 2
-    feature_share: float = 1.0
+    max_depth: int = 3
+    feature_share: float = 0.5
     min_leaf_weight: int = 5
 
 
@@ -36,12 +38,18 @@ class Settings:
         model_name: Registry name that training registers under and the other jobs look up.
         experiment_id: Recorded with the first version of a name; later versions inherit it.
         inherit_registry: Start from the input folder's registry rather than from an empty one.
+        label: The name of the label column in the input and output tables.
+        prediction: The name of the prediction column there.
+        infer_features: Take every other column of the policies and applications as a feature,
+            instead of the built-in ones: ``is_*`` are flags, texts categoricals, the rest numerics.
         strict: Fail on bad input or a short sample instead of quarantining and going on.
         seed: Seeds the split, the folds, the samples, the search and the trees.
         test_share: Share of the labelled policies that training holds out, rounded up.
         quick: Train a trial model on a sample, without the equipment flags.
         quick_sample_size: Policies in that sample.
         tune: Search for tree settings instead of taking ``trees``.
+        tune_on_drift: Search anew when retraining for drift too, which is much slower.
+        stop_early: Without a search, still let average precision choose the number of trees.
         n_candidates: Random settings that the search tries.
         n_folds: Stratified folds that each candidate is measured on.
         patience: Boosting stops after this many trees in a row without a gain.
@@ -54,12 +62,17 @@ class Settings:
     model_name: str = "claims_status_classifier"
     experiment_id: str = "0"
     inherit_registry: bool = True
+    label: str = LABEL
+    prediction: str = PREDICTION
+    infer_features: bool = False
     strict: bool = False
     seed: int = 42
     test_share: float = 0.2
     quick: bool = False
     quick_sample_size: int = 10_000
     tune: bool = True
+    tune_on_drift: bool = False
+    stop_early: bool = False
     n_candidates: int = 5
     n_folds: int = 5
     patience: int = 15
@@ -71,6 +84,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise SettingsError("test_share must lie between 0 and 1")
+        if self.label == self.prediction:
+            raise SettingsError("label and prediction must have different names")
         if self.n_folds < 2:
             raise SettingsError("n_folds must be at least 2")
         for name in ("quick_sample_size", "n_candidates", "patience", "sample_size"):
@@ -78,9 +93,14 @@ class Settings:
                 raise SettingsError(f"{name} must be at least 1")
 
     @property
-    def features(self) -> tuple[str, ...]:
-        """The features that a model trained with these settings uses."""
-        return QUICK_FEATURES if self.quick else FEATURES
+    def stored_names(self) -> dict[str, str]:
+        """The names that tables have for the columns which the jobs know by fixed names."""
+        return {LABEL: self.label, PREDICTION: self.prediction}
+
+    def features(self, policies: DataFrame) -> tuple[str, ...]:
+        """Return the features of ``policies`` that a model trained with these settings uses."""
+        left_out = with_role(policies, FLAG) if self.quick else ()
+        return tuple(name for name in features_in(policies) if name not in left_out)
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":

@@ -2,28 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.running import window_totals
 from claimlens.schema import INPUT_TABLES
+from claimlens.sources import folders
 from claimlens.sources.scratch import staged
 
-CSV_FILES = "*.csv"
 
+def read_csv_lines(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
+    """Read a file, all files under a folder or ``only`` some of them as numbered lines.
 
-def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read a folder of CSV files, or the listed files, as numbered lines.
-
-    A file counts as delivered when it was last modified. Large files are read in splits, and a
-    line's number is its place in its split plus the lengths of the splits before it, so
-    numbering needs no sort.
+    Every file counts, whatever its extension, unless its name starts with ``.`` or ``_``;
+    compressed ones are unpacked. It is named by its path within the folder and was delivered when
+    it was last modified. Large files are read in splits, and a line's number is its place in its
+    split plus the lengths of the splits before it, so numbering needs no sort.
     """
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    text = spark.read.option("pathGlobFilter", CSV_FILES).text(paths)
+    text = spark.read.text(list(only) or folder, recursiveFileLookup=True)
     unnumbered = staged(
         text.select(
-            file_name.alias("file_name"),
+            _name_within(spark, folder).alias("file_name"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -38,3 +37,10 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     lines = unnumbered.join(staged(offsets), split)
     line_no = F.col("cum_n") - (F.col("last_read") - F.col("read_order"))
     return lines.withColumn("line_no", line_no).select(*INPUT_TABLES["policy_csv_lines"])
+
+
+def _name_within(spark: SparkSession, folder: str) -> Column:
+    file_system, location = folders.resolve(spark, folder)
+    depth = file_system.makeQualified(location).depth()
+    encoded = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?/([^/]+/){{0,{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

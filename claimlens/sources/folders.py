@@ -3,8 +3,6 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from claimlens.errors import OutputError
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
@@ -20,13 +18,6 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a name that is still free."""
-    file_system, location = resolve(spark, source)
-    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
-        raise OutputError(f"could not move {source} to {target}")
-
-
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

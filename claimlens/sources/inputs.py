@@ -1,15 +1,25 @@
 """Input tables, checked against their declared schemas."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from claimlens.errors import SchemaError
-from claimlens.schema import INPUT_TABLES, Schema, check_columns, ddl
-from claimlens.session import use_table_defaults
+from claimlens.schema import (
+    FEATURES,
+    INPUT_TABLES,
+    NUMERIC,
+    RESERVED_NAMES,
+    Schema,
+    check_columns,
+    ddl,
+    role_of,
+)
+from claimlens.settings import DEFAULTS, Settings
 from claimlens.sources import folders
 
 
@@ -18,26 +28,63 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table's declared columns; fail if one is absent or has another type."""
-    use_table_defaults(spark)
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Read an input table's declared columns; fail if one is absent or has another type.
+
+    Label and prediction get their usual names, whatever ``settings`` say they are stored under.
+    With ``infer_features``, all undeclared columns stand in for the built-in features.
+    """
     path = table_path(data_dir, table)
     if not folders.exists(spark, path):
         raise SchemaError(f"the input table {path} does not exist")
-    rows = spark.read.parquet(path)
-    check_columns(rows, INPUT_TABLES[table], table)
-    return rows.selectExpr(*INPUT_TABLES[table])
+    rows, declared = spark.read.parquet(path), INPUT_TABLES[table]
+    infers = settings.infer_features and set(FEATURES) <= set(declared)
+    own = [name for name in declared if not (infers and name in FEATURES)]
+    stored = {settings.stored_names.get(name, name): name for name in own}
+    check_columns(rows, {column: declared[name] for column, name in stored.items()}, table)
+    features = _inferred_features(rows.drop(*stored), table) if infers else []
+    return rows.selectExpr(*(f"`{column}` AS {name}" for column, name in stored.items()), *features)
 
 
-def read_table_or_empty(spark: SparkSession, data_dir: str | None, table: str) -> DataFrame:
+def read_table_or_empty(
+    spark: SparkSession, data_dir: str | None, table: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Read an input table that a new installation does not have yet."""
     if data_dir is not None and folders.exists(spark, table_path(data_dir, table)):
-        return read_table(spark, data_dir, table)
+        return read_table(spark, data_dir, table, settings)
     return records_frame(spark, [], INPUT_TABLES[table])
 
 
+def table_signature(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Return a text that changes whenever a file of an input table comes, goes or is rewritten."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(table_path(data_dir, table))
+    return str(files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0])
+
+
 def records_frame(spark: SparkSession, records: Iterable[Mapping], schema: Schema) -> DataFrame:
     """Turn a handful of records, such as a decision or a model's trees, into a DataFrame."""
     struct = StructType.fromDDL(ddl(schema))
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def _inferred_features(features: DataFrame, table: str) -> list[str]:
+    unusable = [
+        field.name
+        for field in features.schema
+        if field.name.lower() in RESERVED_NAMES
+        or not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", field.name)
+        or not isinstance(field.dataType, NumericType | StringType)
+    ]
+    if unusable:
+        raise SchemaError(
+            f"{table} has columns that cannot be features: {', '.join(unusable)}."
+            " A feature holds numbers or text, under a plain name that the jobs do not use."
+        )
+    return [
+        f"double({name}) AS {name}" if role_of(name, kind) == NUMERIC else name
+        for name, kind in features.dtypes
+    ]

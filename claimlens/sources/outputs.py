@@ -1,18 +1,12 @@
 """Every table that the jobs keep under an output folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-from claimlens.schema import (
-    INPUT_TABLES,
-    LABEL,
-    PREDICTION,
-    TYPED_FEATURES,
-    TYPED_POLICY,
-    Schema,
-)
+from claimlens.schema import INPUT_TABLES, LABEL, PREDICTION, TYPED_POLICY, Schema, typed_features
 from claimlens.sources import folders
 from claimlens.sources.tables import AppendTable, CsvTable, PartitionedTable, VersionedTable
 
@@ -35,31 +29,41 @@ TREE_SETTINGS: Schema = {
 }
 
 
+@dataclass(frozen=True)
+class Place:
+    """A folder for tables, and the names that some columns have in their files."""
+
+    spark: SparkSession
+    root: str
+    stored_names: Mapping[str, str]
+
+
 class _Folder:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    def __init__(self, place: Place):
+        self.spark, self.root, self._stored_names = place.spark, place.root, place.stored_names
+
+    def _table[Table](self, kind: type[Table], name: str, *definition: object) -> Table:
+        return kind(self.spark, f"{self.root}/{name}", *definition, stored_names=self._stored_names)
 
     def _versioned(self, name: str, schema: Schema) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
+        return self._table(VersionedTable, name, schema)
 
     def _appended(self, name: str, schema: Schema) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/{name}", schema)
+        return self._table(AppendTable, name, schema)
 
     def _partitioned(self, name: str, schema: Schema, *by: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, by)
+        return self._table(PartitionedTable, name, schema, by)
 
     def _dated_csv(self, name: str, schema: Schema) -> CsvTable:
-        schema = {**schema, "output_name": "string"}
-        return CsvTable(self.spark, f"{self.root}/{name}", schema, ("output_name",))
+        return self._table(CsvTable, name, {**schema, "output_name": "string"}, ("output_name",))
 
 
 class PolicyTables(_Folder):
     """Loaded deliveries, the merged policy history and what training derives from it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        book = INPUT_TABLES["policy_book"]
+    def __init__(self, place: Place, book: Schema):
+        super().__init__(place)
+        example = {"policy_id": "string", "origin": "string", **typed_features(book), LABEL: "int"}
         source_line = "struct<delivered_at:timestamp_ntz,file_name:string,line_no:bigint>"
         rejection = {"reason": "string", "column_name": "string", "line_text": "string"}
         self.history = self._versioned(
@@ -77,17 +81,15 @@ class PolicyTables(_Folder):
             {"feature": "string", "category": "string", "code": "int", "n_rows": "bigint"},
         )
         self.training_sets = self._partitioned(
-            "training_sets",
-            {"policy_id": "string", "origin": "string", **TYPED_POLICY, "cutoff": "date"},
-            "cutoff",
+            "training_sets", {**example, "cutoff": "date"}, "cutoff"
         )
 
 
 class RegistryTables(_Folder):
     """Models, their versions and what is known about the runs that trained them."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, place: Place):
+        super().__init__(place)
         version = {"model_name": "string", "model_version": "bigint", "model_run_id": "string"}
         self.versions = self._versioned("versions", INPUT_TABLES["model_versions"])
         self.trees = self._partitioned("trees", INPUT_TABLES["model_trees"], "model_id")
@@ -97,12 +99,12 @@ class RegistryTables(_Folder):
                 "model_id": "string",
                 "position": "int",
                 "feature": "string",
-                "fill_value": "double",
+                "role": "string",
                 "categories": "array<string>",
             },
             "model_id",
         )
-        self.metrics = self._appended(
+        self.metrics = self._versioned(
             "metrics", {**INPUT_TABLES["run_metrics"], "n_rows": "bigint"}
         )
         self.settings = self._partitioned(
@@ -122,6 +124,9 @@ class RegistryTables(_Folder):
             },
             "model_run_id",
         )
+        self.terms = self._versioned(
+            "terms", {**version, **dict.fromkeys(("served_from", "served_until"), "timestamp_ntz")}
+        )
         self.decisions = self._appended(
             "decisions",
             {
@@ -138,18 +143,40 @@ class RegistryTables(_Folder):
 class ScoringTables(_Folder):
     """Predictions of the batch jobs, and the applications that they could not score."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, place: Place, columns_of: Callable[[str], Schema]):
+        super().__init__(place)
         dated = {"application_id": "bigint", "score_date": "date"}
-        self.nightly = self._dated_csv(
-            "nightly", {**_SCORED, **TYPED_FEATURES, "probability": "double", **_LINEAGE}
-        )
-        self.quarantine = self._partitioned("quarantine", _BAD_APPLICATION, "score_date")
+        application, policy = columns_of("applications"), columns_of("policy_book")
+        rejected = {**application, "bad_column": "string", "score_date": "date"}
+        scored = {**_SCORED, **typed_features(application), "probability": "double", **_LINEAGE}
+        self.log = self._partitioned("log", {**scored, "scored_at": "timestamp_ntz"}, "score_date")
+        self.nightly = self._dated_csv("nightly", scored)
+        self.quarantine = self._partitioned("quarantine", rejected, "score_date")
         self.sampled = self._dated_csv(
-            "sampled", {"policy_id": "string", **TYPED_FEATURES, **_LINEAGE}
+            "sampled", {"policy_id": "string", **typed_features(policy), **_LINEAGE}
         )
         self.caught_up = self._appended("caught_up", {**dated, **_LINEAGE, "origin": "string"})
-        self.catch_up_quarantine = self._appended("catch_up_quarantine", _BAD_APPLICATION)
+        self.catch_up_quarantine = self._appended("catch_up_quarantine", rejected)
+        self.contributions = self._partitioned(
+            "contributions",
+            {
+                **dated,
+                "model_run_id": "string",
+                "margin": "double",
+                "base_margin": "double",
+                "contributions": "map<string,double>",
+            },
+            "score_date",
+        )
+        self.undue = self._versioned(
+            "undue",
+            {
+                **INPUT_TABLES["scoring_log"],
+                "due_run_id": "string",
+                "due_version": "bigint",
+                "verdict": "string",
+            },
+        )
         self.rescored = self._partitioned(
             "rescored",
             {**dated, "old_run_id": "string", "old_prediction": "int", **_LINEAGE},
@@ -161,15 +188,15 @@ class ScoringTables(_Folder):
 class MonitoringTables(_Folder):
     """Drift measurements and the retraining that they ask for."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, place: Place):
+        super().__init__(place)
         metrics = INPUT_TABLES["drift_log"]
         column = {"batch_day": "date", "column_name": "string"}
         counts = dict.fromkeys(("n_rows", "n_scored", "n_predicted_claims"), "bigint")
         day = {**metrics, **counts, "retrain": "boolean"}
         self.metrics = self._versioned("metrics", day)
         self.history = self._versioned(
-            "history", {**metrics, "model_run_id": "string", "n_rows": "bigint"}
+            "history", {**metrics, "model_run_id": "string", "unfinished_run": "string"}
         )
         self.report = self._partitioned(
             "report",
@@ -186,10 +213,9 @@ class MonitoringTables(_Folder):
             "lifecycle", {**day, "model_run_id": "string", "model_version": "bigint"}
         )
 
-    def snapshot(self, run_id: str, features: Sequence[str]) -> VersionedTable:
+    def snapshot(self, run_id: str, features: Schema) -> VersionedTable:
         """Return the table of a run's held-out rows, with the ``features`` of that run."""
-        columns = {"policy_id": "string", **{name: TYPED_FEATURES[name] for name in features}}
-        schema = {**columns, LABEL: "int", **_LINEAGE}
+        schema = {"policy_id": "string", **features, LABEL: "int", **_LINEAGE}
         return self._of_run("snapshots", run_id, schema)
 
     def has_snapshots(self) -> bool:
@@ -212,8 +238,8 @@ class MonitoringTables(_Folder):
 class StreamTables(_Folder):
     """What the streams write. A replayed batch replaces its own ``batch_id`` partitions."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, place: Place):
+        super().__init__(place)
         day, week = {"batch_day": "date"}, {"week": "date"}
         prediction = {"policy_id": "string", "model_run_id": "string", PREDICTION: "int"}
         delay = {"delay_seconds": "bigint", **week}
@@ -249,6 +275,7 @@ class StreamTables(_Folder):
                 "window_start": "timestamp_ntz",
                 **dict.fromkeys(("n_rows", "n_missing", "n_predicted_claims"), "bigint"),
                 **dict.fromkeys(("missing_share", "predicted_rate"), "double"),
+                **_BATCH,
             },
         )
 
@@ -263,7 +290,7 @@ class StreamTables(_Folder):
         self.delays = self._versioned(
             "delays",
             {
-                **week,
+                **_BATCH,
                 "submitted_day": "date",
                 **dict.fromkeys(("n_applications", "n_late", "n_early"), "bigint"),
                 "max_delay_seconds": "bigint",

@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from claimlens.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETUP_LOCK = threading.Lock()
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,21 +50,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+    """Compute ``rows`` once into a Parquet folder that lasts until the application ends.
 
     Unlike a checkpoint, later reads prune columns, and the planner sees the true size when it
     decides whether a join may broadcast.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_temporary(rows))
-
-
-def write_temporary(rows: DataFrame, *partition_by: str) -> str:
-    """Write ``rows`` to a new Parquet folder that lasts until the application ends."""
     path = new_folder(rows.sparkSession, "temporary")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    _SHORT_LIVED.get([]).append(path)
+    rows.write.parquet(path)
     file_system, location = folders.resolve(rows.sparkSession, path)
     file_system.deleteOnExit(location)
-    return path
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that this thread stages inside the block as soon as it ends."""
+    made: list[str] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for file_system, location in (folders.resolve(spark, path) for path in made):
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 @contextmanager

@@ -6,8 +6,8 @@ and expect one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
@@ -29,9 +29,12 @@ _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 @dataclass(frozen=True)
 class _Table:
+    """``stored_names`` renames columns of the ``schema`` in the files alone."""
+
     spark: SparkSession
     path: str
     schema: Schema
+    stored_names: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def frame(self, *records: dict) -> DataFrame:
         """Return ``records`` as rows of this table's schema."""
@@ -45,8 +48,11 @@ class _Table:
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
         return rows.selectExpr(*casts)
 
+    def _stored_schema(self) -> Schema:
+        return {self.stored_names.get(name, name): kind for name, kind in self.schema.items()}
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return rows.toDF(*self._stored_schema()).write.format("parquet")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
@@ -54,8 +60,9 @@ class _Table:
     def _load(self, paths: list[str], **options: str) -> DataFrame:
         if not paths:
             return self.frame()
-        reader = self._reader().schema(ddl(self.schema)).options(**options)
-        return reader.load(paths).selectExpr(*self.schema)
+        reader = self._reader().schema(ddl(self._stored_schema())).options(**options)
+        names = zip(self._stored_schema(), self.schema)
+        return reader.load(paths).selectExpr(*(f"`{stored}` AS `{name}`" for stored, name in names))
 
 
 class _NumberedTable(_Table):
@@ -171,7 +178,7 @@ class CsvTable(PartitionedTable):
     """
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**CSV_DIALECT)
+        return super()._writer(rows).format("csv").options(**CSV_DIALECT)
 
     def _reader(self) -> DataFrameReader:
         # Spark reads both an absent field and any text equal to nullValue as null. A nullValue

@@ -62,7 +62,8 @@ def separate_late_applications(
         weeks = add_first_arrivals(tables.seen_applications, batch, batch_id)
         days = (
             tables.seen_applications.read(weeks)
-            .groupBy("week", "submitted_day")
+            .where(F.col("batch_id") == batch_id)
+            .groupBy("batch_id", "submitted_day")
             .agg(
                 F.count("*").alias("n_applications"),
                 F.count_if(is_late).alias("n_late"),
@@ -70,7 +71,7 @@ def separate_late_applications(
                 F.max(delay).alias("max_delay_seconds"),
             )
         )
-        tables.delays.replace_where(F.col("week").isin(weeks), days)
+        tables.delays.replace_where(F.col("batch_id") == batch_id, days)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         side_by_side(

@@ -52,14 +52,16 @@ def add_first_arrivals(table: PartitionedTable, batch: DataFrame, batch_id: int)
 
     ``table`` has the id as its first column and is partitioned by a period (a day or a week)
     and the batch. A copy falls into the same period as its original, so only the ids of the
-    batch's own periods are looked at, however late the copy comes.
+    batch's own periods and range of ids are looked at, however late the copy comes.
 
     ``dropDuplicates`` on the stream would instead keep every id in its state for good, as a
     watermark may drop no row here, and would send all copies of an id to one task.
     """
     id_column, period = next(iter(table.schema)), table.by[0]
     with cached(without_copies(in_batch(batch, batch_id).select(*table.schema), id_column)) as rows:
-        periods = sorted(row[period] for row in rows.select(period).distinct().collect())
-        earlier = table.read(periods).where(F.col("batch_id") < batch_id).select(id_column)
+        extent = F.sort_array(F.collect_set(period)), F.min(id_column), F.max(id_column)
+        periods, lowest, highest = rows.agg(*extent).first()
+        could_be_copied = (F.col("batch_id") < batch_id) & F.col(id_column).between(lowest, highest)
+        earlier = table.read(periods).where(could_be_copied).select(id_column)
         table.replace(rows.join(earlier, id_column, "left_anti").hint("rebalance", period))
     return periods

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.jobs.ingest import ingest_deliveries
-from claimlens.sources.csv_files import CSV_FILES, read_csv_lines
+from claimlens.sources.csv_files import read_csv_lines
+from claimlens.sources.scratch import short_lived_staging
 from claimlens.streaming.arrivals import in_batch, start_stream
 from claimlens.workspace import Workspace
 
@@ -17,7 +18,7 @@ _FILE_LISTING = "path string, modificationTime timestamp, length long, content b
 def load_delivered_files(
     workspace: Workspace, folder: str, every: str | None = None, files_per_batch: int = 1_000
 ) -> StreamingQuery:
-    """Load each CSV file that appears in ``folder`` exactly once.
+    """Load each file that appears under ``folder`` exactly once.
 
     The stream carries only the files' names. Their content is read by the batch reader, which
     splits large files among tasks.
@@ -26,12 +27,13 @@ def load_delivered_files(
     def write_batch(files: DataFrame, batch_id: int) -> None:
         paths = [_without_wildcards(row.path) for row in files.collect()]
         if paths:
-            _load(workspace, read_csv_lines(workspace.spark, paths), batch_id)
+            with short_lived_staging(workspace.spark):
+                _load(workspace, read_csv_lines(workspace.spark, folder, paths), batch_id)
 
     listing = (
         workspace.spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
-        .options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .load(folder)
     )
     return start_stream(workspace, "delivered_files", listing.select("path"), write_batch, every)
@@ -45,7 +47,9 @@ def load_delivered_lines(
 
 
 def _load(workspace: Workspace, lines: DataFrame, batch_id: int) -> None:
-    workspace.streams.load_records.replace(in_batch(ingest_deliveries(workspace, lines), batch_id))
+    with short_lived_staging(workspace.spark):
+        records = ingest_deliveries(workspace, lines)
+        workspace.streams.load_records.replace(in_batch(records, batch_id))
 
 
 def _without_wildcards(path: str) -> str:

@@ -67,25 +67,34 @@ def raise_retraining_requests(
 def follow_prediction_rate(
     workspace: Workspace, scoring_log: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of each day's share of predicted claims and of missing predictions."""
+    """Keep a table of each day's share of predicted claims and of missing predictions.
+
+    A batch counts only its own entries and adds them to the table, in which each day remembers the
+    last ``batch_id`` added. A repeated batch therefore adds nothing.
+    """
     tables, prediction = workspace.streams, F.col(PREDICTION)
-    n_rows, n_missing = F.count("*"), F.count_if(prediction.isNull())
-    n_claims = F.count_if(prediction == 1)
+    counts = {
+        "n_rows": F.lit(1),
+        "n_missing": prediction.isNull().cast("int"),
+        "n_predicted_claims": prediction.eqNullSafe(1).cast("int"),
+    }
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = tables.prediction_rates.read().select("window_start", "batch_id", *counts)
+        is_own = F.col("batch_id") == batch_id
+        if not stored.where(is_own).isEmpty():
+            return
         days = add_first_arrivals(tables.seen_log_entries, batch, batch_id)
-        rates = (
-            tables.seen_log_entries.read(days)
-            .groupBy(F.col("day").alias("window_start"))
-            .agg(
-                n_rows.alias("n_rows"),
-                n_missing.alias("n_missing"),
-                n_claims.alias("n_predicted_claims"),
-                (n_missing / n_rows).alias("missing_share"),
-                F.try_divide(n_claims, n_rows - n_missing).alias("predicted_rate"),
-            )
+        own = tables.seen_log_entries.read(days).where(is_own)
+        added = own.select(F.col("day").cast("timestamp_ntz"), "batch_id", *counts.values())
+        sums = (F.sum(name).alias(name) for name in counts)
+        totals = stored.union(added).groupBy("window_start")
+        rates = totals.agg(F.max("batch_id").alias("batch_id"), *sums).selectExpr(
+            "*",
+            "n_missing / n_rows AS missing_share",
+            "try_divide(n_predicted_claims, n_rows - n_missing) AS predicted_rate",
         )
-        tables.prediction_rates.replace_where(F.to_date("window_start").isin(days), rates)
+        tables.prediction_rates.publish(rates)
 
     entries = scoring_log.select("log_id", PREDICTION, F.to_date("scored_at").alias("day"))
     return start_stream(workspace, "prediction_rate", entries, write_batch, every)

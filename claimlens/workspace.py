@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from claimlens.functions.days import ALL_DAYS, DayRange
 from claimlens.models.registry import RegisteredModel, Registry
 from claimlens.schema import INPUT_TABLES, Schema
-from claimlens.session import use_table_defaults
 from claimlens.settings import DEFAULTS, Settings
 from claimlens.sources import outputs
 from claimlens.sources.inputs import read_table, read_table_or_empty
@@ -29,9 +28,6 @@ class Workspace:
     output_dir: str
     settings: Settings = DEFAULTS
 
-    def __post_init__(self) -> None:
-        use_table_defaults(self.spark)
-
     @classmethod
     def scratch(
         cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, **changes: object
@@ -39,25 +35,30 @@ class Workspace:
         """Return a workspace whose output folder is new, inside the shared folder."""
         return cls(spark, input_dir, new_folder(spark, "run"), replace(settings, **changes))
 
+    @classmethod
+    def for_query(cls, spark: SparkSession, input_dir: str, output_dir: str | None) -> "Workspace":
+        """Return a workspace that sees what jobs have written to ``output_dir``, if one is given."""
+        return cls(spark, input_dir, output_dir) if output_dir else cls.scratch(spark, input_dir)
+
     @cached_property
     def policies(self) -> outputs.PolicyTables:
-        return outputs.PolicyTables(self.spark, f"{self.output_dir}/policies")
+        return outputs.PolicyTables(self._place("policies"), self._columns_of("policy_book"))
 
     @cached_property
     def scoring(self) -> outputs.ScoringTables:
-        return outputs.ScoringTables(self.spark, f"{self.output_dir}/scoring")
+        return outputs.ScoringTables(self._place("scoring"), self._columns_of)
 
     @cached_property
     def monitoring(self) -> outputs.MonitoringTables:
-        return outputs.MonitoringTables(self.spark, f"{self.output_dir}/monitoring")
+        return outputs.MonitoringTables(self._place("monitoring"))
 
     @cached_property
     def streams(self) -> outputs.StreamTables:
-        return outputs.StreamTables(self.spark, f"{self.output_dir}/streams")
+        return outputs.StreamTables(self._place("streams"))
 
     @cached_property
     def registry(self) -> Registry:
-        tables = outputs.RegistryTables(self.spark, f"{self.output_dir}/registry")
+        tables = outputs.RegistryTables(self._place("registry"))
         return Registry(tables, self.input_dir if self.settings.inherit_registry else None)
 
     def query_result(self, name: str, schema: Schema) -> VersionedTable:
@@ -66,16 +67,16 @@ class Workspace:
 
     def read(self, table: str) -> DataFrame:
         """Read an input table."""
-        return read_table(self.spark, self.input_dir, table)
+        return read_table(self.spark, self.input_dir, table, self.settings)
 
     def read_or_empty(self, table: str) -> DataFrame:
         """Read an input table that may be absent."""
-        return read_table_or_empty(self.spark, self.input_dir, table)
+        return read_table_or_empty(self.spark, self.input_dir, table, self.settings)
 
     def policy_book(self) -> DataFrame:
         """Read the policy history, with any deliveries that have been merged into it."""
         if self.policies.history.exists():
-            return self.policies.history.read().selectExpr(*INPUT_TABLES["policy_book"])
+            return self.policies.history.read().selectExpr(*self._columns_of("policy_book"))
         return self.read("policy_book")
 
     def applications(self, days: DayRange = ALL_DAYS, day_column: str = "batch_day") -> DataFrame:
@@ -83,6 +84,25 @@ class Workspace:
         received = self.read("applications").where(days.covers("received_at"))
         return received.withColumn(day_column, F.to_date("received_at"))
 
+    def scoring_log(self) -> DataFrame:
+        """Read the predictions of the input's log, if it has one, and of nightly scoring here.
+
+        A night keeps one prediction per application, whose id with the sign bit flipped thus
+        serves as a ``log_id`` far from the input's.
+        """
+        log_id = F.col("application_id").bitwiseXOR(F.lit(-(2**63)))
+        own = self.scoring.log.read().withColumn("log_id", log_id)
+        return self.read_or_empty("scoring_log").union(own.select(*INPUT_TABLES["scoring_log"]))
+
     def production_model(self) -> RegisteredModel:
         """Look up and load the model that serves; fail if there is none."""
         return self.registry.production(self.settings.model_name)
+
+    def _place(self, folder: str) -> outputs.Place:
+        root = f"{str(self.output_dir).rstrip('/')}/{folder}"
+        return outputs.Place(self.spark, root, self.settings.stored_names)
+
+    def _columns_of(self, table: str) -> Schema:
+        if self.settings.infer_features:
+            return dict(self.read_or_empty(table).dtypes)
+        return INPUT_TABLES[table]

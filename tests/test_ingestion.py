@@ -1,6 +1,7 @@
 """Delivered CSV files, the typed read and the merge. The damaged lines are made up for the test."""
 
 import csv
+import gzip
 import re
 from itertools import product
 
@@ -39,13 +40,28 @@ def test_every_short_line_splits_as_the_csv_module_does(spark):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     texts = ["header", *(f"line {number}" * (number % 3) for number in range(2, 500))]
     (tmp_path / "a+b c.csv").write_text("\r\n".join(texts), encoding="utf-8-sig")
-    (tmp_path / "notes.txt").write_text("not a delivery")
+    (tmp_path / ".partial.csv").write_text("not a delivery")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
     found = values(read_csv_lines(session, str(tmp_path)), "file_name", "line_no", "line_text")
     assert found == [("a+b c.csv", number, text) for number, text in enumerate(texts, start=1)]
 
 
+def test_every_visible_file_is_loaded_or_fails_strict_mode(spark, make_workspace, tmp_path):
+    folder, content = tmp_path / "in box", "\n".join([HEADER, csv_line("P1")])
+    (folder / "late").mkdir(parents=True)
+    for name in ("a.csv", "B.CSV", "late/a.csv"):
+        (folder / name).write_text(content)
+    (folder / "c.csv.gz").write_bytes(gzip.compress(content.encode()))
+    (folder / "notes.txt").write_text("not a delivery")
+    lines = read_csv_lines(spark, str(folder))
+    record = values(ingest.ingest_deliveries(make_workspace(), lines), "file_name", "n_accepted")
+    assert dict(record) == {"a.csv": 1, "B.CSV": 1, "late/a.csv": 1, "c.csv.gz": 1, "notes.txt": 0}
+    with pytest.raises(RejectedInputError, match="notes.txt"):
+        ingest.ingest_deliveries(make_workspace(strict=True), lines)
+    assert set(values(read_csv_lines(spark, str(folder / "late/a.csv")), "file_name")) == {"a.csv"}
+
+
 def test_every_header_field_has_a_role_even_without_a_usable_line(spark):
     lines = lines_of(
         spark,

@@ -10,6 +10,8 @@ from claimlens.errors import ModelNotFoundError, NotEnoughRowsError, RejectedInp
 from claimlens.functions.days import DayRange
 from claimlens.jobs import scoring
 from claimlens.jobs.snapshot import snapshot_production
+from claimlens.plans.registry import prediction_lineage
+from claimlens.plans.scoring import scoring_completeness_check
 from claimlens.schema import FEATURES, LABEL, PREDICTION
 from tests.builders import application, log_entry, policy, serving_stump, two_stumps, version
 from tests.by_hand import values
@@ -95,6 +97,21 @@ def test_catching_up_survives_a_stop_and_never_scores_twice(make_workspace):
     assert values(workspace.scoring.catch_up_quarantine.read(), "application_id") == [4]
 
 
+def test_later_jobs_and_reports_see_what_nightly_scoring_logged(make_workspace):
+    rows = [application(1), application(1), application(2), application(3, day=2)]
+    workspace = make_workspace({"applications": rows, **two_stumps()})
+    scoring.score_nights(workspace, DayRange(JULY_2, JULY_2))
+    promote_second_model(workspace)
+    caught_up = values(scoring.catch_up(workspace), "origin", "model_run_id")
+    assert caught_up == [("logged", "run1"), ("logged", "run1"), ("scored", "run2")]
+    assert values(scoring.rescore(workspace), "old_prediction", PREDICTION) == [(0, 1), (0, 1)]
+
+    folders = workspace.spark, workspace.input_dir, workspace.output_dir
+    days = values(scoring_completeness_check(*folders), "day_status", "n_logged", "n_logged_again")
+    assert days == [("complete", 2, 0), ("missing", 0, 0)]
+    assert values(prediction_lineage(*folders), "model_version", "n_predictions") == [(1, 2)]
+
+
 def test_rescoring_forgets_a_date_that_an_application_has_left(make_workspace):
     tables = {"applications": [application(1)], "scoring_log": [log_entry(1)]}
     scoring.rescore(make_workspace(tables | serving_stump()))

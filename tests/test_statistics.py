@@ -1,18 +1,21 @@
 """Ranking metrics, distances and p-values on cases with known answers."""
 
 import math
+import random
+from datetime import date
 
 import pytest
 from pytest import approx
 
 from claimlens.functions import statistics
-from claimlens.operators import drift
-from claimlens.operators.comparison import compare
+from claimlens.operators import comparison, drift, reference_lookup
+from claimlens.operators.comparison import compare, compare_days
 from claimlens.operators.ranking import ranking_metrics
 from claimlens.operators.value_counts import value_counts
 from claimlens.schema import TYPED_FEATURES
 from claimlens.sources.inputs import records_frame
 from tests.by_hand import values, wasserstein
+from tests.sql_support import assert_same_table
 
 
 def evaluate(spark, expression, arguments):
@@ -90,3 +93,46 @@ def test_jensen_shannon_distance_spans_from_equal_to_disjoint(spark):
 def test_only_a_small_reference_is_tested(spark, size, method):
     found = compared(spark, "is_esc", [n % 2 for n in range(size)], [0, 1])
     assert (found.method, found.drifted) == (method, False)
+
+
+def lengths(spark, by_day):
+    rows = ({"batch_day": day, "length": value} for day, some in by_day.items() for value in some)
+    return records_frame(spark, rows, {"batch_day": "date", "length": "double"})
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e9])
+def test_looking_up_the_reference_equals_repeating_it(spark, monkeypatch, offset):
+    chance = random.Random(1)
+    known = [offset + chance.gauss(0, 1) for _ in range(300)] + [offset] * 150
+    days = {
+        date(2025, 7, 1): [offset + chance.gauss(0.1, 2) for _ in range(70)] + known[:9] + [None],
+        date(2025, 7, 2): known,
+        date(2025, 7, 3): chance.sample(known, 40),
+        date(2025, 7, 4): [offset + 50],
+        date(2025, 7, 5): [None],
+    }
+    sides = lengths(spark, {None: [*known, None]}).drop("batch_day"), lengths(spark, days)
+    repeated = compare_days(*sides, ["length"]).drop("z", "top_category", "top_shift")
+    monkeypatch.setattr(comparison, "MOST_VALUES_REPEATED", 0)
+    looked_up = compare_days(*sides, ["length"]).select(*repeated.columns).toArrow()
+    assert_same_table(looked_up, repeated.toArrow())
+    third = looked_up.sort_by("batch_day").to_pylist()[2]
+    assert third["raw_wasserstein"] == approx(wasserstein(known, days[third["batch_day"]]))
+
+
+def test_a_reference_of_distinct_values_is_sorted_once_however_many_days(spark, monkeypatch):
+    sorted_rows = []
+
+    def recording(function):
+        def record(rows, *arguments):
+            sorted_rows.append(rows.count())
+            return function(rows, *arguments)
+
+        return record
+
+    monkeypatch.setattr(reference_lookup, "running_totals", recording(reference_lookup.running_totals))
+    monkeypatch.setattr(comparison, "compare", recording(compare))
+    reference = lengths(spark, {None: map(math.sin, range(2_000))}).drop("batch_day")
+    days = lengths(spark, {date(2025, 7, day): [day + 0.5] for day in range(1, 31)})
+    assert compare_days(reference, days, ["length"]).count() == 30
+    assert sum(sorted_rows) == 2_000 + 2 * 30

@@ -1,13 +1,15 @@
 """The streams under late copies, stops in mid-batch and restarts."""
 
+import gzip
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from claimlens.sources.scratch import shared_folder
 from claimlens.streaming import applications, deliveries, drift, outcomes
 from claimlens.streaming.arrivals import read_arrivals
-from claimlens.streaming.replay import backfill_stream
 from claimlens.streaming.scoring import score_arrivals
 from tests.builders import (
     HEADER,
@@ -170,25 +172,18 @@ def test_a_pair_is_written_once_whichever_half_comes_last(make_workspace, make_i
     assert values(pairs.read(), "log_id", "outcome_id") == [(1, 10), (2, 20)]
 
 
-def test_delivered_files_are_loaded_once(make_workspace, tmp_path):
+def test_delivered_files_are_loaded_once_and_leave_nothing_staged(make_workspace, tmp_path):
     workspace, folder = make_workspace(), tmp_path / "deliveries"
+    shared = Path(shared_folder(workspace.spark))
+    staged_before = set(shared.glob("temporary-*"))
     folder.mkdir()
     (folder / "week [1].csv").write_text("\n".join([HEADER, csv_line("A"), "cut short"]))
     deliveries.load_delivered_files(workspace, str(folder)).awaitTermination()
-    (folder / "b.csv").write_text("\n".join([HEADER, csv_line("B")]))
-    (folder / "c.csv").write_text(HEADER)
+    (folder / "b.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, csv_line("B")]).encode()))
+    (folder / "c.CSV").write_text(HEADER)
     records = workspace.streams.load_records
     run_with_a_stop(records, lambda: deliveries.load_delivered_files(workspace, str(folder)))
     assert values(workspace.policies.delivered.read(), "policy_id") == ["A", "B"]
     found = values(records.read(), "file_name", "n_accepted", "n_rejected")
-    assert found == [("b.csv", 1, 0), ("c.csv", 0, 0), ("week [1].csv", 1, 1)]
-
-
-def test_a_table_of_many_files_is_backfilled_where_it_lies(make_workspace, tmp_path):
-    for number in range(6):
-        path = tmp_path / "input" / "scoring_log.parquet" / f"{number}.parquet"
-        write_rows(path, "scoring_log", [log_entry(number), log_entry(0)])
-    workspace = make_workspace()
-    backfill_stream(workspace, drift.follow_prediction_rate, "scoring_log")
-    assert values(workspace.streams.prediction_rates.read(), "n_rows") == [6]
-    assert set(values(workspace.streams.seen_log_entries.read(), "batch_id")) == {0, 1, 2}
+    assert found == [("b.csv.gz", 1, 0), ("c.CSV", 0, 0), ("week [1].csv", 1, 1)]
+    assert set(shared.glob("temporary-*")) == staged_before

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from claimlens.errors import NotEnoughRowsError
-from claimlens.jobs import lifecycle, promotion, retraining
+from claimlens.jobs import lifecycle, promotion, retraining, training
 from claimlens.jobs.training import train
-from claimlens.schema import FEATURES, FLAGS, LABEL, PREDICTION, QUICK_FEATURES
+from claimlens.models import boosting, stopping
+from claimlens.plans.lifecycle import lifecycle_backfill
+from claimlens.schema import FLAGS, LABEL, PREDICTION, QUICK_FEATURES, TYPED_FEATURES
 from tests import by_hand
 from tests.builders import (
     drifting_week,
@@ -18,6 +20,7 @@ from tests.builders import (
     serving_stump,
     stump,
     version,
+    write_tables,
 )
 from tests.by_hand import values
 from tests.faults import stopped_at
@@ -44,7 +47,7 @@ def test_a_better_model_is_logged_saved_snapshotted_and_promoted(make_workspace)
     assert values(workspace.policies.quarantine.read(), "bad_column") == [LABEL, "is_esc"]
     assert values(stored.settings.read([run.model.run_id]), "mean_ap > 0.5") == [True]
     assert values(stored.metrics.read(), "n_rows") == [40] * 3 + [160] * 3
-    snapshot = workspace.monitoring.snapshot(run.model.run_id, FEATURES).read()
+    snapshot = workspace.monitoring.snapshot(run.model.run_id, TYPED_FEATURES).read()
     tested = run.predictions.where("split_name = 'test'")
     assert values(snapshot, "policy_id", PREDICTION) == values(tested, "policy_id", PREDICTION)
 
@@ -58,6 +61,37 @@ def test_neither_a_stopped_run_nor_a_worse_model_changes_what_serves(make_worksp
     assert stages(workspace) == ["Production", "Archived"]
 
 
+def test_a_retried_run_is_judged_and_logged_by_its_own_model(make_workspace):
+    tables = {"policy_book": learnable_policies(), "run_metrics": [logged_precision("run1", 0.6)]}
+    with stopped_at("registry/versions"):
+        training.train_once(make_workspace(tables | serving_stump()), "July")
+    noise = [policy(str(number), claim_status=int(number % 5 == 0)) for number in range(100)]
+    workspace = make_workspace({"policy_book": noise})
+    run_id = training.train_once(workspace, "July")
+
+    assert stages(workspace) == ["Production", "Archived"]
+    assert not list(workspace.registry.load_model(f"m-{run_id}").splits())
+    held_out = values(workspace.monitoring.snapshot(run_id, TYPED_FEATURES).read(), LABEL)
+    logged = workspace.registry.tables.metrics.read()
+    assert values(logged, "n_rows") == [20] * 3 + [80] * 3
+    precision = values(logged.where("metric_name = 'test_aucpr'"), "metric_value")
+    assert precision == [pytest.approx(sum(held_out) / 20)]
+
+
+def test_the_final_model_learns_from_all_train_rows(make_workspace, monkeypatch):
+    rounds, fitted_rows = boosting.rounds, []
+
+    def recording(vectors, *arguments, **named):
+        fitted_rows.append(vectors.n_rows)
+        return rounds(vectors, *arguments, **named)
+
+    for module in (boosting, stopping):
+        monkeypatch.setattr(module, "rounds", recording)
+    train(make_workspace({"policy_book": learnable_policies(200)}, stop_early=True))
+    watched_fit, final_fit = fitted_rows
+    assert watched_fit < final_fit == 160
+
+
 def test_a_quick_model_ignores_flags_test_labels_and_unsampled_rows(make_workspace):
     policies = learnable_policies(200)
     trained_on = by_hand.shuffled(row["policy_id"] for row in policies)[20:100]
@@ -71,10 +105,10 @@ def test_a_quick_model_ignores_flags_test_labels_and_unsampled_rows(make_workspa
         train(make_workspace({"policy_book": rows}, quick=True, quick_sample_size=100))
         for rows in (policies, changed)
     )
-    assert first.model.trees == second.model.trees and first.model.features == QUICK_FEATURES
+    assert first.model.trees == second.model.trees and tuple(first.model.features) == QUICK_FEATURES
     assert first.predictions.count() == 100
     workspace = make_workspace()
-    path = workspace.monitoring.snapshot(first.model.run_id, FEATURES).path
+    path = workspace.monitoring.snapshot(first.model.run_id, TYPED_FEATURES).path
     assert not set(FLAGS) & set(workspace.spark.read.parquet(f"{path}/*").columns)
 
 
@@ -123,7 +157,7 @@ def test_a_request_stays_open_until_it_has_been_served_once(make_workspace):
     (served,) = retraining.serve_requests(make_workspace()).collect()
     assert served.drift_day == date(2025, 7, 2) and served.challenger_ap > served.champion_ap
     assert stages(workspace) == ["Archived", "Production"]
-    assert workspace.monitoring.snapshot(served.model_run_id, FEATURES).exists()
+    assert workspace.monitoring.snapshot(served.model_run_id, TYPED_FEATURES).exists()
 
 
 def test_a_stopped_cycle_goes_on_after_its_last_finished_flow(make_workspace, monkeypatch):
@@ -163,3 +197,13 @@ def test_a_backfill_from_before_the_history_keeps_the_model_in_place(make_worksp
     days = lifecycle.backfill_lifecycle(make_workspace({**drifting_week(), "policy_book": []}))
     assert values(days, "model_version", "monthly_stage") == [(1, None)] * 4
     assert "no training for 2025-07-02" in caplog.text
+
+
+def test_the_monthly_runs_of_a_backfill_search(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise NotImplementedError
+
+    monkeypatch.setattr(training, "random_search", refuse)
+    data_dir = write_tables(tmp_path, **drifting_week(), policy_book=learnable_policies())
+    with pytest.raises(NotImplementedError):
+        lifecycle_backfill(spark, data_dir)
