@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import fits_broadcast, lookup
 from claimlens.operators.running import numbered
 from claimlens.operators.value_counts import value_counts
 from claimlens.schema import CATEGORICALS, FLAGS, LABEL
@@ -23,13 +24,19 @@ def build_dictionary(policies: DataFrame) -> DataFrame:
 def encode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace each categorical by its frozen code; an unknown value gets the next free one.
 
-    Pass a stored dictionary: Spark then broadcasts it only while its size allows.
+    A stored dictionary is broadcast if it fits. If not, each feature's part is judged alone, so
+    one huge feature does not make the rows shuffle on the few values of the others.
     """
     sizes = dict(dictionary.groupBy("feature").count().collect())
+    is_small = fits_broadcast(dictionary)
     for name in CATEGORICALS:
         codes = dictionary.where(F.col("feature") == name).selectExpr(f"category AS {name}", "code")
         code = F.when(F.col(name).isNotNull(), F.coalesce("code", F.lit(sizes.get(name, 0))))
-        rows = rows.join(codes, name, "left").withColumn(name, code).drop("code")
+        if is_small:
+            rows = rows.join(F.broadcast(codes), name, "left")
+        else:
+            rows = lookup(rows, codes, name)
+        rows = rows.withColumn(name, code).drop("code")
     return rows
 
 
