@@ -11,13 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.functions.days import week_of
 from claimlens.functions.values import is_binary
 from claimlens.schema import LABEL, PREDICTION
-from claimlens.session import side_by_side
+from claimlens.session import shuffle_partitions, side_by_side
 from claimlens.streaming.arrivals import add_first_arrivals, in_batch, start_stream
 from claimlens.workspace import Workspace
 
 OUTCOME_WINDOW = timedelta(days=30)
 
 _WEEK = timedelta(weeks=1)
+# The policies with the most outcomes, if they have more than a few, are joined by many tasks.
+_SALTED_POLICIES = 1_000
+_BUSY_OUTCOMES = 20
 
 
 def label_predictions(
@@ -40,13 +43,17 @@ def label_predictions(
             lambda: add_first_arrivals(predicted, batch.where(is_prediction), batch_id),
             lambda: add_first_arrivals(reported, batch.where(~is_prediction), batch_id),
         )
+        reports = reported.read({*outcome_weeks, *_within_reach(prediction_weeks, _WEEK)})
+        busy = _busy_policies(reports)
         for_new_predictions = _pairs(
             predicted.read(prediction_weeks).where(batch_no == batch_id),
-            reported.read(_within_reach(prediction_weeks, _WEEK)).where(batch_no <= batch_id),
+            reports.where(batch_no <= batch_id),
+            busy,
         )
         for_new_outcomes = _pairs(
             predicted.read(_within_reach(outcome_weeks, -_WEEK)).where(batch_no < batch_id),
-            reported.read(outcome_weeks).where(batch_no == batch_id),
+            reports.where(batch_no == batch_id),
+            busy,
         )
         pairs = for_new_predictions.unionByName(for_new_outcomes)
         tables.labelled_predictions.replace(in_batch(pairs, batch_id))
@@ -66,18 +73,33 @@ def _within_reach(weeks: Iterable[date], step: timedelta) -> set[date]:
     return {week + count * step for week in weeks for count in steps}
 
 
-def _pairs(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Join on the policy and a span of time, so that a busy policy meets only nearby outcomes."""
+def _busy_policies(outcomes: DataFrame) -> list[str]:
+    counts = outcomes.groupBy("policy_id").count().where(F.col("count") > _BUSY_OUTCOMES)
+    return [row.policy_id for row in counts.orderBy(F.desc("count")).take(_SALTED_POLICIES)]
+
+
+def _pairs(predictions: DataFrame, outcomes: DataFrame, busy: list[str]) -> DataFrame:
+    """Join on the policy and a span of time, so that a policy meets only nearby outcomes.
+
+    Spark splits a task by the size of its input, but a ``busy`` policy's pairs far outnumber its
+    rows. Its predictions are therefore dealt to all tasks, and its outcomes copied to each.
+    """
 
     def span_of(moment: str) -> Column:
         return F.floor(F.unix_date(F.to_date(moment)) / OUTCOME_WINDOW.days)
 
+    n_tasks = shuffle_partitions(predictions.sparkSession)
+    n_salts = F.when(F.col("policy_id").isin(busy), n_tasks).otherwise(1)
     reached = F.array(span_of("reported_at") - 1, span_of("reported_at"))
-    reports = outcomes.drop("week", "batch_id").withColumn("span", F.explode(reached))
+    reports = (
+        outcomes.drop("week", "batch_id")
+        .withColumn("span", F.explode(reached))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    )
     return (
         predictions.drop("week", "batch_id")
-        .withColumn("span", span_of("scored_at"))
-        .join(reports, ["policy_id", "span"])
+        .withColumns({"span": span_of("scored_at"), "salt": F.pmod(F.hash("log_id"), n_salts)})
+        .join(reports, ["policy_id", "span", "salt"])
         .where((F.col("reported_at") - F.col("scored_at")).between(timedelta(), OUTCOME_WINDOW))
         .withColumn("correct", F.col(PREDICTION) == F.col(LABEL))
     )
