@@ -160,8 +160,13 @@ class PartitionedTable(_Table):
         """
         rows = self._conform(rows)
         if redone is not None and folders.exists(self.spark, self.path):
-            without_rows = redone.select(*self.by).subtract(rows.select(*self.by)).collect()
-            emptied = (partition.asDict() for partition in without_rows if self.has(partition[0]))
+            stored = {f"{self.path}/{name}" for name in folders.children(self.spark, self.path)}
+            without_rows = redone.select(*self.by).subtract(rows.select(*self.by))
+            emptied = (
+                partition.asDict()
+                for partition in without_rows.toLocalIterator()
+                if self._folder_of(partition[0]) in stored
+            )
             rows = rows.union(self.frame(*emptied))
         writer = self._writer(rows).partitionBy(*self.by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
