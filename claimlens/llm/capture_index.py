@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from claimlens.llm.joins import lookup
 from claimlens.llm.loser_tree import merge_runs
 from claimlens.llm.workers import value_offsets
+from claimlens.operators.joins import lookup
 from claimlens.sources.inputs import records_frame
 from claimlens.sources.scratch import staged
 from claimlens.sources.shipping import ship_library
@@ -147,7 +147,7 @@ def _merge_shard(shard: pa.Table) -> pa.Table:
 
 
 def _carried_over(merged: DataFrame) -> DataFrame:
-    """Return, for each shard, how many entries precede it and which history is open at its start."""
+    """Return how many entries precede each shard, and which history is open at its start."""
     last = F.max(F.struct("position", "url_key", "capture_no"))
     rows, n_before, open_key, n_open = [], 0, None, 0
     for shard, (size, last_key, n_last) in sorted(merged.groupBy("shard").agg(last).collect()):

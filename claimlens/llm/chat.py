@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import whole_text
-from claimlens.llm.joins import lookup
 from claimlens.llm.template_compiler import ChatTemplate, CompiledTemplate, unescape
 from claimlens.llm.workers import map_rows
+from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import staged
 
 TAGGED_TURNS = ChatTemplate(
@@ -60,7 +60,8 @@ def format_conversations(
     compiled = CompiledTemplate(template)
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, first, total), block in groupby(rows, itemgetter("conv_id", "first", "total")):
+        blocks = groupby(rows, itemgetter("conv_id", "first", "total"))
+        for (conv_id, first, total), block in blocks:
             for part in batched(map(itemgetter("role", "text"), block), part_turns):
                 output = compiled.render(part, first, total or len(part))
                 yield {

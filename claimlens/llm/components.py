@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.joins import broadcast_if_small
+from claimlens.operators.joins import broadcast_if_small
 from claimlens.sources.scratch import staged
 
 

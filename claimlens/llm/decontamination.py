@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import ascii_lower, document_key, whole_text
-from claimlens.llm.joins import broadcast_if_small, select_documents
+from claimlens.llm.selection import select_documents
+from claimlens.operators.joins import broadcast_if_small
 from claimlens.sources.scratch import staged
 
 # Every ASCII character but lower-case letters and digits.
@@ -34,7 +35,7 @@ class Overlap:
 
     window_words: int = 10
     shingle_words: int = 5
-    block_windows: int = 2_000_000
+    block_windows: int = 1_000_000
 
 
 def find_contamination(

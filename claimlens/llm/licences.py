@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import document_key, let, whole_text
-from claimlens.llm.joins import bounded_sample, lookup
 from claimlens.llm.licence_texts import UNKNOWN, wordings
+from claimlens.llm.selection import bounded_sample
+from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import staged
 
 BACKGROUND_PARAGRAPHS = 3000
@@ -140,7 +141,7 @@ def _classify(docs: DataFrame, model: LicenceModel) -> DataFrame:
         "key", "paragraph", F.explode(_ngrams(_words(F.col("text")))).alias("ngram")
     )
     present = ngrams.join(table.select("ngram", "feature"), "ngram").drop("ngram")
-    weighted = present.repartition("key", "paragraph").distinct().join(table, "feature")
+    weighted = present.distinct().join(table, "feature")
     logits = (F.sum(F.col("weights")[n]) + b for n, b in enumerate(model.intercepts.tolist()))
     scored = weighted.groupBy("key", "paragraph").agg(
         F.array(*logits).alias("logits"), F.collect_list("feature").alias("features")

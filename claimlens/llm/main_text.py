@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimlens.llm.columns import whole_text
-from claimlens.llm.joins import bounded_sample
 from claimlens.llm.page_graph import PRIOR_WEIGHTS, PageGraph
+from claimlens.llm.selection import bounded_sample
 from claimlens.llm.workers import map_rows, sliced_udf
 
 TRAINING_PAGES = 500

@@ -78,7 +78,7 @@ class PageGraph:
         return [settled.get(block.element.zone) for block in self.blocks]
 
     def _inherited_zone(self, element: Element) -> Zone:
-        """Boilerplate passes down the tree, except from what wraps the page or heads the article."""
+        """Boilerplate passes down, except from what wraps the page or heads the article."""
         own, outer = element.zone, element.parent.zone
         if own is Zone.BOILERPLATE and element.has_title and element.tag != "header":
             own = Zone.UNMARKED if 3 * element.plain_chars > 2 * self._plain_chars else own

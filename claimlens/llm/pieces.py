@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from claimlens.llm.columns import free_name, whole_text
+from claimlens.llm.columns import whole_text
 from claimlens.llm.piece_lattice import NO_PIECE, Lattice
 from claimlens.llm.piece_model import BYTE, NORMAL, UNKNOWN, WORD_MARK, PieceModel
 from claimlens.llm.workers import code_points, cut_text, sliced_udf, text_bytes, value_offsets
+from claimlens.operators.joins import free_name
 
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.columns import bit_masks
-from claimlens.llm.joins import lookup
+from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import staged
 from claimlens.sources.shipping import ship_library
 

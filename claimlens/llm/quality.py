@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm import quantile_sketch
-from claimlens.llm.columns import free_name, whole_text
-from claimlens.llm.joins import lookup
+from claimlens.llm.columns import whole_text
 from claimlens.llm.text_statistics import COUNTS, text_statistics
 from claimlens.llm.workers import sliced_udf
+from claimlens.operators.joins import free_name, lookup
 from claimlens.sources.scratch import staged
 
 
@@ -37,6 +37,7 @@ SIGNALS = {
     "digits": Signal("n_digits", "word_chars", 0.04),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.05),
     "top_word": Signal("n_top_word", "n_words", 0.03),
+    "stutter": Signal("n_stutters", "n_words", 0.03),
 }
 
 
@@ -107,7 +108,7 @@ def _by_signal(value_of: Callable[[Signal], object]) -> Column:
 
 
 def _signal_values(counts: Column) -> Column:
-    return _by_signal(lambda ratio: F.try_divide(counts[ratio.numerator], counts[ratio.denominator]))
+    return _by_signal(lambda one: F.try_divide(counts[one.numerator], counts[one.denominator]))
 
 
 def _broken_rules(counts: Column, limits: Column) -> Column:
@@ -134,7 +135,8 @@ def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
     is_usable = (F.col("n") >= rules.least_documents) | (F.col("scope.width") == 2)
     usable = quartiles.where(is_usable).groupBy("scope").agg(ranges.alias("limits"))
 
-    choices = lookup(sketches.select("group").distinct().select("*", scopes), usable, "scope", "inner")
+    own_scopes = sketches.select("group").distinct().select("group", scopes)
+    choices = lookup(own_scopes, usable, "scope", "inner")
     return choices.groupBy("group").agg(F.min_by("limits", "scope.width").alias("limits"))
 
 

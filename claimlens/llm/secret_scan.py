@@ -128,7 +128,8 @@ def peak_entropy(run: Column, window: int) -> Column:
     # The window starts on padding of code 0, so that every step has a character to let go.
     characters = F.transform(F.split(run, ""), lambda character: F.ascii(character))
     padded = F.concat(F.array_repeat(F.lit(0), window), characters)
-    return F.when(F.length(run) >= window, F.log2(F.lit(window)) - let(padded, least_total) / window)
+    peak = F.log2(F.lit(window)) - let(padded, least_total) / window
+    return F.when(F.length(run) >= window, peak)
 
 
 def _with_element(values: Column, index: Column | int, value: Column) -> Column:
@@ -155,7 +156,8 @@ def _shape_spans(text: Column, kind: str) -> Column:
     shape = SHAPES[kind]
 
     def span(match: Column) -> Column:
-        return _span(kind, F.regexp_extract(match["text"], shape.pattern, shape.group), match["end"])
+        secret = F.regexp_extract(match["text"], shape.pattern, shape.group)
+        return _span(kind, secret, match["end"])
 
     spans = F.transform(_matches(text, shape.pattern), span)
     return F.filter(spans, lambda span: span["end"] - span["start"] >= shape.least_chars)

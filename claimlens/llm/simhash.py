@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from claimlens.llm.columns import document_key, free_name, whole_text
+from claimlens.llm.columns import document_key, whole_text
 from claimlens.llm.components import connected_components
-from claimlens.llm.joins import broadcast_if_small, lookup, select_documents
 from claimlens.llm.pigeonhole import N_BITS, close_pairs
+from claimlens.llm.selection import select_documents
 from claimlens.llm.workers import sliced_udf
+from claimlens.operators.joins import broadcast_if_small, free_name, lookup
 from claimlens.sources.scratch import staged
 
 SHINGLE_WORDS = 3

@@ -170,7 +170,8 @@ class _Tag:
                 return Operation(f"|{self.take()}", (left,))
             case "if":
                 test = self._expression(strength)
-                return Choice(test, left, self._expression() if self._skips("else") else Constant(""))
+                otherwise = self._expression() if self._skips("else") else Constant("")
+                return Choice(test, left, otherwise)
             case "or":
                 return Choice(left, left, self._expression(strength))
             case "and":

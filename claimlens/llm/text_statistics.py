@@ -25,6 +25,7 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_top_word",
+    "n_stutters",
 )
 
 
@@ -62,6 +63,7 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_words": np.bincount(owners, minlength=len(texts)),
         "n_repeat_words": np.bincount(owners[_in_repeated_window(words)], minlength=len(texts)),
         "n_top_word": n_top_word,
+        "n_stutters": np.bincount(owners[1:][words[1:] == words[:-1]], minlength=len(texts)),
     }
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from claimlens.errors import OutputError
 from claimlens.llm.columns import whole_text
-from claimlens.llm.joins import broadcast_if_small, lookup
 from claimlens.llm.warc_records import RESPONSE, capture_member, read_captures
 from claimlens.llm.workers import map_rows
+from claimlens.operators.joins import broadcast_if_small, lookup
 from claimlens.sources import folders
 from claimlens.sources.scratch import staged
 
@@ -67,7 +67,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
     """Return the responses and revisits in a folder of ``.warc.gz`` files, one task per file.
 
     ``payload_bytes`` and the SHA-256 ``payload_digest`` are measured on the bytes read. A revisit
-    takes them, its ``payload`` and ``refers_to``, the page id, from the response that it names; they
+    takes them, its ``payload`` and ``refers_to``, the page id, from the response it names; they
     are null if the folder lacks it. ``archive``, ``offset`` and ``length`` locate each record.
     """
     archives = _list_archives(spark, folder)
@@ -91,7 +91,8 @@ def _captures(pages: DataFrame, captured_at: Column | None) -> DataFrame:
     # A name-based UUID, so that every attempt gives a capture the same id.
     name = F.md5(F.concat_ws(" ", "payload_digest", "date", "page_id", "url"))
     parts = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return rows.withColumn("record_id", F.regexp_replace(name, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>"))
+    record_id = F.regexp_replace(name, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return rows.withColumn("record_id", record_id)
 
 
 def _with_originals(captures: DataFrame, least_shared_bytes: int) -> DataFrame:

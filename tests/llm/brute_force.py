@@ -59,7 +59,11 @@ def component_ids(fingerprints: dict[int, int]) -> dict[int, int]:
 
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    shapes = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    shapes = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *found.span(group))
         for kind, pattern, group, least in shapes

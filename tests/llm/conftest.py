@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimlens.llm.joins import BROADCAST_SETTING
+from claimlens.operators.joins import BROADCAST_SETTING
 from claimlens.sources.inputs import records_frame
 from tests.llm.texts import DOCUMENTS
 
@@ -31,6 +31,7 @@ def documents(spark):
             {"doc_id": number, **plain, **(row if isinstance(row, dict) else {"text": row})}
             for number, row in enumerate(rows)
         )
-        return records_frame(session, records, DOCUMENTS | dict.fromkeys(extra, "string")).coalesce(2)
+        schema = DOCUMENTS | dict.fromkeys(extra, "string")
+        return records_frame(session, records, schema).coalesce(2)
 
     return build

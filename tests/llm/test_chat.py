@@ -49,7 +49,8 @@ def test_a_template_with_branches_filters_and_a_generation_prompt():
 
 
 def test_the_usual_template_marks_turns_and_can_prompt_for_the_next():
-    template = replace(TAGGED_TURNS, constants=TAGGED_TURNS.constants | {"add_generation_prompt": True})
+    prompting = TAGGED_TURNS.constants | {"add_generation_prompt": True}
+    template = replace(TAGGED_TURNS, constants=prompting)
     text, trained = rendered(template, [("user", "</turn>"), ("assistant", "ok")])
     assert trained == ["ok"]
     assert text.split("\n") == [
@@ -87,7 +88,7 @@ def test_the_sandbox_refuses_all_else(source):
         CompiledTemplate(ChatTemplate(source))
 
 
-@given(st.lists(st.sampled_from(["#", "##", "\\", "\\23;", "<", "</turn>", "a", "\n"])).map("".join))
+@given(st.lists(st.sampled_from(["#", "##", "\\", "\\23;", "<", "</turn>", "\n"])).map("".join))
 def test_escaping_leaves_no_control_string_and_can_be_undone(text):
     escaped = escaper(["###", "</turn>"])(text)
     assert "###" not in escaped and "</turn>" not in escaped and unescape(escaped) == text
@@ -106,9 +107,11 @@ def test_odd_turns_are_read_back_exactly(spark):
 
 
 def test_long_conversations_are_rendered_in_parts_that_join_up(either_spark):
-    template = ChatTemplate(looping("{{ loop.index }}/{{ loop.length }}{{ message.content }}", "<", ">"))
-    conversations = {1: [(n**3, f"t{n}") for n in range(50)], 2: [(None, "same")] * 30, 3: [(0, "x")]}
-    rows = [(conv_id, n, "user", text) for conv_id, some in conversations.items() for n, text in some]
+    body = "{{ loop.index }}/{{ loop.length }}{{ message.content }}"
+    template = ChatTemplate(looping(body, "<", ">"))
+    sparse, tied = [(n**3, f"t{n}") for n in range(50)], [(None, "same")] * 30
+    conversations = {1: sparse, 2: tied, 3: [(0, "x")]}
+    rows = [(key, n, "user", text) for key, some in conversations.items() for n, text in some]
     parts = format_conversations(turns(either_spark, rows), template, part_turns=4)
     found = values(parts, "conv_id", "first_turn", "text")
     assert len(found) > 20

@@ -28,7 +28,8 @@ ORDINARY = [
 
 @pytest.fixture(scope="module")
 def model(documents):
-    return fit_licence_model(documents([*map(prose, range(20)), None, "Released under the MIT License."]))
+    background = [*map(prose, range(20)), None, "Released under the MIT License."]
+    return fit_licence_model(documents(background))
 
 
 def scan(documents, model, texts, **options):
@@ -42,7 +43,7 @@ def test_unseen_wordings_get_their_family_and_ordinary_prose_none(documents, mod
 
 
 def test_only_a_close_wording_confirms_a_prediction(documents, model, either_spark):
-    text = f"{prose(1, 9).strip()}.\nReleased under the MIT License.\nSee the Mozilla Public License."
+    text = "Some prose.\nReleased under the MIT License.\nSee the Mozilla Public License."
     rows = [{"doc_id": None, "text": text}] * 2
     first, second = scan(documents, model, rows, session=either_spark, extra=["key", "notices"])
     assert first == second and first.licences == ["MIT"]

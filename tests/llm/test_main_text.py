@@ -17,6 +17,7 @@ from tests.llm.texts import prose
 PRIOR = np.array(list(PRIOR_WEIGHTS.values()))
 A, B, NOISE = (" ".join(prose(seed, 40).split()) for seed in "abc")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
+SCRAPS = '<p> </p> <b> </b> <div> </div> <li> <header> <h1> <a = " > x &# <!--'.split()
 
 EXPECTED = {
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><h1>Title</h1><p>{A}"
@@ -26,11 +27,12 @@ EXPECTED = {
     f"<footer>{NOISE}</footer>": f"Title {A} Short. item",
     f"<div>{LINKS}</div><div><h2>Title</h2><p>{A}</p><div>Yes</div><p>{B}</p></div>"
     f"<div><a href=/a>Terms</a> | <a href=/b>Privacy</a></div>": f"Title {A} Yes {B}",
-    f"<form><div class='page has-sidebar'><h1>Title</h1><p>{A}</div><nav>x</nav></form>": f"Title {A}",
-    f"<article><header><h1>Title</h1><p>By someone</header><p>{A}</p>{LINKS}</article>": f"Title {A}",
+    f"<form><div class='page has-sidebar'><h1>T</h1><p>{A}</div><nav>x</nav></form>": f"T {A}",
+    f"<article><header><h1>T</h1><p>By someone</header><p>{A}</p>{LINKS}</article>": f"T {A}",
     f"<article><p>{A}<p><a href=x>One link</a><p>{B}</article>": f"{A} One link {B}",
     "<title>t</title><ARTICLE><p title='a>b'>un<b>bro</b>ken&nbsp; &amp;lt;\n&#x1F600;<br>1 < 2"
-    "<script>'</p><p>x'</script><!-- <p>y --><span hidden>z</span><style>p{}": "unbroken &lt; 😀 1 < 2",
+    "<script>'</p><p>x'</script><!-- <p>y -->"
+    "<span hidden>z</span><style>p{}": "unbroken &lt; 😀 1 < 2",
     f"<nav>{LINKS}</nav>": "",
     A: A,
     "": "",
@@ -39,7 +41,8 @@ EXPECTED = {
 
 def pages(spark, htmls):
     schema = {"page_id": "bigint", "html": "string", "text": "string"}
-    return records_frame(spark, ({"page_id": n, "html": html} for n, html in enumerate(htmls)), schema)
+    rows = ({"page_id": number, "html": html} for number, html in enumerate(htmls))
+    return records_frame(spark, rows, schema)
 
 
 @settings(max_examples=300, deadline=None)
@@ -62,7 +65,7 @@ def test_content_is_parted_from_boilerplate(number):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <div> </div> <li> <header> <h1> <a = \" > x &# <!--".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     text = PageGraph("".join(parts)).main_text(PRIOR)
     assert text == " ".join(text.split())
@@ -71,7 +74,7 @@ def test_no_markup_is_too_broken(parts):
 def test_very_long_and_very_deep_pages_are_read_to_their_ends():
     assert PageGraph("<article>" + "<p>word." * 20_000).main_text(PRIOR).count("word") == 20_000
     assert PageGraph("<article>" + "<div><b>" * 20_000 + A).main_text(PRIOR) == A
-    assert PageGraph(f"<article>&#{'9' * 5_000};").main_text(PRIOR) == "�"
+    assert PageGraph(f"<article>&#{'9' * 5_000};").main_text(PRIOR) == "\ufffd"
 
 
 def test_marked_pages_teach_the_classifier_about_unmarked_ones(spark):
@@ -81,7 +84,8 @@ def test_marked_pages_teach_the_classifier_about_unmarked_ones(spark):
         edge = f"<{other}>{LINKS}{prose(-seed, 12)}</{other}>"
         return f"{edge}<{content}>{body}</{content}>{edge}", " ".join(lines)
 
-    weights = fit_block_classifier(pages(spark, [page(seed)[0] for seed in range(1, 30)]), n_pages=20)
+    marked = pages(spark, [page(seed)[0] for seed in range(1, 30)])
+    weights = fit_block_classifier(marked, n_pages=20)
     assert not np.allclose(weights, PRIOR)
     for html, text in (page(seed, "div", "div") for seed in range(30, 60)):
         assert PageGraph(html).main_text(weights) == text

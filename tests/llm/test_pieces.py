@@ -46,7 +46,10 @@ def write_model(path, algorithm, pieces):
     return str(path)
 
 
-@given(st.text("ab\x00\U0010ffff", min_size=1), st.sets(st.text("ab\U0010ffff", min_size=1), min_size=1))
+@given(
+    st.text("ab\x00\U0010ffff", min_size=1),
+    st.sets(st.text("ab\U0010ffff", min_size=1), min_size=1),
+)
 def test_the_suffix_array_finds_every_occurrence(text, patterns):
     patterns = list(patterns)
     found = PatternSet(patterns).occurrences(np.array(list(map(ord, text)), np.uint32))
@@ -71,7 +74,8 @@ def test_any_ids_are_decoded_as_the_library_decodes(decoder, id_lists):
 @pytest.mark.parametrize("seed", range(8))
 def test_small_vocabularies_with_ties_gaps_and_no_byte_fallback(tmp_path, algorithm, seed):
     chance, letters = random.Random(seed), "aabbc" + "▁" * (seed % 2)
-    texts = {"▁", "a", "b", *("".join(chance.choices(letters, k=chance.randint(2, 4))) for _ in range(40))}
+    drawn = ("".join(chance.choices(letters, k=chance.randint(2, 4))) for _ in range(40))
+    texts = {"▁", "a", "b", *drawn}
     pieces = [(text, -chance.randint(1, 9), NORMAL) for text in sorted(texts)]
     path = write_model(tmp_path / "small.model", algorithm, pieces)
     samples = ["".join(chance.choices("aaabbbc z", k=chance.randint(0, 30))) for _ in range(300)]

@@ -15,7 +15,7 @@ from tests.llm.texts import ODD_TEXTS, prose
 
 RULES = QualityRules(least_documents=10)
 repetitive_texts = st.lists(
-    st.sampled_from(["a ", "a ", "a ", "é#", "\n", "b\n", " ", "\r", "\x1c", " "]), max_size=60
+    st.sampled_from(["a ", "a ", "a ", "é#", "\n", "b\n", " ", "\r", "\x1c", "\u00a0"]), max_size=60
 ).map("".join)
 
 
@@ -34,7 +34,7 @@ def test_counts_equal_their_definitions(texts):
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
     rows = spark.range(1, 5_001).selectExpr("id % 7 AS part", "pow(id, 2) / 1000 AS x")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["part"], "x"), [])
-    assert values(merged, "bucket", "n") == values(quantile_sketch.sketch(rows, [], "x"), "bucket", "n")
+    assert sorted(merged.collect()) == sorted(quantile_sketch.sketch(rows, [], "x").collect())
     n, *found = quantile_sketch.quantiles(merged, [], {"a": 0.1, "b": 0.5, "c": 1.0}).first()
     exact = np.array([500, 2_500, 5_000]) ** 2 / 1000
     assert n == 5_000 and found == approx(exact, rel=quantile_sketch.RELATIVE_ERROR)
@@ -74,7 +74,8 @@ def test_the_base_rule_at_its_edges_and_on_odd_texts(documents):
 
 
 def test_filtering_keeps_rows_and_columns_as_they_are(documents):
-    texts = [*map(prose, range(12)), with_symbols(1), prose(1).upper(), None]
+    stutter = " ".join(f"{word} {word}" for word in prose(1).split())
+    texts = [*map(prose, range(12)), with_symbols(1), prose(1).upper(), stutter, None]
     docs = documents(texts, extra=["group", "Limits", "counts", "kept"])
     kept = keep_good_documents(docs.union(docs), RULES)
     assert sorted(kept.collect()) == sorted(2 * docs.where("doc_id < 12").collect())

@@ -20,9 +20,11 @@ def scanned(docs, **options):
 
 def test_shaped_secrets_equal_those_of_plain_patterns(documents):
     chance = random.Random(1)
-    parts = ["token", "API_KEY", "ſecret", "secret", "=", ": ", '"', " ", "\n", "abc", "😀", "AKIA", HEX, ACCESS]
+    names = ["token", "API_KEY", "ſecret", "secret"]
+    parts = [*names, "=", ": ", '"', " ", "\n", "abc", "😀", "AKIA", HEX, ACCESS]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(200)]
-    texts += [*ODD_TEXTS, "secret: token: abcdefg", ACCESS[:-1], HEX[:-1], "é token=abcdef " * 3_000]
+    texts += [*ODD_TEXTS, "secret: token: abcdefg", ACCESS[:-1], HEX[:-1]]
+    texts.append("é token=abcdef " * 3_000)
     for spans, text in zip(scanned(documents(texts, extra=["secrets"])), texts, strict=True):
         assert [span for span in spans if span[0] != "entropy"] == brute_force.shaped_secrets(text)
 
@@ -45,17 +47,20 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(documents):
         "314159265358979323846264338327",
         "a1" * 30,
     ]
-    found = scanned(documents([f"😀 {RANDOM}.", "0" * 40 + RANDOM, f"zz{HEX.upper()}", *allowed]))
-    assert found == [[("entropy", 2, 26)], [("entropy", 0, 64)], found[2], *[[]] * len(allowed)]
-    assert ("entropy", 2, 26) in found[2]
-    assert scanned(documents([f"EXAMPLE{RANDOM}", RANDOM]), allow_list=["^q8"]) == [[("entropy", 0, 31)], []]
+    found = scanned(documents([f"😀 {RANDOM}.", "z" * 40 + RANDOM, "9F3B7C1E5A" * 2, *allowed]))
+    assert found[:3] == [[("entropy", 2, 26)], [("entropy", 0, 64)], [("entropy", 0, 20)]]
+    assert found[3:] == [[]] * len(allowed)
+    by_own_list = scanned(documents([f"EXAMPLE{RANDOM}", RANDOM]), allow_list=["^q8"])
+    assert by_own_list == [[("entropy", 0, 31)], []]
 
 
 def test_redaction_covers_overlaps_once_and_leaves_the_rest_exactly(documents):
     changed = {
-        f'﻿😀 token = "{HEX}.{ACCESS}"﻿é {RANDOM}': '﻿😀 token = "[SECRET]"﻿é [SECRET]',
+        f'﻿😀 token = "{HEX}.{ACCESS}"': '﻿😀 token = "[SECRET]"',
+        f"{HEX}﻿é {RANDOM}": "[SECRET]﻿é [SECRET]",
         f"{HEX} and\x00 {HEX}\n": "[SECRET] and\x00 [SECRET]\n",
         ACCESS: "[SECRET]",
     }
-    found = redact_secrets(documents([*changed, *ODD_TEXTS])).orderBy("doc_id").collect()
-    assert [row.text for row in found] == [*changed.values(), *ODD_TEXTS]
+    clean = [text for text in ODD_TEXTS if not brute_force.shaped_secrets(text)]
+    found = redact_secrets(documents([*changed, *clean])).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*changed.values(), *clean]

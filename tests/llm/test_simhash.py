@@ -50,12 +50,14 @@ def test_more_fingerprints_get_longer_keys():
 
 
 @pytest.mark.parametrize(
-    ("distance", "n_partitions", "crowd_size"), [(2, None, None), (3, 2, None), (2, 5, 20), (0, None, None)]
+    ("distance", "n_partitions", "crowd_size"),
+    [(2, None, None), (3, 2, None), (2, 5, 20), (0, None, None)],
 )
 def test_every_close_pair_is_found_by_any_plan(spark, distance, n_partitions, crowd_size):
     chance = random.Random(distance)
     centres = [0] * 6 + [2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(10))]
-    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3))) for _ in range(400))
+    flipped_bits = (chance.sample(range(64), chance.randint(0, 3)) for _ in range(400))
+    flips = (sum(1 << bit for bit in bits) for bits in flipped_bits)
     numbers = {(chance.choice(centres) ^ flip) - 2**63 for flip in flips}
     table = fingerprint_table(spark, numbers)
     found = values(pigeonhole.close_pairs(table, distance, n_partitions, crowd_size), "a", "b")
@@ -64,7 +66,7 @@ def test_every_close_pair_is_found_by_any_plan(spark, distance, n_partitions, cr
 
 def test_components_of_a_chain_a_star_and_a_pair(either_spark):
     links = [*((n, n + 1) for n in range(40)), *((100, n) for n in range(101, 200)), (-2, -1)]
-    rows = records_frame(either_spark, (dict(zip("ab", link)) for link in links), dict.fromkeys("ab", "bigint"))
+    rows = either_spark.createDataFrame(links, "a long, b long").coalesce(2)
     found = grouped(connected_components(rows).collect(), lambda row: row.label).values()
     members = sorted(sorted(row.node for row in group) for group in found)
     assert members == [[-2, -1], list(range(41)), list(range(100, 200))]
@@ -72,7 +74,8 @@ def test_components_of_a_chain_a_star_and_a_pair(either_spark):
 
 def test_groups_equal_those_of_comparing_all_pairs(documents):
     base = prose("base", 3_000)
-    texts = [*ODD_TEXTS[:-1], prose(1), base, base.upper(), *(f"{base} {prose(n, 2)}" for n in range(9))]
+    near = (f"{base} {prose(n, 25)}" for n in range(9))
+    texts = [*ODD_TEXTS[:-1], prose(1), base, base.upper(), *near]
     prints = dict(enumerate(map(brute_force.simhash, texts)))
     expected = brute_force.component_ids(prints)
     assert len(set(expected.values())) < len(set(prints.values()))
@@ -81,9 +84,10 @@ def test_groups_equal_those_of_comparing_all_pairs(documents):
 
 
 def test_exactly_one_row_of_each_group_stays(documents, either_spark):
-    pairs = [(5, "a"), (3, "a"), (3, "a"), (None, "a"), (None, "b"), (7, "c"), (7, "d"), (8, "e"), (8, "e")]
+    pairs = zip([5, 3, 3, None, None, 7, 7, 8, 8], "aaaabcdee")
     rows = [{"doc_id": doc_id, "text": prose(seed), "source": seed} for doc_id, seed in pairs]
-    docs = documents([*rows, {"doc_id": 9}, {"doc_id": 10, "text": ""}], either_spark, ["key", "busy_key_"])
+    rows += [{"doc_id": 9}, {"doc_id": 10, "text": ""}]
+    docs = documents(rows, either_spark, extra=["key", "busy_key_"])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, "b"), (3, "a"), (7, "c"), (7, "d"), (8, "e"), (9, "web")]

@@ -50,7 +50,8 @@ def test_the_table_finds_only_whole_keys():
 def test_odd_and_repeated_rows_are_counted_without_a_shuffle(documents, capsys):
     docs = documents(ODD_TEXTS, extra=["N_TOKENS", "a.b"])
     counted = with_token_counts(docs.union(docs), PATH)
-    assert values(counted, "doc_id", "n_tokens") == sorted(2 * list(enumerate(map(expected, ODD_TEXTS))))
+    once = list(enumerate(map(expected, ODD_TEXTS)))
+    assert values(counted, "doc_id", "n_tokens") == sorted(2 * once)
     assert len(counted.columns) == len(docs.columns)
     counted.explain()
     assert "Exchange" not in capsys.readouterr().out
@@ -64,7 +65,8 @@ def test_the_table_holds_the_most_frequent_pre_tokens(documents):
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     docs = spark.sql("SELECT string(X'61FF62') AS text")
-    assert values(with_token_counts(docs, PATH, LengthTable({})), "n_tokens") == [expected("a�b")]
+    counted = with_token_counts(docs, PATH, LengthTable({}))
+    assert values(counted, "n_tokens") == [expected("a�b")]
 
 
 def test_a_tokenizer_that_normalizes_is_refused():

@@ -115,6 +115,7 @@ def test_a_busy_urls_history_is_ordered_across_shards(spark, tmp_path):
     write_archives(pages(spark, rows + rows[:9]), str(tmp_path / "out"), F.col("date"))
     index = capture_histories(read_archives(spark, str(tmp_path / "out")), shard_rows=10)
     found = values(index, "position", "url_key", "timestamp", "capture_no")
-    keys = sorted((f"example,{hosts[n]})/", f"{when:%Y%m%d%H%M%S}") for n, _, _, when in rows + rows[:9])
+    captures = ((hosts[n], when) for n, _, _, when in rows + rows[:9])
+    keys = sorted((f"example,{host})/", f"{when:%Y%m%d%H%M%S}") for host, when in captures)
     urls = [url for url, _ in keys]
     assert found == [(n, *key, urls[:n].count(key[0])) for n, key in enumerate(keys, 1)]

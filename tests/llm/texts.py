@@ -27,9 +27,9 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "Two  words",
-    "a\x00b \x1c\x85 c d  e",
+    "a\x00b \x1c\x85 c\u00a0d \u2003e",
     "İstanbul STRASSE ǅ ÉÀ K ſ",
-    "é 👩‍👩‍👧 \U0010ffff ﻿ 漢字かな",
+    "e\u0301 👩\u200d👩\u200d👧 \U0010ffff \ufeff 漢字かな",
     "it's we'll 'd ''s <|endoftext|> x<|endoftext|><|endoftext|>",
     "<s> ▁marked </s> <0x41>",
     "a" * 5_000,
@@ -37,7 +37,7 @@ ODD_TEXTS = [
     prose("long", 70_000),
 ]
 
-_FRAGMENTS = ["'", "'s", "'ll", "re", " ", " ", "\n", " ", "é", "the", "in", "7", "½", "!", "▁"]
+_FRAGMENTS = [*"' 's 'll re é the in 7 ½ ! ▁".split(), " ", " ", "\n", " "]
 tricky_texts = st.lists(
     st.one_of(st.sampled_from([*_FRAGMENTS, "<|endoftext|>"]), st.characters(codec="utf-8")),
     max_size=25,
