@@ -9,7 +9,7 @@ from claimlens.workspace import Workspace
 
 
 def rebuild_terms(workspace: Workspace) -> DataFrame:
-    """Replay the promotion rule over the registry; store and return who served from when until when.
+    """Replay the promotion rule over the registry; store and return each version's term.
 
     Present stages play no part, so promotions made by hand or by mistake show up in the audit.
     """

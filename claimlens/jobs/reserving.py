@@ -20,13 +20,16 @@ def unreported_claims(workspace: Workspace, cutoff: date) -> DataFrame:
     """
     known = DayRange(last=cutoff - ONE_DAY)
     applications = workspace.applications(known).dropna(subset="policy_id")
-    policies = applications.groupBy("policy_id").agg(week_of(F.min("received_at")).alias("cohort_week"))
+    first_week = week_of(F.min("received_at")).alias("cohort_week")
+    policies = applications.groupBy("policy_id").agg(first_week)
     outcomes = workspace.read("claim_outcomes").where(known.covers("reported_at"))
     claims = newest_labels(outcomes, "reported_at").where(F.col(LABEL) == 1)
     lag = F.when(F.col(LABEL) == 1, F.greatest(_weeks_until(F.to_date("reported_at")), F.lit(0)))
     age = _weeks_until(F.lit(known.last)).alias("age_weeks")
     triangle = checkpointed(
-        policies.join(claims, "policy_id", "left").groupBy("cohort_week", age, lag.alias("lag")).count()
+        policies.join(claims, "policy_id", "left")
+        .groupBy("cohort_week", age, lag.alias("lag"))
+        .count()
     )
 
     cohorts = triangle.groupBy("cohort_week", "age_weeks").agg(

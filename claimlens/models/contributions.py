@@ -76,9 +76,11 @@ class Explainer:
                     shares[split.feature] = share * shares.get(split.feature, 1.0)
                 yield from zip(follows, value * self._shapley(follows, shares) if path else ())
 
-    def _shapley(self, follows: Mapping[str, np.ndarray], shares: Mapping[str, float]) -> np.ndarray:
+    def _shapley(
+        self, follows: Mapping[str, np.ndarray], shares: Mapping[str, float]
+    ) -> np.ndarray:
         """Return a leaf's Shapley values by feature and row, working once per pattern of rows."""
-        bits = sum(agrees.astype(np.int64) << place for place, agrees in enumerate(follows.values()))
+        bits = sum(agrees.astype(np.int64) << n for n, agrees in enumerate(follows.values()))
         patterns = pa.array(bits).dictionary_encode()
         absent = np.array(list(shares.values()))[:, None]
         gains = (patterns.dictionary.to_numpy() >> np.arange(len(follows))[:, None] & 1) - absent

@@ -38,7 +38,8 @@ def permutation_scores(
     name = F.lit(layout.features).cast("array<string>")[F.col("position")].alias("feature")
     scores = margin_metrics(shuffled, ["position", "_seed"]).select(name, "average_precision")
 
-    listed = records_frame(rows.sparkSession, ({"feature": f} for f in features), {"feature": "string"})
+    names = ({"feature": feature} for feature in features)
+    listed = records_frame(rows.sparkSession, names, {"feature": "string"})
     mean, least, most = (
         F.coalesce(summary("average_precision"), baseline_ap) for summary in (F.avg, F.min, F.max)
     )

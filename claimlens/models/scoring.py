@@ -65,7 +65,8 @@ def from_leaves(model: TreeModel, summary: Callable[[np.ndarray], np.ndarray]) -
 
     def summaries(*columns: pa.Array) -> pa.Array:
         n_rows = len(columns[0])
-        found = summary(np.array([np.broadcast_to(leaf, n_rows) for leaf in forest(read(*columns))]))
+        leaves = [np.broadcast_to(leaf, n_rows) for leaf in forest(read(*columns))]
+        found = summary(np.array(leaves))
         offsets = np.arange(n_rows + 1, dtype=np.int32) * len(found)
         return pa.ListArray.from_arrays(offsets, found.T.ravel())
 

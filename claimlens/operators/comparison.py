@@ -120,7 +120,8 @@ def compare_counted_days(reference: DataFrame, current: DataFrame) -> DataFrame:
     every_cell = current.select("batch_day", "feature", "number").union(
         reference.selectExpr("date(NULL)", "feature", "number")
     )
-    sizes = every_cell.groupBy("batch_day", "feature").agg(F.count("*"), F.count("number")).collect()
+    by_group = every_cell.groupBy("batch_day", "feature")
+    sizes = by_group.agg(F.count("*"), F.count("number")).collect()
     many_valued = [name for day, name, _, n in sizes if day is None and n > MOST_VALUES_REPEATED]
     is_looked_up = F.col("feature").isin(many_valued)
 

@@ -61,7 +61,8 @@ def table_signature(spark: SparkSession, data_dir: str, table: str) -> str:
     """Return a text that changes whenever a file of an input table comes, goes or is rewritten."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     files = reader.load(table_path(data_dir, table))
-    return str(files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0])
+    digest = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))")
+    return str(digest.first()[0])
 
 
 def records_frame(spark: SparkSession, records: Iterable[Mapping], schema: Schema) -> DataFrame:

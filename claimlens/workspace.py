@@ -37,7 +37,7 @@ class Workspace:
 
     @classmethod
     def for_query(cls, spark: SparkSession, input_dir: str, output_dir: str | None) -> "Workspace":
-        """Return a workspace that sees what jobs have written to ``output_dir``, if one is given."""
+        """Return a workspace that sees what jobs wrote to ``output_dir``, if one is given."""
         return cls(spark, input_dir, output_dir) if output_dir else cls.scratch(spark, input_dir)
 
     @cached_property

@@ -15,7 +15,14 @@ from claimlens.plans.scoring import prediction_reasons_job
 from claimlens.schema import FEATURES
 from claimlens.settings import TreeSettings
 from tests import by_hand
-from tests.builders import application, policy, read_rows, reference_row, serving_stump, write_tables
+from tests.builders import (
+    application,
+    policy,
+    read_rows,
+    reference_row,
+    serving_stump,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +63,8 @@ class TreeGame:
     def shapley(self, row, player):
         n, others = len(self.players), self.players - {player}
         return sum(
-            (self.worth(row, {player, *known}) - self.worth(row, known)) / n / math.comb(n - 1, size)
+            (self.worth(row, {player, *known}) - self.worth(row, known))
+            / (n * math.comb(n - 1, size))
             for size in range(n)
             for known in combinations(others, size)
         )
@@ -73,7 +81,8 @@ def test_reasons_are_the_largest_shapley_values(spark, awkward_dir, trees):
             parts.update({player: game.shapley(row, player) for player in game.players})
         margins = by_hand.margin(row, trees), sum(game.worth(row, ()) for game in games)
         raising = [name for name in sorted(parts) if parts[name] > 1e-6]
-        for rank, name in enumerate(sorted(raising, key=lambda name: -round(parts[name], 9))[:3], 1):
+        raising.sort(key=lambda name: -round(parts[name], 9))
+        for rank, name in enumerate(raising[:3], 1):
             expected[application_id, rank, name] = approx((parts[name], *margins), abs=1e-12)
     found = prediction_reasons_job(spark, awkward_dir).collect()
     assert len(found) == len(expected) and {row[:3]: row[3:] for row in found} == expected
@@ -82,7 +91,8 @@ def test_reasons_are_the_largest_shapley_values(spark, awkward_dir, trees):
 def test_all_contributions_are_stored_and_add_up(make_workspace):
     reference = [reference_row(n, vehicle_age=age) for n, age in enumerate((1.0, 1.0, 1.0, 20.0))]
     rows = [application(1, vehicle_age=15.0)] * 2 + [application(2, is_esc=None)]
-    workspace = make_workspace({"applications": rows, "reference_rows": reference, **serving_stump()})
+    tables = {"applications": rows, "reference_rows": reference}
+    workspace = make_workspace(tables | serving_stump())
     (row,) = explain_predictions(workspace).collect()
     assert (row.model_run_id, row.base_margin, row.margin) == ("run1", -1.0, 2.0)
     assert row.contributions == approx(dict.fromkeys(FEATURES, 0.0) | {"vehicle_age": 3.0})

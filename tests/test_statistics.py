@@ -11,6 +11,7 @@ from claimlens.functions import statistics
 from claimlens.operators import comparison, drift, reference_lookup
 from claimlens.operators.comparison import compare, compare_days
 from claimlens.operators.ranking import ranking_metrics
+from claimlens.operators.running import running_totals
 from claimlens.operators.value_counts import value_counts
 from claimlens.schema import TYPED_FEATURES
 from claimlens.sources.inputs import records_frame
@@ -130,7 +131,7 @@ def test_a_reference_of_distinct_values_is_sorted_once_however_many_days(spark,
 
         return record
 
-    monkeypatch.setattr(reference_lookup, "running_totals", recording(reference_lookup.running_totals))
+    monkeypatch.setattr(reference_lookup, "running_totals", recording(running_totals))
     monkeypatch.setattr(comparison, "compare", recording(compare))
     reference = lengths(spark, {None: map(math.sin, range(2_000))}).drop("batch_day")
     days = lengths(spark, {date(2025, 7, day): [day + 0.5] for day in range(1, 31)})

@@ -40,13 +40,15 @@ def test_the_three_panels(query):
     names = ("prediction_drift", "num_drifted_columns", "share_missing_values")
     log = [{"metric_ts": datetime(2025, 7, day), **dict(zip(names, row))} for day, *row in entries]
     drift = query("panel_prediction_drift", drift_log=log)
-    assert values(drift, "day(metric_ts)", "avg_prediction_drift") == [(1, 0.2), (2, None), (3, 0.4)]
-    assert values(query("panel_drifted_columns"), "drifted_columns", "n_timestamps") == [(1, 2), (5, 1)]
-    assert values(query("panel_missing_share"), "day(metric_ts)", "share_missing_values") == [(1, 0.75)]
+    assert values(drift, "day(metric_ts)", drift.columns[1]) == [(1, 0.2), (2, None), (3, 0.4)]
+    histogram, missing = query("panel_drifted_columns"), query("panel_missing_share")
+    assert values(histogram, "drifted_columns", "n_timestamps") == [(1, 2), (5, 1)]
+    assert values(missing, "day(metric_ts)", "share_missing_values") == [(1, 0.75)]
 
 
 def test_a_score_equal_to_the_cut_is_not_flagged(query):
-    found = query("threshold_confusion", run_scores=run_scores((1, 0.9), (0, 0.6), (1, 0.5), (0, 0.1)))
+    pairs = [(1, 0.9), (0, 0.6), (1, 0.5), (0, 0.1)]
+    found = query("threshold_confusion", run_scores=run_scores(*pairs))
     counts = ("true_positives", "false_positives", "false_negatives", "true_negatives", "accuracy")
     assert values(found.where("cut_pct IN (45, 50, 90)"), "cut_pct", *counts) == [
         (45, 2, 1, 0, 1, 0.75),
@@ -98,7 +100,7 @@ def test_a_training_set_holds_only_what_was_known_by_the_months_end(query):
         "training_set_as_of",
         policy_book=[policy("P1"), policy("P2"), policy("new", policy_date=date(2025, 8, 1))],
         applications=[application(1), application(2), application(3), application(4)],
-        claim_outcomes=[outcome(1, "P1", in_time), outcome(2, "P2", too_late), outcome(3, "P3", in_time)],
+        claim_outcomes=[outcome(n, f"P{n}", too_late if n == 2 else in_time) for n in (1, 2, 3)],
     )
     assert values(found, "policy_id", "origin", "claim_status") == [
         ("P1", "application", 1),
@@ -156,11 +158,13 @@ def test_young_weeks_grow_as_older_ones_did(query):
 
 def test_the_audit_replays_promotions_and_stores_what_was_not_due(make_workspace):
     days = {1: 2, 2: 3, 3: 4}
-    versions = [version(n, "None") | {"created_at": datetime(2025, 7, d, 23)} for n, d in days.items()]
+    made = {number: datetime(2025, 7, day, 23) for number, day in days.items()}
+    versions = [version(number, "None") | {"created_at": at} for number, at in made.items()]
     metrics = [logged_precision(f"run{n}", value) for n, value in zip(days, (0.3, 0.3, 0.4))]
     entries = [(1, "run1"), (2, "run1"), (3, "run2"), (4, "run1"), (5, "other")]
     log = [log_entry(day, day, model_run_id=run_id) for day, run_id in entries]
-    workspace = make_workspace({"model_versions": versions, "run_metrics": metrics, "scoring_log": log * 2})
+    tables = {"model_versions": versions, "run_metrics": metrics, "scoring_log": log * 2}
+    workspace = make_workspace(tables)
     found = audit_serving(workspace)
     assert values(found, "day(score_date)", "due_version", "n_predictions", "verdict") == [
         (1, None, 1, "not_promoted"),
