@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 
 
 class Zone(IntEnum):
@@ -50,7 +51,7 @@ _BOILERPLATE_WORDS = _names(
 )
 _HEADER_WORDS = _names("head header")
 _CONTENT_WORDS = _names("article content entry main post story")
-# A class that starts with one of these describes a state, as in "has-sidebar".
+# What follows one of these in a class describes a state, as in "content-with-sidebar".
 _STATE_WORDS = _names("category has is no tag with without")
 
 _MARKUP = re.compile(
@@ -75,7 +76,7 @@ class Element:
     is_link: bool
     holder: "Element | None" = None
     plain_chars: int = 0
-    has_title: bool = False
+    has_landmark: bool = False
 
 
 @dataclass(slots=True)
@@ -90,7 +91,8 @@ class TextBlock:
 def parse_blocks(html: str) -> tuple[list[TextBlock], list[Element]]:
     """Return a page's blocks and elements in page order; the first element is the root.
 
-    An element's ``plain_chars`` counts the text outside links in its whole subtree.
+    An element's ``plain_chars`` counts the text outside links in its whole subtree, and
+    ``has_landmark`` tells whether an ``h1`` or a ``main`` element lies there.
     """
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
@@ -110,7 +112,7 @@ def parse_blocks(html: str) -> tuple[list[TextBlock], list[Element]]:
     builder.end_block()
     for element in reversed(builder.elements[1:]):
         element.parent.plain_chars += element.plain_chars
-        element.parent.has_title |= element.has_title
+        element.parent.has_landmark |= element.has_landmark
     return builder.blocks, builder.elements
 
 
@@ -143,7 +145,7 @@ class _TreeBuilder:
         parent = self._current
         is_link = "href" in attributes.lower() if tag == "a" else parent.is_link
         element = Element(tag, parent, parent.depth + 1, _zone(tag, attributes), is_link)
-        element.has_title = tag == "h1"
+        element.has_landmark = tag in ("h1", "main")
         element.holder = parent.holder
         if tag in _BLOCKS or element.zone is Zone.BOILERPLATE:
             self.end_block()
@@ -194,9 +196,8 @@ def _zone(tag: str, attributes: str) -> Zone:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     words: set[str] = set()
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = [word.lower() for word in _WORD.findall(name)]
-        if parts and parts[0] not in _STATE_WORDS:
-            words.update(parts)
+        parts = map(str.lower, _WORD.findall(name))
+        words.update(takewhile(lambda word: word not in _STATE_WORDS, parts))
     is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     is_page_header = words & _HEADER_WORDS and not words & _CONTENT_WORDS and tag not in HEADINGS
     if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:

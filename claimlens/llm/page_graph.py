@@ -80,7 +80,7 @@ class PageGraph:
     def _inherited_zone(self, element: Element) -> Zone:
         """Boilerplate passes down, except from what wraps the page or heads the article."""
         own, outer = element.zone, element.parent.zone
-        if own is Zone.BOILERPLATE and element.has_title and element.tag != "header":
+        if own is Zone.BOILERPLATE and element.has_landmark and element.tag != "header":
             own = Zone.UNMARKED if 3 * element.plain_chars > 2 * self._plain_chars else own
         elif element.tag == "h1" and element.parent.tag == "header":
             outer = Zone.ARTICLE if element.parent.parent.zone is Zone.ARTICLE else outer

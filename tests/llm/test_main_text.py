@@ -33,6 +33,7 @@ EXPECTED = {
     "<title>t</title><ARTICLE><p title='a>b'>un<b>bro</b>ken&nbsp; &amp;lt;\n&#x1F600;<br>1 < 2"
     "<script>'</p><p>x'</script><!-- <p>y -->"
     "<span hidden>z</span><style>p{}": "unbroken &lt; 😀 1 < 2",
+    f"<div class=content-with-sidebar><p>{A}<div class=sidebar><p>{NOISE}</div></div>": A,
     f"<nav>{LINKS}</nav>": "",
     A: A,
     "": "",

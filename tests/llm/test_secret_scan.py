@@ -44,7 +44,7 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(documents):
         f"EXAMPLE{RANDOM}",
         "docs/QuickBrownFox/jumps_over-2031",
         "abcdefghijklmnopqrstuvwxyz0123",
-        "314159265358979323846264338327",
+        "3141-5926/5358_9793+2384-6270",
         "a1" * 30,
     ]
     found = scanned(documents([f"😀 {RANDOM}.", "z" * 40 + RANDOM, "9F3B7C1E5A" * 2, *allowed]))
@@ -56,8 +56,8 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(documents):
 
 def test_redaction_covers_overlaps_once_and_leaves_the_rest_exactly(documents):
     changed = {
-        f'﻿😀 token = "{HEX}.{ACCESS}"': '﻿😀 token = "[SECRET]"',
-        f"{HEX}﻿é {RANDOM}": "[SECRET]﻿é [SECRET]",
+        f'\ufeff😀 token = "{HEX}.{ACCESS}"': '\ufeff😀 token = "[SECRET]"',
+        f"{HEX}\ufeffé {RANDOM}": "[SECRET]\ufeffé [SECRET]",
         f"{HEX} and\x00 {HEX}\n": "[SECRET] and\x00 [SECRET]\n",
         ACCESS: "[SECRET]",
     }

@@ -66,7 +66,7 @@ def test_the_table_holds_the_most_frequent_pre_tokens(documents):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     docs = spark.sql("SELECT string(X'61FF62') AS text")
     counted = with_token_counts(docs, PATH, LengthTable({}))
-    assert values(counted, "n_tokens") == [expected("a�b")]
+    assert values(counted, "n_tokens") == [expected("a\ufffdb")]
 
 
 def test_a_tokenizer_that_normalizes_is_refused():

@@ -37,7 +37,7 @@ ODD_TEXTS = [
     prose("long", 70_000),
 ]
 
-_FRAGMENTS = [*"' 's 'll re é the in 7 ½ ! ▁".split(), " ", " ", "\n", " "]
+_FRAGMENTS = [*"' 's 'll re é the in 7 ½ ! ▁".split(), " ", " ", "\n", "\u00a0"]
 tricky_texts = st.lists(
     st.one_of(st.sampled_from([*_FRAGMENTS, "<|endoftext|>"]), st.characters(codec="utf-8")),
     max_size=25,
