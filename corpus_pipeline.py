@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns that they were given, extra ones included. An empty table passes
 through every stage, and a null text counts as empty.
+
+Run it as ``python corpus_pipeline.py INPUT OUTPUT``, or through ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from claimlens.llm.quality import keep_good_documents
 from claimlens.llm.secret_scan import redact_secrets
 from claimlens.llm.simhash import drop_near_duplicates
 from claimlens.operators.joins import free_name
+from claimlens.session import session_builder
 from claimlens.sources.scratch import staged
 
 
@@ -62,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    folders = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, folders.input).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
