@@ -7,6 +7,8 @@ with the best total score wins; for BPE, the one edge that can follow its predec
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -19,8 +21,12 @@ NO_PIECE = -1
 # How far below the worst piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
-# The starts, ends and symbols of the edges that end equally far into their cells.
-Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+# With fewer cells left than this, a loop over their edges beats array operations per position.
+_FEWEST_CELLS_AT_ONCE = 8
+_EDGES_PER_LOOP = 1 << 16
+
+# The starts, ends and symbols of some edges.
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Lattice:
@@ -48,9 +54,9 @@ class Lattice:
         No piece holds a NUL, so that character separates texts that are segmented together.
         """
         ends, symbols, is_boundary = self._edges(points)
-        levels = self._levels(ends, symbols, is_boundary)
+        levels, rest = self._in_order(ends, symbols, is_boundary)
         relax = self._relax_by_merges if self._rules else self._relax_by_scores
-        winners = relax(levels, is_boundary)
+        winners = relax(levels, rest, is_boundary)
 
         is_end, reached = is_boundary.copy(), np.flatnonzero(is_boundary)[1:]
         while len(reached):
@@ -73,35 +79,60 @@ class Lattice:
         symbols = np.pad(symbols, (0, len(other_ends)), constant_values=self._other)
         return np.concatenate([ends, other_ends]), symbols, n_crossing == 0
 
-    def _levels(
+    def _in_order(
         self, ends: np.ndarray, symbols: np.ndarray, is_boundary: np.ndarray
-    ) -> Iterator[Level]:
+    ) -> tuple[Iterator[Edges], Iterator[tuple[int, int, int]]]:
+        """Return the edges level by level, and then those of the few longest cells one by one."""
         positions = np.arange(len(is_boundary))
         depths = positions.copy()
         depths[1:] -= np.maximum.accumulate(positions * is_boundary)[:-1]
         by_depth = np.sort(depths << 32 | positions) & 0xFFFFFFFF
         turns = np.empty_like(positions)
         turns[by_depth] = positions << 32
-        edges = turns[ends] | symbols
-        edges.sort()
-        cuts = np.searchsorted(edges, np.cumsum(np.bincount(depths)) << 32).tolist()
-        for first, last in zip(cuts, cuts[1:]):
-            ends, symbols = by_depth[edges[first:last] >> 32], edges[first:last] & 0xFFFFFFFF
-            yield ends - self._lengths[symbols], ends, symbols
-
-    def _relax_by_merges(self, levels: Iterator[Level], is_boundary: np.ndarray) -> np.ndarray:
+        packed = turns[ends] | symbols
+        packed.sort()
+
+        def between(first: int, last: int) -> Edges:
+            ends, symbols = by_depth[packed[first:last] >> 32], packed[first:last] & 0xFFFFFFFF
+            return ends - self._lengths[symbols], ends, symbols
+
+        n_cells = np.bincount(depths)
+        n_levels = np.count_nonzero(n_cells >= _FEWEST_CELLS_AT_ONCE)
+        cuts = np.searchsorted(packed, np.cumsum(n_cells[: n_levels + 1]) << 32).tolist()
+        firsts = range(cuts[-1], len(packed), _EDGES_PER_LOOP)
+        rest = (zip(*map(np.ndarray.tolist, between(n, n + _EDGES_PER_LOOP))) for n in firsts)
+        return (between(*level) for level in pairwise(cuts)), chain.from_iterable(rest)
+
+    def _relax_by_merges(
+        self, levels: Iterator[Edges], rest: Iterator[tuple], is_boundary: np.ndarray
+    ) -> np.ndarray:
+        """Find the last piece of the encoding of each cell up to each position."""
         winners = np.full(len(is_boundary), self._other, np.int32)
         for starts, ends, symbols in levels:
             before = np.where(is_boundary[starts], self._other, winners[starts])
             valid = np.flatnonzero(self._rules.can_follow(before, symbols))
             winners[ends[valid]] = symbols[valid]
+
+        @lru_cache(_EDGES_PER_LOOP)
+        def can_follow(left: int, right: int) -> bool:
+            return self._rules.can_follow(np.array([left]), np.array([right])).item()
+
+        for start, end, symbol in rest:
+            if can_follow(self._other if is_boundary.item(start) else winners.item(start), symbol):
+                winners[end] = symbol
         return winners
 
-    def _relax_by_scores(self, levels: Iterator[Level], is_boundary: np.ndarray) -> np.ndarray:
+    def _relax_by_scores(
+        self, levels: Iterator[Edges], rest: Iterator[tuple], is_boundary: np.ndarray
+    ) -> np.ndarray:
         """Find the best path's last edge at each position; of equals, the longest."""
         winners, best = np.zeros(len(is_boundary), np.int64), np.full(len(is_boundary), -np.inf)
         for starts, ends, symbols in levels:
             totals = np.where(is_boundary[starts], 0.0, best[starts]) + self._scores[symbols]
             np.maximum.at(best, ends, totals)
             np.maximum.at(winners, ends, symbols * (totals == best[ends]))
+        for start, end, symbol in rest:
+            total = self._scores.item(symbol) + (0 if is_boundary.item(start) else best.item(start))
+            if total >= best.item(end):
+                best[end], winners[end] = total, symbol
         return winners

@@ -63,6 +63,13 @@ def test_any_batch_is_encoded_as_the_library_encodes(encoder, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def test_many_runs_of_pieces_and_one_endless_word(encoder):
+    chance = random.Random(1)
+    texts = [LIBRARY.decode(chance.choices(range(259, 32_000), k=50)) for _ in range(400)]
+    texts += [mark * size for mark in " =." for size in range(1, 70)] + ["ab" * 100_000]
+    assert encoder.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 270) | st.integers(0, 31_999), max_size=9), min_size=1))
 def test_any_ids_are_decoded_as_the_library_decodes(decoder, id_lists):
