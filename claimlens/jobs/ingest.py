@@ -1,6 +1,6 @@
 """Loading policies: the typed read, delivered CSV files and their merge into the history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators import csv_lines
@@ -15,8 +15,8 @@ from claimlens.operators.cleaning import (
 )
 from claimlens.operators.newest import newest_per_key
 from claimlens.schema import POLICY_COLUMNS, policy_columns
+from claimlens.sources.outputs import ACCEPTED, REJECTED
 from claimlens.sources.scratch import staged
-from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
 
@@ -56,7 +56,8 @@ def screen_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """
     parsed = staged(csv_lines.parse_lines(lines))
     rejected = csv_lines.rejected(parsed)
-    _replace_files(workspace.policies.rejected_lines, rejected, lines)
+    quarantine = workspace.policies.rejected_lines
+    quarantine.replace(rejected.select("*", _file_key()), redone=lines.select(_file_key()))
     if workspace.settings.strict:
         fail_on_any(rejected.select("file_name", "line_no", "reason"), "lines were rejected")
         check_deliveries(workspace, lines)
@@ -66,11 +67,20 @@ def screen_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
 def ingest_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Load delivered lines into the typed table and return each file's load record.
 
-    A file's lines replace those of its earlier delivery, so a rerun adds nothing twice.
+    Accepted and rejected lines are parsed and written in one pass. A file's lines replace those of
+    its earlier delivery, so a rerun adds nothing twice.
     """
-    parsed = screen_deliveries(workspace, lines)
-    _replace_files(workspace.policies.delivered, typed(csv_lines.accepted(parsed)), lines)
-    return csv_lines.load_record(parsed, lines)
+    tables, strict = workspace.policies, workspace.settings.strict
+    parsed = screen_deliveries(workspace, lines) if strict else csv_lines.parse_lines(lines)
+    outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED).alias("outcome")
+    files = lines.select("file_name").distinct().select(_file_key())
+    both_sides = files.withColumn("outcome", F.explode(F.lit([ACCEPTED, REJECTED])))
+    tables.lines.replace(typed(parsed).select("*", outcome, _file_key()), redone=both_sides)
+
+    # These are the partitions that the write has just had to keep track of.
+    keys = [row.file_key for row in files.collect()]
+    accepted, rejected = tables.delivered.read(keys), tables.rejected_lines.read(keys)
+    return csv_lines.load_record(accepted.unionByName(rejected, allowMissingColumns=True), lines)
 
 
 def merge_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
@@ -102,7 +112,6 @@ def merge_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     return history.publish(stored.join(changes, "policy_id", "left_anti").unionByName(changes))
 
 
-def _replace_files(table: PartitionedTable, rows: DataFrame, lines: DataFrame) -> None:
-    # A digest is a safe folder name whatever the sender called the file.
-    file_key = F.md5("file_name").alias("file_key")
-    table.replace(rows.select("*", file_key), redone=lines.select(file_key))
+def _file_key() -> Column:
+    """A digest is a safe folder name whatever the sender called the file."""
+    return F.md5("file_name").alias("file_key")

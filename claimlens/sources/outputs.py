@@ -19,6 +19,8 @@ _SCORED = {"application_id": "bigint", "policy_id": "string", "score_date": "dat
 _VALUE_COUNTS = {"feature": "string", "number": "double", "category": "string", "n": "bigint"}
 _VERDICT = {"distance": "double", "drifted": "boolean"}
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
 TREE_SETTINGS: Schema = {
     "n_rounds": "int",
     "learning_rate": "double",
@@ -70,11 +72,13 @@ class PolicyTables(_Folder):
             "history", {**book, "change_kind": "string", "source_line": source_line}
         )
         self.quarantine = self._versioned("quarantine", {**book, "bad_column": "string"})
-        self.delivered = self._partitioned(
-            "delivered", {**_LINE, **TYPED_POLICY, "file_key": "string"}, "file_key"
-        )
-        self.rejected_lines = self._partitioned(
-            "rejected_lines", {**_LINE, **rejection, "file_key": "string"}, "file_key"
+        # One write fills both sides of the loaded lines, and each side is also a table of its own.
+        accepted, rejected = {**_LINE, **TYPED_POLICY}, {**_LINE, **rejection}
+        keys = {"outcome": "string", "file_key": "string"}
+        self.lines = self._partitioned("lines", accepted | rejected | keys, *keys)
+        self.delivered, self.rejected_lines = (
+            self._partitioned(f"lines/outcome={side}", schema | {"file_key": "string"}, "file_key")
+            for side, schema in ((ACCEPTED, accepted), (REJECTED, rejected))
         )
         self.category_codes = self._versioned(
             "category_codes",

@@ -160,20 +160,29 @@ class PartitionedTable(_Table):
         """
         rows = self._conform(rows)
         if redone is not None and folders.exists(self.spark, self.path):
-            stored = {f"{self.path}/{name}" for name in folders.children(self.spark, self.path)}
+            stored = self._partition_folders()
             without_rows = redone.select(*self.by).subtract(rows.select(*self.by))
             emptied = (
                 partition.asDict()
                 for partition in without_rows.toLocalIterator()
-                if self._folder_of(partition[0]) in stored
+                if self._folder_of(*partition) in stored
             )
             rows = rows.union(self.frame(*emptied))
         writer = self._writer(rows).partitionBy(*self.by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def _folder_of(self, value: object) -> str:
-        name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda mark: f"%{ord(mark[0]):02X}", str(value))
-        return f"{self.path}/{self.by[0]}={name}"
+    def _partition_folders(self) -> set[str]:
+        found = {self.path}
+        for _ in self.by:
+            found = {f"{up}/{name}" for up in found for name in folders.children(self.spark, up)}
+        return found
+
+    def _folder_of(self, *values: object) -> str:
+        def escaped(value: object) -> str:
+            return _ESCAPED_IN_FOLDER_NAMES.sub(lambda mark: f"%{ord(mark[0]):02X}", str(value))
+
+        names = (f"{column}={escaped(value)}" for column, value in zip(self.by, values))
+        return "/".join([self.path, *names])
 
 
 class CsvTable(PartitionedTable):
