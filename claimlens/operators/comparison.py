@@ -21,8 +21,9 @@ from claimlens.operators.running import fits_window, largest_group, sliced_total
 from claimlens.operators.value_counts import CELL, IS_PRESENT, rows_per_day, value_counts
 from claimlens.sources.scratch import checkpointed
 
-# Up to this many reference values, laying them beside each day's is cheaper than looking them up.
-MOST_VALUES_REPEATED = 1_000
+# While a feature's reference values times the days stay within this, laying them beside each day's
+# takes one shuffle and is cheaper than looking them up.
+MOST_CELLS_REPEATED = 500_000
 
 _AMOUNTS = ("ref", "ref_missing", "cur", "cur_missing")
 
@@ -122,11 +123,13 @@ def compare_counted_days(reference: DataFrame, current: DataFrame) -> DataFrame:
     )
     by_group = every_cell.groupBy("batch_day", "feature")
     sizes = by_group.agg(F.count("*"), F.count("number")).collect()
-    many_valued = [name for day, name, _, n in sizes if day is None and n > MOST_VALUES_REPEATED]
+    days = {day for day, *_ in sizes} - {None}
+    n_values = {name: n for day, name, _, n in sizes if day is None}
+    many_valued = [name for name, n in n_values.items() if n * len(days) > MOST_CELLS_REPEATED]
     is_looked_up = F.col("feature").isin(many_valued)
 
-    days = _date_array({day for day, *_ in sizes} - {None})
-    repeated = reference.where(~is_looked_up).withColumn("batch_day", F.expr(f"explode({days})"))
+    each_day = F.expr(f"explode({_date_array(days)})")
+    repeated = reference.where(~is_looked_up).withColumn("batch_day", each_day)
     most_cells = 2 * max((n for _, name, n, _ in sizes if name not in many_valued), default=0)
     compared = compare(repeated, current.where(~is_looked_up), ["batch_day"], most_cells)
     if not many_valued:

@@ -114,7 +114,7 @@ def test_looking_up_the_reference_equals_repeating_it(spark, monkeypatch, offset
     }
     sides = lengths(spark, {None: [*known, None]}).drop("batch_day"), lengths(spark, days)
     repeated = compare_days(*sides, ["length"]).drop("z", "top_category", "top_shift")
-    monkeypatch.setattr(comparison, "MOST_VALUES_REPEATED", 0)
+    monkeypatch.setattr(comparison, "MOST_CELLS_REPEATED", 0)
     looked_up = compare_days(*sides, ["length"]).select(*repeated.columns).toArrow()
     assert_same_table(looked_up, repeated.toArrow())
     third = looked_up.sort_by("batch_day").to_pylist()[2]
@@ -133,7 +133,7 @@ def test_a_reference_of_distinct_values_is_sorted_once_however_many_days(spark,
 
     monkeypatch.setattr(reference_lookup, "running_totals", recording(running_totals))
     monkeypatch.setattr(comparison, "compare", recording(compare))
-    reference = lengths(spark, {None: map(math.sin, range(2_000))}).drop("batch_day")
+    reference = lengths(spark, {None: map(math.sin, range(20_000))}).drop("batch_day")
     days = lengths(spark, {date(2025, 7, day): [day + 0.5] for day in range(1, 31)})
     assert compare_days(reference, days, ["length"]).count() == 30
-    assert sum(sorted_rows) == 2_000 + 2 * 30
+    assert sum(sorted_rows) == 20_000 + 2 * 30
