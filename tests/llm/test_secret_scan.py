@@ -45,7 +45,7 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(documents):
         "docs/QuickBrownFox/jumps_over-2031",
         "abcdefghijklmnopqrstuvwxyz0123",
         "3141-5926/5358_9793+2384-6270",
-        "a1" * 30,
+        "z1" * 30,
     ]
     found = scanned(documents([f"😀 {RANDOM}.", "z" * 40 + RANDOM, "9F3B7C1E5A" * 2, *allowed]))
     assert found[:3] == [[("entropy", 2, 26)], [("entropy", 0, 64)], [("entropy", 0, 20)]]
