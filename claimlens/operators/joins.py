@@ -1,5 +1,7 @@
 """Joins with computed side tables that stay safe at any size and under any skew."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     most frequent keys are, so no key that is shuffled holds over a thousandth of ``rows``.
     """
     table = staged(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+    return lookup_method(table)(rows, table, key, how)
+
+
+def lookup_method(table: DataFrame) -> Callable[[DataFrame, DataFrame, str, str], DataFrame]:
+    """Measure a staged table once and return the join that ``lookup`` would use for it."""
+    return _join_by_broadcast if fits_broadcast(table) else _join_around_busy_keys
+
+
+def _join_by_broadcast(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    return rows.join(F.broadcast(table), key, how)
+
+
+def _join_around_busy_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     name = free_name(rows, f"busy_{key}")
     counts = rows.groupBy(F.col(key).alias(name)).count()
     busy = F.broadcast(staged(counts.orderBy(F.desc("count")).limit(_BUSY_KEYS).select(name)))
