@@ -3,26 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.joins import broadcast_if_small
+from claimlens.operators.joins import lookup, lookup_method
 from claimlens.sources.scratch import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` a ``label``: one of its component's nodes.
 
-    In each round every node joins its neighbour of lowest hash, and the links are redrawn between
-    those choices. The graph shrinks by a constant factor on average, even if it is one long chain,
-    and a large group costs less with every round. Rounds are written to shared storage.
+    In each step every node joins its neighbour of lowest hash, and the links are redrawn between
+    those choices. The graph shrinks by a constant factor on average, even if it is one long chain.
+    Labels are then handed back from the last step to the first, so that each node is joined once
+    and a large component never gathers under one key. Steps are written to shared storage.
     """
-    links, rounds = staged(links), []
-    labels = links.selectExpr("a AS node", "a AS label").where("false")
+    links, steps = staged(links), []
     while not links.isEmpty():
-        rounds.append(broadcast_if_small(staged(_choices(links, seed=len(rounds)))))
-        links = staged(_contracted(links, rounds[-1]))
-    labels = rounds[0] if rounds else labels
-    for choices in rounds[1:]:
-        followed = labels.join(choices.toDF("label", "next"), "label", "left")
-        labels = followed.select("node", F.coalesce("next", "label").alias("label"))
+        steps.append(staged(_choices(links, seed=len(steps))))
+        links = staged(_contracted(links, steps[-1]))
+    labels = steps.pop() if steps else links.selectExpr("a AS node", "b AS label")
+    for choices in reversed(steps):
+        followed = lookup(choices, labels.toDF("label", "final"), "label")
+        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return staged(labels)
 
 
@@ -36,5 +36,7 @@ def _choices(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, choices: DataFrame) -> DataFrame:
-    ends = links.join(choices.toDF("a", "x"), "a").join(choices.toDF("b", "y"), "b")
+    join = lookup_method(choices)
+    ends = join(links, choices.toDF("a", "x"), "a", "inner")
+    ends = join(ends, choices.toDF("b", "y"), "b", "inner")
     return ends.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
