@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.columns import ascii_lower, document_key, whole_text
 from claimlens.llm.selection import select_documents
-from claimlens.operators.joins import broadcast_if_small
+from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import staged
 
 # Every ASCII character but lower-case letters and digits.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# No window can start here, so each document's one row at this position comes through unmatched.
+_BEFORE_TEXT = -1
 
 
 @dataclass(frozen=True)
@@ -41,24 +43,28 @@ class Overlap:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Report each document's ``doc_id``, ``n_words``, ``n_hit`` and sorted ``item_ids``.
+    """Report each row's ``doc_id``, ``n_words``, ``n_hit`` and sorted ``item_ids``.
 
     A window is any ``window_words`` consecutive words of an item, or all of a shorter item. A word
     is hit if it lies in an occurrence of a window; ASCII case and punctuation do not matter. Null
     and empty texts have no words. Items with a null id hit words but are not listed. Repeated items
-    count once, and so do rows equal in ``doc_id`` and text.
+    count once, and repeated rows of ``docs`` are each reported.
     """
     windows = staged(_windows(benchmark, overlap.window_words))
-    found = _occurrences(docs, windows, overlap)
-    places = F.when(F.col("is_hit"), F.struct("start", "size"))
-    by_document = found.groupBy("key", "n_words").agg(
-        F.collect_set(places).alias("places"), F.collect_set("item_id").alias("item_ids")
+    documents, candidates = _search(docs, windows, overlap)
+    items = windows.groupBy("passage").agg(F.collect_set("item_id").alias("items"))
+    hits = lookup(candidates, items, "passage", "inner")
+    places = F.sort_array(F.collect_set(F.struct("start", "size")))
+    by_document = (
+        hits.withColumn("item_id", F.explode_outer("items"))
+        .groupBy("key")
+        .agg(_covered_words(places).alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     )
-    return by_document.select(
+    return lookup(documents, by_document, "key").select(
         "key.doc_id",
         F.col("n_words").cast("long"),
-        _covered_words(F.sort_array("places")).cast("long").alias("n_hit"),
-        F.sort_array("item_ids").alias("item_ids"),
+        F.zeroifnull("n_hit").cast("long").alias("n_hit"),
+        F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
     )
 
 
@@ -66,8 +72,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """Return the rows, repeats included and unchanged, that contain no window of the benchmark."""
-    found = _occurrences(docs, staged(_windows(benchmark, overlap.window_words)), overlap)
-    return select_documents(docs, found.where("is_hit").select("key").distinct(), "left_anti")
+    windows = staged(_windows(benchmark, overlap.window_words))
+    _, candidates = _search(docs, windows, overlap)
+    hits = lookup(candidates, windows.select("passage").distinct(), "passage", "left_semi")
+    return select_documents(docs, hits.select("key").distinct(), "left_anti")
 
 
 def _words() -> Column:
@@ -93,22 +101,20 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.distinct()
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """Return every occurrence of a window with its item, and one other row for each document."""
+def _search(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """Return every row's ``key`` and ``n_words``, and the passages that hash like a window."""
     n_blocks = max(1, math.ceil(windows.count() / overlap.block_windows))
     block = F.pmod(F.xxhash64("passage"), F.lit(n_blocks))
-    by_block = (
-        staged(_search_block(docs, windows.where(block == number), overlap, number == 0))
+    by_block = [
+        staged(_search_block(docs, windows.where(block == number), overlap))
         for number in range(n_blocks)
-    )
-    items = broadcast_if_small(windows).withColumn("is_hit", F.lit(True))
-    return reduce(DataFrame.union, by_block).join(items, "passage", "left")
+    ]
+    documents = by_block[0].where("passage IS NULL").select("key", "n_words")
+    return documents, reduce(DataFrame.union, by_block).dropna(subset="passage")
 
 
-def _search_block(
-    docs: DataFrame, windows: DataFrame, overlap: Overlap, lists_documents: bool
-) -> DataFrame:
-    """Return the passages of ``docs`` that hash like one of ``windows``, and where they start."""
+def _search_block(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Return each ``passage`` that hashes like one of ``windows``, and a null one for each row."""
     members = staged(_window_shingles(windows, overlap.shingle_words))
     lengths = [row.length for row in members.select("length").distinct().collect()]
     shingles = _document_shingles(docs, sorted(lengths) or [1])
@@ -120,10 +126,8 @@ def _search_block(
         F.broadcast(prefixes), (F.col("shingle") == F.col("prefix")) & fits, "left"
     ).withColumn("start", start)
     is_match = F.when(F.col("window").isNotNull(), F.xxhash64(_passage()) == F.col("window"))
-    # A document's first shingle stands for it in the result, whether or not anything matches. Its
-    # key serves as a passage that meets no item, since a null would crowd one task of that join.
-    found = candidates.where(is_match | (F.col("is_first") & F.lit(lists_documents)))
-    passage = F.when(is_match, _passage()).otherwise(F.col("key").cast("string"))
+    found = candidates.where(is_match | (F.col("position") == _BEFORE_TEXT))
+    passage = F.when(F.col("window").isNotNull(), _passage())
     return found.select(
         "key", F.size("words").alias("n_words"), "start", "size", passage.alias("passage")
     )
@@ -145,12 +149,12 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
 def _document_shingles(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """One row per word and shingle length. Within a stage, rows share their document's words."""
     documents = docs.select(document_key().alias("key"), _words())
+    first = F.when(F.col("length") == lengths[0], _BEFORE_TEXT).otherwise(0)
     last = F.greatest(F.size("words") - F.col("length"), F.lit(0))
     rows = documents.withColumn("length", F.explode(F.lit(lengths)))
-    rows = rows.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
-    is_first = (F.col("position") == 0) & (F.col("length") == lengths[0])
+    rows = rows.withColumn("position", F.explode(F.sequence(first, last)))
     shingle = _shingle(F.col("position"), F.col("length"), lengths[-1])
-    return rows.select("key", "words", "position", is_first.alias("is_first"), shingle)
+    return rows.select("key", "words", "position", shingle)
 
 
 def _rarest_shingles(members: DataFrame, shingles: DataFrame) -> DataFrame:

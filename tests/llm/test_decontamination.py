@@ -1,6 +1,7 @@
 """Benchmark overlap against a search of every position. The items are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_hits_equal_those_of_trying_every_position(request, documents, session,
     docs = documents(texts, session, ["words", "key", "size"])
     found = find_contamination(docs.union(docs), benchmark(session, items), overlap)
     expected = [(n, *brute_force.contamination(text, items)) for n, text in enumerate(texts)]
-    assert values(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
+    assert values(found, "doc_id", "n_words", "n_hit", "item_ids") == sorted(2 * expected)
 
 
 def test_only_documents_with_a_whole_window_are_dropped(spark, documents):
@@ -45,6 +46,18 @@ def test_only_documents_with_a_whole_window_are_dropped(spark, documents):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [None, 1, 2, 2, 3]
 
 
+def test_rows_that_share_an_id_or_lack_one_keep_their_own_hits(either_spark, documents):
+    pairs = [(1, "red fox"), (1, "red hen"), (1, "red fox"), (None, "a red fox"), (None, None)]
+    docs = documents([{"doc_id": doc_id, "text": text} for doc_id, text in pairs], either_spark)
+    found = find_contamination(docs, benchmark(either_spark, [(7, "Red fox!"), (8, "fox")]))
+    assert Counter(tuple(row[:3]) for row in found.collect()) == {
+        (1, 2, 2): 2,
+        (1, 2, 0): 1,
+        (None, 3, 2): 1,
+        (None, 0, 0): 1,
+    }
+
+
 def test_an_empty_benchmark_hits_nothing(spark, documents):
     found = find_contamination(documents(["a b", None]), benchmark(spark, []))
     assert values(found, "n_words", "n_hit", "item_ids") == [(0, 0, []), (2, 0, [])]
