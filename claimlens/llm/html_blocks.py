@@ -26,6 +26,7 @@ def _names(text: str) -> frozenset[str]:
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _SKIPPED = _names("iframe noscript script style svg template textarea title")
+_UNSHOWN = _names("audio canvas datalist noembed noframes object video")
 _BLOCKS = HEADINGS | _names(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hgroup hr html li main menu nav ol p pre section"
@@ -44,15 +45,26 @@ _ENDED_BY = {
 # Tags, and words in classes, ids and roles, that announce boilerplate or content.
 _BOILERPLATE_TAGS = _names("aside button dialog footer form header label menu nav select")
 _BOILERPLATE_WORDS = _names(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog foot footer masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
+    " copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar navigation"
+    " newsletter notice pagination paywall popup promo recommended related replies reply respond"
+    " share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+# These also name the layout of a whole page, as in "right-sidebar".
+_LAYOUT_WORDS = _names("side sidebar widget")
 _HEADER_WORDS = _names("head header")
 _CONTENT_WORDS = _names("article content entry main post story")
 # What follows one of these in a class describes a state, as in "content-with-sidebar".
 _STATE_WORDS = _names("category has is no tag with without")
+# So does a class that ends in one of these, as in "comments-open".
+_STATE_ENDINGS = _names("closed disabled enabled free open")
+# Headings that open a box of boilerplate.
+_BOX_HEADING = re.compile(
+    r"((\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)|advertisement"
+    r"|related (articles|posts|stories)|share this|sponsored( links)?|you may also like):?",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
@@ -60,6 +72,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/\Z""")
+_LINE_BREAK = "\u2028"
+_BLANK_LINE = re.compile(rf"{_LINE_BREAK}\s*{_LINE_BREAK}")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SKIPPED_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _SKIPPED}
@@ -74,25 +89,39 @@ class Element:
     depth: int
     zone: Zone
     is_link: bool
+    is_mute: bool = False
+    may_wrap_page: bool = False
+    first_block: int = 0
     holder: "Element | None" = None
     plain_chars: int = 0
+    content_marks: int = 0
     has_landmark: bool = False
 
 
 @dataclass(slots=True)
 class TextBlock:
-    """Text between two block-level tags, decoded, with single spaces."""
+    """Text between two block-level tags, decoded, with single spaces.
+
+    ``has_paragraphs`` tells whether doubled line breaks part it, as on pages without ``p`` tags.
+    """
 
     text: str
-    link_share: float
+    plain_chars: int
+    has_paragraphs: bool
     element: Element
 
+    @property
+    def link_share(self) -> float:
+        """The share of the text that lies inside links; ``plain_chars`` counts the rest."""
+        return 1 - self.plain_chars / len(self.text)
+
 
 def parse_blocks(html: str) -> tuple[list[TextBlock], list[Element]]:
     """Return a page's blocks and elements in page order; the first element is the root.
 
     An element's ``plain_chars`` counts the text outside links in its whole subtree, and
-    ``has_landmark`` tells whether an ``h1`` or a ``main`` element lies there.
+    ``content_marks`` the elements there that announce content. ``has_landmark`` tells whether an
+    ``h1`` or a ``main`` element lies there. Inline text that no browser shows is left out.
     """
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
@@ -106,12 +135,13 @@ def parse_blocks(html: str) -> tuple[list[TextBlock], list[Element]]:
             builder.end(tag)
         elif tag not in _SKIPPED:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not _SELF_CLOSING.search(attributes):
             position = _SKIPPED_ENDS[tag].search(html, position).end()
     builder.add_text(html[position:])
     builder.end_block()
     for element in reversed(builder.elements[1:]):
         element.parent.plain_chars += element.plain_chars
+        element.parent.content_marks += element.content_marks
         element.parent.has_landmark |= element.has_landmark
     return builder.blocks, builder.elements
 
@@ -128,7 +158,7 @@ class _TreeBuilder:
         self._link_chars = 0
 
     def add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._current.is_mute:
             self._parts.append(_decode(raw))
             if self._current.is_link:
                 self._link_chars += len(self._parts[-1].strip())
@@ -140,16 +170,13 @@ class _TreeBuilder:
                 if self._current.holder.tag == ended:
                     self._close(self._current.holder)
         if tag in _VOID:
-            self.add_text(" " if tag == "br" else "")
+            self.add_text(_LINE_BREAK if tag == "br" else "")
             return
-        parent = self._current
-        is_link = "href" in attributes.lower() if tag == "a" else parent.is_link
-        element = Element(tag, parent, parent.depth + 1, _zone(tag, attributes), is_link)
-        element.has_landmark = tag in ("h1", "main")
-        element.holder = parent.holder
-        if tag in _BLOCKS or element.zone is Zone.BOILERPLATE:
+        element = self._new_element(tag, attributes)
+        if tag in _BLOCKS or (element.zone is Zone.BOILERPLATE and not element.is_mute):
             self.end_block()
             element.holder = element
+        element.first_block = len(self.blocks)
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
@@ -169,12 +196,40 @@ class _TreeBuilder:
     def end_block(self) -> None:
         if not self._parts:
             return
-        if text := " ".join("".join(self._parts).split()):
-            link_chars, holder = min(self._link_chars, len(text)), self._current.holder
-            holder.plain_chars += len(text) - link_chars
-            self.blocks.append(TextBlock(text, link_chars / len(text), holder))
+        whole = "".join(self._parts)
+        if text := " ".join(whole.split()):
+            plain_chars, holder = max(len(text) - self._link_chars, 0), self._current.holder
+            holder.plain_chars += plain_chars
+            if holder.tag in HEADINGS and _BOX_HEADING.fullmatch(text):
+                self._mark_box(holder.parent)
+            has_paragraphs = bool(_BLANK_LINE.search(whole))
+            self.blocks.append(TextBlock(text, plain_chars, has_paragraphs, holder))
         self._parts, self._link_chars = [], 0
 
+    def _new_element(self, tag: str, attributes: str) -> Element:
+        parent = self._current
+        # Inside a listing, classes such as "comment" only colour the code.
+        is_code = tag == "span" and (self._open["pre"] or self._open["code"])
+        zone, is_hidden, may_wrap_page = _read_markup(tag, "" if is_code else attributes)
+        return Element(
+            tag,
+            parent,
+            parent.depth + 1,
+            zone,
+            is_link="href" in attributes.lower() if tag == "a" else parent.is_link,
+            is_mute=parent.is_mute or (is_hidden and tag not in _BLOCKS),
+            may_wrap_page=may_wrap_page,
+            holder=parent.holder,
+            content_marks=int(zone > Zone.UNMARKED),
+            has_landmark=tag in ("h1", "main"),
+        )
+
+    def _mark_box(self, box: Element) -> None:
+        """Take an unmarked container for boilerplate if the block being ended is its first."""
+        is_unmarked = box.zone is Zone.UNMARKED and box.tag in ("div", "section")
+        if is_unmarked and box.first_block == len(self.blocks):
+            box.zone = Zone.BOILERPLATE
+
     def _close(self, element: Element) -> None:
         while self._current is not element.parent:
             self._open[self._current.tag].pop()
@@ -190,18 +245,34 @@ def _decode(raw: str) -> str:
 
 
 @lru_cache(maxsize=512)
-def _zone(tag: str, attributes: str) -> Zone:
+def _read_markup(tag: str, attributes: str) -> tuple[Zone, bool, bool]:
+    """Return an element's own zone, whether it is hidden, and whether it may wrap a whole page."""
     if tag in ("html", "body"):
-        return Zone.UNMARKED
+        return Zone.UNMARKED, False, True
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    words: set[str] = set()
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = map(str.lower, _WORD.findall(name))
-        words.update(takewhile(lambda word: word not in _STATE_WORDS, parts))
-    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    words = _naming_words(tag, values)
+    is_hidden = (
+        tag in _UNSHOWN
+        or "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or bool(_HIDING_STYLE.search(values.get("style", "")))
+    )
     is_page_header = words & _HEADER_WORDS and not words & _CONTENT_WORDS and tag not in HEADINGS
-    if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
-        return Zone.BOILERPLATE
+    if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS:
+        return Zone.BOILERPLATE, is_hidden, tag == "form"
+    if telling := words & _BOILERPLATE_WORDS:
+        return Zone.BOILERPLATE, False, telling <= _LAYOUT_WORDS
     if tag == "article" or values.get("itemprop") == "articleBody":
-        return Zone.ARTICLE
-    return Zone.MAIN if tag == "main" or words & _CONTENT_WORDS else Zone.UNMARKED
+        return Zone.ARTICLE, False, True
+    return Zone.MAIN if tag == "main" or words & _CONTENT_WORDS else Zone.UNMARKED, False, True
+
+
+def _naming_words(tag: str, values: dict[str, str]) -> set[str]:
+    """The words that say what an element is. A heading's id only repeats its text."""
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    words: set[str] = set()
+    for name in " ".join(values.get(key, "") for key in keys).split():
+        parts = [word.lower() for word in _WORD.findall(name)]
+        if _STATE_ENDINGS.isdisjoint(parts[-1:]):
+            words.update(takewhile(lambda word: word not in _STATE_WORDS, parts))
+    return words

@@ -21,18 +21,21 @@ PRIOR_WEIGHTS = {
     "link_share": -4.0,
     "ends_sentence": 0.5,
     "is_prose_element": 1.0,
-    "parent_share_of_page": 3.0,
+    "family_share_of_page": 3.0,
 }
 
 _PROSE_ELEMENTS = HEADINGS | {"p", "blockquote", "pre"}
 _SENTENCE_ENDS = ".!?…。\"”"
 _MOST_FROM_SHAPE = 3.0
-_IN_BOILERPLATE = -8.0
+# A block with all of a page's text counts as this many more, lest two small ones outvote it.
+_WEIGHT_OF_BULK = 2.0
+_IN_BOILERPLATE = -12.0
 _IN_CONTENT = 4.0
 _LINKS_IN_CONTENT = -3.0
 _BESIDE_CONTENT = {Zone.UNMARKED: -4.0, Zone.MAIN: -2.0}
 _ADJACENT = 3.0
 _SAME_PARENT = 0.5
+_LOOSENED_BY_CONTRAST = 0.5
 _FARTHEST_RELATIVE = 8
 _UNITS_PER_COST = 20
 
@@ -43,13 +46,14 @@ class PageGraph:
     def __init__(self, html: str):
         self.blocks, elements = parse_blocks(html)
         self._plain_chars = max(elements[0].plain_chars, 1)
-        for element in elements[1:]:
-            element.zone = self._inherited_zone(element)
+        _pass_zones_down(elements)
         self._content_zone = self._find_content_zone()
 
     def main_text(self, weights: np.ndarray) -> str:
         """Join the blocks on the content side of the minimum cut."""
         from_shape = np.clip(self.features() @ weights, -_MOST_FROM_SHAPE, _MOST_FROM_SHAPE)
+        sizes = np.array([block.plain_chars for block in self.blocks])
+        from_shape *= 1 + _WEIGHT_OF_BULK * sizes / self._plain_chars
         costs = from_shape + [self._markup_cost(block) for block in self.blocks]
         capacities = np.rint(costs * _UNITS_PER_COST).astype(int).tolist()
         is_content = source_side(capacities, self._smoothness_edges())
@@ -57,14 +61,19 @@ class PageGraph:
 
     def features(self) -> np.ndarray:
         """Return a row per block, in the order of ``PRIOR_WEIGHTS``. None looks at zones."""
+        # A family's text stands directly in a container or in one of its children.
+        family_chars = Counter()
+        for block in self.blocks:
+            family_chars[block.element] += block.plain_chars
+            family_chars[block.element.parent] += block.plain_chars
         rows = [
             (
                 1.0,
                 math.log(min(block.text.count(" ") + 1, 100)),
                 block.link_share,
                 block.text[-1] in _SENTENCE_ENDS,
-                block.element.tag in _PROSE_ELEMENTS,
-                _container(block.element).plain_chars / self._plain_chars,
+                block.element.tag in _PROSE_ELEMENTS or block.has_paragraphs,
+                family_chars[_container(block.element)] / self._plain_chars,
             )
             for block in self.blocks
         ]
@@ -77,20 +86,11 @@ class PageGraph:
             settled[Zone.MAIN] = True
         return [settled.get(block.element.zone) for block in self.blocks]
 
-    def _inherited_zone(self, element: Element) -> Zone:
-        """Boilerplate passes down, except from what wraps the page or heads the article."""
-        own, outer = element.zone, element.parent.zone
-        if own is Zone.BOILERPLATE and element.has_landmark and element.tag != "header":
-            own = Zone.UNMARKED if 3 * element.plain_chars > 2 * self._plain_chars else own
-        elif element.tag == "h1" and element.parent.tag == "header":
-            outer = Zone.ARTICLE if element.parent.parent.zone is Zone.ARTICLE else outer
-        return Zone.BOILERPLATE if Zone.BOILERPLATE in (own, outer) else max(own, outer)
-
     def _find_content_zone(self) -> Zone:
         """Return the most specific zone with the title or a quarter of the candidate text."""
         sizes, titled = Counter(), set()
         for block in self.blocks:
-            sizes[block.element.zone] += len(block.text) * (1 - block.link_share)
+            sizes[block.element.zone] += block.plain_chars
             if block.element.tag == "h1":
                 titled.add(block.element.zone)
         candidates = sizes.total() - sizes[Zone.BOILERPLATE]
@@ -111,19 +111,51 @@ class PageGraph:
         for number, block in enumerate(self.blocks):
             element, before = block.element, self.blocks[number - 1].element
             if number and before.zone is element.zone:
-                strength = _ADJACENT / max(_tree_distance(before, element), 2)
-                yield number - 1, number, round(strength * _UNITS_PER_COST)
+                strength = _ADJACENT / (2 + _tree_distance(_container(before), _container(element)))
+                yield self._edge(number - 1, number, strength)
             family = _container(element), element.zone
             if family in last_under:
-                yield last_under[family], number, round(_SAME_PARENT * _UNITS_PER_COST)
+                yield self._edge(last_under[family], number, _SAME_PARENT)
             last_under[family] = number
 
+    def _edge(self, a: int, b: int, strength: float) -> tuple[int, int, int]:
+        """Where the markup tells nothing, a change from links to prose is a likely border."""
+        if self.blocks[a].element.zone is Zone.UNMARKED:
+            contrast = abs(self.blocks[a].link_share - self.blocks[b].link_share)
+            strength *= 1 - _LOOSENED_BY_CONTRAST * contrast
+        return a, b, round(strength * _UNITS_PER_COST)
+
+
+def _pass_zones_down(elements: list[Element]) -> None:
+    """Boilerplate passes down, except from what wraps the page and to the content's headings."""
+    root = elements[0]
+    heading_zones: dict[Element, Zone] = {}
+    for element in elements[1:]:
+        own, outer = element.zone, element.parent.zone
+        if element.tag == "header":
+            if outer is Zone.ARTICLE or element.parent.tag in ("main", "section"):
+                heading_zones[element] = outer
+        elif own is Zone.BOILERPLATE:
+            own = Zone.UNMARKED if _wraps_page(element, root) else own
+        elif element.parent in heading_zones:
+            heading_zones[element] = heading_zones[element.parent]
+            outer = heading_zones[element] if element.tag in HEADINGS else outer
+        element.zone = Zone.BOILERPLATE if Zone.BOILERPLATE in (own, outer) else max(own, outer)
+
+
+def _wraps_page(element: Element, root: Element) -> bool:
+    """Tell whether an element holds most of the text, and a landmark or all marked content."""
+    holds_content = element.may_wrap_page and element.content_marks == root.content_marks > 0
+    holds_most_text = 3 * element.plain_chars > 2 * root.plain_chars
+    return holds_most_text and (element.has_landmark or holds_content)
+
 
 def _container(element: Element) -> Element:
-    """The parent, unless that is the whole page and the element is no paragraph."""
+    """The parent, unless the element is a region itself: a table cell or a top-level box."""
     parent = element.parent
     is_top_level = parent is None or parent.tag in ("", "html", "body")
-    return element if is_top_level and element.tag not in _PROSE_ELEMENTS else parent
+    is_region = element.tag == "td" or (is_top_level and element.tag not in _PROSE_ELEMENTS)
+    return element if is_region else parent
 
 
 def _tree_distance(a: Element, b: Element) -> int:

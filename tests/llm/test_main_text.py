@@ -1,5 +1,6 @@
 """Main-text extraction. The pages, broken ones included, are made up for the tests."""
 
+import random
 from itertools import product
 
 import numpy as np
@@ -34,11 +35,43 @@ EXPECTED = {
     "<script>'</p><p>x'</script><!-- <p>y -->"
     "<span hidden>z</span><style>p{}": "unbroken &lt; 😀 1 < 2",
     f"<div class=content-with-sidebar><p>{A}<div class=sidebar><p>{NOISE}</div></div>": A,
+    # Wrappers that only look like boilerplate, and boilerplate that only looks like a wrapper.
+    f"<div class=right-sidebar><article><h2>T</h2><p>{A}</article><aside>{NOISE}": f"T {A}",
+    f"<article class='post comments-open'><h2>T</h2><p>{A}</article><footer>{NOISE}": f"T {A}",
+    f"<form><div class=content><h2>T</h2><p>{A}</div><footer>x</footer></form>": f"T {A}",
+    f"<article><p>Brief.</article><div class=sidebar><article><p>{NOISE}": "Brief.",
+    f"<div id=comments><article><p>{NOISE}</article></div>": "",
+    # Headings of the content.
+    f"<main><header><h1>T</h1></header><p>{A}</main>": f"T {A}",
+    f"<article><header><div><h2>T</h2></div><nav><h3>Menu</h3></nav></header><p>{A}"
+    f"<section><header><h3>Part</h3></header><p>{B}": f"T {A} Part {B}",
+    f"<article><p>{A}<h2 id=related-work>Related work</h2><p>{B}": f"{A} Related work {B}",
+    # Boxes known by their heading alone.
+    f"<article><p>{A}<section><h3>2 Comments</h3><p>{NOISE}</section><p>{B}": f"{A} {B}",
+    f"<article><div><p>{A}<h2>Comments</h2><p>{B}</div>": f"{A} Comments {B}",
+    # What a browser shows, and what it does not.
+    f"<article><pre>x <span class=comment># one</span></pre><p>{A}": f"x # one {A}",
+    "<article><p>un<span hidden>x</span>broken<video>No player.</video><i aria-hidden=true>*</i>"
+    "<script src=/a/b/>var x;</script><svg/> end": "unbroken end",
+    f"<table><tr><td><a href=a>Home</a><br><a href=b>News</a><td>{A}<br><br>{B}."
+    f"<tr><td>Since 2001</table>": f"{A} {B}.",
     f"<nav>{LINKS}</nav>": "",
     A: A,
     "": "",
 }
 
+# Layouts whose markup says little or nothing about where the article is.
+UNSEEN_LAYOUTS = {
+    "opaque_classes": "<div class=a1>{links}</div><div class=b2>{aside}</div>"
+    "<div class=c3>{title}{paragraphs}</div><div class=d4>{links}</div><div>{footer}</div>",
+    "comments": "<div>{links}</div><div>{title}{paragraphs}</div>"
+    "<div><h3>Comments</h3><div><b>Kim</b><p>{aside}</div></div><div>{footer}</div>",
+    "table": "<table><tr><td>{links}<td>{title}{paragraphs}<td>{aside}<tr><td>{footer}</table>",
+    "boxes": "<nav>{links}</nav><div>{title}{boxes}</div><footer>{footer}</footer>",
+    "line_breaks": "<div>{links}</div><div>{title}{lines}</div><div>{footer}</div>",
+    "flat": "<nav>{links}</nav>{title}{paragraphs}<footer>{footer}</footer>",
+}
+
 
 def pages(spark, htmls):
     schema = {"page_id": "bigint", "html": "string", "text": "string"}
@@ -92,6 +125,35 @@ def test_marked_pages_teach_the_classifier_about_unmarked_ones(spark):
         assert PageGraph(html).main_text(weights) == text
 
 
+@pytest.fixture(scope="module")
+def crawl_weights(spark, small_dir):
+    return fit_block_classifier(spark.read.parquet(f"{small_dir}/pages.parquet"))
+
+
+@pytest.mark.parametrize("layout", UNSEEN_LAYOUTS)
+def test_nine_in_ten_pages_of_an_unseen_layout_are_extracted_exactly(crawl_weights, layout):
+    chance = random.Random(1)
+
+    def words(count):
+        return " ".join(prose(chance.random(), count).split())
+
+    def is_exact():
+        title = words(6)
+        body = [words(chance.choice([3, 12, 40, 90])) for _ in range(chance.choice([1, 2, 5, 12]))]
+        html = UNSEEN_LAYOUTS[layout].format(
+            title=f"<h1>{title}</h1>",
+            paragraphs="".join(f"<p>{text}</p>" for text in body),
+            boxes="".join(f"<div>{text}</div>" for text in body),
+            lines="<br><br>".join(body),
+            links=LINKS,
+            aside=words(14),
+            footer=words(12),
+        )
+        return PageGraph(html).main_text(crawl_weights) == " ".join([title, *body])
+
+    assert sum(is_exact() for _ in range(200)) >= 180
+
+
 def test_null_and_repeated_rows(spark):
     rows = pages(spark, [*EXPECTED, None])
     found = values(with_main_text(rows.union(rows).coalesce(2)), "page_id", "text")
