@@ -3,22 +3,22 @@
 A multinomial logistic regression over the presence of words and word pairs gives every paragraph
 a family or ``unknown``. Its temperature and the weight of ``unknown`` are calibrated on held-out
 paragraphs. A prediction is confirmed if the paragraph holds most of one of the family's wordings.
+
+The model goes into the plan as constants, so the scan reads each text once and shuffles nothing.
 """
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.columns import document_key, let, whole_text
+from claimlens.llm.columns import let, whole_text
 from claimlens.llm.licence_texts import UNKNOWN, wordings
 from claimlens.llm.selection import bounded_sample
-from claimlens.operators.joins import lookup
 from claimlens.sources.scratch import staged
 
 BACKGROUND_PARAGRAPHS = 3000
@@ -28,7 +28,7 @@ LEAST_TEMPLATE_SHARE = 0.8
 # A blank line, or a line break after a sentence's end; other breaks only wrap the text.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F]+"
-# N-grams of these words alone say nothing. Without them most prose never reaches the shuffle.
+# N-grams of these words alone say nothing. Without them most prose need not be scored.
 _FUNCTION_WORDS = frozenset(
     "a all an and any are as at be by for in is it not of on or that the this to was with".split()
 )
@@ -59,9 +59,10 @@ def fit_licence_model(
 
     At most ``background_paragraphs`` of ``docs`` that resemble no wording serve as ``unknown``.
     """
-    spark = docs.sparkSession
-    known = _constant_rows(spark, wordings(), family="string", text="string")
-    known = known.select("family", "text", _words(F.col("text")).alias("words"))
+    listed = [{"family": family, "text": text} for family, text in wordings()]
+    rows = F.inline(_constant(listed, "array<struct<family: string, text: string>>"))
+    known = docs.sparkSession.range(1, numPartitions=1).select(rows)
+    known = known.withColumn("words", _words(F.col("text")))
     families = [UNKNOWN, *sorted({family for family, _ in wordings()} - {UNKNOWN})]
     vocabulary, templates = _vocabulary_and_templates(known)
 
@@ -107,60 +108,70 @@ def scan_licences(
     ``probability``, ``template_share`` and ``is_confirmed``. Null and empty texts have no notices,
     and repeated rows are each reported.
     """
-    spark = docs.sparkSession
-    templates = _constant_rows(
-        spark, list(model.templates.items()), family="string", templates="array<array<int>>"
-    )
-    predicted = _classify(docs, model).where(F.col("probability") >= least_probability)
-    share = _best_share(F.col("templates"), F.col("features"))
-    compared = predicted.join(F.broadcast(templates), "family").withColumn("template_share", share)
-    is_confirmed = (F.col("template_share") >= least_template_share).alias("is_confirmed")
-    notice = F.struct("paragraph", "family", "probability", "template_share", is_confirmed)
-    found = compared.groupBy("key").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
-
-    notices = F.coalesce("notices", F.array())
-    confirmed = F.filter(notices, lambda notice: notice["is_confirmed"])["family"]
-    return lookup(docs.select(document_key().alias("key")), found, "key").select(
-        "key.doc_id",
-        F.sort_array(F.array_distinct(confirmed)).alias("licences"),
-        notices.alias("notices"),
-    )
 
+    def judge(paragraph: Column, number: Column) -> Column:
+        def with_features(features: Column) -> Column:
+            notice = _notice(number, features, model, least_template_share)
+            return F.when(F.size(features) > 0, notice)
 
-def _classify(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Return the likeliest ``family`` of each paragraph that has any of the model's n-grams."""
-    table = _constant_rows(
-        docs.sparkSession,
-        list(zip(range(len(model.vocabulary)), model.vocabulary, model.weights.round(5).tolist())),
-        feature="int",
-        ngram="string",
-        weights="array<double>",
-    )
-    table = F.broadcast(staged(table))
-    ngrams = docs.select(document_key().alias("key"), _paragraphs()).select(
-        "key", "paragraph", F.explode(_ngrams(_words(F.col("text")))).alias("ngram")
-    )
-    present = ngrams.join(table.select("ngram", "feature"), "ngram").drop("ngram")
-    weighted = present.distinct().join(table, "feature")
-    logits = (F.sum(F.col("weights")[n]) + b for n, b in enumerate(model.intercepts.tolist()))
-    scored = weighted.groupBy("key", "paragraph").agg(
-        F.array(*logits).alias("logits"), F.collect_list("feature").alias("features")
-    )
+        return let(_features(_words(paragraph), model.vocabulary), with_features)
 
-    def odds(top: Column) -> Column:
-        return F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
+    def is_notice(judged: Column) -> Column:
+        return (judged["family"] != UNKNOWN) & (judged["probability"] >= least_probability)
 
-    best = F.array_position("logits", F.array_max("logits")).cast("int")
-    return scored.withColumns(
-        {
-            "family": F.element_at(F.lit(model.families), best),
-            "probability": 1 / let(F.array_max("logits"), odds),
-        }
+    notices = F.filter(F.transform(_paragraphs(), judge), is_notice)
+    confirmed = F.filter("notices", lambda notice: notice["is_confirmed"])["family"]
+    return docs.select("doc_id", notices.alias("notices")).select(
+        "doc_id", F.sort_array(F.array_distinct(confirmed)).alias("licences"), "notices"
     )
 
 
+def _features(words: Column, vocabulary: list[str]) -> Column:
+    """The numbers of the n-grams of ``vocabulary`` in ``words``. Only known words start a pair."""
+    first_words = sorted({ngram.split(" ")[0] for ngram in vocabulary})
+
+    def candidates(words: Column) -> Column:
+        def starting_at(place: Column) -> Column:
+            word = words[place]
+            return F.array(word, F.concat(word, F.lit(" "), F.get(words, place + 1)))
+
+        places = F.sequence(F.lit(0), F.size(words))
+        starts = F.filter(places, lambda place: F.get(words, place).isin(first_words))
+        return F.array_distinct(F.flatten(F.transform(starts, starting_at)))
+
+    listed = _constant(vocabulary, "array<string>")
+    present = F.filter(let(words, candidates), lambda ngram: ngram.isin(vocabulary))
+    return F.transform(present, lambda ngram: F.array_position(listed, ngram).cast("int") - 1)
+
+
+def _notice(number: Column, features: Column, model: LicenceModel, least_share: float) -> Column:
+    """A paragraph's likeliest family, and how well it matches that family's wordings."""
+    weights = _constant(model.weights.round(5).tolist(), "array<array<double>>")
+    by_family = [model.templates.get(family, []) for family in model.families]
+    templates = _constant(by_family, "array<array<array<int>>>")
+
+    def add(logits: Column, feature: Column) -> Column:
+        return F.zip_with(logits, weights[feature], lambda logit, weight: logit + weight)
+
+    def described(logits: Column) -> Column:
+        top = F.array_max(logits)
+        best = F.array_position(logits, top) - 1
+        odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
+        share = _best_share(templates[best], features)
+        return F.struct(
+            number.alias("paragraph"),
+            F.lit(model.families)[best].alias("family"),
+            (1 / odds).alias("probability"),
+            share.alias("template_share"),
+            (share >= least_share).alias("is_confirmed"),
+        )
+
+    intercepts = _constant(model.intercepts.tolist(), "array<double>")
+    return let(F.aggregate(features, intercepts, add), described)
+
+
 def _paragraphs() -> Column:
-    return F.posexplode(F.split(whole_text(), _PARAGRAPH_BREAK)).alias("paragraph", "text")
+    return F.split(whole_text(), _PARAGRAPH_BREAK)
 
 
 def _words(text: Column) -> Column:
@@ -216,20 +227,18 @@ def _background(docs: DataFrame, size: int, word_pairs: list[list[str]]) -> Data
     """Up to ``size`` paragraphs with under half of any wording, as examples of ``unknown``."""
     some = bounded_sample(docs.select("doc_id", "text"), size, "doc_id", "text")
     draw = F.xxhash64("text")
-    paragraphs = some.select(_paragraphs()).select("text").distinct().orderBy(draw).limit(size)
-    examples = paragraphs.select(
+    paragraphs = some.select(F.explode(_paragraphs()).alias("text")).distinct()
+    drawn = paragraphs.orderBy(draw).limit(size)
+    examples = drawn.select(
         F.lit(UNKNOWN).alias("family"),
         _ngrams(_words(F.col("text"))).alias("ngrams"),
         (F.pmod(draw, F.lit(_HELD_OUT_ONE_IN)) == 1).alias("is_held_out"),
     )
-    templates = F.from_json(F.lit(json.dumps(word_pairs)), "array<array<string>>")
+    templates = _constant(word_pairs, "array<array<string>>")
     present = F.array_intersect(F.array_distinct(F.flatten(templates)), F.col("ngrams"))
     return examples.where(let(present, lambda pairs: _best_share(templates, pairs)) < 0.5)
 
 
-def _constant_rows(spark: SparkSession, rows: Sequence[Sequence], **types: str) -> DataFrame:
-    """Turn a few rows into a DataFrame inside the JVM, without starting a Python worker."""
-    records = json.dumps([dict(zip(types, row)) for row in rows])
-    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    parsed = F.from_json(F.lit(records), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+def _constant(values: list, data_type: str) -> Column:
+    """A large literal. It travels as one text, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

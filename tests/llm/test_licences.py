@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from claimlens.llm.licences import calibrate, fit_licence_model, scan_licences
+from claimlens.sources.scratch import staged
 from tests.llm.texts import ODD_TEXTS, prose
 
 UNSEEN = {
@@ -57,6 +58,12 @@ def test_odd_texts_have_no_notice_but_the_end_of_a_long_one_is_read(documents, m
     assert last.licences == ["proprietary"]
 
 
+def test_the_scan_shuffles_nothing_and_parses_its_model_once(documents, model, capsys):
+    scan_licences(staged(documents(["text"])), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "from_json" not in plan
+
+
 def test_calibration_recovers_the_temperature_and_the_weight_of_unknown():
     chance = np.random.default_rng(1)
     true = chance.normal(size=(5_000, 3))
