@@ -40,6 +40,10 @@ TAGGED_TURNS = ChatTemplate(
 PART_TURNS = 256
 
 _TAGGED_TURN = re.compile("<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
+_FORMATTED_COLUMNS = (
+    "first_turn long, text string, loss_spans array<struct<start: long, end: long>>,"
+    " is_whole boolean"
+)
 _SUMMARY_COLUMNS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -50,9 +54,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` with a compiled template.
 
-    A conversation of up to ``part_turns`` becomes one row: ``conv_id``, ``first_turn`` (0),
-    ``text`` and ``loss_spans`` in code points. A longer one is rendered in parts by many tasks;
-    its texts, joined in the order of ``first_turn``, are the whole rendering.
+    A conversation of up to ``part_turns`` becomes one row that ``is_whole``: ``conv_id``,
+    ``first_turn`` (0), ``text`` and ``loss_spans`` in code points. A longer one is rendered in
+    parts by many tasks; its texts, joined in the order of ``first_turn``, are the whole rendering.
 
     Turns go by number, nulls last, then by role and text. Null roles and texts are empty, repeated
     rows are repeated turns, and rows without a ``conv_id`` form one conversation.
@@ -69,6 +73,7 @@ def format_conversations(
                     "first_turn": first,
                     "text": "".join(output.parts),
                     "loss_spans": output.loss_spans,
+                    "is_whole": total is None,
                 }
                 first += len(part)
 
@@ -77,24 +82,27 @@ def format_conversations(
         .repartition("conv_id", "first")
         .sortWithinPartitions("conv_id", "first", F.asc_nulls_last("turn"), "role", "text")
     )
-    columns = "first_turn long, text string, loss_spans array<struct<start: long, end: long>>"
-    return map_rows(ordered, render, f"{_id_column(turns)}, {columns}")
+    return map_rows(ordered, render, f"{_id_column(turns)}, {_FORMATTED_COLUMNS}")
 
 
 def summarize_formatted(formatted: DataFrame) -> DataFrame:
     """Read conversations back from their ``TAGGED_TURNS`` text, to prove that nothing was lost.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is sequential, so
-    a conversation's parts stream through one task, which holds a few of them at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss spans.
+
+    Whole conversations are read where they lie. A digest is sequential, so the parts of a long one
+    are shuffled to stream through one task, which holds a few of them at a time.
     """
 
     def summarize(rows: Iterator[dict]) -> Iterator[dict]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
             yield {"conv_id": conv_id} | _summary(parts)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return map_rows(ordered, summarize, f"{_id_column(formatted)}, {_SUMMARY_COLUMNS}")
+    stored, columns = staged(formatted), f"{_id_column(formatted)}, {_SUMMARY_COLUMNS}"
+    whole, parts = stored.where("is_whole"), stored.where("NOT is_whole")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_rows(whole, summarize, columns).union(map_rows(ordered, summarize, columns))
 
 
 def _id_column(rows: DataFrame) -> str:

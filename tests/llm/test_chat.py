@@ -118,3 +118,12 @@ def test_long_conversations_are_rendered_in_parts_that_join_up(either_spark):
     for conv_id, some in conversations.items():
         whole, _ = rendered(template, [("user", text) for _, text in some])
         assert "".join(text for owner, _, text in found if owner == conv_id) == whole
+
+
+def test_digests_do_not_depend_on_how_conversations_are_parted(spark):
+    roles = ("user", "assistant")
+    rows = [(size, n, roles[n % 2], f"<turn>{n}") for size in (1, 4, 5, 40) for n in range(size)]
+    parted = format_conversations(turns(spark, rows), part_turns=4)
+    assert set(values(parted.where("is_whole"), "conv_id")) == {1, 4}
+    expected = summarize_formatted(format_conversations(turns(spark, rows))).collect()
+    assert sorted(summarize_formatted(parted).collect()) == sorted(expected)
