@@ -44,22 +44,26 @@ def ascii_lower(text: Column) -> Column:
 def running_sums(numbers: Column) -> Column:
     """The inclusive running sums of an integer array.
 
-    Block totals keep this fast on long arrays, where appending to an accumulator is quadratic.
+    Each sum starts from that of the blocks before its own, which is computed once per block.
+    Appending to an accumulator instead would copy the whole array at every step.
     """
 
     def total(values: Column, first: Column | int, count: Column | int) -> Column:
         return F.aggregate(F.slice(values, first, count), F.lit(0), lambda a, b: a + b)
 
+    def before_each(blocks: Column) -> Column:
+        return F.transform(blocks, lambda _, index: total(blocks, 1, index))
+
     def sums(values: Column) -> Column:
-        def up_to(blocks: Column, index: Column) -> Column:
-            rest = index % _SUM_BLOCK
-            whole_blocks = total(blocks, 1, (index / _SUM_BLOCK).cast("int"))
-            return whole_blocks + total(values, index - rest + 1, rest + 1)
+        def up_to(carried: Column, index: Column) -> Column:
+            block, rest = (index / _SUM_BLOCK).cast("int"), index % _SUM_BLOCK
+            return carried[block] + total(values, index - rest + 1, rest + 1)
 
         firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_SUM_BLOCK))
+        blocks = F.transform(firsts, lambda first: total(values, first, _SUM_BLOCK))
         return let(
-            F.transform(firsts, lambda first: total(values, first, _SUM_BLOCK)),
-            lambda blocks: F.transform(values, lambda _, index: up_to(blocks, index)),
+            let(blocks, before_each),
+            lambda carried: F.transform(values, lambda _, index: up_to(carried, index)),
         )
 
     return let(numbers, sums)

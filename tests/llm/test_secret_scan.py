@@ -1,10 +1,12 @@
 """Secret scans. Every key, token and password here is made up for the test and opens nothing."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.llm.columns import running_sums
 from claimlens.llm.secret_scan import peak_entropy, redact_secrets, with_secrets
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS
@@ -29,6 +31,14 @@ def test_shaped_secrets_equal_those_of_plain_patterns(documents):
         assert [span for span in spans if span[0] != "entropy"] == brute_force.shaped_secrets(text)
 
 
+def test_running_sums_carry_over_from_block_to_block(spark):
+    sizes = [0, 1, 127, 128, 129, 256, 50_000]
+    numbers = F.slice(F.sequence(F.lit(0), F.col("size")), 2, F.col("size"))
+    rows = spark.range(1).select(F.explode(F.lit(sizes)).alias("size"))
+    found = dict(rows.select("size", running_sums(numbers)).collect())
+    assert found == {size: list(accumulate(range(1, size + 1))) for size in sizes}
+
+
 def test_incremental_entropy_equals_counting_each_window(documents):
     chance = random.Random(2)
     texts = ["".join(chance.choices(RANDOM[:k], k=chance.randint(8, 60))) for k in range(1, 25)]
