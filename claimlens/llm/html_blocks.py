@@ -29,7 +29,7 @@ _SKIPPED = _names("iframe noscript script style svg template textarea title")
 _UNSHOWN = _names("audio canvas datalist noembed noframes object video")
 _BLOCKS = HEADINGS | _names(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form header hgroup hr html li main menu nav ol p pre section"
+    " figcaption figure footer form header hgroup hr html li main menu nav ol p pre search section"
     " summary table tbody td tfoot th thead tr ul"
 )
 # Open elements that the start of another one ends, innermost first.
@@ -43,13 +43,14 @@ _ENDED_BY = {
 }
 
 # Tags, and words in classes, ids and roles, that announce boilerplate or content.
-_BOILERPLATE_TAGS = _names("aside button dialog footer form header label menu nav select")
+_BOILERPLATE_TAGS = _names("aside button dialog footer form header label menu nav search select")
 _BOILERPLATE_WORDS = _names(
-    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
-    " copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar navigation"
-    " newsletter notice pagination paywall popup promo recommended related replies reply respond"
-    " share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog banner"
+    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu menubar modal"
+    " nav navbar navigation newsletter notice notices notification pagination paywall popup promo"
+    " recommended related replies reply respond share sharing side sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar widget"
 )
 # These also name the layout of a whole page, as in "right-sidebar".
 _LAYOUT_WORDS = _names("side sidebar widget")
@@ -65,6 +66,13 @@ _BOX_HEADING = re.compile(
     r"|related (articles|posts|stories)|share this|sponsored( links)?|you may also like):?",
     re.IGNORECASE,
 )
+# Those of them that announce readers' comments even where no box holds these.
+_COMMENTS_HEADING = re.compile(
+    r"((\d+|reader) (comments?|replies)|(comments|replies) \(\d+\)|leave a (comment|reply)):?",
+    re.IGNORECASE,
+)
+# Bylines and dates are shorter than this.
+_LEAST_BODY_CHARS = 80
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
@@ -96,6 +104,7 @@ class Element:
     plain_chars: int = 0
     content_marks: int = 0
     has_landmark: bool = False
+    comments_follow: bool = False
 
 
 @dataclass(slots=True)
@@ -156,6 +165,7 @@ class _TreeBuilder:
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
+        self._last_body_block = -1
 
     def add_text(self, raw: str) -> None:
         if raw and not self._current.is_mute:
@@ -201,7 +211,9 @@ class _TreeBuilder:
             plain_chars, holder = max(len(text) - self._link_chars, 0), self._current.holder
             holder.plain_chars += plain_chars
             if holder.tag in HEADINGS and _BOX_HEADING.fullmatch(text):
-                self._mark_box(holder.parent)
+                self._mark_box(holder, text)
+            if holder.tag not in HEADINGS and plain_chars >= _LEAST_BODY_CHARS:
+                self._last_body_block = len(self.blocks)
             has_paragraphs = bool(_BLANK_LINE.search(whole))
             self.blocks.append(TextBlock(text, plain_chars, has_paragraphs, holder))
         self._parts, self._link_chars = [], 0
@@ -211,6 +223,9 @@ class _TreeBuilder:
         # Inside a listing, classes such as "comment" only colour the code.
         is_code = tag == "span" and (self._open["pre"] or self._open["code"])
         zone, is_hidden, may_wrap_page = _read_markup(tag, "" if is_code else attributes)
+        # "3 Comments" may also be a numbered section, so the next heading ends what it announced.
+        parent.comments_follow &= tag not in HEADINGS and tag not in ("article", "main")
+        zone = Zone.BOILERPLATE if parent.comments_follow else zone
         return Element(
             tag,
             parent,
@@ -224,11 +239,19 @@ class _TreeBuilder:
             has_landmark=tag in ("h1", "main"),
         )
 
-    def _mark_box(self, box: Element) -> None:
-        """Take an unmarked container for boilerplate if the block being ended is its first."""
+    def _mark_box(self, heading: Element, text: str) -> None:
+        """Take an unmarked container for boilerplate if the ``heading`` is its first block.
+
+        Comments without a container are what follows their heading, if that comes after some body
+        text. Right under a title, it is only a counter.
+        """
+        box = heading.parent
         is_unmarked = box.zone is Zone.UNMARKED and box.tag in ("div", "section")
         if is_unmarked and box.first_block == len(self.blocks):
             box.zone = Zone.BOILERPLATE
+        elif _COMMENTS_HEADING.fullmatch(text):
+            heading.zone = Zone.BOILERPLATE
+            box.comments_follow = self._last_body_block >= box.first_block
 
     def _close(self, element: Element) -> None:
         while self._current is not element.parent:
@@ -258,7 +281,7 @@ def _read_markup(tag: str, attributes: str) -> tuple[Zone, bool, bool]:
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
     is_page_header = words & _HEADER_WORDS and not words & _CONTENT_WORDS and tag not in HEADINGS
-    if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS:
+    if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS or values.get("role") == "search":
         return Zone.BOILERPLATE, is_hidden, tag == "form"
     if telling := words & _BOILERPLATE_WORDS:
         return Zone.BOILERPLATE, False, telling <= _LAYOUT_WORDS

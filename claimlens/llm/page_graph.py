@@ -47,6 +47,7 @@ class PageGraph:
         self.blocks, elements = parse_blocks(html)
         self._plain_chars = max(elements[0].plain_chars, 1)
         _pass_zones_down(elements)
+        _set_other_articles_aside(elements, self.blocks)
         self._content_zone = self._find_content_zone()
 
     def main_text(self, weights: np.ndarray) -> str:
@@ -128,7 +129,7 @@ class PageGraph:
 
 def _pass_zones_down(elements: list[Element]) -> None:
     """Boilerplate passes down, except from what wraps the page and to the content's headings."""
-    root = elements[0]
+    root, has_open_article = elements[0], _has_open_article(elements)
     heading_zones: dict[Element, Zone] = {}
     for element in elements[1:]:
         own, outer = element.zone, element.parent.zone
@@ -136,18 +137,55 @@ def _pass_zones_down(elements: list[Element]) -> None:
             if outer is Zone.ARTICLE or element.parent.tag in ("main", "section"):
                 heading_zones[element] = outer
         elif own is Zone.BOILERPLATE:
-            own = Zone.UNMARKED if _wraps_page(element, root) else own
+            own = Zone.UNMARKED if _wraps_page(element, root, has_open_article) else own
         elif element.parent in heading_zones:
             heading_zones[element] = heading_zones[element.parent]
             outer = heading_zones[element] if element.tag in HEADINGS else outer
         element.zone = Zone.BOILERPLATE if Zone.BOILERPLATE in (own, outer) else max(own, outer)
 
 
-def _wraps_page(element: Element, root: Element) -> bool:
-    """Tell whether an element holds most of the text, and a landmark or all marked content."""
+def _has_open_article(elements: list[Element]) -> bool:
+    """Tell whether an article with some text lies outside all that is marked as boilerplate."""
+    outside = {elements[0]}
+    for element in elements[1:]:
+        if element.parent in outside and element.zone is not Zone.BOILERPLATE:
+            outside.add(element)
+    return any(element.zone is Zone.ARTICLE and element.plain_chars for element in outside)
+
+
+def _wraps_page(element: Element, root: Element, has_open_article: bool) -> bool:
+    """Tell whether an element holds most of the text, and a landmark or all marked content.
+
+    Beside an open article, a box of comments or the like stays one even if it has an ``h1``.
+    """
     holds_content = element.may_wrap_page and element.content_marks == root.content_marks > 0
+    holds_landmark = element.has_landmark and (element.may_wrap_page or not has_open_article)
     holds_most_text = 3 * element.plain_chars > 2 * root.plain_chars
-    return holds_most_text and (element.has_landmark or holds_content)
+    return holds_most_text and (holds_landmark or holds_content)
+
+
+def _set_other_articles_aside(elements: list[Element], blocks: list[TextBlock]) -> None:
+    """Where one article alone has a title and a body, the others are teasers or comments.
+
+    One that outweighs all the rest stays, since it may be the body under a title and a byline.
+    """
+    article_of: dict[Element, Element | None] = {}
+    for element in elements:
+        is_article = element.tag == "article"
+        article_of[element] = element if is_article else article_of.get(element.parent)
+    titled, body_chars = set(), Counter()
+    for block in blocks:
+        if block.element.zone is Zone.ARTICLE and (article := article_of[block.element]):
+            if block.element.tag == "h1":
+                titled.add(article)
+            body_chars[article] += 0 if block.element.tag in HEADINGS else block.plain_chars
+    if len(titled) != 1 or not any(body_chars[article] for article in titled):
+        return
+    total = body_chars.total()
+    others = {article for article, chars in body_chars.items() if 3 * chars <= 2 * total} - titled
+    for element, article in article_of.items():
+        if article in others:
+            element.zone = Zone.BOILERPLATE
 
 
 def _container(element: Element) -> Element:

@@ -49,6 +49,17 @@ EXPECTED = {
     # Boxes known by their heading alone.
     f"<article><p>{A}<section><h3>2 Comments</h3><p>{NOISE}</section><p>{B}": f"{A} {B}",
     f"<article><div><p>{A}<h2>Comments</h2><p>{B}</div>": f"{A} Comments {B}",
+    f"<article><p>{A}<h2>3 Comments</h2><p>{NOISE}<div><p>{NOISE}</div></article>": A,
+    f"<article><p>{A}<h2>Comments (1)</h2><p>{NOISE}<h2>Update</h2><p>{B}": f"{A} Update {B}",
+    f"<article><h1>T</h1><p>By Kim</p><h4>3 comments</h4><p>{A}": f"T By Kim {A}",
+    f"<article><p>{A}</article><section class=comments><h1>Talk</h1><p>{NOISE * 9}": A,
+    f"<main><search>Find</search><div role=search>Go</div><p>{A}<p class=disclaimer>{NOISE}": A,
+    # Teasers and comments that are articles too, and articles that are neither.
+    f"<main><article><h1>T</h1><p>{A}</article>{f'<article><h3>More</h3><p>{NOISE}</article>' * 3}"
+    "</main>": f"T {A}",
+    f"<article><h1>T</h1><p>{A}<section>{f'<article><p>{NOISE}</article>' * 3}": f"T {A}",
+    f"<article><h1>T</h1><p>By Kim</p><article><p>{A}</article></article>": f"T By Kim {A}",
+    f"<article><h2>1</h2><p>{A}</article><article><h2>2</h2><p>{B}</article>": f"1 {A} 2 {B}",
     # What a browser shows, and what it does not.
     f"<article><pre>x <span class=comment># one</span></pre><p>{A}": f"x # one {A}",
     "<article><p>un<span hidden>x</span>broken<video>No player.</video><i aria-hidden=true>*</i>"
