@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from claimlens.sources.shipping import ship_library
 
-SLICE_SIZE = 2 << 20
+# A function's working arrays are many times its slice, and the worker keeps that memory afterwards.
+SLICE_SIZE = 512 << 10
 
 _RECORDS_AT_ONCE = 256
 
