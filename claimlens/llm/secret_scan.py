@@ -68,10 +68,10 @@ _ASCII_CODES = 128
 def with_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in ``text``.
 
-    Positions count code points from 0, and the end is exclusive. An assignment's span is its
-    value. Spans may overlap; they are ordered by start, then by kind as in ``KINDS``. The
-    ``allow_list`` of Java patterns suppresses only entropy findings. A null or empty text has no
-    secrets, and repeated rows are each scanned.
+    Positions count code points from 0, and the end is exclusive. An assignment's span runs from its
+    name to the end of its value. Spans may overlap; they are ordered by start, then by kind as in
+    ``KINDS``. The ``allow_list`` of Java patterns suppresses only entropy findings. A null or empty
+    text has no secrets, and repeated rows are each scanned.
     """
     return docs.withColumn("secrets", let(whole_text(), lambda text: _spans(text, allow_list)))
 
@@ -81,14 +81,15 @@ def redact_secrets(
 ) -> DataFrame:
     """Put one ``placeholder`` for each stretch of ``text`` that secrets cover.
 
-    Every row stays, and a text without secrets, null included, is left exactly as it is.
+    An assignment loses its value and keeps its name. Every row stays, and a text without secrets,
+    null included, is left exactly as it is.
     """
 
     def redacted(text: Column) -> Column:
         def apply(spans: Column) -> Column:
             return F.when(F.size(spans) > 0, F.array_join(_gaps(text, spans), placeholder))
 
-        return let(_spans(text, allow_list), apply)
+        return let(_spans(text, allow_list, values_only=True), apply)
 
     return docs.withColumn("text", F.coalesce(let(whole_text(), redacted), "text"))
 
@@ -137,8 +138,9 @@ def _with_element(values: Column, index: Column | int, value: Column) -> Column:
     return F.concat(F.slice(values, 1, index), F.array(value), rest)
 
 
-def _spans(text: Column, allow_list: Sequence[str]) -> Column:
-    found = [_shape_spans(text, kind) for kind in SHAPES] + [_entropy_spans(text, allow_list)]
+def _spans(text: Column, allow_list: Sequence[str], values_only: bool = False) -> Column:
+    found = [_shape_spans(text, kind, values_only) for kind in SHAPES]
+    found.append(_entropy_spans(text, allow_list))
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
@@ -152,15 +154,19 @@ def _span(kind: str, secret: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
 
 
-def _shape_spans(text: Column, kind: str) -> Column:
+def _shape_spans(text: Column, kind: str, values_only: bool) -> Column:
     shape = SHAPES[kind]
 
+    def value(match: Column) -> Column:
+        return F.regexp_extract(match["text"], shape.pattern, shape.group)
+
     def span(match: Column) -> Column:
-        secret = F.regexp_extract(match["text"], shape.pattern, shape.group)
-        return _span(kind, secret, match["end"])
+        return _span(kind, value(match) if values_only else match["text"], match["end"])
+
+    def is_long_enough(match: Column) -> Column:
+        return F.length(value(match)) >= shape.least_chars
 
-    spans = F.transform(_matches(text, shape.pattern), span)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= shape.least_chars)
+    return F.transform(F.filter(_matches(text, shape.pattern), is_long_enough), span)
 
 
 def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:

@@ -65,7 +65,7 @@ def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, pattern, group, least in shapes
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least

@@ -31,6 +31,12 @@ def test_shaped_secrets_equal_those_of_plain_patterns(documents):
         assert [span for span in spans if span[0] != "entropy"] == brute_force.shaped_secrets(text)
 
 
+def test_an_assignment_is_reported_whole_and_judged_by_its_value(documents):
+    found = scanned(documents([f'😀 token = "{HEX}"', "password: abcde", "Passwd=abcdef"]))
+    shaped = [[span for span in spans if span[0] != "entropy"] for spans in found]
+    assert shaped == [[("assign", 2, 35), ("hex", 11, 35)], [], [("assign", 0, 13)]]
+
+
 def test_running_sums_carry_over_from_block_to_block(spark):
     sizes = [0, 1, 127, 128, 129, 256, 50_000]
     numbers = F.slice(F.sequence(F.lit(0), F.col("size")), 2, F.col("size"))
