@@ -20,6 +20,9 @@ from claimlens.models.scoring import BatchLayout, Values, from_leaves
 from claimlens.models.trees import Node, Split, TreeModel
 from claimlens.sources.shipping import ship_library
 
+# With this many features on a path, which of them a row follows still fits into one byte.
+_FEW_FEATURES = 8
+
 
 class _Step(NamedTuple):
     """One turn on the way to a leaf, and the share of the reference rows there that take it."""
@@ -74,19 +77,28 @@ class Explainer:
                     agrees = says_yes[id(split)] == is_yes
                     follows[split.feature] = agrees & follows.get(split.feature, True)
                     shares[split.feature] = share * shares.get(split.feature, 1.0)
-                yield from zip(follows, value * self._shapley(follows, shares) if path else ())
+                yield from zip(follows, self._shapley(value, follows, shares) if path else ())
 
     def _shapley(
-        self, follows: Mapping[str, np.ndarray], shares: Mapping[str, float]
+        self, value: float, follows: Mapping[str, np.ndarray], shares: Mapping[str, float]
     ) -> np.ndarray:
         """Return a leaf's Shapley values by feature and row, working once per pattern of rows."""
-        bits = sum(agrees.astype(np.int64) << n for n, agrees in enumerate(follows.values()))
-        patterns = pa.array(bits).dictionary_encode()
+        patterns, pattern_of_row = _patterns(list(follows.values()))
         absent = np.array(list(shares.values()))[:, None]
-        gains = (patterns.dictionary.to_numpy() >> np.arange(len(follows))[:, None] & 1) - absent
+        gains = (patterns >> np.arange(len(follows))[:, None] & 1) - absent
         factors = absent[..., None] + gains[..., None] * self._points
         others = np.divide(factors.prod(axis=0), factors, np.zeros_like(factors), where=factors > 0)
-        return (gains * (others @ self._weights)).take(patterns.indices.to_numpy(), axis=1)
+        return (value * (gains * (others @ self._weights))).take(pattern_of_row, axis=1)
+
+
+def _patterns(follows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return patterns with a bit for each of ``follows``, and the place of each row's pattern."""
+    if len(follows) <= _FEW_FEATURES:
+        bits = sum(agrees.view(np.uint8) * np.uint8(2**n) for n, agrees in enumerate(follows))
+        return np.arange(2 ** len(follows)), bits
+    bits = sum(agrees.astype(np.int64) << n for n, agrees in enumerate(follows))
+    found = pa.array(bits).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
 
 
 def _leaf_sizes(model: TreeModel, reference: DataFrame) -> list[int]:

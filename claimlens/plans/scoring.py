@@ -190,9 +190,13 @@ def prediction_reasons_job(spark: SparkSession, data_dir: str, n_reasons: int =
         size = -F.round(entry["value"], _REASON_DECIMALS)
         return F.struct(size, entry["key"].alias("feature"), entry["value"].alias("contribution"))
 
-    raising = F.map_entries(F.map_filter("contributions", lambda _, value: value > _LEAST_REASON))
+    # Rounding is costly, and what lies two roundings below the last reason cannot tie with it.
+    last = F.get(F.sort_array(F.map_values("contributions"), asc=False), n_reasons - 1)
+    bar = F.greatest(last - 2 * 10.0**-_REASON_DECIMALS, F.lit(_LEAST_REASON))
+    raising = F.map_entries(F.map_filter("contributions", lambda _, value: value > F.col("bar")))
     reasons = F.slice(F.sort_array(F.transform(raising, in_order)), 1, n_reasons)
     explained = scoring.explain_predictions(Workspace.scratch(spark, data_dir))
+    explained = explained.withColumn("bar", bar)
     return explained.select("*", F.posexplode(reasons).alias("place", "reason")).selectExpr(
         "application_id",
         "place + 1 AS reason_rank",

@@ -10,6 +10,8 @@ from pytest import approx
 
 from claimlens.jobs.missing_values import missing_value_effect
 from claimlens.jobs.scoring import explain_predictions
+from claimlens.models.contributions import Explainer
+from claimlens.models.trees import Split, TreeModel
 from claimlens.plans.evaluation import permutation_importance
 from claimlens.plans.scoring import prediction_reasons_job
 from claimlens.schema import FEATURES
@@ -88,6 +90,18 @@ def test_reasons_are_the_largest_shapley_values(spark, awkward_dir, trees):
     assert len(found) == len(expected) and {row[:3]: row[3:] for row in found} == expected
 
 
+@pytest.mark.parametrize("n_features", [8, 9])
+def test_features_that_act_alike_on_a_long_path_share_equally(spark, n_features):
+    names, root = [f"x{n}" for n in range(n_features)], 1.0
+    for name in names:
+        root = Split(name, 0.5, False, root, 0.0)
+    bits = (f"double(getbit(id, {n})) AS {name}" for n, name in enumerate(names))
+    rows = spark.range(2**n_features, numPartitions=1).selectExpr("id", *bits)
+    explained = Explainer(TreeModel({1: root}), rows).with_contributions(rows, names)
+    share = (1 - 0.5**n_features) / n_features
+    assert explained.where("id = 0").first().contributions == approx(dict.fromkeys(names, share))
+
+
 def test_all_contributions_are_stored_and_add_up(make_workspace):
     reference = [reference_row(n, vehicle_age=age) for n, age in enumerate((1.0, 1.0, 1.0, 20.0))]
     rows = [application(1, vehicle_age=15.0)] * 2 + [application(2, is_esc=None)]

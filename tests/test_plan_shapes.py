@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from claimlens.functions.days import DayRange
+from claimlens.jobs.scoring import explain_predictions
 from claimlens.operators.cleaning import labelled_rows, typed, valid_rows
 from claimlens.operators.newest import without_copies
 from claimlens.operators.sampling import with_split
@@ -13,6 +14,7 @@ from claimlens.operators.value_counts import value_counts
 from claimlens.plans.sampling import stratified_folds, train_test_split
 from claimlens.schema import FEATURES
 from claimlens.session import spread
+from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
 
@@ -39,6 +41,14 @@ def test_scoring_a_day_is_one_filtered_scan_without_a_shuffle(workspace, plan_of
     assert "Exchange" not in plan and plan.count("margins(") == 1
 
 
+def test_contributions_are_never_shuffled(workspace, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr(PartitionedTable, "replace", lambda _, rows, redone: written.append(rows))
+    explain_predictions(workspace)
+    shuffles = [step for step in plan_of(*written).split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("contributions" in step for step in shuffles)
+
+
 def test_splitting_moves_no_rows(workspace, plan_of):
     assert "Exchange" not in plan_of(with_split(labelled_rows(workspace.policy_book()), 0.2, 42))
 
