@@ -9,18 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.operators.newest import without_copies
 from claimlens.schema import INPUT_TABLES, ddl
+from claimlens.session import shuffle_partitions
 from claimlens.sources.scratch import cached
 from claimlens.sources.tables import PartitionedTable
 from claimlens.workspace import Workspace
 
+# Applications take some twenty times their stored size while a task sorts them.
+_BATCH_BYTES_PER_TASK = 32 * 2**20
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in ``inbox`` with an input table's schema."""
+    """Stream the Parquet files that appear in ``inbox`` with an input table's schema.
+
+    Unless ``files_per_batch`` says otherwise, a backlog of applications is worked off in batches
+    sized to the cluster, so that the rows which a task sorts do not grow with the backlog.
+    """
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif table == "applications":
+        n_tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        reader = reader.option("maxBytesPerTrigger", n_tasks * _BATCH_BYTES_PER_TASK)
     return reader.parquet(inbox)
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from claimlens.sources.scratch import shared_folder
-from claimlens.streaming import applications, deliveries, drift, outcomes
+from claimlens.streaming import applications, arrivals, deliveries, drift, outcomes
 from claimlens.streaming.arrivals import read_arrivals
 from claimlens.streaming.scoring import score_arrivals
 from tests.builders import (
@@ -65,6 +65,17 @@ def test_each_application_is_scored_or_quarantined_once(make_workspace, inbox):
     assert values(workspace.streams.quarantine.read(), "application_id") == [9]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(make_workspace, make_inbox, monkeypatch):
+    monkeypatch.setattr(arrivals, "_BATCH_BYTES_PER_TASK", 1)
+    workspace, inbox = make_workspace(serving_stump()), make_inbox("applications")
+    inbox.receive(application(1), application(2))
+    inbox.receive(application(1), application(3))
+    score_arrivals(workspace, inbox.stream).awaitTermination()
+    scored = workspace.streams.scored.read()
+    assert values(scored, "application_id") == [1, 2, 3]
+    assert set(values(scored, "batch_id")) == {0, 1}
+
+
 def test_a_running_stream_switches_to_a_promoted_model(make_workspace, inbox):
     workspace = make_workspace(two_stumps())
     query = score_arrivals(workspace, inbox.receive(application(1)), every="50 milliseconds")
