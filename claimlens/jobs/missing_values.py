@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.values import sigmoid
-from claimlens.models.boosting import fit_trees
+from claimlens.models.bins import mean_of
+from claimlens.models.boosting import boost
 from claimlens.models.scoring import margin_of
+from claimlens.models.training_set import training_set
 from claimlens.operators.cleaning import labelled_rows, valid_rows
 from claimlens.workspace import Workspace
 
@@ -20,10 +22,11 @@ def missing_value_effect(
     ``probability`` lets each split send a missing ``numeric`` to the side that it learnt.
     ``filled_probability`` takes the training rows' mean for it instead.
     """
-    training, registry = labelled_rows(policies), workspace.registry
-    fitted = fit_trees(training, workspace.settings)
+    labelled, registry, settings = labelled_rows(policies), workspace.registry, workspace.settings
+    with training_set(labelled, settings.features(labelled)) as training:
+        mean = mean_of(training.packed, numeric)
+        fitted = boost(training, settings.trees, settings.seed)
     model = registry.load_model(registry.save_model(uuid.uuid4().hex, fitted))
-    mean = training.agg(F.avg(numeric)).first()[0]
 
     valid = valid_rows(rows)
     probability = sigmoid(margin_of(valid, model))
