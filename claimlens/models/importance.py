Hold fewer margins per task in permutation_importance

Symptom: permutation_importance spills on a large reference, because a margin per row, tested feature and seed is aggregated and sorted in partitions sized for the input.
Evidence: On 240,000 rows the stage that joins, scores and pre-aggregates held 428 MB in a task while merging only 4% of 33.6 million margins, and 22.4 million curve points were then shuffled twice more.
Fix: Lower each margin to the nearest claim's before ranking, which leaves average precision unchanged, in tasks of a million margins each; a large reference takes its seeds one at a time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2575 -> 2059 s, shuffle 6.48 -> 8.03 GB, spill 2.65 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 1577 -> 352 MB; at 6 GB of input CPU 8479 -> 7119 s, shuffle 32.87 -> 42.05 GB, spill 13.29 -> 0.00 GB, read 3.48 -> 5.31 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 1141 -> 352 MB; with hot keys, at 1 GB of input CPU 2369 -> 1729 s, shuffle 6.48 -> 8.03 GB, spill 2.64 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 58 -> 7 s, peak JVM execution memory of a task 1577 -> 352 MB.

@@ -1,19 +1,27 @@
 """How much of a model's average precision rests on each feature."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.models.scoring import BatchLayout, margin_of
 from claimlens.models.trees import TreeModel
 from claimlens.operators.ranking import margin_metrics
+from claimlens.operators.running import fits_window
 from claimlens.operators.sampling import with_draw_no
 from claimlens.schema import LABEL
+from claimlens.session import shuffle_partitions
 from claimlens.sources.inputs import records_frame
-from claimlens.sources.scratch import staged
+from claimlens.sources.scratch import checkpointed, staged
+
+# A row has a margin per feature and seed, far more than the session's partitions are sized for.
+_MARGINS_PER_TASK = 1_000_000
 
 
 def permutation_scores(
@@ -24,19 +32,15 @@ def permutation_scores(
     A shuffle orders the rows by a seeded draw of their ``row_index`` and gives each the next one's
     value. One pairing of rows per seed serves all features; one that no tree tests loses nothing.
     """
-    layout = BatchLayout([model])
     baseline = margin_metrics(rows.withColumn("margin", margin_of(rows, model)), []).first()
     baseline_ap = F.lit(baseline.average_precision).cast("double")
 
-    seed = F.explode(F.lit(list(range(n_shuffles)))).alias("_seed")
-    seeded = rows.select("row_index", LABEL, *layout.features, seed)
-    drawn = staged(with_draw_no(seeded, F.col("_seed"), ["_seed"], "row_index"))
-    is_next = "own._seed = next._seed AND own.draw_no % own.group_size + 1 = next.draw_no"
-    pairs = drawn.alias("own").join(drawn.alias("next"), F.expr(is_next))
-    margins = F.posexplode(_margins_with_one_swap(layout, model)).alias("position", "margin")
-    shuffled = pairs.select("own._seed", f"own.{LABEL}", margins)
-    name = F.lit(layout.features).cast("array<string>")[F.col("position")].alias("feature")
-    scores = margin_metrics(shuffled, ["position", "_seed"]).select(name, "average_precision")
+    # Every seed sorts a copy of the rows, so a large table takes its seeds one at a time.
+    seeds = list(range(n_shuffles))
+    rows_per_task = baseline.n_rows * n_shuffles // shuffle_partitions(rows.sparkSession)
+    passes = [seeds] if fits_window(rows, rows_per_task) else [[seed] for seed in seeds]
+    by_pass = (_shuffled_precisions(rows, baseline.n_rows, model, some) for some in passes)
+    scores = reduce(DataFrame.union, by_pass)
 
     names = ({"feature": feature} for feature in features)
     listed = records_frame(rows.sparkSession, names, {"feature": "string"})
@@ -57,6 +61,59 @@ def permutation_scores(
     )
 
 
+def _shuffled_precisions(
+    rows: DataFrame, n_rows: int, model: TreeModel, seeds: list[int]
+) -> DataFrame:
+    """Return an ``average_precision`` per seed and ``feature`` that the model tests."""
+    layout = BatchLayout([model])
+    n_features, cores = len(layout.features), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_rows * len(seeds) * n_features / _MARGINS_PER_TASK))
+
+    seed = F.explode(F.lit(seeds)).alias("_seed")
+    seeded = rows.select("row_index", LABEL, *layout.features, seed)
+    drawn = staged(with_draw_no(seeded, F.col("_seed"), ["_seed"], "row_index"))
+    own = drawn.withColumn("_next_no", F.expr("draw_no % group_size + 1"))
+    own = own.repartition(n_tasks, "_seed", "_next_no").alias("own")
+    donors = drawn.repartition(n_tasks, "_seed", "draw_no").alias("next")
+    pairs = own.join(donors, F.expr("own._seed = next._seed AND own._next_no = next.draw_no"))
+
+    # Cutting the margins into ranges reads them twice; the trees are to run only once.
+    margins = _margins_with_one_swap(layout, model).alias("margins")
+    scored = checkpointed(pairs.select("own._seed", "own.draw_no", f"own.{LABEL}", margins))
+    shuffled = scored.select("*", F.posexplode("margins").alias("position", "margin"))
+    shuffled = shuffled.withColumn("ranking", F.col("_seed") * n_features + F.col("position"))
+
+    metrics = margin_metrics(_lowered_to_claims(shuffled, n_tasks), ["ranking"])
+    name = F.lit(layout.features).cast("array<string>")[F.col("ranking") % n_features]
+    return metrics.select(name.alias("feature"), "average_precision")
+
+
+def _lowered_to_claims(shuffled: DataFrame, n_tasks: int) -> DataFrame:
+    """Lower each ``margin`` to that of the nearest claim at or below it in its ``ranking``.
+
+    Every claim keeps the same rows at or above it, so average precision is unchanged (ROC AUC and
+    accuracy are not), while the curve shrinks from a point per margin to about one per claim.
+
+    A task holds one range of margins and lowers none beyond the start of it. Ties may span tasks,
+    which spreads a frequent margin; their claims come first, so no row drops below one of them.
+    """
+
+    def lower(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        table = pa.Table.from_batches(held)
+        for ranking in table["ranking"].unique():
+            rows = table.filter(pc.equal(table["ranking"], ranking))
+            margins, is_claim = rows["margin"].to_numpy(), rows[LABEL].to_numpy() == 1
+            floors = np.union1d(margins[is_claim], np.fmin.reduce(margins))
+            lowered = floors[floors.searchsorted(margins, "right") - 1]
+            yield from rows.drop_columns("margin").append_column("margin", [lowered]).to_batches()
+
+    ranged = shuffled.repartitionByRange(n_tasks, "ranking", "margin", F.desc(LABEL), "draw_no")
+    ranged = ranged.select("ranking", LABEL, "margin")
+    return ranged.mapInArrow(lower, ranged.schema)
+
+
 def _margins_with_one_swap(layout: BatchLayout, model: TreeModel) -> Column:
     """An array of a row's margins with each of the layout's features taken from the next row."""
     read, forest = layout.reader(), layout.forest(model)

@@ -10,8 +10,12 @@ from pytest import approx
 
 from claimlens.jobs.missing_values import missing_value_effect
 from claimlens.jobs.scoring import explain_predictions
+from claimlens.models import importance
 from claimlens.models.contributions import Explainer
 from claimlens.models.trees import Split, TreeModel
+from claimlens.operators import ranking
+from claimlens.operators.running import running_totals
+from claimlens.operators.sampling import with_draw_no
 from claimlens.plans.evaluation import permutation_importance
 from claimlens.plans.scoring import prediction_reasons_job
 from claimlens.schema import FEATURES
@@ -133,6 +137,71 @@ def test_permutation_importance_equals_shuffling_by_hand(spark, awkward_dir, tre
         assert numbers == approx((len(rows), baseline, mean, min(each), max(each), mean / baseline))
 
 
+def staircase(n_steps):
+    """A model whose margin is the whole number ``x``, up to ``n_steps``, and 0 if it is missing."""
+    return TreeModel({n: Split("x", n + 0.5, True, 0.0, 1.0) for n in range(n_steps)})
+
+
+def assert_importance_of_x(spark, rows, n_shuffles):
+    """Compare with shuffling ``rows`` of index, label and ``x`` by hand; a null index is first."""
+
+    def precision(order, donors):
+        margins = np.array([x or 0.0 for _, _, x in donors])
+        return by_hand.average_precision(np.array([label for _, label, _ in order]), margins)
+
+    by_index, each = by_hand.grouped(rows, lambda row: row[0]), []
+    for seed in range(n_shuffles):
+        indexes = [None, *by_hand.shuffled(by_index.keys() - {None}, seed)]
+        order = [row for index in indexes for row in by_index.get(index, ())]
+        each.append(precision(order, order[1:] + order[:1]))
+    frame = spark.createDataFrame(rows, "row_index long, claim_status int, x double")
+    (found,) = importance.permutation_scores(frame, staircase(60), ["x"], n_shuffles).collect()
+    summary = [None if None in each else of(each) for of in (np.mean, min, max)]
+    assert found[1:6] == approx((len(rows), precision(rows, rows), *summary), abs=1e-12)
+
+
+def test_a_shuffled_curve_has_about_one_point_per_claim(spark, monkeypatch):
+    n_points = []
+
+    def counting(points, *rest):
+        n_points.append(points.count())
+        return running_totals(points, *rest)
+
+    monkeypatch.setattr(ranking, "running_totals", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    assert_importance_of_x(spark, [(n, int(n % 20 == 9), float(n)) for n in range(60)], 2)
+    # Each seed has its three claims and its lowest margin; each task can add one more point.
+    assert n_points[0] == 60 and n_points[1] <= 2 * (3 + 1) + 4
+
+
+def test_a_large_table_is_shuffled_one_seed_at_a_time(large_scale_spark, monkeypatch):
+    n_sorted = []
+
+    def counting(seeded, *rest):
+        n_sorted.append(seeded.count())
+        return with_draw_no(seeded, *rest)
+
+    monkeypatch.setattr(importance, "with_draw_no", counting)
+    rows = [(n, int(n % 4 == 0), float(n)) for n in range(30)]
+    assert_importance_of_x(large_scale_spark, rows, 2)
+    assert n_sorted == [30, 30]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(n, int(n % 7 == 0), 30.0 if n % 5 else float(n % 60)) for n in range(200)],
+        [(None, 1, 7.0), (1, 0, None), (2, 1, 9.0), (2, 1, 9.0), (3, 0, 8.0), (3, 0, 8.0)],
+        [(1, 0, 1.0), (2, 0, 2.0)],
+        [(1, 1, 1.0)],
+        [],
+    ],
+    ids=["ties across tasks", "null and repeated indexes", "no claim", "one row", "no row"],
+)
+def test_permutation_importance_of_odd_rows(spark, rows):
+    assert_importance_of_x(spark, rows, 2)
+
+
 def test_a_withheld_number_can_count_as_a_risk(make_workspace):
     ages = [None, math.nan, math.inf, 30.0, 40.0, 50.0] * 20
     book = [policy(str(n), customer_age=a, claim_status=int(n % 6 < 3)) for n, a in enumerate(ages)]
