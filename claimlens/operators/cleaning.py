@@ -12,9 +12,10 @@ from claimlens.schema import FLAG, LABEL, with_role
 _EXAMPLES_IN_MESSAGE = 20
 
 
-def with_finite_numerics(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinite numerics into null."""
-    return _replace(rows, _finite(rows))
+def with_finite_numerics(rows: DataFrame, where: str = "true") -> DataFrame:
+    """Turn NaN and infinite numerics into null, in the rows that meet the SQL ``where``."""
+    values = {name: f"IF({where}, {value}, {name})" for name, value in _finite(rows).items()}
+    return _replace(rows, values)
 
 
 def typed(rows: DataFrame) -> DataFrame:

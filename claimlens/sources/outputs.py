@@ -302,8 +302,14 @@ class StreamTables(_Folder):
         )
 
         self.current_base = self._versioned("current/base", {**_APPLICATION, **_BATCH})
-        self.current_changes = self._batched("current/changes", _APPLICATION)
-        self.without_policy = self._batched("current/without_policy", _APPLICATION)
+        # One write fills a batch's changes and its quarantine, and each is also a table of its own.
+        self.current_batches = self._batched(
+            "current/batches", {**_APPLICATION, "has_policy": "boolean"}, "has_policy"
+        )
+        self.current_changes = self._batched("current/batches/has_policy=true", _APPLICATION)
+        self.without_policy = self._batched("current/batches/has_policy=false", _APPLICATION)
+        # No longer written, but a stream that began under an earlier version has changes here.
+        self.earlier_changes = self._batched("current/changes", _APPLICATION)
 
         self.seen_predictions = self._batched(
             "seen_predictions",

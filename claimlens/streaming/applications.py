@@ -13,6 +13,9 @@ from claimlens.workspace import Workspace
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
+_ROWS_PEEKED_AT = 2_000
+_RARE_SHARE = 0.01
+
 
 def keep_current_applications(
     workspace: Workspace,
@@ -24,19 +27,32 @@ def keep_current_applications(
 
     Rewriting the table for every batch would cost its full size each time. A batch stores only
     its own newest rows, which are folded into the base every ``batches_per_rewrite`` batches.
-    Rows without a policy are quarantined.
+
+    Rows without a policy are quarantined unchanged. While they are rare, they take part in the
+    same write, so the batch is scanned once; many would swell its sort and get their own scan.
     """
     tables = workspace.streams
     has_policy = F.col("policy_id").isNotNull()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = in_batch(batch, batch_id)
-        changes = _newest(with_finite_numerics(rows.where(has_policy)))
+    def write_together(rows: DataFrame) -> None:
+        # A key of its own keeps every row without a policy, copies too, and spreads them evenly.
+        own_key = F.when(~has_policy, F.monotonically_increasing_id())
+        keyed = rows.withColumns({"has_policy": has_policy, "own_key": own_key})
+        # With the table's partition column first, the write needs no second sort.
+        kept = _newest(keyed, ["has_policy", "policy_id", "own_key"])
+        tables.current_batches.replace(with_finite_numerics(kept, where="has_policy"))
+
+    def write_apart(rows: DataFrame) -> None:
+        changes = _newest(with_finite_numerics(rows.where(has_policy)), ["policy_id"])
         side_by_side(
             workspace.spark,
             lambda: tables.current_changes.replace(changes),
             lambda: tables.without_policy.replace(rows.where(~has_policy).hint("rebalance")),
         )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write = write_apart if _often_lacks_policy(batch) else write_together
+        write(in_batch(batch, batch_id))
         if (batch_id + 1) % batches_per_rewrite == 0:
             tables.current_base.publish(current_applications(workspace))
 
@@ -45,10 +61,11 @@ def keep_current_applications(
 
 def current_applications(workspace: Workspace) -> DataFrame:
     """Read each policy's current application, with the ``batch_id`` that brought it."""
-    base = workspace.streams.current_base.read()
+    tables = workspace.streams
+    base = tables.current_base.read()
     folded_up_to = base.select(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-    changes = workspace.streams.current_changes.read().where(F.col("batch_id") > folded_up_to)
-    return _newest(base.unionByName(changes))
+    changes = tables.current_changes.read().unionByName(tables.earlier_changes.read())
+    return _newest(base.unionByName(changes.where(F.col("batch_id") > folded_up_to)), ["policy_id"])
 
 
 def separate_late_applications(
@@ -98,6 +115,12 @@ def delays_by_day(workspace: Workspace) -> DataFrame:
     return workspace.streams.delays.read().groupBy("submitted_day").agg(*sums, longest)
 
 
-def _newest(applications: DataFrame) -> DataFrame:
+def _often_lacks_policy(batch: DataFrame) -> bool:
+    """Judge by the first rows; this decides how a batch is written, never what is stored."""
+    first_rows = batch.select("policy_id").take(_ROWS_PEEKED_AT)
+    return sum(row.policy_id is None for row in first_rows) > _RARE_SHARE * len(first_rows)
+
+
+def _newest(applications: DataFrame, key: list[str]) -> DataFrame:
     order = ["submitted_at", "received_at", "application_id"]
-    return newest_per_key(applications, ["policy_id"], order)
+    return newest_per_key(applications, key, order)

@@ -1,6 +1,7 @@
 """The streams under late copies, stops in mid-batch and restarts."""
 
 import gzip
+import math
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -151,6 +152,41 @@ def test_an_older_submission_never_replaces_a_newer_one(make_workspace, inbox):
     assert values(workspace.streams.without_policy.read(), "application_id") == [2]
 
 
+@pytest.mark.parametrize(("one_in", "n_scans"), [(500, 1), (5, 2)])
+def test_only_many_rows_without_a_policy_get_their_own_scan(make_workspace, inbox, one_in, n_scans):
+    rows = [application(n, policy_id=f"P{n}" if n % one_in else None) for n in range(20_000)]
+    workspace = make_workspace()
+    query = applications.keep_current_applications(workspace, inbox.receive(*rows))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) // len(rows) == n_scans
+    assert workspace.streams.without_policy.read().count() == len(rows) // one_in
+
+
+@pytest.mark.parametrize("rare_share", [0.0, 1.0], ids=["written apart", "written together"])
+def test_rows_without_a_policy_stay_as_they_came(make_workspace, inbox, monkeypatch, rare_share):
+    monkeypatch.setattr(applications, "_RARE_SHARE", rare_share)
+    workspace, orphan = make_workspace(), application(1, policy_id=None, vehicle_age=math.inf)
+    owned = [application(3, policy_id="", vehicle_age=math.inf), application(4, policy_id="0")]
+    for batch in ([orphan, orphan, application(2, policy_id=None)], [], [*owned, *owned, orphan]):
+        applications.keep_current_applications(workspace, inbox.receive(*batch)).awaitTermination()
+    quarantine = workspace.streams.without_policy.read()
+    found = values(quarantine, "batch_id", "application_id", "vehicle_age")
+    assert found == [(0, 1, math.inf), (0, 1, math.inf), (0, 2, 1.0), (2, 1, math.inf)]
+    changes = workspace.streams.current_changes.read()
+    for stored in (changes, applications.current_applications(workspace)):
+        assert stored.columns == quarantine.columns
+        assert values(stored, "policy_id", "vehicle_age") == [("", None), ("0", 1.0)]
+
+
+def test_changes_stored_by_an_earlier_version_still_count(make_workspace, inbox):
+    workspace = make_workspace()
+    stored = Path(workspace.streams.root, "current/changes/batch_id=0/part.parquet")
+    write_rows(stored, "applications", [application(1), application(2)])
+    inbox.receive(application(3, day=2, policy_id="P2"))
+    applications.keep_current_applications(workspace, inbox.stream).awaitTermination()
+    assert values(applications.current_applications(workspace), "application_id") == [1, 3]
+
+
 def test_a_late_application_is_set_aside_once(make_workspace, inbox):
     workspace, late = make_workspace(), application(2, day=20, submitted_at=datetime(2025, 7, 1))
 
