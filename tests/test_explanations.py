@@ -116,6 +116,20 @@ def test_all_contributions_are_stored_and_add_up(make_workspace):
     assert row.contributions == approx(dict.fromkeys(FEATURES, 0.0) | {"vehicle_age": 3.0})
 
 
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([application(1, policy_id=None, segment=None), application(1, day=2)], [1]),
+        ([application(None), application(2, vehicle_age=None)] * 2, [2]),
+        ([], []),
+    ],
+    ids=["an id on two days", "null ids and copies", "no row"],
+)
+def test_odd_applications_are_explained_once(make_workspace, rows, expected):
+    tables = {"applications": rows, "reference_rows": [reference_row(1)], **serving_stump()}
+    assert by_hand.values(explain_predictions(make_workspace(tables)), "application_id") == expected
+
+
 def test_permutation_importance_equals_shuffling_by_hand(spark, awkward_dir, trees, tmp_path):
     tables = {name: read_rows(awkward_dir, name) for name in ("model_versions", "model_trees")}
     reference = read_rows(awkward_dir, "reference_rows")[:120]

@@ -4,7 +4,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimlens import session
 from claimlens.functions.days import DayRange
 from claimlens.jobs.scoring import explain_predictions
 from claimlens.operators.cleaning import labelled_rows, typed, valid_rows
@@ -49,6 +51,16 @@ def test_contributions_are_never_shuffled(workspace, plan_of, monkeypatch):
     assert shuffles and not any("contributions" in step for step in shuffles)
 
 
+def test_only_the_write_of_contributions_reads_the_applications(workspace, monkeypatch):
+    fails_when_read = F.assert_true(F.col("application_id").isNull(), "read early").isNull()
+    unreadable, written = workspace.applications(day_column="score_date").where(fails_when_read), []
+    monkeypatch.setattr(Workspace, "applications", lambda *_: unreadable)
+    monkeypatch.setattr(PartitionedTable, "replace", lambda _, rows, redone: written.append(rows))
+    explain_predictions(workspace)
+    with pytest.raises(Exception, match="read early"):
+        written[0].count()
+
+
 def test_splitting_moves_no_rows(workspace, plan_of):
     assert "Exchange" not in plan_of(with_split(labelled_rows(workspace.policy_book()), 0.2, 42))
 
@@ -75,3 +87,20 @@ def test_counting_values_reads_each_feature_once(workspace, plan_of):
 def test_only_a_small_input_of_few_splits_is_spread(spark, n_rows, n_splits):
     rows = spark.range(n_rows, numPartitions=n_splits)
     assert spread(rows, "id") is rows
+
+
+def test_without_a_count_only_a_few_small_files_are_spread(spark, tmp_path, monkeypatch):
+    def is_spread(rows):
+        return spread(rows, "id", count_rows=False) is not rows
+
+    def stored(n_files):
+        path = str(tmp_path / f"{n_files} files, 100% + more")
+        spark.range(100, numPartitions=n_files).write.parquet(path)
+        return spark.read.parquet(path)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    one_file = stored(1)
+    assert is_spread(one_file)
+    assert not is_spread(stored(4)) and not is_spread(spark.range(100, numPartitions=1))
+    monkeypatch.setattr(session, "_MOST_BYTES_TO_SPREAD", 10)
+    assert not is_spread(one_file)
